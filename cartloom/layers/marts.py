@@ -39,6 +39,7 @@ def store_marts(warehouse: Warehouse, facts: DataFrame) -> None:
 
 def store_order_facts(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     """Replace ``fact_orders``. It is stored by month, so that a refresh can rewrite a part of it."""
+    facts = facts.withColumn("review_score_avg", F.col("review_score_avg").cast("decimal(5,2)"))
     return _store(warehouse, FACT_ORDERS, facts, "order_id", by_month="order_date")
 
 
@@ -73,7 +74,7 @@ def refresh_marts(
     before_and_after = stored.join(changed, "order_id", "left_semi").unionByName(changed)
     days = materialize(before_and_after.select("order_date").distinct())
     unchanged_on_days = (
-        warehouse.read(FACT_ORDERS, warehouse.months_of(FACT_ORDERS, days))
+        warehouse.read_around(FACT_ORDERS, days)
         .join(days, "order_date", "left_semi")
         .join(changed, "order_id", "left_anti")
     )

@@ -5,11 +5,12 @@ that they need from there, and nothing reaches a raw table before it has passed
 """
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from itertools import takewhile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.operators.csv_typing import typed_records
@@ -17,8 +18,9 @@ from cartloom.operators.integrity import ConstraintViolation
 from cartloom.operators.relational import union_all
 from cartloom.operators.vetting import judge_files, judge_records, repair_records
 from cartloom.runtime.scratch import materialize
+from cartloom.runtime.session import recommended_settings
 from cartloom.runtime.threads import map_concurrently
-from cartloom.schema import MODEL_RUNS, SOURCE_TABLES, Table
+from cartloom.schema import MODEL_RUNS, SOURCE_TABLES, Table, independent_groups
 from cartloom.sources.csv_files import CsvRecords, CsvSource
 from cartloom.sources.warehouse import Warehouse
 
@@ -37,7 +39,7 @@ QUARANTINE_DDL = (
 
 @dataclass(frozen=True)
 class LoadResult:
-    """The outcome of each file, and per table the rows that this run added, flagged ``repaired``."""
+    """Each file's outcome, and per table the rows that this run added, flagged if ``repaired``."""
 
     report: DataFrame
     appended: Mapping[Table, DataFrame]
@@ -45,10 +47,18 @@ class LoadResult:
 
 @dataclass(frozen=True)
 class _VettedFiles:
-    table: Table
+    """A table's incoming files after their checks: the rows to append, and what to report."""
+
     accepted: DataFrame
     report: DataFrame
-    totals: Row
+    n_rows: int
+    n_nulled: int
+    n_rejected: int
+    first_rejection: str | None
+
+    @property
+    def rejections(self) -> str:
+        return f"rejected {self.n_rejected} files, the first being {self.first_rejection}"
 
 
 class RawLayer:
@@ -66,7 +76,7 @@ class RawLayer:
 
     def adopt(self, exports: Mapping[Table, DataFrame]) -> None:
         """Append rows that are typed already, such as another system's export, without checks."""
-        self._for_each(lambda table: self._append(table, exports[table]), exports)
+        self._per_table(lambda table: self._append(table, exports[table]), exports)
 
     def load(
         self,
@@ -86,35 +96,28 @@ class RawLayer:
         pending = [table for table in tables if not self.warehouse.has_label(table.name, load_id)]
         parsed = self._parse(source, pending)
         appended = {}
-        for group in _independent_groups(pending):
-            vetted = self._for_each(lambda table: self._vet_files(table, parsed[table]), group)
-            refused = [files for files in vetted if strict and files.totals.n_rejected]
-            passed = vetted[: group.index(refused[0].table)] if refused else vetted
-            self._for_each(lambda files: self._store_files(files, load_id), passed)
-            appended |= {files.table: files.accepted for files in passed}
-            if refused:
-                raise ConstraintViolation(_describe_rejections(refused[0]))
-
-        labels = [f"{load_id}/{table.name}" for table in tables]
+        for group in independent_groups(pending):
+            appended |= self._load_group({table: parsed[table] for table in group}, load_id, strict)
+        labels = [_report_label(load_id, table) for table in tables]
         report = self.warehouse.read_labelled(LOAD_REPORT, *labels).drop("load_id")
         return LoadResult(report, appended)
 
     def load_with_quarantine(self, source: CsvRecords) -> DataFrame:
-        """Append every sound record, parents first, and store and return the others with a reason."""
+        """Append every sound record, parents first; store and return the others with a reason."""
         parsed = self._parse(source, SOURCE_TABLES)
 
-        def load_table(table: Table) -> DataFrame:
+        def store(table: Table) -> DataFrame:
             refused = materialize(judge_records(parsed[table], table, self.read))
             sound = parsed[table].join(refused, "record_id", "left_anti")
             stored = self._append(table, repair_records(sound, table, self.read))
             log.info("%s: inserted %d rows", table.name, stored.count())
             return refused
 
-        refused = []
-        for group in _independent_groups(SOURCE_TABLES):
-            refused += self._for_each(load_table, group)
+        reasons = []
+        for group in independent_groups(SOURCE_TABLES):
+            reasons += self._per_table(store, group).values()
         self.warehouse.create(QUARANTINE, QUARANTINE_DDL)
-        return self.warehouse.append(QUARANTINE, source.rows.join(union_all(refused), "record_id"))
+        return self.warehouse.append(QUARANTINE, source.rows.join(union_all(reasons), "record_id"))
 
     def truncate(self, tables: Collection[Table] = SOURCE_TABLES) -> None:
         """Empty ``tables`` and all that point to them, children first. Generated ids start anew."""
@@ -131,18 +134,28 @@ class RawLayer:
 
     def reconcile(self, source: CsvSource) -> DataFrame:
         """Count the source's records and the stored rows independently, and compare them."""
-        records = {table: source.records(table) for table in SOURCE_TABLES}
         return (
-            _count_by_entity(records, "source_records")
+            _count_by_entity(source.by_table(SOURCE_TABLES), "source_records")
             .join(self.row_counts("stored_rows"), "entity")
             .withColumn("counts_match", F.col("source_records") == F.col("stored_rows"))
         )
 
-    def _parse(self, source: CsvSource, tables: Sequence[Table]) -> dict[Table, DataFrame]:
-        def parse(table: Table) -> DataFrame:
-            return materialize(typed_records(source.records(table), table))
-
-        return dict(zip(tables, self._for_each(parse, tables), strict=True))
+    def _parse(self, source: CsvSource, tables: Collection[Table]) -> dict[Table, DataFrame]:
+        with recommended_settings(self.warehouse.spark):
+            records = source.by_table(tables)
+        return self._per_table(lambda t: materialize(typed_records(records[t], t)), tables)
+
+    def _load_group(
+        self, parsed: Mapping[Table, DataFrame], load_id: str, strict: bool
+    ) -> dict[Table, DataFrame]:
+        """Check and append, side by side, tables that don't depend on each other."""
+        vetted = self._per_table(lambda table: self._vet_files(table, parsed[table]), parsed)
+        refused = next((table for table in vetted if strict and vetted[table].n_rejected), None)
+        passed = list(takewhile(lambda table: table is not refused, vetted))
+        appended = self._per_table(lambda t: self._store_files(t, vetted[t], load_id), passed)
+        if refused:
+            raise ConstraintViolation(f"{refused.name}: {vetted[refused].rejections}")
+        return appended
 
     def _vet_files(self, table: Table, parsed: DataFrame) -> _VettedFiles:
         records = repair_records(parsed, table, self.read)
@@ -160,44 +173,41 @@ class RawLayer:
         )
         totals = report.agg(
             F.zeroifnull(F.sum("n_rows")).alias("n_rows"),
-            F.sum("n_categories_nulled").alias("n_nulled"),
+            F.zeroifnull(F.sum("n_categories_nulled")).alias("n_nulled"),
             F.count("reason").alias("n_rejected"),
             F.min(F.concat("file_name", F.lit(": "), "reason")).alias("first_rejection"),
-        ).first()
+        )
         accepted = records.join(report.where(~loaded), "file_name", "left_anti")
-        return _VettedFiles(table, accepted.select(*table.columns, "repaired"), report, totals)
+        accepted = accepted.select(*table.columns, "repaired")
+        return _VettedFiles(accepted, report, **totals.first().asDict())
 
-    def _store_files(self, files: _VettedFiles, load_id: str) -> None:
-        name = files.table.name
+    def _store_files(self, table: Table, files: _VettedFiles, load_id: str) -> DataFrame:
+        """The report goes first: a finished table then always has one, and a rerun replaces it."""
         report = files.report.withColumn("load_id", F.lit(load_id))
-        self.warehouse.append(LOAD_REPORT, report, label=f"{load_id}/{name}")
-        self._append(files.table, files.accepted, label=load_id)
-        log.info("%s: inserted %d rows", name, files.totals.n_rows)
-        if files.totals.n_rejected:
-            log.warning("%s", _describe_rejections(files))
-        if files.totals.n_nulled:
-            log.warning("%s: %d unknown categories became null", name, files.totals.n_nulled)
+        self.warehouse.append(LOAD_REPORT, report, _report_label(load_id, table))
+        self._append(table, files.accepted, load_id)
+        log.info("%s: inserted %d rows", table.name, files.n_rows)
+        if files.n_rejected:
+            log.warning("%s: %s", table.name, files.rejections)
+        if files.n_nulled:
+            log.warning("%s: %d unknown categories became null", table.name, files.n_nulled)
+        return files.accepted
 
     def _append(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Generated ids exceed all stored ones, and have gaps so that tasks needn't coordinate."""
-        if table.generated_id:
-            last_id = self.read(table).agg(F.max(table.generated_id)).first()[0] or 0
-            rows = rows.withColumn(table.generated_id, F.monotonically_increasing_id() + last_id + 1)
+        if id_column := table.generated_id:
+            last_id = self.read(table).agg(F.max(id_column)).first()[0] or 0
+            rows = rows.withColumn(id_column, F.monotonically_increasing_id() + last_id + 1)
         return self.warehouse.append(table.name, rows, label)
 
-    def _for_each(self, action, items) -> list:
-        return map_concurrently(self.warehouse.spark, action, items)
+    def _per_table(
+        self, action: Callable[[Table], DataFrame], tables: Collection[Table]
+    ) -> dict[Table, DataFrame]:
+        return map_concurrently(self.warehouse.spark, action, tables)
 
 
-def _independent_groups(tables: Collection[Table]) -> list[list[Table]]:
-    """``tables`` in load order, cut into runs in which no table is the parent of another."""
-    groups = []
-    for table in SOURCE_TABLES:
-        if table in tables:
-            if not groups or table.parents.intersection(groups[-1]):
-                groups.append([])
-            groups[-1].append(table)
-    return groups
+def _report_label(load_id: str, table: Table) -> str:
+    return f"{load_id}/{table.name}"
 
 
 def _count_by_entity(frames: Mapping[Table, DataFrame], name: str) -> DataFrame:
@@ -205,10 +215,3 @@ def _count_by_entity(frames: Mapping[Table, DataFrame], name: str) -> DataFrame:
         rows.agg(F.lit(table.name).alias("entity"), F.count("*").alias(name))
         for table, rows in frames.items()
     )
-
-
-def _describe_rejections(files: _VettedFiles) -> str:
-    return (
-        f"{files.table.name}: rejected {files.totals.n_rejected} files, "
-        f"the first being {files.totals.first_rejection}"
-    )

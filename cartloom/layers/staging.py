@@ -51,4 +51,4 @@ def build_staging(
         log.info("built %s with %d rows", name, stored.count())
         return stored
 
-    return dict(zip(names, map_concurrently(warehouse.spark, build, names), strict=True))
+    return map_concurrently(warehouse.spark, build, names)

@@ -1,108 +1,101 @@
-"""What reviews talk about, by latent Dirichlet allocation.
+"""What reviews talk about, from the words that they use together.
 
 Left alone, a topic model of reviews mostly rediscovers praise and complaint. So the vocabulary
 leaves out the words whose use depends on the score, along with the very common and the very rare.
 That takes no stop list, and works in any language.
+
+One scan then sums the vocabulary's co-occurrence matrix, whose size doesn't depend on the number of
+reviews. Its leading eigenvectors, rotated until each has few large entries, are the topics (Rohe
+and Zeng, 2023), and the gap after their eigenvalues tells how many there are.
 """
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.functions.text import words
-from cartloom.models.training import new_model_path
 from cartloom.operators.reviews import labelled_reviews
 from cartloom.runtime.scratch import materialize
-from cartloom.runtime.session import task_count
 from cartloom.sources.run_log import Run, RunLog
 from cartloom.sources.warehouse import Warehouse
 
 MODEL_NAME = "review_topics"
+TOPIC_WORDS = "review_topic_words"
 
 _SCORES = range(1, 6)
 _MIN_REVIEWS_PER_WORD = 5
-_MAX_SHARE_OF_REVIEWS = 0.1
-_MAX_VOCABULARY = 50_000
-# The chi-square statistic per use, beyond what chance explains, at which a word counts as an opinion.
+_MAX_SHARE_OF_REVIEWS = 0.25
+# The chi-square statistic per use, beyond what chance explains, that makes a word an opinion.
 _MAX_SCORE_DEPENDENCE = 0.25
-# Online training takes a step after each random batch of about this many reviews.
-_REVIEWS_PER_STEP = 2_000
-
-_NO_TOPICS = (
-    "topic int, top_words array<string>, n_reviews bigint, review_share double, avg_score double"
-)
+_MAX_TOPICS = 30
+_ROTATION_STEPS = 100
 
 
 def discover_topics(
     warehouse: Warehouse,
     reviews: DataFrame,
-    n_topics: int = 12,
-    n_words: int = 10,
-    n_steps: int = 40,
-    seed: int = 1,
+    n_topics: int | None = None,
+    n_top_words: int = 10,
+    vocabulary_size: int = 1_000,
 ) -> DataFrame:
     """Per topic: its ``top_words``, and the number, share and mean score of the reviews it leads in.
 
-    Reviews without any word of the vocabulary belong to no topic. The model is saved and logged.
+    Reviews without any topic word aren't counted. The words' weights are stored as a table for
+    ``leading_topics``, and the run is logged.
     """
-    spark = warehouse.spark
-    documents = materialize(
-        labelled_reviews(reviews).select(
-            "review_id",
-            "review_score",
-            F.array_distinct(words(F.col("review_comment_message"))).alias("words"),
-        )
-    )
+    used_words = F.array_distinct(words(F.col("review_comment_message"))).alias("words")
+    documents = materialize(labelled_reviews(reviews).select("review_id", "review_score", used_words))
     n_documents = documents.count()
-    vocabulary = _subject_words(documents, n_documents)
-    if not vocabulary:
-        return spark.createDataFrame([], _NO_TOPICS)
-
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    # Batches are sampled by position, so fixing the layout makes runs repeatable.
-    laid_out = documents.repartition(task_count(spark), "review_id").sortWithinPartitions("review_id")
-    vectors = vectorizer.transform(laid_out)
-    model = LDA(
-        k=n_topics,
-        maxIter=n_steps,
-        seed=seed,
-        subsamplingRate=min(1.0, _REVIEWS_PER_STEP / n_documents),
-        learningOffset=1.0,
-    ).fit(vectors)
-    path = new_model_path(warehouse, MODEL_NAME)
-    PipelineModel([vectorizer, model]).save(path)
-
-    shares = F.col("shares")
-    sizes = materialize(
-        model.transform(vectors)
-        .withColumn("shares", vector_to_array("topicDistribution"))
-        .groupBy(
-            F.when(F.array_max(shares) > 0, F.array_position(shares, F.array_max(shares)) - 1)
-            .cast("int")
-            .alias("topic")
-        )
-        .agg(F.count("*").alias("n_reviews"), F.avg("review_score").alias("avg_score"))
-    ).dropna(subset="topic")
-    n_assigned = sizes.agg(F.sum("n_reviews")).first()[0]
-    params = {"model_path": path, "n_topics": n_topics, "n_steps": n_steps, "seed": seed}
-    metrics = {"n_reviews": n_documents, "n_assigned": n_assigned, "n_words": len(vocabulary)}
+    vocabulary = _subject_words(documents, n_documents, vocabulary_size)
+    weights = _topic_weights(_co_occurrences(documents, vocabulary), n_topics)
+    word_at, topic_at = np.nonzero(weights)
+    entries = {
+        "topic": topic_at.astype(np.int32),
+        "word": pa.array(vocabulary, pa.string()).take(word_at),
+        "weight": weights[word_at, topic_at],
+    }
+    topic_words = warehouse.replace(TOPIC_WORDS, warehouse.spark.createDataFrame(pa.table(entries)))
+    params = {"n_topics": n_topics, "vocabulary_size": vocabulary_size}
+    metrics = {"n_reviews": n_documents, "n_words": len(vocabulary), "n_topics": weights.shape[1]}
     RunLog(warehouse).record(Run(MODEL_NAME, params, metrics))
 
-    word_at = F.split(F.lit(" ".join(vocabulary)), " ")
-    return model.describeTopics(n_words).join(sizes, "topic", "left").select(
+    sizes = materialize(
+        leading_topics(documents, topic_words)
+        .groupBy("topic")
+        .agg(F.count("*").alias("n_reviews"), F.avg("review_score").alias("avg_score"))
+    )
+    by_weight = F.sort_array(F.collect_list(F.struct("weight", "word")), asc=False)
+    described = topic_words.groupBy("topic").agg(
+        F.array_join(F.slice(by_weight["word"], 1, n_top_words), " ").alias("top_words")
+    )
+    return described.join(sizes, "topic").select(
         "topic",
-        F.transform("termIndices", lambda index: word_at[index]).alias("top_words"),
-        F.zeroifnull("n_reviews").alias("n_reviews"),
-        (F.zeroifnull("n_reviews") / n_assigned).alias("review_share"),
+        "top_words",
+        "n_reviews",
+        (F.col("n_reviews") / sizes.agg(F.sum("n_reviews")).scalar()).alias("review_share"),
         "avg_score",
     )
 
 
-def _subject_words(documents: DataFrame, n_documents: int) -> list[str]:
-    """The most used words that are neither filler nor tied to particular scores."""
+def leading_topics(documents: DataFrame, topic_words: DataFrame) -> DataFrame:
+    """``documents`` with the ``topic`` that their ``words`` weigh most in, in place of those."""
+    document = documents.drop("words").columns
+    return (
+        documents.withColumn("word", F.explode("words"))
+        .join(topic_words, "word")
+        .groupBy(*document, "topic")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy(*document)
+        .agg(F.max_by("topic", "weight").alias("topic"))
+    )
+
+
+def _subject_words(documents: DataFrame, n_documents: int, size: int) -> list[str]:
+    """The ``size`` most used words that are neither filler nor tied to particular scores."""
     uses = materialize(
         documents.select("review_score", F.explode("words").alias("word"))
         .groupBy("word")
@@ -120,5 +113,37 @@ def _subject_words(documents: DataFrame, n_documents: int) -> list[str]:
     )
     is_neutral = (chi_square - (len(_SCORES) - 1)) / n < _MAX_SCORE_DEPENDENCE
     is_telling = n.between(_MIN_REVIEWS_PER_WORD, _MAX_SHARE_OF_REVIEWS * n_documents)
-    most_used = uses.where(is_neutral & is_telling).orderBy(n.desc(), "word").limit(_MAX_VOCABULARY)
+    most_used = uses.where(is_neutral & is_telling).orderBy(n.desc(), "word").limit(size)
     return [row.word for row in most_used.select("word").collect()]
+
+
+def _co_occurrences(documents: DataFrame, vocabulary: list[str]) -> np.ndarray:
+    """How often two different words share a review. Long reviews count less for each pair."""
+    if not vocabulary:
+        return np.zeros((0, 0))
+    counts = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts").transform(documents)
+    vectors = Normalizer(inputCol="counts", outputCol="vector").transform(counts).select("vector")
+    gram = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors), numCols=len(vocabulary))
+    together = gram.computeGramianMatrix().toArray()
+    return together - np.diag(together.diagonal())
+
+
+def _topic_weights(together: np.ndarray, n_topics: int | None) -> np.ndarray:
+    """A words-by-topics matrix in which each word has weight in one topic at most."""
+    if not together.any():
+        return np.zeros((len(together), 0))
+    # Adding the mean degree keeps a few rare words from forming a topic by chance.
+    degrees = together.sum(axis=1) + together.sum(axis=1).mean()
+    strengths, directions = np.linalg.eigh(together / np.sqrt(np.outer(degrees, degrees)))
+    if n_topics is None:
+        leading = strengths[::-1][: _MAX_TOPICS + 1].clip(min=strengths[-1] / 100)
+        n_topics = int(np.argmax(leading[:-1] / leading[1:])) + 1
+
+    # The varimax rotation.
+    loadings = basis = directions[:, -n_topics:]
+    for _ in range(_ROTATION_STEPS):
+        u, _, v = np.linalg.svd(basis.T @ (loadings**3 - loadings * (loadings**2).mean(axis=0)))
+        loadings = basis @ u @ v
+    loadings = loadings * np.sign((loadings**3).sum(axis=0))
+    weights = np.where(loadings == loadings.max(axis=1, keepdims=True), loadings, 0).clip(min=0)
+    return weights[:, np.argsort(-degrees @ weights)]

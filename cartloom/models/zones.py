@@ -43,6 +43,7 @@ def demand_zones(
         predictionCol="zone",
         maxIter=_MAX_ITERATIONS,
         tol=1e-6,
+        solver="row",
     ).fit(points)
     zone_lat, zone_lng = zip(*(centre.tolist() for centre in model.clusterCenters()), strict=True)
     return model.transform(points).select(

@@ -14,6 +14,13 @@ def date_span(rows: DataFrame, date: Column | str) -> DataFrame:
     return rows.agg(F.sequence(F.min(date), F.max(date)).alias("dates"))
 
 
+def dates_around(times: DataFrame, days_before: int, days_after: int) -> DataFrame:
+    """Each ``date`` within so many days of a value in the single column of ``times``."""
+    days = times.toDF("time").select(F.to_date("time").alias("day")).distinct()
+    reach = F.sequence(F.date_sub("day", days_before), F.date_add("day", days_after))
+    return days.select(F.explode(reach).alias("date"))
+
+
 def calendar_dimension(rows: DataFrame, date: Column | str) -> DataFrame:
     """Every date that ``rows`` span, with its calendar attributes.
 

@@ -4,7 +4,8 @@ Fields bind to columns by header name, row by row, so none of this needs a shuff
 the files beforehand.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,38 +28,9 @@ def typed_records(records: DataFrame, table: Table) -> DataFrame:
     repeated name, invalid if a field doesn't fit its type, and missing if a required one is null.
     """
     carried = [name for name in records.columns if name not in ("header", "fields", "n_fields")]
-    located = records.withColumns({name: _position(F.lit(name)) for name in table.columns})
-    n_known = sum((F.col(name) > 0).cast("int") for name in table.columns)
-    bound = located.select(
-        *carried,
-        _is_malformed(n_known).alias(MALFORMED),
-        *(F.get("fields", F.col(name) - 1).alias(name) for name in table.columns),
-    )
-    text = {name: F.col(f"{name}_text") for name in table.columns}
-    typed = bound.withColumns(
-        {f"{name}_text": null_if_token(F.col(name)) for name in table.columns}
-    ).withColumns(
-        {
-            field.name: F.when(~F.col(MALFORMED), parse_value(text[field.name], field.kind))
-            for field in table.fields
-        }
-    )
-
-    first_invalid = F.coalesce(
-        *(F.when(text[name].isNotNull() & F.isnull(name), name) for name in table.columns)
-    )
-    first_missing = F.coalesce(*(F.when(F.isnull(name), name) for name in table.required_columns))
-    fault = (
-        F.when(F.col(MALFORMED), MALFORMED)
-        .when(F.isnotnull(INVALID), INVALID)
-        .when(F.isnotnull(MISSING), MISSING)
-    )
-    return typed.withColumns({INVALID: first_invalid, MISSING: first_missing}).select(
-        *carried,
-        *table.columns,
-        fault.alias("fault"),
-        F.when(~F.col(MALFORMED), F.coalesce(INVALID, MISSING)).alias("fault_column"),
-    )
+    for columns in _typing_steps(table):
+        records = records.withColumns(columns)
+    return records.select(*carried, *table.columns, "fault", "fault_column")
 
 
 def invalid_fields(records: DataFrame) -> DataFrame:
@@ -127,7 +99,7 @@ def key_conflicts(records: DataFrame, stored: Mapping[str, DataFrame]) -> DataFr
     def key_field(table: Table, index: int) -> Column:
         if index >= len(table.key):
             return F.lit(None)
-        return F.get("fields", _position(F.lit(table.key[index])) - 1)
+        return F.get("fields", _position(table.key[index]) - 1)
 
     def key_text(table: Table, index: int) -> Column:
         if index >= len(table.key):
@@ -164,6 +136,31 @@ def key_conflicts(records: DataFrame, stored: Mapping[str, DataFrame]) -> DataFr
     )
 
 
+@cache
+def _typing_steps(table: Table) -> list[dict[str, Column]]:
+    """The projections of ``typed_records``, each building on the one before."""
+    at = {name: F.col(f"_at_{name}") for name in table.columns}
+    text = {name: F.col(f"_text_{name}") for name in table.columns}
+    is_malformed = F.col("_malformed")
+    invalid = (F.when(F.isnull(name) & text[name].isNotNull(), name) for name in table.columns)
+    missing = (F.when(F.isnull(name), name) for name in table.required_columns)
+    fault = (
+        F.when(is_malformed, MALFORMED)
+        .when(F.isnotnull("_invalid"), INVALID)
+        .when(F.isnotnull("_missing"), MISSING)
+    )
+    return [
+        {f"_at_{name}": _position(name) for name in table.columns},
+        {"_malformed": _is_malformed(_count_found(at.values()))},
+        {"fields": F.when(~is_malformed, F.col("fields"))},
+        {f"_text_{name}": F.get("fields", at[name] - 1) for name in table.columns},
+        {f"_text_{name}": null_if_token(text[name]) for name in table.columns},
+        {field.name: parse_value(text[field.name], field.kind) for field in table.fields},
+        {"_invalid": F.coalesce(*invalid), "_missing": F.coalesce(*missing)},
+        {"fault": fault, "fault_column": F.when(~is_malformed, F.coalesce("_invalid", "_missing"))},
+    ]
+
+
 def _named_fields(records: DataFrame) -> DataFrame:
     """One row per header name of each well-formed record, so that one scan serves all entities."""
     pairs = F.arrays_zip(F.split("header", ",").alias("name"), F.col("fields").alias("text"))
@@ -183,27 +180,29 @@ def _named_fields(records: DataFrame) -> DataFrame:
     )
 
 
-def _position(name: Column) -> Column:
+def _position(name: str) -> Column:
     """The place of a column in the record's header, from 1; 0 if the header lacks it."""
-    return F.find_in_set(name, "header")
+    return F.find_in_set(F.lit(name), "header")
+
+
+def _count_found(positions: Iterable[Column]) -> Column:
+    return sum(F.least(position, F.lit(1)) for position in positions)
 
 
 def _is_malformed(n_known: Column) -> Column:
     """A header with an unknown or repeated name has more names than distinct known ones."""
     n_names = F.octet_length("header") - F.octet_length(F.replace("header", F.lit(","))) + 1
-    return (n_known != n_names) | (F.col("n_fields") > n_known)
+    return F.greatest(n_names, "n_fields") > n_known
 
 
+@cache
 def _is_malformed_for_entity() -> Column:
-    def n_known(table: Table) -> Column:
-        return sum((_position(F.lit(name)) > 0).cast("int") for name in table.columns)
-
-    return _is_malformed(_by_entity(n_known))
+    return _is_malformed(_by_entity(lambda table: _count_found(map(_position, table.columns))))
 
 
 def _by_entity(expression: Callable[..., Column], *arguments) -> Column:
     """``expression(table, *arguments)`` for the table that the record's ``entity`` names."""
-    chosen = F
-    for table in SOURCE_TABLES:
-        chosen = chosen.when(F.col("entity") == table.name, expression(table, *arguments))
-    return chosen
+    entity = F.col("entity")
+    return F.coalesce(
+        *(F.when(entity == table.name, expression(table, *arguments)) for table in SOURCE_TABLES)
+    )

@@ -17,7 +17,7 @@ def item_totals(items: DataFrame) -> DataFrame:
         F.count("*").alias("n_items"),
         F.sum("price").alias("items_price_sum"),
         F.sum("freight_value").alias("freight_sum"),
-        F.sum("item_total").alias("order_gross_value"),
+        (F.sum("price") + F.sum("freight_value")).alias("order_gross_value"),
     )
 
 
@@ -33,7 +33,7 @@ def payment_totals(payments: DataFrame) -> DataFrame:
 def review_summary(reviews: DataFrame) -> DataFrame:
     """Per order, the mean score to two places (halves away from zero), and whether any has text."""
     return reviews.groupBy("order_id").agg(
-        F.avg("review_score").cast("decimal(5,2)").alias("review_score_avg"),
+        F.avg("review_score").cast("decimal(7,2)").alias("review_score_avg"),
         F.bool_or("has_comment").alias("has_comment"),
     )
 
@@ -81,12 +81,13 @@ def daily_facts(facts: DataFrame) -> DataFrame:
     def mean(total: Column, count: Column) -> Column:
         return F.try_divide(total.cast("double"), count)
 
+    gross_revenue = sold("items_price_sum") + sold("freight_sum")
     return facts.groupBy("order_date").agg(
         F.count_if(is_sale).alias("n_orders"),
-        sold("order_gross_value").alias("gross_revenue"),
+        gross_revenue.alias("gross_revenue"),
         sold("items_price_sum").alias("items_revenue"),
         sold("freight_sum").alias("freight_revenue"),
-        mean(sold("order_gross_value"), F.count_if(is_sale)).alias("avg_order_value"),
+        mean(gross_revenue, F.count_if(is_sale)).alias("avg_order_value"),
         sold("n_items").alias("n_items"),
         mean(F.sum("review_score_avg"), F.count("review_score_avg")).alias("avg_review_score"),
         F.count("review_score_avg").alias("n_reviewed_orders"),

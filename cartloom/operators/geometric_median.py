@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cartloom.operators.relational import union_all
 from cartloom.runtime.scratch import materialize
+from cartloom.runtime.session import recommended_settings
 from cartloom.runtime.shipping import runs_in_tasks
 
 log = logging.getLogger(__name__)
@@ -25,8 +26,10 @@ log = logging.getLogger(__name__)
 _CELL_WIDTH = 2 * np.pi / 256
 # Distances below this don't matter.
 _NEGLIGIBLE = 1e-7
-_SOLVER_TOLERANCE = 1e-5
+_SOLVER_TOLERANCE = 5e-5
 _MAX_SOLVER_STEPS = 400
+# Groups are solved together in portions that fit the processor's cache.
+_CELLS_PER_PORTION = 20_000
 
 
 def geometric_medians(
@@ -45,10 +48,11 @@ def geometric_medians(
             F.lit(0.0).alias("bound"),
         )
     )
-    is_finished = F.col("mean_distance") <= F.col("bound") * (1 + tolerance) + 5 * _NEGLIGIBLE
+    is_finished = F.col("bound") >= F.col("needed_bound")
     results = []
     for _ in range(max_passes):
-        assessed = materialize(_assess(points, centres))
+        with recommended_settings(points.sparkSession):
+            assessed = materialize(_assess(points, centres, tolerance))
         results.append(assessed.where(is_finished))
         unfinished = assessed.where(~is_finished)
         if unfinished.isEmpty():
@@ -61,7 +65,7 @@ def geometric_medians(
     return medians.toDF(key, "n_points", x, y, "mean_distance")
 
 
-def _assess(points: DataFrame, centres: DataFrame) -> DataFrame:
+def _assess(points: DataFrame, centres: DataFrame, tolerance: float) -> DataFrame:
     """Each centre's exact ``mean_distance``, a lower ``bound`` on it, and a centre to try next."""
     dx, dy, distance = F.col("dx"), F.col("dy"), F.col("distance")
     ring = F.floor(F.log(F.greatest(distance, F.lit(_NEGLIGIBLE))) / _CELL_WIDTH)
@@ -84,6 +88,7 @@ def _assess(points: DataFrame, centres: DataFrame) -> DataFrame:
             (F.sum(distance) / F.sum("n")).alias("mean_distance"),
             F.collect_list(F.struct("n", "dx", "dy", "mean_square")).alias("cells"),
         )
+        .withColumn("needed_bound", (F.col("mean_distance") - 5 * _NEGLIGIBLE) / (1 + tolerance))
     )
     carried = summaries.drop("cells").schema.toNullable().toDDL()
     return summaries.mapInArrow(_solve, f"{carried}, next_x double, next_y double")
@@ -92,29 +97,43 @@ def _assess(points: DataFrame, centres: DataFrame) -> DataFrame:
 @runs_in_tasks
 def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes = batch["cells"].value_lengths().to_numpy()
-        n, dx, dy, mean_square = (part.to_numpy() for part in batch["cells"].flatten().flatten())
-        weights = n / np.repeat(batch["n_points"].to_numpy(), sizes)
-        cells = np.stack([dx, dy])
-        _, bound = _minimize(cells, weights, sizes, spread=0.0)
-        # With its variance a cell overestimates its points' distances, so the step is a safe one.
-        step, _ = _minimize(cells, weights, sizes, np.maximum(mean_square - dx * dx - dy * dy, 0))
+        portions = np.cumsum(batch["cells"].value_lengths()) // _CELLS_PER_PORTION
+        _, starts, lengths = np.unique(portions, return_index=True, return_counts=True)
+        yield from map(_improve, map(batch.slice, starts, lengths))
 
-        columns = {name: batch[name] for name in batch.column_names if name != "cells"}
-        columns["bound"] = np.maximum(bound, batch["bound"].to_numpy())
-        columns["next_x"] = batch["centre_x"].to_numpy() + step[0]
-        columns["next_y"] = batch["centre_y"].to_numpy() + step[1]
-        yield pa.record_batch(columns)
+
+def _improve(groups: pa.RecordBatch) -> pa.RecordBatch:
+    """Raise each group's ``bound``, and propose its next centre."""
+    known = {name: groups[name].to_numpy() for name in ("n_points", "bound", "needed_bound")}
+    sizes = groups["cells"].value_lengths().to_numpy()
+    n, dx, dy, mean_square = (part.to_numpy() for part in groups["cells"].flatten().flatten())
+    cells, weights = np.stack([dx, dy]), n / np.repeat(known["n_points"], sizes)
+    _, bound = _minimize(cells, weights, sizes, 0.0, enough=known["needed_bound"])
+
+    # With its variance a cell overestimates its points' distances, so the step is a safe one.
+    variances = np.maximum(mean_square - dx * dx - dy * dy, 0)
+    no_step_needed = np.where(bound >= known["needed_bound"], 0, np.inf)
+    step, _ = _minimize(cells, weights, sizes, variances, enough=no_step_needed)
+
+    columns = {name: groups[name] for name in groups.column_names if name != "cells"}
+    columns["bound"] = np.maximum(bound, known["bound"])
+    columns["next_x"], columns["next_y"] = step + [groups["centre_x"], groups["centre_y"]]
+    return pa.record_batch(columns)
 
 
 def _minimize(
-    cells: np.ndarray, weights: np.ndarray, sizes: np.ndarray, spread: np.ndarray | float
+    cells: np.ndarray,
+    weights: np.ndarray,
+    sizes: np.ndarray,
+    spread: np.ndarray | float,
+    enough: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Minimize the weighted mean of ``sqrt(distance² + spread)`` for consecutive groups of cells.
 
-    Returns each group's best location and a lower bound on its minimum. The ellipsoid method keeps
-    an ellipse around the optimum and cuts it in half at every step. Unlike Weiszfeld's iteration,
-    it doesn't slow down when the optimum is one of the points.
+    Returns each group's best location and a lower bound on its minimum; a group stops early once
+    that bound is ``enough``. The ellipsoid method keeps an ellipse around the optimum and cuts it
+    in half at every step. Unlike Weiszfeld's iteration, it doesn't slow down when the optimum is
+    one of the points.
     """
     starts = np.cumsum(sizes) - sizes
 
@@ -135,7 +154,7 @@ def _minimize(
         possible_gain = np.hypot(*slope)
         best, least = np.where(cost < least, location, best), np.minimum(cost, least)
         bound = np.maximum(bound, cost - possible_gain)
-        is_open = least - bound > _SOLVER_TOLERANCE * least
+        is_open = (least - bound > _SOLVER_TOLERANCE * least) & (bound < enough)
         if not is_open.any():
             break
         direction = np.divide(slope, possible_gain, out=np.zeros_like(slope), where=is_open)

@@ -3,12 +3,17 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartloom.runtime.scratch import materialize
 
 
+def empty_frame(spark: SparkSession, ddl: str) -> DataFrame:
+    """A DataFrame that the optimizer knows to be empty, so that it costs no tasks."""
+    return spark.createDataFrame([], ddl).limit(0)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 

@@ -1,6 +1,6 @@
 """Cleaning and analysing reviews, which can be filed under several orders and several per order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.functions.orders import delay_days, has_sentiment, is_completed, sentiment
@@ -74,6 +74,34 @@ def scores_by_delay(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
+def reviews_per_seller_day(reviews: DataFrame, items: DataFrame) -> DataFrame:
+    """Per seller and answer ``day``: the review rows of orders with its lines, and the negative ones."""
+    per_order = reviews.groupBy("order_id", F.to_date("review_answer_timestamp").alias("day")).agg(
+        F.count("*").alias("n_reviews"), F.count_if(has_sentiment("negative")).alias("n_negative")
+    )
+    lines = lookup(items.select("order_id", "seller_id"), per_order, "order_id", "inner")
+    return lines.distinct().groupBy("seller_id", "day").agg(*_review_count_sums())
+
+
+def negative_windows(seller_days: DataFrame, window_days: int, min_negative: int) -> DataFrame:
+    """The counts of each seller and sliding window that has at least ``min_negative`` negative reviews.
+
+    A day is only copied into its windows if enough negative reviews lie within reach of it.
+    """
+    reach = window_days - 1
+    nearby = Window.partitionBy("seller_id").orderBy(F.unix_date("day")).rangeBetween(-reach, reach)
+    return (
+        seller_days.groupBy("seller_id", "day")
+        .agg(*_review_count_sums())
+        .withColumn("negative_nearby", F.sum("n_negative").over(nearby))
+        .where(F.col("negative_nearby") >= min_negative)
+        .withColumn("window_start", F.explode(F.sequence(F.date_sub("day", reach), "day")))
+        .groupBy("seller_id", "window_start")
+        .agg(*_review_count_sums())
+        .where(F.col("n_negative") >= min_negative)
+    )
+
+
 def review_order_clusters(reviews: DataFrame) -> DataFrame:
     """Each row's cluster: all rows that a chain of shared review ids and order ids ties to it.
 
@@ -108,3 +136,7 @@ def review_order_clusters(reviews: DataFrame) -> DataFrame:
     return reviews.join(clustered, "order_id").select(
         "review_id", "order_id", "cluster_id", "n_orders", "n_reviews"
     )
+
+
+def _review_count_sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("n_reviews", "n_negative")]

@@ -42,4 +42,4 @@ def order_timeline_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _incoming(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CsvRecords(read_export(spark, data_dir, CSV_RECORDS)).records()
+    return CsvRecords(read_export(spark, data_dir, CSV_RECORDS)).split()

@@ -19,9 +19,12 @@ RECOMMENDED_SETTINGS = {
 @contextmanager
 def recommended_settings(spark: SparkSession) -> Iterator[None]:
     """Apply, for the length of a ``with`` block, the recommended settings that nobody has set."""
-    unset = [name for name in RECOMMENDED_SETTINGS if spark.conf.get(name, None) is None]
+    # Spark would otherwise start a task for every folder that it lists.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark)}
+    wanted = RECOMMENDED_SETTINGS | listing
+    unset = [name for name in wanted if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, RECOMMENDED_SETTINGS[name])
+        spark.conf.set(name, wanted[name])
     try:
         yield
     finally:

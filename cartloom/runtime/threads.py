@@ -13,11 +13,12 @@ Result = TypeVar("Result")
 
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Apply ``action`` to each item in its own thread, under the caller's job group and tags.
+) -> dict[Item, Result]:
+    """The result of ``action`` for each item, run in threads under the caller's job group and tags.
 
     Every action runs to its end; the first failure, in item order, is then raised.
     """
+    in_thread = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    return [future.result() for future in futures]
+        futures = {item: pool.submit(in_thread(action), item) for item in items}
+    return {item: future.result() for item, future in futures.items()}

@@ -5,6 +5,7 @@ Readers, loaders and checks are all steered by these declarations; no schema is
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 TEXT = "string"
@@ -257,3 +258,14 @@ CSV_RECORDS = Table(
     ),
     key=("record_id",),
 )
+
+
+def independent_groups(tables: Collection[Table]) -> list[list[Table]]:
+    """Some source tables in load order, cut into runs in which none is the parent of another."""
+    groups = []
+    for table in SOURCE_TABLES:
+        if table in tables:
+            if not groups or table.parents.intersection(groups[-1]):
+                groups.append([])
+            groups[-1].append(table)
+    return groups

@@ -7,14 +7,17 @@ in column order, so each record carries its own header.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartloom.functions import csv_fields
-from cartloom.operators.relational import lookup, union_all
+from cartloom.operators.relational import empty_frame, lookup, union_all
 from cartloom.runtime.filesystem import FileSystem
 from cartloom.runtime.scratch import materialize
 from cartloom.runtime.session import task_count
+from cartloom.runtime.threads import map_concurrently
 from cartloom.schema import SOURCE_TABLES, Table
 
 _SPLIT_RECORD = "file_name string, header string, fields array<string>, n_fields int"
@@ -25,12 +28,13 @@ class CsvRecords:
 
     def __init__(self, rows: DataFrame):
         is_known = F.col("entity").isin([table.name for table in SOURCE_TABLES])
-        self.rows = rows.where(is_known & (F.trim("record_text") != ""))
+        text = F.col("record_text")
+        is_blank = (text == "") | (text.startswith(" ") & (F.trim(text) == ""))
+        self.rows = rows.where(is_known & ~is_blank)
 
-    def records(self, table: Table | None = None) -> DataFrame:
-        """The split records of one table or of all, with ``record_id`` and ``entity``."""
-        rows = self.rows if table is None else self.rows.where(F.col("entity") == table.name)
-        return rows.select(
+    def split(self) -> DataFrame:
+        """The split records of all tables, with their ``record_id`` and ``entity``."""
+        return self.rows.select(
             "record_id",
             "entity",
             "file_name",
@@ -38,6 +42,10 @@ class CsvRecords:
             csv_fields.split_fields(F.col("record_text")).alias("fields"),
         ).withColumn("n_fields", F.size("fields"))
 
+    def by_table(self, tables: Collection[Table]) -> dict[Table, DataFrame]:
+        records = self.split()
+        return {table: records.where(F.col("entity") == table.name) for table in tables}
+
     def write_folder(self, path: str, records_per_part: int = 500_000) -> CsvFolder:
         """Lay the records out as headered CSV in a new folder.
 
@@ -47,99 +55,120 @@ class CsvRecords:
         spark = self.rows.sparkSession
         file = ["entity", "file_name"]
         n_parts = F.ceil(F.count("*") / records_per_part).alias("n_parts")
-        long_files = self.rows.groupBy(*file).agg(n_parts).where(F.col("n_parts") > 1)
+        long_files = self.rows.groupBy(file).agg(n_parts).where(F.col("n_parts") > 1)
         share = F.pmod(F.xxhash64("record_id"), F.coalesce("n_parts", F.lit(1)))
         part = F.concat_ws("@", F.url_encode("file_name"), F.hex(F.xxhash64("header_line", share)))
-        parts = (
+
+        is_first = F.row_number().over(Window.partitionBy("entity", "part").orderBy("record_id")) == 1
+        header = F.when(is_first, csv_fields.as_line(F.col("header_line")))
+        text = F.concat_ws("\n", header, csv_fields.as_line(F.col("record_text")))
+        lines = (
             lookup(self.rows, long_files, file)
             .withColumn("part", part)
             .repartition(task_count(spark), "entity", "part")
+            .select("entity", "part", text)
         )
-
-        in_part = Window.partitionBy("entity", "part").orderBy("record_id")
-        header = F.when(F.row_number().over(in_part) == 1, csv_fields.as_line(F.col("header_line")))
-        text = F.concat_ws("\n", header, csv_fields.as_line(F.col("record_text")))
-        parts.select("entity", "part", text.alias("text")).write.partitionBy("entity", "part").text(
-            path
-        )
+        lines.write.partitionBy("entity", "part").text(path)
         return CsvFolder(spark, path)
 
 
 class CsvFolder:
-    """A folder of CSV files, named after their tables or laid out by ``CsvRecords.write_folder``."""
+    """A folder of CSV files that are named after their tables, or laid out by ``write_folder``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
         self._files = FileSystem(spark, self.path)
         if not self._files.has_match(self.path):
-            raise FileNotFoundError(self.path)
-
-    def records(self, table: Table) -> DataFrame:
-        """The split records of all files of ``table``."""
+            raise FileNotFoundError(f"there is no folder {self.path}")
+
+    def by_table(self, tables: Collection[Table]) -> dict[Table, DataFrame]:
+        """The split records of each table. A first pass over the lines finds each file's header."""
+        locations = {table: self._locations(table) for table in tables}
+        no_records = empty_frame(self.spark, _SPLIT_RECORD)
+        if not any(locations.values()):
+            return dict.fromkeys(tables, no_records)
+        files = materialize(self._inspect(locations))
+        multi_line = dict(files.groupBy("entity").agg(F.bool_or("spans_lines")).collect())
+
+        def read(table: Table) -> DataFrame:
+            found = [
+                self._read(location, file_name, table, multi_line.get(table.name, False))
+                for location, file_name in locations[table].items()
+            ]
+            with_headers = (rows.join(files, "path").select(no_records.columns) for rows in found)
+            return union_all([no_records, *with_headers])
+
+        return map_concurrently(self.spark, read, tables)
+
+    def _locations(self, table: Table) -> dict[str, Column]:
+        """Where files of ``table`` lie, each place with the expression that names a file there."""
         # Spark reports a file's name as it stands in a URI, where a plus sign isn't a space.
         own_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-        layouts = {
+        encoded_names = {
             f"{self.path}/{table.file_pattern}": own_name,
             f"{self.path}/entity={table.name}": F.substring_index("part", "@", 1),
         }
-        found = [
-            self._read(location, table, F.url_decode(encoded_name))
-            for location, encoded_name in layouts.items()
+        return {
+            location: F.url_decode(name)
+            for location, name in encoded_names.items()
             if self._files.has_match(location)
-        ]
-        return union_all(found or [self.spark.createDataFrame([], _SPLIT_RECORD).limit(0)])
-
-    def _read(self, location: str, table: Table, file_name: Column) -> DataFrame:
-        """Read fields by position, as text. Files are split over tasks unless a record spans lines."""
-        files = materialize(self._inspect(location, table))
-        multi_line = bool(files.agg(F.bool_or("spans_lines")).first()[0])
-        lines = self.spark.read.options(**csv_fields.READER_OPTIONS, columnPruning=False).csv(
-            location,
-            schema=", ".join(f"{name} string" for name in [*table.columns, "ragged"]),
-            header=True,
-            multiLine=multi_line,
-            columnNameOfCorruptRecord="ragged",
-        )
-        # ``ragged`` holds the text of each record that has more or fewer fields than the table.
-        ragged = F.col("ragged")
-        is_blank = (F.trim(table.columns[0]) == "") & (F.trim(ragged) == "")
-        records = lines.where(~is_blank.eqNullSafe(True)).select(
-            F.col("_metadata.file_path").alias("path"),
-            file_name.alias("file_name"),
-            F.array(*table.columns).alias("fields"),
-            F.when(ragged.isNull(), len(table.fields))
-            .otherwise(csv_fields.count_fields(ragged))
-            .alias("n_fields"),
-        )
-        return records.join(files, "path").select("file_name", "header", "fields", "n_fields")
+        }
 
-    def _inspect(self, location: str, table: Table) -> DataFrame:
-        """Per file: its ``header``, and whether a quoted field ``spans_lines``.
+    def _inspect(self, locations: dict[Table, dict[str, Column]]) -> DataFrame:
+        """Per ``entity`` and ``path``: the ``header``, and whether a quoted field ``spans_lines``.
 
-        Only lines that begin with a column name can be a usable header, so all the others
+        Only a line that begins with a column name can be a usable header, so all the others
         collapse into one row per file before the shuffle.
         """
         line = F.col("value")
-        names_a_column = line.rlike(f'^﻿?"?({"|".join(table.columns)})')
+        names = "|".join(name for table in locations for name in table.columns)
+        candidate = F.when(line.rlike(f'^﻿?"?({names})'), line).otherwise("")
         n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-        starts_file = F.col("_metadata.file_block_start") == 0
-        lines = self.spark.read.text(location).where(F.trim(line) != "")
-        return (
-            lines.select(
+        position = F.when(F.col("file_block_start") == 0, F.monotonically_increasing_id())
+
+        def lines(place: tuple[Table, str]) -> DataFrame:
+            table, location = place
+            return self.spark.read.text(location).select(
+                F.lit(table.name).alias("entity"),
                 F.col("_metadata.file_path").alias("path"),
-                F.when(names_a_column, line).otherwise("").alias("candidate"),
-                F.when(starts_file, F.monotonically_increasing_id()).alias("position"),
-                (n_quotes.bitwiseAND(1) == 1).alias("spans_lines"),
+                "_metadata.file_block_start",
+                line,
             )
-            .groupBy("path", "candidate")
+
+        places = [(table, location) for table in locations for location in locations[table]]
+        return (
+            union_all(map_concurrently(self.spark, lines, places).values())
+            .where(F.trim(line) != "")
+            .withColumns({"position": position, "spans_lines": n_quotes.bitwiseAND(1) == 1})
+            .groupBy("entity", "path", candidate.alias("candidate"))
             .agg(F.min("position").alias("position"), F.bool_or("spans_lines").alias("spans_lines"))
-            .groupBy("path")
+            .groupBy("entity", "path")
             .agg(
                 csv_fields.header_names(F.min_by("candidate", "position")).alias("header"),
                 F.bool_or("spans_lines").alias("spans_lines"),
             )
         )
 
+    def _read(self, location: str, file_name: Column, table: Table, multi_line: bool) -> DataFrame:
+        """Fields by position, as text. Spark splits a file over tasks unless it is ``multi_line``."""
+        records = self.spark.read.options(**csv_fields.READER_OPTIONS, columnPruning=False).csv(
+            location,
+            schema=", ".join(f"{name} string" for name in [*table.columns, "ragged"]),
+            header=True,
+            multiLine=multi_line,
+            columnNameOfCorruptRecord="ragged",
+        )
+        # This holds the text of each record that has more or fewer fields than the table.
+        ragged = F.col("ragged")
+        n_fields = F.when(ragged.isNotNull(), csv_fields.count_fields(ragged))
+        is_blank = (F.trim(table.columns[0]) == "") & (F.trim(ragged) == "")
+        return records.where(~is_blank.eqNullSafe(True)).select(
+            F.col("_metadata.file_path").alias("path"),
+            file_name.alias("file_name"),
+            F.array(*table.columns).alias("fields"),
+            n_fields.otherwise(len(table.fields)).alias("n_fields"),
+        )
+
 
 CsvSource = CsvRecords | CsvFolder

@@ -19,13 +19,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartloom.operators.calendar import dates_around
 from cartloom.operators.integrity import require_key
+from cartloom.operators.relational import empty_frame
 from cartloom.runtime.filesystem import FileSystem
 from cartloom.runtime.scratch import shared_folder
 
 _MONTH = "stored_month"
 
 
+class NoSuchTable(LookupError):
+    """A table is used before it was created."""
+
+
 @dataclass
 class _Version:
     """What a table consists of. ``labels`` maps each labelled append to the folder it wrote."""
@@ -36,6 +42,10 @@ class _Version:
     labels: dict[str, str] = field(default_factory=dict)
     number: int = 0
 
+    def folders_labelled(self, *labels: str | None) -> list[str]:
+        written = {self.labels.get(label) for label in labels}
+        return [folder for folder in self.folders if folder.partition("/")[0] in written]
+
 
 class Warehouse:
     """The tables under ``root``, by default a new folder in the cluster's shared folder."""
@@ -50,24 +60,29 @@ class Warehouse:
         return self._latest(table) is not None
 
     def read(self, table: str, months: Collection[str] | None = None) -> DataFrame:
-        """The table as it is now; of one stored by month, optionally just some ``months``."""
+        """The table as it is now, or just some ``months`` of it, each named as in '2024-01-01'."""
         version = self._current(table)
         folders = [f for f in version.folders if months is None or _month_of_folder(f) in months]
         return self._scan(table, version, folders)
 
+    def read_around(
+        self, table: str, times: DataFrame, days_before: int = 0, days_after: int = 0
+    ) -> DataFrame:
+        """The whole months of a table that lie within so many days of a single column of ``times``."""
+        return self.read(table, _months(dates_around(times, days_before, days_after), "date"))
+
     def read_labelled(self, table: str, *labels: str) -> DataFrame:
         """The rows that were appended under any of ``labels``."""
         version = self._current(table)
-        written = tuple(version.labels[label] for label in labels)
-        return self._scan(table, version, [f for f in version.folders if f.startswith(written)])
+        return self._scan(table, version, version.folders_labelled(*labels))
 
     def has_label(self, table: str, label: str) -> bool:
         return label in self._current(table).labels
 
-    def months_of(self, table: str, rows: DataFrame) -> set[str]:
-        """The months, each as the date of its first day, in which ``table`` would store ``rows``."""
-        months = rows.select(_month(self._current(table).by_month)).distinct()
-        return {month for (month,) in months.collect()}
+    def create_views(self) -> None:
+        """Make every table, as it is now, available to ``spark.sql`` under its name."""
+        for table in filter(self.exists, self._files.names(f"{self.root}/*")):
+            self.read(table).createOrReplaceTempView(table)
 
     def create(self, table: str, ddl: str, by_month: str | None = None) -> None:
         """Create an empty table unless it exists. ``by_month`` names a time column to split it by."""
@@ -104,10 +119,8 @@ class Warehouse:
         """
         written, folders, stored = self._write(table, self._current(table), rows)
         with self._next_version(table) as version:
-            if label in version.labels:
-                earlier = version.labels[label]
-                version.folders = [f for f in version.folders if not f.startswith(earlier)]
-            version.folders += folders
+            earlier = version.folders_labelled(label)
+            version.folders = [f for f in version.folders if f not in earlier] + folders
             if label is not None:
                 version.labels[label] = written
         return stored
@@ -133,7 +146,8 @@ class Warehouse:
         """
         key = list(key)
         outdated = self.read(table).join(rows, key, "left_semi")
-        months = self.months_of(table, outdated.unionByName(rows, allowMissingColumns=True))
+        time = self._current(table).by_month
+        months = _months(outdated.select(time).union(rows.select(time)), time)
         if months:
             kept = self.read(table, months).join(rows, key, "left_anti")
             added = rows if delete_if is None else rows.where(~delete_if.eqNullSafe(True))
@@ -166,7 +180,7 @@ class Warehouse:
 
     def _scan(self, table: str, version: _Version, folders: list[str]) -> DataFrame:
         if not folders:
-            return self.spark.createDataFrame([], version.ddl).limit(0)
+            return empty_frame(self.spark, version.ddl)
         paths = [f"{self.root}/{table}/data/{folder}" for folder in folders]
         return self.spark.read.schema(version.ddl).parquet(*paths)
 
@@ -178,7 +192,7 @@ class Warehouse:
     def _current(self, table: str) -> _Version:
         version = self._latest(table)
         if version is None:
-            raise LookupError(f"there is no table {table} in {self.root}")
+            raise NoSuchTable(f"there is no table {table} in {self.root}")
         return version
 
     @contextmanager
@@ -192,7 +206,11 @@ class Warehouse:
 
 
 def _month(column: str) -> Column:
-    return F.trunc(F.to_date(column), "month").cast("string")
+    return F.coalesce(F.trunc(F.to_date(column), "month").cast("string"), F.lit("none"))
+
+
+def _months(rows: DataFrame, column: str) -> set[str]:
+    return {month for (month,) in rows.select(_month(column)).distinct().collect()}
 
 
 def _month_of_folder(folder: str) -> str:

@@ -29,14 +29,16 @@ def ingest_records(warehouse: Warehouse, records: DataFrame) -> DataStreamWriter
 
     def store(batch: DataFrame, label: str) -> None:
         source = CsvRecords(materialize(batch, warehouse.spark))
+        split = source.by_table(SOURCE_TABLES)
 
         def store_sound_records(table: Table) -> DataFrame:
-            typed = materialize(typed_records(source.records(table), table))
+            typed = materialize(typed_records(split[table], table))
             warehouse.append(ingested_table(table), typed.where(F.isnull("fault")), label)
             return typed.select("record_id", F.col("fault").alias("reason")).dropna()
 
-        faults = union_all(map_concurrently(warehouse.spark, store_sound_records, SOURCE_TABLES))
-        warehouse.append(STREAM_QUARANTINE, source.rows.join(faults, "record_id"), label)
+        faults = map_concurrently(warehouse.spark, store_sound_records, SOURCE_TABLES)
+        faulty = source.rows.join(union_all(faults.values()), "record_id")
+        warehouse.append(STREAM_QUARANTINE, faulty, label)
 
     return into_warehouse(records, warehouse, "ingest", "append", store)
 

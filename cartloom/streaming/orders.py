@@ -6,11 +6,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cartloom.functions.orders import is_canceled, purchase_day
 from cartloom.operators.changes import CHANGE_ORDER
-from cartloom.operators.facts import item_totals
 from cartloom.operators.staging import stage_items
 from cartloom.runtime.scratch import materialize
 from cartloom.sources.warehouse import Warehouse
-from cartloom.streaming.plumbing import into_warehouse
+from cartloom.streaming.plumbing import into_table, into_warehouse
 
 DAILY_SALES = "daily_sales"
 ORDER_STATES = "order_states"
@@ -19,28 +18,25 @@ ORDER_STATES = "order_states"
 def daily_sales(warehouse: Warehouse, orders: DataFrame, items: DataFrame) -> DataStreamWriter:
     """Keep each purchase day's orders and revenue current; a late order corrects its own day.
 
-    ``items`` is static, and is totalled per order once instead of in every batch. The state holds
-    one row per day.
+    ``items`` is static. Orders and their lines are counted from separate rows, since an inner join
+    lets Spark send a small batch to the lines, where an outer join would shuffle all lines for every
+    batch. The state holds one row per day.
     """
-    totals = materialize(item_totals(stage_items(items)).select("order_id", "n_items", "order_gross_value"))
-
-    def sold(column: str):
-        return F.sum(F.when(~is_canceled(), F.zeroifnull(column)))
-
+    orders = orders.select("order_id", purchase_day().alias("order_date"), is_canceled().alias("canceled"))
+    lines = orders.join(stage_items(items).select("order_id", "item_total"), "order_id")
+    is_line, is_sale = F.isnotnull("item_total"), ~F.col("canceled")
     days = (
-        orders.join(totals, "order_id", "left")
-        .groupBy(purchase_day().alias("order_date"))
+        lines.unionByName(orders, allowMissingColumns=True)
+        .groupBy("order_date")
         .agg(
-            F.count_if(~is_canceled()).alias("n_orders"),
-            F.count_if(is_canceled()).alias("n_canceled_orders"),
-            sold("n_items").alias("n_items"),
-            sold("order_gross_value").alias("gross_revenue"),
+            F.count_if(~is_line & is_sale).alias("n_orders"),
+            F.count_if(~is_line & ~is_sale).alias("n_canceled_orders"),
+            F.sum(F.when(is_sale, is_line.cast("int"))).alias("n_items"),
+            F.sum(F.when(is_sale, F.zeroifnull("item_total"))).alias("gross_revenue"),
         )
+        .withColumn("gross_revenue", F.col("gross_revenue").cast("decimal(31,2)"))
     )
-    warehouse.create_like(DAILY_SALES, days)
-    return into_warehouse(
-        days, warehouse, DAILY_SALES, "complete", lambda rows, _: warehouse.replace(DAILY_SALES, rows)
-    )
+    return into_table(days, warehouse, DAILY_SALES)
 
 
 def order_states(warehouse: Warehouse, updates: DataFrame) -> DataStreamWriter:

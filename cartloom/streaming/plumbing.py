@@ -46,6 +46,14 @@ def into_warehouse(
     )
 
 
+def into_table(aggregate: DataFrame, warehouse: Warehouse, table: str) -> DataStreamWriter:
+    """A writer that replaces ``table`` by a small streaming aggregate after each batch."""
+    warehouse.create_like(table, aggregate)
+    return into_warehouse(
+        aggregate, warehouse, table, "complete", lambda rows, _: warehouse.replace(table, rows)
+    )
+
+
 def drain(warehouse: Warehouse, writer: DataStreamWriter) -> None:
     """Start a stream from its checkpoint, process all that has arrived, and stop it."""
     with recommended_settings(warehouse.spark):

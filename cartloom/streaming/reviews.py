@@ -2,20 +2,23 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cartloom.functions.orders import SCORES_BY_SENTIMENT, delay_days, has_sentiment, has_valid_score
+from cartloom.operators.calendar import dates_around
+from cartloom.operators.reviews import negative_windows, reviews_per_seller_day
 from cartloom.runtime.scratch import materialize
 from cartloom.runtime.threads import map_concurrently
 from cartloom.sources.warehouse import Warehouse
-from cartloom.streaming.plumbing import into_warehouse
+from cartloom.streaming.plumbing import into_table, into_warehouse
 
 DAILY_REVIEW_SCORES = "daily_review_scores"
 SELLER_ALERTS = "seller_alerts"
 REVIEWED_ORDERS = "reviewed_orders"
 
+_SELLER_DAYS = "seller_alerts_daily_counts"
 _SEEN_ORDERS = "reviewed_orders_seen_orders"
 _SEEN_REVIEWS = "reviewed_orders_seen_reviews"
 _PURCHASED = "order_purchase_timestamp"
@@ -35,12 +38,7 @@ def daily_review_scores(warehouse: Warehouse, reviews: DataFrame) -> DataStreamW
             F.avg("review_score").alias("avg_score"),
         )
     )
-    warehouse.create_like(DAILY_REVIEW_SCORES, days)
-
-    def store(all_days: DataFrame, _: str) -> None:
-        warehouse.replace(DAILY_REVIEW_SCORES, all_days)
-
-    return into_warehouse(days, warehouse, DAILY_REVIEW_SCORES, "complete", store)
+    return into_table(days, warehouse, DAILY_REVIEW_SCORES)
 
 
 def seller_alerts(
@@ -52,31 +50,30 @@ def seller_alerts(
 ) -> DataStreamWriter:
     """Keep the table of sellers and sliding weeks in which most reviews are negative.
 
-    A late review can raise an alert for a past week, or withdraw one. ``items`` is static.
+    A late review can raise an alert for a past week, or withdraw one. So that no week's state has
+    to be held for good, each batch appends its counts per seller and day to a table, and the weeks
+    that it touches are recounted from there. ``items`` is static.
     """
-    sellers = materialize(items.select("order_id", "seller_id").distinct())
-    answer_day = F.to_date(_ANSWERED)
-    window_starts = F.sequence(F.date_sub(answer_day, window_days - 1), answer_day)
-    key = ["seller_id", "window_start"]
-    windows = (
-        reviews.where(has_valid_score())
-        .join(sellers, "order_id")
-        .withColumn("window_start", F.explode(window_starts))
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("n_reviews"),
-            F.count_if(has_sentiment("negative")).alias("n_negative"),
-        )
-        # Counts only grow, so a window under this limit has no alert to withdraw either.
-        .where(F.col("n_negative") >= min_negative)
+    counts_ddl = "n_reviews bigint, n_negative bigint"
+    warehouse.create(_SELLER_DAYS, f"seller_id string, day date, {counts_ddl}", by_month="day")
+    warehouse.create(
+        SELLER_ALERTS, f"seller_id string, window_start date, {counts_ddl}", by_month="window_start"
     )
-    warehouse.create_like(SELLER_ALERTS, windows, by_month="window_start")
 
-    def store(changed: DataFrame, _: str) -> None:
+    def store(batch: DataFrame, label: str) -> None:
+        counts = reviews_per_seller_day(materialize(batch, warehouse.spark), items)
+        new = warehouse.append(_SELLER_DAYS, counts, label)
+        reach = window_days - 1
+        nearby = warehouse.read_around(_SELLER_DAYS, new.select("day"), reach, reach)
+        windows = negative_windows(nearby.join(new, "seller_id", "left_semi"), window_days, min_negative)
+        touched_starts = dates_around(new.select("day"), reach, 0).toDF("window_start")
+        changed = materialize(windows.join(touched_starts, "window_start", "left_semi"))
+        # Counts only grow, so a window that once had enough negative reviews is always among these.
         is_calm = 2 * F.col("n_negative") <= F.col("n_reviews")
-        warehouse.upsert(SELLER_ALERTS, materialize(changed, warehouse.spark), key, delete_if=is_calm)
+        warehouse.upsert(SELLER_ALERTS, changed, ["seller_id", "window_start"], delete_if=is_calm)
 
-    return into_warehouse(windows, warehouse, SELLER_ALERTS, "update", store)
+    scores = reviews.where(has_valid_score()).select("order_id", _ANSWERED, "review_score")
+    return into_warehouse(scores, warehouse, SELLER_ALERTS, "append", store)
 
 
 def reviewed_orders(
@@ -89,41 +86,33 @@ def reviewed_orders(
     tables stored by month. A batch joins only with the months that it can match, as an ordinary
     join in which Spark splits hot keys.
     """
-    sides = {
-        _SEEN_ORDERS: orders.select("order_id", _PURCHASED, (delay_days() > 0).alias("delivered_late")),
-        _SEEN_REVIEWS: reviews.select("order_id", "review_id", _ANSWERED, "review_score"),
-    }
-    warehouse.create_like(_SEEN_ORDERS, sides[_SEEN_ORDERS], by_month=_PURCHASED)
-    warehouse.create_like(_SEEN_REVIEWS, sides[_SEEN_REVIEWS], by_month=_ANSWERED)
+    orders = orders.select("order_id", _PURCHASED, (delay_days() > 0).alias("delivered_late"))
+    reviews = reviews.select("order_id", "review_id", _ANSWERED, "review_score")
 
     def pairs(some_orders: DataFrame, some_reviews: DataFrame) -> DataFrame:
         deadline = F.col(_PURCHASED) + timedelta(days=max_days)
-        return (
-            some_reviews.join(some_orders, "order_id")
-            .where(F.col(_ANSWERED).between(F.col(_PURCHASED), deadline))
-            .select("order_id", "review_id", _PURCHASED, _ANSWERED, "review_score", "delivered_late")
+        in_time = F.col(_ANSWERED).between(F.col(_PURCHASED), deadline)
+        matched = some_reviews.join(some_orders, "order_id").where(in_time)
+        return matched.select(
+            "order_id", "review_id", _PURCHASED, _ANSWERED, "review_score", "delivered_late"
         )
 
-    def seen_near(table: str, time: str, rows: DataFrame, start: Column) -> DataFrame:
-        """The months of ``table`` that reach into the ``max_days`` from each row's ``start``."""
-        days = rows.select(start.alias("start")).distinct()
-        reach = days.select(F.explode(F.sequence("start", F.date_add("start", max_days))).alias(time))
-        return warehouse.read(table, warehouse.months_of(table, reach))
-
     def store(batch: DataFrame, label: str) -> None:
         batch = materialize(batch, warehouse.spark)
-        new_orders = batch.where(F.isnotnull(_PURCHASED)).select(sides[_SEEN_ORDERS].columns)
-        new_reviews = batch.where(F.isnotnull(_ANSWERED)).select(sides[_SEEN_REVIEWS].columns)
-        # The pairs are stored first, so the seen rows never include this batch while it is matched.
+        new_orders = batch.where(F.isnotnull(_PURCHASED)).select(orders.columns)
+        new_reviews = batch.where(F.isnotnull(_ANSWERED)).select(reviews.columns)
+        # The pairs are stored first, so a batch is never among the seen rows while it is matched.
         if not warehouse.has_label(REVIEWED_ORDERS, label):
-            earliest_purchase = F.date_sub(F.to_date(_ANSWERED), max_days)
-            old_orders = seen_near(_SEEN_ORDERS, _PURCHASED, new_reviews, earliest_purchase)
-            old_reviews = seen_near(_SEEN_REVIEWS, _ANSWERED, new_orders, F.to_date(_PURCHASED))
-            matched = pairs(old_orders.union(new_orders), new_reviews).union(pairs(new_orders, old_reviews))
+            answers, purchases = new_reviews.select(_ANSWERED), new_orders.select(_PURCHASED)
+            all_orders = warehouse.read_around(_SEEN_ORDERS, answers, max_days, 0).union(new_orders)
+            old_reviews = warehouse.read_around(_SEEN_REVIEWS, purchases, 0, max_days)
+            matched = pairs(all_orders, new_reviews).union(pairs(new_orders, old_reviews))
             warehouse.append(REVIEWED_ORDERS, matched, label)
-        new_rows = {_SEEN_ORDERS: new_orders, _SEEN_REVIEWS: new_reviews}
-        map_concurrently(warehouse.spark, lambda t: warehouse.append(t, new_rows[t], label), new_rows)
+        seen = [(_SEEN_ORDERS, new_orders), (_SEEN_REVIEWS, new_reviews)]
+        map_concurrently(warehouse.spark, lambda side: warehouse.append(*side, label), seen)
 
-    warehouse.create_like(REVIEWED_ORDERS, pairs(*map(warehouse.read, sides)))
-    arrivals = sides[_SEEN_ORDERS].unionByName(sides[_SEEN_REVIEWS], allowMissingColumns=True)
+    warehouse.create_like(_SEEN_ORDERS, orders, by_month=_PURCHASED)
+    warehouse.create_like(_SEEN_REVIEWS, reviews, by_month=_ANSWERED)
+    warehouse.create_like(REVIEWED_ORDERS, pairs(orders, reviews))
+    arrivals = orders.unionByName(reviews, allowMissingColumns=True)
     return into_warehouse(arrivals, warehouse, REVIEWED_ORDERS, "append", store)
