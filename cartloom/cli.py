@@ -15,6 +15,7 @@ from cartloom.operators.integrity import ConstraintViolation
 from cartloom.operators.profiling import shapes
 from cartloom.plans import all_jobs
 from cartloom.runtime.session import recommended_settings
+from cartloom.schema import CSV_RECORDS
 from cartloom.sources.csv_files import CsvFolder
 from cartloom.sources.warehouse import NoSuchTable, Warehouse
 
@@ -41,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             if args.output:
                 result.write.parquet(args.output)
             else:
-                result.show(args.rows, truncate=80)
+                result.show(args.rows, truncate=False)
     except (ConstraintViolation, NoSuchTable, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
@@ -63,6 +64,12 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return report.orderBy("loaded", "entity", "file_name")
 
 
+def _land(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    records = CsvFolder(spark, args.source).as_records()
+    warehouse = RawLayer(Warehouse(spark, args.warehouse)).warehouse
+    return warehouse.replace(CSV_RECORDS.name, records).groupBy("entity").count()
+
+
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     source = CsvFolder(spark, args.source)
     return RawLayer(Warehouse(spark, args.warehouse)).reconcile(source)
@@ -83,6 +90,13 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.sql(args.query)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.compact(args.table)
+    unused = [(folder,) for folder in warehouse.unused_folders(args.table)]
+    return spark.createDataFrame(unused, "unused_folder string")
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     options = {"target": args.warehouse} if args.warehouse else {}
     return all_jobs()[args.job](spark, args.data_dir, **options)
@@ -106,12 +120,14 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command("build", _build, "load, stage and build the marts", source, warehouse, loading, result)
-    load = command("load", _load, "append files to the raw tables", source, warehouse, loading, result)
+    load = command("load", _load, "append to the raw tables", source, warehouse, loading, result)
     load.add_argument("--replace", action="store_true", help="empty the raw tables first")
+    command("land", _land, "store CSV records untyped, to check them", source, warehouse, result)
     command("reconcile", _reconcile, "compare file and table sizes", source, warehouse, result)
     command("stage", _stage, "rebuild the staging tables", warehouse, result)
     command("marts", _marts, "rebuild the marts", warehouse, result)
     command("sql", _sql, "query the warehouse's tables", warehouse, result).add_argument("query")
+    command("compact", _compact, "merge a table's files", warehouse, result).add_argument("table")
     command("jobs", None, "list the jobs that 'run' knows")
     run = command("run", _run, "run a job over a folder of Parquet exports", result)
     run.add_argument("job", choices=all_jobs(), metavar="job")

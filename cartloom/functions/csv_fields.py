@@ -32,8 +32,12 @@ NULL_TOKENS = (
     "null",
 )
 
-# What Spark's CSV reader has to be told to follow the dialect.
-READER_OPTIONS = {"escape": '"'}
+# What Spark's own CSV reader and writer have to be told to follow the dialect.
+SPARK_OPTIONS = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
 _NUMBER = r"^ *[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)? *\z"

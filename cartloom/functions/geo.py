@@ -21,7 +21,7 @@ def great_circle_km(lat_a: Column, lng_a: Column, lat_b: Column, lng_b: Column)
 
 
 def position_km(lat: Column, lng: Column) -> tuple[Column, Column, Column]:
-    """A point's x, y and z from the Earth's centre, where poles and date line are nothing special."""
+    """A point's x, y and z from the Earth's centre, which have no seam at pole or date line."""
     north, east = F.radians(lat), F.radians(lng)
     from_axis = EARTH_RADIUS_KM * F.cos(north)
     return from_axis * F.cos(east), from_axis * F.sin(east), EARTH_RADIUS_KM * F.sin(north)

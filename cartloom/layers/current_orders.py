@@ -27,7 +27,7 @@ def store_orders(warehouse: Warehouse, orders: DataFrame) -> None:
 
 
 def merge_changes(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
-    """Apply the changes that are newer than the stored rows, and return the orders that they changed.
+    """Apply the changes that are newer than the stored rows, and return the changed orders.
 
     ``origin`` tells how an order relates to the snapshot: 'inserted', 'updated' or 'kept'. Only
     the purchase months of changed orders are rewritten.

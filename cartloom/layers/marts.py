@@ -38,7 +38,7 @@ def store_marts(warehouse: Warehouse, facts: DataFrame) -> None:
 
 
 def store_order_facts(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
-    """Replace ``fact_orders``. It is stored by month, so that a refresh can rewrite a part of it."""
+    """Replace ``fact_orders``. It is stored by month, so that a refresh rewrites only a part."""
     facts = facts.withColumn("review_score_avg", F.col("review_score_avg").cast("decimal(5,2)"))
     return _store(warehouse, FACT_ORDERS, facts, "order_id", by_month="order_date")
 

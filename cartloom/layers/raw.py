@@ -19,7 +19,7 @@ from cartloom.operators.relational import union_all
 from cartloom.operators.vetting import judge_files, judge_records, repair_records
 from cartloom.runtime.scratch import materialize
 from cartloom.runtime.session import recommended_settings
-from cartloom.runtime.threads import map_concurrently
+from cartloom.runtime.threads import Result, map_concurrently
 from cartloom.schema import MODEL_RUNS, SOURCE_TABLES, Table, independent_groups
 from cartloom.sources.csv_files import CsvRecords, CsvSource
 from cartloom.sources.warehouse import Warehouse
@@ -98,9 +98,8 @@ class RawLayer:
         appended = {}
         for group in independent_groups(pending):
             appended |= self._load_group({table: parsed[table] for table in group}, load_id, strict)
-        labels = [_report_label(load_id, table) for table in tables]
-        report = self.warehouse.read_labelled(LOAD_REPORT, *labels).drop("load_id")
-        return LoadResult(report, appended)
+        report = self.warehouse.read(LOAD_REPORT).where(F.col("load_id") == load_id)
+        return LoadResult(report.drop("load_id"), appended)
 
     def load_with_quarantine(self, source: CsvRecords) -> DataFrame:
         """Append every sound record, parents first; store and return the others with a reason."""
@@ -184,7 +183,7 @@ class RawLayer:
     def _store_files(self, table: Table, files: _VettedFiles, load_id: str) -> DataFrame:
         """The report goes first: a finished table then always has one, and a rerun replaces it."""
         report = files.report.withColumn("load_id", F.lit(load_id))
-        self.warehouse.append(LOAD_REPORT, report, _report_label(load_id, table))
+        self.warehouse.append(LOAD_REPORT, report, f"{load_id}/{table.name}")
         self._append(table, files.accepted, load_id)
         log.info("%s: inserted %d rows", table.name, files.n_rows)
         if files.n_rejected:
@@ -201,15 +200,11 @@ class RawLayer:
         return self.warehouse.append(table.name, rows, label)
 
     def _per_table(
-        self, action: Callable[[Table], DataFrame], tables: Collection[Table]
-    ) -> dict[Table, DataFrame]:
+        self, action: Callable[[Table], Result], tables: Collection[Table]
+    ) -> dict[Table, Result]:
         return map_concurrently(self.warehouse.spark, action, tables)
 
 
-def _report_label(load_id: str, table: Table) -> str:
-    return f"{load_id}/{table.name}"
-
-
 def _count_by_entity(frames: Mapping[Table, DataFrame], name: str) -> DataFrame:
     return union_all(
         rows.agg(F.lit(table.name).alias("entity"), F.count("*").alias(name))

@@ -100,7 +100,7 @@ class DeliveryTimeModel:
 
 
 def train_and_test(warehouse: Warehouse, features: DataFrame) -> DataFrame:
-    """Train on what was delivered when 80% of the orders had been bought, and predict the later ones.
+    """Train on what was delivered once 80% of the orders were bought; predict the later ones.
 
     The model is saved and its errors are logged. If nothing had been delivered by then, the
     prediction is the promised number of days.
@@ -141,7 +141,7 @@ def _promised_days() -> Column:
 
 
 def _with_inputs(features: DataFrame) -> DataFrame:
-    """Add the regression's ``features``. An unusable measure becomes 0 and raises a flag instead."""
+    """Add the regression's ``features``. An unusable measure becomes 0 and sets a flag."""
     measures = {name: F.col(name) for name in ("distance_km", "weight_g", "freight", "n_items")}
     inputs = {"_crosses_states": F.col("crosses_states").eqNullSafe(True)}
     for name, measure in {**measures, "promised_days": _promised_days()}.items():

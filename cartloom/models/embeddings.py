@@ -45,21 +45,24 @@ def embed_categories(
         vectors = _step(shared.join(_orthonormal(materialize(vectors), axes), CATEGORY), axes)
 
     length = F.sqrt(sum(F.col(axis) ** 2 for axis in axes))
+    learned = {axis: F.when(length > 0, F.col(axis)).otherwise(start[axis]) for axis in axes}
+    embedding = F.array(*(F.col(axis) / length for axis in axes))
     return (
         members.groupBy(CATEGORY)
         .agg(F.sum("n_orders").alias("n_orders"))
         .join(vectors, CATEGORY, "left")
-        .withColumns({axis: F.when(length > 0, F.col(axis)).otherwise(start[axis]) for axis in axes})
-        .select(CATEGORY, "n_orders", F.array(*(F.col(axis) / length for axis in axes)).alias("embedding"))
+        .withColumns(learned)
+        .select(CATEGORY, "n_orders", embedding.alias("embedding"))
     )
 
 
 def _step(members: DataFrame, axes: list[str]) -> DataFrame:
     """Each category's next vector, and as ``weight`` the orders that it shares with others."""
-    in_basket = Window.partitionBy("basket")
+    own = {axis: F.col(axis) for axis in axes}
+    total = {axis: F.sum(axis).over(Window.partitionBy("basket")) for axis in axes}
     pull = (1 - _INERTIA) / (F.col("size") - 1)
     moved = members.withColumns(
-        {axis: (_INERTIA - pull) * F.col(axis) + pull * F.sum(axis).over(in_basket) for axis in axes}
+        {axis: _INERTIA * own[axis] + pull * (total[axis] - own[axis]) for axis in axes}
     )
     weight = F.col("n_orders")
     return moved.groupBy(CATEGORY).agg(
@@ -75,5 +78,5 @@ def _orthonormal(vectors: DataFrame, axes: list[str]) -> DataFrame:
     strengths, directions = np.linalg.eigh(gram)
     kept = strengths > 1e-12 * strengths.max()
     whitening = directions[:, kept] / np.sqrt(strengths[kept]) @ directions[:, kept].T
-    mixes = (" + ".join(f"{w:.17e} * {a}" for w, a in zip(row, axes, strict=True)) for row in whitening)
+    mixes = (" + ".join(map("{:.17e} * {}".format, weights, axes)) for weights in whitening)
     return vectors.selectExpr(CATEGORY, *mixes).toDF(CATEGORY, *axes)

@@ -26,7 +26,7 @@ _OUTLIER_LIMIT = 3.0
 
 @dataclass(frozen=True)
 class Settings:
-    """A day's weight halves every ``half_life_days``; the trend shrinks by ``damping`` per day ahead."""
+    """A day's weight halves per ``half_life_days``; the trend fades by ``damping`` per day."""
 
     half_life_days: float = 30.0
     damping: float = 0.9
@@ -44,7 +44,7 @@ _MODEL = ["series", *_SETTINGS, "days_back", "origin"]
 def fit(
     series: DataFrame, settings: Sequence[Settings] = (Settings(),), days_back: Sequence[int] = (0,)
 ) -> DataFrame:
-    """One model per series, settings and ``origin``, which lies so many days before the series' end.
+    """One model per series, settings and ``origin``, which lies ``days_back`` before the end.
 
     A model sees no day after its origin. Origins without enough days before them give no model.
     """
@@ -53,14 +53,10 @@ def fit(
     usual, leeway = F.avg("value").over(recent), _OUTLIER_LIMIT * F.stddev("value").over(recent)
     calmed = F.greatest(usual - leeway, F.least(usual + leeway, "value"))
     has_past = (F.count("*").over(recent) >= 7) & (leeway > 0)
-    variants = [
-        F.struct(*(F.lit(value).alias(name) for name, value in variant.items()))
-        for variant in ({**asdict(s), "days_back": days} for s, days in product(settings, days_back))
-    ]
+    variants = [_literals(**asdict(s), days_back=days) for s in settings for days in days_back]
     training = (
-        series.withColumns(
-            {"y": F.when(has_past, calmed).otherwise(F.col("value")), "end": F.max("date").over(of_series)}
-        )
+        series.withColumn("y", F.when(has_past, calmed).otherwise(F.col("value")))
+        .withColumn("end", F.max("date").over(of_series))
         .select("*", F.inline(F.array(*variants)))
         .withColumn("origin", F.date_sub("end", "days_back"))
         .where(F.col("date") <= F.col("origin"))
@@ -76,7 +72,7 @@ def fit(
         *(F.sum(weight * t**power * F.col("y")).alias(f"yt{power}") for power in (0, 1)),
     )
 
-    # The normal equations of y = typical * (level + slope * t), with variance proportional to typical.
+    # The normal equations of y = typical * (level + slope * t), whose variance grows with typical.
     t0, t1, t2 = (F.sum(F.col("typical") * F.col(f"t{power}")) for power in (0, 1, 2))
     yt0, yt1 = F.sum("yt0"), F.sum("yt1")
     slope = F.zeroifnull(F.try_divide(t0 * yt1 - t1 * yt0, t0 * t2 - t1 * t1))
@@ -91,9 +87,10 @@ def fit(
 
 
 def predict(models: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Each model's ``forecast`` for the days after its origin, beside the four-week mean ``baseline``."""
+    """Each model's ``forecast`` for the days after its origin, and a four-week ``baseline``."""
     ahead, damping = F.col("ahead"), F.col("damping")
-    trend_days = F.when(damping == 1, ahead).otherwise(damping * (1 - damping**ahead) / (1 - damping))
+    damped_days = damping * (1 - damping**ahead) / (1 - damping)
+    trend_days = F.when(damping == 1, ahead).otherwise(damped_days)
     typical = F.element_at("weekday_profile", iso_weekday("date"))
     forecast = F.greatest(typical * (F.col("level") + F.col("slope") * trend_days), F.lit(0.0))
     return (
@@ -142,7 +139,7 @@ def tune(
     """Try each of ``grid`` on the last ``n_folds`` four-week periods, and return the trials.
 
     Every trial goes to the run log. Each series' settings with the least mean absolute error are
-    fitted to the whole series, and those models are stored as table ``name``, ready for ``predict``.
+    fitted to the whole series, and those models are stored as table ``name`` for ``predict``.
     """
     folds = [HORIZON_DAYS * fold for fold in range(1, n_folds + 1)]
     models = materialize(fit(series, grid, [0, *folds]))
@@ -166,6 +163,10 @@ def tune(
     return trials
 
 
+def _literals(**values: float) -> Column:
+    return F.struct(*(F.lit(value).alias(name) for name, value in values.items()))
+
+
 def _beside_actuals(forecasts: DataFrame, series: DataFrame) -> DataFrame:
     return forecasts.join(series.withColumnRenamed("value", "actual"), ["series", "date"], "left")
 

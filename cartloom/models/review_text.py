@@ -36,11 +36,13 @@ class ReviewTextModel:
 
     @classmethod
     def train(cls, examples: DataFrame, min_reviews: int = MIN_REVIEWS_PER_TERM) -> ReviewTextModel:
-        """Learn from the ``review_comment_message`` and ``review_score`` of at least one example."""
+        """Learn from the ``review_comment_message`` and ``review_score`` of one or more rows."""
         pipeline = Pipeline(
             stages=[
                 StringIndexer(inputCol="review_score", outputCol="_label"),
-                CountVectorizer(inputCol="_terms", outputCol="_used", minDF=min_reviews, binary=True),
+                CountVectorizer(
+                    inputCol="_terms", outputCol="_used", minDF=min_reviews, binary=True
+                ),
                 NaiveBayes(featuresCol="_used", labelCol="_label"),
             ]
         )
@@ -54,7 +56,7 @@ class ReviewTextModel:
         self.stages.save(path)
 
     def predict(self, reviews: DataFrame) -> DataFrame:
-        """Add the expected ``predicted_score``, a ``predicted`` sentiment and its ``confidence``."""
+        """Add the expected ``predicted_score``, a ``predicted`` class and its ``confidence``."""
         labels, vectorizer, bayes = self.stages.stages
         scores = [int(label) for label in labels.labels]
         scored = bayes.transform(vectorizer.transform(_with_terms(reviews)))
@@ -67,7 +69,7 @@ class ReviewTextModel:
             if seen := [score for score in members if score in scores]:
                 chance = sum(chances[score] for score in seen)
                 merit = chance / sum(priors[score] for score in seen) ** CLASS_BALANCING
-                verdicts.append(F.struct(merit.alias("merit"), F.lit(name).alias("name"), chance.alias("chance")))
+                verdicts.append(F.struct(merit, F.lit(name).alias("name"), chance.alias("chance")))
         verdict = F.array_max(F.array(*verdicts))
         expected = sum(chance * score for score, chance in chances.items())
         return scored.select(
@@ -112,13 +114,12 @@ def train_and_test_score(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:
     return held_out.select("review_id", "review_score", "predicted_score")
 
 
-def _train_and_predict(warehouse: Warehouse, name: str, reviews: DataFrame) -> tuple[DataFrame, dict]:
+def _train_and_predict(
+    warehouse: Warehouse, name: str, reviews: DataFrame
+) -> tuple[DataFrame, dict]:
     """The held-out reviews with their predictions, and the parameters of the saved model."""
-    examples = materialize(
-        labelled_reviews(reviews).select(
-            "review_id", "review_score", "sentiment", "review_comment_message", "review_creation_date"
-        )
-    )
+    unused = ("order_id", "review_comment_title", "review_answer_timestamp")
+    examples = materialize(labelled_reviews(reviews).drop(*unused))
     cutoff = training_cutoff(examples, "review_creation_date")
     if cutoff is None:
         columns = {"predicted_score": F.lit(0.0), "predicted": F.lit(""), "confidence": F.lit(0.0)}

@@ -42,13 +42,14 @@ def discover_topics(
     n_top_words: int = 10,
     vocabulary_size: int = 1_000,
 ) -> DataFrame:
-    """Per topic: its ``top_words``, and the number, share and mean score of the reviews it leads in.
+    """Per topic: its ``top_words``, and the number, share and mean score of its reviews.
 
     Reviews without any topic word aren't counted. The words' weights are stored as a table for
     ``leading_topics``, and the run is logged.
     """
     used_words = F.array_distinct(words(F.col("review_comment_message"))).alias("words")
-    documents = materialize(labelled_reviews(reviews).select("review_id", "review_score", used_words))
+    labelled = labelled_reviews(reviews)
+    documents = materialize(labelled.select("review_id", "review_score", used_words))
     n_documents = documents.count()
     vocabulary = _subject_words(documents, n_documents, vocabulary_size)
     weights = _topic_weights(_co_occurrences(documents, vocabulary), n_topics)
@@ -121,7 +122,8 @@ def _co_occurrences(documents: DataFrame, vocabulary: list[str]) -> np.ndarray:
     """How often two different words share a review. Long reviews count less for each pair."""
     if not vocabulary:
         return np.zeros((0, 0))
-    counts = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts").transform(documents)
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts")
+    counts = vectorizer.transform(documents)
     vectors = Normalizer(inputCol="counts", outputCol="vector").transform(counts).select("vector")
     gram = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors), numCols=len(vocabulary))
     together = gram.computeGramianMatrix().toArray()

@@ -11,6 +11,8 @@ from cartloom.operators.places import customers_per_zip, finite_points, zip_cent
 from cartloom.runtime.scratch import materialize
 
 _PREFIXES_PER_TASK = 5_000
+# More than the default, because the first steps mostly pick far-off stray prefixes.
+_SEEDING_STEPS = 5
 _MAX_ITERATIONS = 500
 
 
@@ -28,7 +30,7 @@ def demand_zones(
     )
     n_prefixes = prefixes.count()
     if n_prefixes == 0:
-        return prefixes.withColumns({"zone": F.lit(0), "zone_lat": F.col("lat"), "zone_lng": F.col("lng")})
+        return prefixes.selectExpr("*", "0 AS zone", "lat AS zone_lat", "lng AS zone_lng")
 
     # The first centres are sampled by position, so fixing the layout makes runs repeatable.
     points = (
@@ -41,6 +43,7 @@ def demand_zones(
         seed=seed,
         weightCol="n_customers",
         predictionCol="zone",
+        initSteps=_SEEDING_STEPS,
         maxIter=_MAX_ITERATIONS,
         tol=1e-6,
         solver="row",

@@ -30,9 +30,9 @@ def product_pairs(items: DataFrame, block_size: int = 256) -> DataFrame:
             F.count("*").alias("n_baskets"), F.max(F.struct("size", "order_id")).alias("largest")
         )
     )
+    with_company = members.where(F.col("size") > 1)
     pairable = (
-        members.where(F.col("size") > 1)
-        .join(products.where(F.col("n_baskets") > 1), "product_id")
+        with_company.join(products.where(F.col("n_baskets") > 1), "product_id")
         .where(F.col("order_id") != F.col("largest.order_id"))
         .select("order_id", "size", F.struct("product_id", "n_baskets", "largest").alias("product"))
     )
@@ -43,7 +43,7 @@ def product_pairs(items: DataFrame, block_size: int = 256) -> DataFrame:
     probes = candidates.withColumns(
         {"order_id": F.least("a.largest", "b.largest").order_id, "product_id": other.product_id}
     )
-    pairs = probes.join(members.where(F.col("size") > 1), ["order_id", "product_id"], "left").select(
+    pairs = probes.join(with_company, ["order_id", "product_id"], "left").select(
         F.col("a.product_id").alias("product_a"),
         F.col("b.product_id").alias("product_b"),
         (F.col("count") + F.isnotnull("size").cast("int")).alias("n_both"),

@@ -39,9 +39,8 @@ def translate_categories(products: DataFrame, categories: DataFrame) -> DataFram
 
 def impute_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill the nulls of integer ``columns`` with their exact lower medians, and count the fills."""
-    histogram = (
-        rows.unpivot([], list(columns), "column", "value").dropna().groupBy("column", "value").count()
-    )
+    values = rows.unpivot([], list(columns), "column", "value").dropna()
+    histogram = values.groupBy("column", "value").count()
     medians = exact_percentiles(histogram, ["column"], "value", "count", {"median": 50})
     by_column = medians.agg(F.map_from_entries(F.collect_list(F.struct("column", "median"))))
     median = F.col("_medians")
@@ -65,7 +64,8 @@ def group_rare_categories(
     )
     total = sizes.agg(F.sum("category_size")).scalar()
     is_rare = F.col("category_size") * min_share.denominator < total * min_share.numerator
-    groups = sizes.withColumn("category_grouped", F.when(is_rare, rare_name).otherwise(F.col(CATEGORY)))
+    grouped = F.when(is_rare, rare_name).otherwise(F.col(CATEGORY))
+    groups = sizes.withColumn("category_grouped", grouped)
     return products.join(groups, CATEGORY, "left").select(
         "product_id", CATEGORY, "category_size", "category_grouped"
     )

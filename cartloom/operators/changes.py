@@ -13,7 +13,7 @@ CHANGE_ORDER = ("changed_at", "update_id")
 
 
 def latest_changes(updates: DataFrame) -> DataFrame:
-    """Each order as its last change left it, with that change's ``changed_at`` and ``update_id``."""
+    """Each order as its last change left it, with that change's time and id."""
     state = F.struct(*(name for name in ORDERS.columns if name != "order_id"), *CHANGE_ORDER)
     latest = F.max_by(state, F.struct(*CHANGE_ORDER)).alias("latest")
     return updates.groupBy("order_id").agg(latest).select("order_id", "latest.*")
@@ -33,12 +33,13 @@ def status_periods(updates: DataFrame) -> DataFrame:
     closes_previous = starts_period & (F.col("period_no") > 1)
     roles = F.when(closes_previous, F.lit([False, True])).otherwise(F.lit([False]))
     closes = F.col("closes")
+    status = F.when(closes, F.col("previous_status")).otherwise(F.col("order_status"))
     return (
         numbered.withColumn("closes", F.explode(roles))
         .groupBy(
             "order_id",
             (F.col("period_no") - closes.cast("int")).cast("int").alias("period_no"),
-            F.when(closes, F.col("previous_status")).otherwise(F.col("order_status")).alias("order_status"),
+            status.alias("order_status"),
         )
         .agg(
             F.min("changed_at").alias("valid_from"),

@@ -75,4 +75,6 @@ def _best_ranked_connected(edges: pa.RecordBatch) -> pa.RecordBatch:
             root = root[root]
 
     nodes = ends.dictionary.take(by_rank)
-    return pa.record_batch({"node": nodes, "component": nodes.take(root), "rank": ranks[by_rank][root]})
+    return pa.record_batch(
+        {"node": nodes, "component": nodes.take(root), "rank": ranks[by_rank][root]}
+    )

@@ -55,7 +55,7 @@ def invalid_fields(records: DataFrame) -> DataFrame:
 
 
 def missing_required(records: DataFrame) -> DataFrame:
-    """Per entity and required column: the well-formed records, and those and their files that lack it."""
+    """Per entity and required column: how many well-formed records and files lack a value."""
     per_file = (
         _named_fields(records)
         .groupBy("entity", "file_name", "column_name")

@@ -1,4 +1,4 @@
-"""Behaviour per person. A ``customer_id`` is issued per order; ``customer_unique_id`` is the person."""
+"""Behaviour per person, who is a ``customer_unique_id``; a ``customer_id`` is issued per order."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,7 +47,8 @@ def monthly_cohorts(customers: DataFrame, orders: DataFrame) -> DataFrame:
     )
     months_since = F.months_between("month", "cohort_month").cast("int")
     return (
-        people.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+        people.withColumn("cohort_month", F.array_min("months"))
+        .withColumn("month", F.explode("months"))
         .groupBy("cohort_month", months_since.alias("months_since"))
         .agg(F.count("*").alias("n_active"))
         .withColumn("cohort_size", F.max("n_active").over(Window.partitionBy("cohort_month")))

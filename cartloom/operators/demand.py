@@ -47,7 +47,7 @@ def category_series(items: DataFrame, orders: DataFrame, products: DataFrame) ->
 
 
 def fill_gaps(observed: DataFrame) -> DataFrame:
-    """Extend each series to all dates that any of them spans, with a value of 0 where it had none."""
+    """Extend each series to all dates that they span together, with 0 where it had no value."""
     observed = materialize(observed)
     every_day = (
         observed.select("series")
@@ -61,7 +61,7 @@ def fill_gaps(observed: DataFrame) -> DataFrame:
 def lag_features(
     series: DataFrame, lags: Sequence[int] = (1, 7, 28), spans: Sequence[int] = (7, 28)
 ) -> DataFrame:
-    """Add lags, trailing means and calendar columns. None looks at its own day's value or a later one."""
+    """Add calendar columns, and lags and trailing means that use only earlier days."""
     by_date = Window.partitionBy("series").orderBy("date")
     has_days = F.row_number().over(by_date) - 1
     return series.select(

@@ -24,16 +24,12 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def require_key(rows: DataFrame, key: Sequence[str], table: str) -> None:
     """Raise unless ``key`` is unique and never null in ``rows``."""
-    found = key_violations(rows, key).agg(F.count("*"), F.min(F.struct(*key))).first()
-    n_violations, example = found
-    if n_violations:
-        raise ConstraintViolation(
-            f"{table} has {n_violations} repeated or null keys, such as {example.asDict()}"
-        )
+    if example := key_violations(rows, key).first():
+        raise ConstraintViolation(f"repeated or null key in {table}: {example.asDict()}")
 
 
 def orphans(child: DataFrame, parent: DataFrame, column: str) -> DataFrame:
-    """The non-null values of ``column`` that ``parent`` lacks, with their ``n_rows`` in ``child``."""
+    """The non-null values of ``column`` that ``parent`` lacks, with the child's ``n_rows``."""
     used = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("n_rows"))
     return used.join(parent, column, "left_anti")
 
@@ -55,7 +51,7 @@ def null_orphans(child: DataFrame, parent: DataFrame, column: str, flag: str) ->
 
 
 def dangling_values(rows: Mapping[str, DataFrame], tables: Sequence[Table]) -> DataFrame:
-    """Every value of a foreign key of ``tables`` that its parent lacks. ``rows`` is by table name."""
+    """Every foreign key value of ``tables`` that its parent lacks. ``rows`` is by table name."""
     return union_all(
         orphans(rows[table.name], rows[link.parent.name], link.column).select(
             F.lit(table.name).alias("child_table"),

@@ -107,7 +107,8 @@ def open_order_backlog(orders: DataFrame) -> DataFrame:
     changes = orders.where(~is_canceled()).select(F.inline(F.array(*steps))).dropna()
     calendar = (
         date_span(orders, purchase_day())
-        .select(F.explode("dates").alias("date"), F.lit(0).alias("step"), F.lit(True).alias("listed"))
+        .select(F.explode("dates").alias("date"))
+        .withColumns({"step": F.lit(0), "listed": F.lit(True)})
         .withColumn("measure", F.explode(F.lit(list(first_days))))
     )
     return (

@@ -16,7 +16,7 @@ def enrich_lines(
     """Every line with its order, customer, product, category and seller; null where one is missing.
 
     Orders meet customers, and products categories, before the lines join in, so the lines move at
-    most three times. Each join reads a plain shuffle, where Spark can split a hot product or seller.
+    most three times. Each join reads a plain shuffle, in which Spark can split a hot key.
     """
     return (
         stage_items(items)

@@ -17,7 +17,7 @@ def finite_points(geolocation: DataFrame) -> DataFrame:
 
 
 def zip_centroids(geolocation: DataFrame) -> DataFrame:
-    """The plain mean of all points of each ZIP prefix, so that joins by prefix can't multiply rows."""
+    """The plain mean of each ZIP prefix's points, so that joins by prefix can't multiply rows."""
     return geolocation.groupBy(F.col("geolocation_zip_code_prefix").alias("zip_prefix")).agg(
         F.avg("geolocation_lat").alias("lat_mean"),
         F.avg("geolocation_lng").alias("lng_mean"),
@@ -26,7 +26,7 @@ def zip_centroids(geolocation: DataFrame) -> DataFrame:
 
 
 def zip_locations(geolocation: DataFrame) -> DataFrame:
-    """The finite centroids as ``zip_prefix``, ``lat`` and ``lng``, stored for use in several joins."""
+    """The finite centroids as ``zip_prefix``, ``lat`` and ``lng``, stored for several joins."""
     centroids = zip_centroids(geolocation).drop("n_points").toDF("zip_prefix", "lat", "lng")
     return materialize(centroids.where(is_finite_point(F.col("lat"), F.col("lng"))))
 
@@ -125,7 +125,10 @@ def nearby_sellers(
         .withColumn("km", distance)
         .where(F.col("km") <= radius_km)
         .groupBy("zip_prefix")
-        .agg(F.sum("n_sellers").alias("n_sellers"), F.min(F.struct("km", "seller_id")).alias("nearest"))
+        .agg(
+            F.sum("n_sellers").alias("n_sellers"),
+            F.min(F.struct("km", "seller_id")).alias("nearest"),
+        )
     )
     return demand.join(reached, "zip_prefix", "left").select(
         "zip_prefix",

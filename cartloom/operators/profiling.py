@@ -54,7 +54,7 @@ def column_profile(tables: Tables) -> DataFrame:
 
 
 def key_profile(tables: Tables, candidates: Mapping[str, Sequence[Sequence[str]]]) -> DataFrame:
-    """Per table and candidate key: its distinct values, and the rows that the commonest one holds."""
+    """Per table and candidate key: its distinct values, and the rows of the commonest one."""
 
     def measure(name: str) -> DataFrame:
         keys = candidates[name]
@@ -99,7 +99,8 @@ def value_counts(tables: Tables, columns: Mapping[str, Sequence[str]]) -> DataFr
     by_frequency = SplitWindow(_COLUMN, ["rarity", "value"])
     counts = by_frequency.slice(frequencies(tables, columns).withColumn("rarity", -F.col("n_rows")))
     totals = counts.groupBy(*_COLUMN).agg(F.sum("n_rows").alias("n_table_rows"))
-    return lookup(by_frequency.running_sums(counts, {"position": F.lit(1)}), totals, _COLUMN).select(
+    ranked = by_frequency.running_sums(counts, {"position": F.lit(1)})
+    return lookup(ranked, totals, _COLUMN).select(
         *_COLUMN,
         "value",
         "n_rows",
@@ -109,7 +110,7 @@ def value_counts(tables: Tables, columns: Mapping[str, Sequence[str]]) -> DataFr
 
 
 def top_values(tables: Tables, columns: Mapping[str, Sequence[str]], k: int = 5) -> DataFrame:
-    """Each column's ``k`` most frequent non-null values. Spark keeps ``k`` per task before ranking."""
+    """Each column's ``k`` most frequent non-null values. Tasks pass on only their best ``k``."""
     by_frequency = Window.partitionBy(*_COLUMN).orderBy(F.desc("n_rows"), "value")
     return (
         frequencies(tables, columns)
@@ -120,7 +121,7 @@ def top_values(tables: Tables, columns: Mapping[str, Sequence[str]], k: int = 5)
 
 
 def duplicates(rows: DataFrame, columns: Sequence[str], *extra: Column) -> DataFrame:
-    """The combinations of ``columns`` that repeat, with ``n_copies`` and any ``extra`` aggregates."""
+    """The repeated combinations of ``columns``, with ``n_copies`` and ``extra`` aggregates."""
     copies = rows.groupBy(*columns).agg(*extra, F.count("*").alias("n_copies"))
     return copies.where(F.col("n_copies") > 1)
 

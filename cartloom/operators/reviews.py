@@ -27,13 +27,13 @@ def latest_reviews(reviews: DataFrame, per: str) -> DataFrame:
 
 
 def labelled_reviews(reviews: DataFrame) -> DataFrame:
-    """Each review's latest record with its ``sentiment``, if it has a message and a score of 1 to 5."""
+    """Each review's latest record and ``sentiment``, if it has a message and a valid score."""
     labelled = latest_reviews(reviews, "review_id").withColumn("sentiment", sentiment())
     return labelled.dropna(subset=["review_comment_message", "sentiment"]).drop("n_records")
 
 
 def terms_by_sentiment(reviews: DataFrame, min_reviews: int = 5) -> DataFrame:
-    """Per word, the negative and positive reviews that use it, and its smoothed ``negative_ratio``."""
+    """Per word: the negative and positive reviews with it, and a smoothed ``negative_ratio``."""
     # Every review also gets the empty term, whose counts are thus those of all reviews.
     terms = F.array_union(words(F.col("review_comment_message")), F.array(F.lit("")))
     counts = materialize(
@@ -75,7 +75,7 @@ def scores_by_delay(orders: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def reviews_per_seller_day(reviews: DataFrame, items: DataFrame) -> DataFrame:
-    """Per seller and answer ``day``: the review rows of orders with its lines, and the negative ones."""
+    """Per seller and answer ``day``: all and the negative reviews of orders with its lines."""
     per_order = reviews.groupBy("order_id", F.to_date("review_answer_timestamp").alias("day")).agg(
         F.count("*").alias("n_reviews"), F.count_if(has_sentiment("negative")).alias("n_negative")
     )
@@ -84,7 +84,7 @@ def reviews_per_seller_day(reviews: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def negative_windows(seller_days: DataFrame, window_days: int, min_negative: int) -> DataFrame:
-    """The counts of each seller and sliding window that has at least ``min_negative`` negative reviews.
+    """The counts of each seller's sliding windows with at least ``min_negative`` bad reviews.
 
     A day is only copied into its windows if enough negative reviews lie within reach of it.
     """
@@ -122,7 +122,8 @@ def review_order_clusters(reviews: DataFrame) -> DataFrame:
     per_order = links.groupBy("order_id").agg(
         (F.count("*") - F.count_if(is_extra_link)).alias("n_reviews")
     )
-    orders = materialize(per_order.join(tied_orders.toDF("order_id", "component"), "order_id", "left"))
+    components = tied_orders.withColumnRenamed("node", "order_id")
+    orders = materialize(per_order.join(components, "order_id", "left"))
     tied = orders.where(F.isnotnull("component"))
     clusters = tied.groupBy("component").agg(
         F.min("order_id").alias("cluster_id"),

@@ -64,7 +64,8 @@ def top_products(items: DataFrame, orders: DataFrame, products: DataFrame, k: in
     )
     sales = materialize(with_category(per_product, products))
     by_revenue = Window.partitionBy("category").orderBy(F.desc("revenue"), "product_id")
-    best = sales.withColumn("position", F.row_number().over(by_revenue)).where(F.col("position") <= k)
+    ranked = sales.withColumn("position", F.row_number().over(by_revenue))
+    best = ranked.where(F.col("position") <= k)
     totals = sales.groupBy("category").agg(F.sum("revenue").cast("double").alias("total"))
     return best.join(totals, "category").select(
         "category",
@@ -118,9 +119,10 @@ def weekly_demand(items: DataFrame, orders: DataFrame, prior_weeks: int = 4) ->
     ).withColumn("week_start", F.explode(F.sequence("week", "until", F.expr("interval 7 days"))))
 
     has_sale = F.col("week_start") == F.col("week")
+    days_ago = {sale: F.datediff("week_start", f"{sale}.week") for sale in recent}
     prior_units = sum(
-        F.when(F.datediff("week_start", sale.week).between(7, 7 * prior_weeks), sale.units).otherwise(0)
-        for sale in map(F.col, recent)
+        F.when(days_ago[sale].between(7, 7 * prior_weeks), F.col(sale).units).otherwise(0)
+        for sale in recent
     )
     return weeks.select(
         "product_id",

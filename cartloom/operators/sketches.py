@@ -67,7 +67,10 @@ def frequent_values(
 
 
 def order_quantiles(
-    orders: DataFrame, customers: DataFrame, items: DataFrame, percents: Sequence[int] = (50, 90, 99)
+    orders: DataFrame,
+    customers: DataFrame,
+    items: DataFrame,
+    percents: Sequence[int] = (50, 90, 99),
 ) -> DataFrame:
     """Percentiles of the value and delivery time of delivered orders, per customer state."""
     measures = (
@@ -99,7 +102,7 @@ def order_quantiles(
 
 
 def daily_buyer_sketches(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per ``date`` with sales: ``n_orders``, and a sketch of its ``buyers`` to merge with others."""
+    """Per ``date`` with sales: ``n_orders``, and a mergeable sketch of its ``buyers``."""
     return (
         orders.where(~is_canceled())
         .join(customers, "customer_id")
@@ -109,7 +112,7 @@ def daily_buyer_sketches(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def active_buyers(daily_sketches: DataFrame, days: int = 30) -> DataFrame:
-    """For every date that the sketches span: its distinct buyers, and those of the last ``days``."""
+    """For every date that the sketches span: the distinct buyers of it and of ``days``."""
     covered_dates = F.explode(F.sequence("date", F.date_add("date", days - 1)))
     is_own_day = F.col("date") == F.col("window_end")
     per_window = (

@@ -24,7 +24,7 @@ class SplitWindow:
     order: Sequence[str]
 
     def slice(self, rows: DataFrame) -> DataFrame:
-        """Prepare ``rows`` for the other methods. They are stored, as the cuts come from a sample."""
+        """Prepare ``rows`` for the other methods. Storing them fixes where the cuts fall."""
         ranges = rows.repartitionByRange(*self.key, *self.order)
         return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
 

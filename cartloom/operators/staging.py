@@ -79,4 +79,5 @@ def stage_reviews(reviews: DataFrame) -> DataFrame:
 
 def _with_normalized(rows: DataFrame, city: str) -> DataFrame:
     """``rows`` with ``<city>_norm`` in the place of ``city``."""
-    return rows.withColumn(city, normalize_text(F.col(city))).withColumnRenamed(city, f"{city}_norm")
+    normalized = rows.withColumn(city, normalize_text(F.col(city)))
+    return normalized.withColumnRenamed(city, f"{city}_norm")

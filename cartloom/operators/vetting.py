@@ -71,7 +71,7 @@ def judge_files(records: DataFrame, table: Table, stored: StoredRows) -> DataFra
 
 
 def judge_records(records: DataFrame, table: Table, stored: StoredRows) -> DataFrame:
-    """The ``record_id`` of each record that can't be loaded, with the first ``reason`` that applies.
+    """The ``record_id`` of each record that can't load, with the first ``reason`` that applies.
 
     After a record's own faults comes a key that is stored or that a sound record with a lower id
     has, and last a parent that isn't stored.

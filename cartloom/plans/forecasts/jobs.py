@@ -56,7 +56,7 @@ def forecast_category_demand(
 def tune_forecast_models(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Search settings for the daily forecasts over rolling splits; log each trial, keep the best."""
+    """Search forecast settings over rolling splits, log every trial and keep the best model."""
     warehouse = Warehouse(spark, target)
     RunLog(warehouse).adopt_if_empty(read_export(spark, data_dir, MODEL_RUNS))
     trials = forecasting.tune(warehouse, "daily_demand_models", _target_series(spark, data_dir))

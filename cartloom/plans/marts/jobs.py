@@ -12,7 +12,7 @@ from cartloom.sources.warehouse import Warehouse
 
 
 def build_marts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Stage the order tables, rebuild the three marts, and report their sizes, spans and revenue."""
+    """Stage the order tables, rebuild the marts, and report their sizes, spans and revenue."""
     warehouse = Warehouse(spark, target)
     build_staging(warehouse, partial(read_export, spark, data_dir), marts.MART_INPUTS)
     marts.build_marts(warehouse)

@@ -28,7 +28,8 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values of all foreign keys that their parent tables lack."""
-    return integrity.dangling_values(exports_by_name(spark, data_dir, *_KEYED_TABLES), _KEYED_TABLES)
+    stored = exports_by_name(spark, data_dir, *_KEYED_TABLES)
+    return integrity.dangling_values(stored, _KEYED_TABLES)
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,10 @@ WITH RECURSIVE ties AS (
 ), reached (order_id, origin) AS (
     SELECT order_id, order_id FROM order_reviews
     UNION
-    SELECT tied_order_id, origin FROM reached JOIN ties USING (order_id) WHERE origin < tied_order_id
+    SELECT tied_order_id, origin
+    FROM reached
+    JOIN ties USING (order_id)
+    WHERE origin < tied_order_id
 )
 SELECT
     review_id,

@@ -18,9 +18,13 @@ from cartloom.runtime.filesystem import FileSystem
 from cartloom.runtime.scratch import materialize
 from cartloom.runtime.session import task_count
 from cartloom.runtime.threads import map_concurrently
-from cartloom.schema import SOURCE_TABLES, Table
+from cartloom.schema import CSV_RECORDS, SOURCE_TABLES, Table
 
-_SPLIT_RECORD = "file_name string, header string, fields array<string>, n_fields int"
+_SPLIT_RECORD = ("file_name", "header", "fields", "n_fields")
+_FILE_RECORD_DDL = (
+    "file_name string, header string, fields array<string>, n_fields int, record_text string, "
+    "path string, block_start bigint"
+)
 
 
 class CsvRecords:
@@ -59,7 +63,8 @@ class CsvRecords:
         share = F.pmod(F.xxhash64("record_id"), F.coalesce("n_parts", F.lit(1)))
         part = F.concat_ws("@", F.url_encode("file_name"), F.hex(F.xxhash64("header_line", share)))
 
-        is_first = F.row_number().over(Window.partitionBy("entity", "part").orderBy("record_id")) == 1
+        in_part = Window.partitionBy("entity", "part").orderBy("record_id")
+        is_first = F.row_number().over(in_part) == 1
         header = F.when(is_first, csv_fields.as_line(F.col("header_line")))
         text = F.concat_ws("\n", header, csv_fields.as_line(F.col("record_text")))
         lines = (
@@ -83,9 +88,30 @@ class CsvFolder:
             raise FileNotFoundError(f"there is no folder {self.path}")
 
     def by_table(self, tables: Collection[Table]) -> dict[Table, DataFrame]:
-        """The split records of each table. A first pass over the lines finds each file's header."""
+        return {table: rows.select(*_SPLIT_RECORD) for table, rows in self._scan(tables).items()}
+
+    def as_records(self) -> DataFrame:
+        """All files as a table for ``CsvRecords``, numbered by file name and then by position.
+
+        Store the result before using it, as the numbers differ between evaluations. A record's
+        text can differ from the file's in optional quotes.
+        """
+        records = union_all(
+            rows.withColumn("entity", F.lit(table.name))
+            for table, rows in self._scan(SOURCE_TABLES).items()
+        )
+        return (
+            records.withColumn("position", F.monotonically_increasing_id())
+            .orderBy("entity", "file_name", "path", "block_start", "position")
+            .withColumn("record_id", F.monotonically_increasing_id())
+            .withColumnRenamed("header", "header_line")
+            .select(CSV_RECORDS.columns)
+        )
+
+    def _scan(self, tables: Collection[Table]) -> dict[Table, DataFrame]:
+        """The records of each table. A first pass over the lines finds each file's header."""
         locations = {table: self._locations(table) for table in tables}
-        no_records = empty_frame(self.spark, _SPLIT_RECORD)
+        no_records = empty_frame(self.spark, _FILE_RECORD_DDL)
         if not any(locations.values()):
             return dict.fromkeys(tables, no_records)
         files = materialize(self._inspect(locations))
@@ -123,7 +149,7 @@ class CsvFolder:
         """
         line = F.col("value")
         names = "|".join(name for table in locations for name in table.columns)
-        candidate = F.when(line.rlike(f'^﻿?"?({names})'), line).otherwise("")
+        candidate = F.when(line.rlike(f'^\ufeff?"?({names})'), line).otherwise("")
         n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
         position = F.when(F.col("file_block_start") == 0, F.monotonically_increasing_id())
 
@@ -151,8 +177,8 @@ class CsvFolder:
         )
 
     def _read(self, location: str, file_name: Column, table: Table, multi_line: bool) -> DataFrame:
-        """Fields by position, as text. Spark splits a file over tasks unless it is ``multi_line``."""
-        records = self.spark.read.options(**csv_fields.READER_OPTIONS, columnPruning=False).csv(
+        """Fields by position, as text. Spark splits a file over tasks unless ``multi_line``."""
+        records = self.spark.read.options(**csv_fields.SPARK_OPTIONS, columnPruning=False).csv(
             location,
             schema=", ".join(f"{name} string" for name in [*table.columns, "ragged"]),
             header=True,
@@ -163,11 +189,14 @@ class CsvFolder:
         ragged = F.col("ragged")
         n_fields = F.when(ragged.isNotNull(), csv_fields.count_fields(ragged))
         is_blank = (F.trim(table.columns[0]) == "") & (F.trim(ragged) == "")
+        rewritten = F.to_csv(F.struct(*table.columns), csv_fields.SPARK_OPTIONS)
         return records.where(~is_blank.eqNullSafe(True)).select(
             F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("block_start"),
             file_name.alias("file_name"),
             F.array(*table.columns).alias("fields"),
             n_fields.otherwise(len(table.fields)).alias("n_fields"),
+            F.coalesce(ragged, rewritten).alias("record_text"),
         )
 
 

@@ -1,11 +1,19 @@
-"""Typed Parquet exports: one file or folder named ``<table>.parquet`` per table."""
+"""The typed tables that jobs start from.
+
+A data folder either holds Parquet exports, one file or folder named ``<table>.parquet`` per table,
+or is the root of a warehouse, whose raw tables are then read.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartloom.schema import Table
+from cartloom.sources.warehouse import Warehouse
 
 
 def read_export(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.exists(table.name):
+        return warehouse.read(table.name).select(table.columns)
     return spark.read.schema(table.ddl).parquet(f"{data_dir}/{table.name}.parquet")
 
 

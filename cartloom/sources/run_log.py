@@ -39,7 +39,7 @@ class RunLog:
         return self._warehouse.read(MODEL_RUNS.name)
 
     def adopt(self, runs: DataFrame) -> int:
-        """Store another log's runs under their own ids; returns how many had invalid JSON instead."""
+        """Store another log's runs under their own ids; refuse and count those with bad JSON."""
         is_valid = _is_document("params") & _is_document("metrics")
         checked = materialize(runs.withColumn("is_valid", is_valid))
         valid = checked.where("is_valid").drop("is_valid")

@@ -34,17 +34,20 @@ class NoSuchTable(LookupError):
 
 @dataclass
 class _Version:
-    """What a table consists of. ``labels`` maps each labelled append to the folder it wrote."""
+    """What a table consists of.
+
+    ``labels`` maps each labelled append to the folder it wrote, or to None once it is compacted.
+    """
 
     ddl: str = ""
     by_month: str | None = None
     folders: list[str] = field(default_factory=list)
-    labels: dict[str, str] = field(default_factory=dict)
+    labels: dict[str, str | None] = field(default_factory=dict)
     number: int = 0
 
-    def folders_labelled(self, *labels: str | None) -> list[str]:
-        written = {self.labels.get(label) for label in labels}
-        return [folder for folder in self.folders if folder.partition("/")[0] in written]
+    def folders_labelled(self, label: str | None) -> list[str]:
+        written = self.labels.get(label)
+        return [folder for folder in self.folders if folder.partition("/")[0] == written]
 
 
 class Warehouse:
@@ -68,24 +71,27 @@ class Warehouse:
     def read_around(
         self, table: str, times: DataFrame, days_before: int = 0, days_after: int = 0
     ) -> DataFrame:
-        """The whole months of a table that lie within so many days of a single column of ``times``."""
+        """The whole months that lie within so many days of the single column of ``times``."""
         return self.read(table, _months(dates_around(times, days_before, days_after), "date"))
 
-    def read_labelled(self, table: str, *labels: str) -> DataFrame:
-        """The rows that were appended under any of ``labels``."""
+    def read_labelled(self, table: str, label: str) -> DataFrame:
+        """The rows that were appended under ``label``, until the table is compacted."""
         version = self._current(table)
-        return self._scan(table, version, version.folders_labelled(*labels))
+        return self._scan(table, version, version.folders_labelled(label))
 
     def has_label(self, table: str, label: str) -> bool:
         return label in self._current(table).labels
 
+    def tables(self) -> list[str]:
+        return [name for name in self._files.names(f"{self.root}/*") if self.exists(name)]
+
     def create_views(self) -> None:
         """Make every table, as it is now, available to ``spark.sql`` under its name."""
-        for table in filter(self.exists, self._files.names(f"{self.root}/*")):
+        for table in self.tables():
             self.read(table).createOrReplaceTempView(table)
 
     def create(self, table: str, ddl: str, by_month: str | None = None) -> None:
-        """Create an empty table unless it exists. ``by_month`` names a time column to split it by."""
+        """Create an empty table unless it exists. ``by_month`` is a time column to split by."""
         if not self.exists(table):
             with self._next_version(table) as version:
                 version.ddl, version.by_month = ddl, by_month
@@ -103,7 +109,7 @@ class Warehouse:
     def replace(
         self, table: str, rows: DataFrame, key: Sequence[str] = (), by_month: str | None = None
     ) -> DataFrame:
-        """Make ``rows`` the whole table, provided that they satisfy ``key``. Returns them as stored."""
+        """Make ``rows`` the whole table if they satisfy ``key``, and return them as stored."""
         layout = _Version(rows.schema.toNullable().toDDL(), by_month)
         _, folders, stored = self._write(table, layout, rows, key)
         with self._next_version(table) as version:
@@ -117,7 +123,10 @@ class Warehouse:
         They take the place of any rows appended under the same ``label`` before, so a writer that
         isn't sure whether it got through can simply write again.
         """
-        written, folders, stored = self._write(table, self._current(table), rows)
+        current = self._current(table)
+        if label in current.labels and current.labels[label] is None:
+            return rows
+        written, folders, stored = self._write(table, current, rows)
         with self._next_version(table) as version:
             earlier = version.folders_labelled(label)
             version.folders = [f for f in version.folders if f not in earlier] + folders
@@ -153,6 +162,15 @@ class Warehouse:
             added = rows if delete_if is None else rows.where(~delete_if.eqNullSafe(True))
             self.replace_months(table, months, kept.unionByName(added.select(kept.columns)), key)
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table that has grown by many appends into few large files.
+
+        Its labels are remembered, and appending under one of them again does nothing.
+        """
+        _, folders, _ = self._write(table, self._current(table), self.read(table).hint("rebalance"))
+        with self._next_version(table) as version:
+            version.folders, version.labels = folders, dict.fromkeys(version.labels)
+
     def unused_folders(self, table: str) -> list[str]:
         """The folders of superseded versions and unfinished writes, for a retention policy."""
         used = {folder.partition("/")[0] for folder in self._current(table).folders}

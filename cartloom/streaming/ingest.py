@@ -47,8 +47,9 @@ def ingest_summary(warehouse: Warehouse) -> DataFrame:
     """Per file: its records in the typed tables, and those in quarantine for each kind of fault."""
     outcomes = [warehouse.read(STREAM_QUARANTINE).select("entity", "file_name", "reason")]
     for table in SOURCE_TABLES:
+        files = warehouse.read(ingested_table(table)).select("file_name")
         accepted = {"entity": F.lit(table.name), "reason": F.lit("accepted")}
-        outcomes.append(warehouse.read(ingested_table(table)).select("file_name").withColumns(accepted))
+        outcomes.append(files.withColumns(accepted))
     return (
         union_all(outcomes)
         .groupBy("entity", "file_name")

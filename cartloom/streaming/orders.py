@@ -19,10 +19,12 @@ def daily_sales(warehouse: Warehouse, orders: DataFrame, items: DataFrame) -> Da
     """Keep each purchase day's orders and revenue current; a late order corrects its own day.
 
     ``items`` is static. Orders and their lines are counted from separate rows, since an inner join
-    lets Spark send a small batch to the lines, where an outer join would shuffle all lines for every
-    batch. The state holds one row per day.
+    lets Spark send a small batch to the lines, where an outer join would shuffle all lines for
+    every batch. The state holds one row per day.
     """
-    orders = orders.select("order_id", purchase_day().alias("order_date"), is_canceled().alias("canceled"))
+    orders = orders.select(
+        "order_id", purchase_day().alias("order_date"), is_canceled().alias("canceled")
+    )
     lines = orders.join(stage_items(items).select("order_id", "item_total"), "order_id")
     is_line, is_sale = F.isnotnull("item_total"), ~F.col("canceled")
     days = (

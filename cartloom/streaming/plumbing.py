@@ -15,8 +15,8 @@ from cartloom.sources.warehouse import Warehouse
 # Takes the warehouse and one streaming DataFrame per input table.
 Stream = Callable[..., DataStreamWriter]
 
-# Bounds a batch, and with it the rows that a hot key can bring to one task at a time.
-MAX_BYTES_PER_BATCH = 32 * 2**30
+# A backlog is worked off in batches of this size, so that a failure costs no more than one of them.
+_BYTES_PER_BATCH = 256 * 2**30
 
 
 def inbox(warehouse: Warehouse, table: Table) -> str:
@@ -24,11 +24,14 @@ def inbox(warehouse: Warehouse, table: Table) -> str:
     return f"{warehouse.root}/streams/inbox/{table.name}"
 
 
-def read_inbox(warehouse: Warehouse, table: Table) -> DataFrame:
+def read_inbox(
+    warehouse: Warehouse, table: Table, max_bytes_per_batch: int = _BYTES_PER_BATCH
+) -> DataFrame:
+    """The files in a table's inbox as a stream with its declared schema."""
     folder = inbox(warehouse, table)
     FileSystem(warehouse.spark, folder).make_folder(folder)
-    reader = warehouse.spark.readStream.schema(table.ddl)
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BYTES_PER_BATCH).parquet(folder)
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": max_bytes_per_batch}
+    return warehouse.spark.readStream.schema(table.ddl).options(**options).parquet(folder)
 
 
 def into_warehouse(

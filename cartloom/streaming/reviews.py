@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cartloom.functions.orders import SCORES_BY_SENTIMENT, delay_days, has_sentiment, has_valid_score
+from cartloom.functions.orders import (
+    SCORES_BY_SENTIMENT,
+    delay_days,
+    has_sentiment,
+    has_valid_score,
+)
 from cartloom.operators.calendar import dates_around
 from cartloom.operators.reviews import negative_windows, reviews_per_seller_day
 from cartloom.runtime.scratch import materialize
@@ -65,7 +70,8 @@ def seller_alerts(
         new = warehouse.append(_SELLER_DAYS, counts, label)
         reach = window_days - 1
         nearby = warehouse.read_around(_SELLER_DAYS, new.select("day"), reach, reach)
-        windows = negative_windows(nearby.join(new, "seller_id", "left_semi"), window_days, min_negative)
+        seller_days = nearby.join(new, "seller_id", "left_semi")
+        windows = negative_windows(seller_days, window_days, min_negative)
         touched_starts = dates_around(new.select("day"), reach, 0).toDF("window_start")
         changed = materialize(windows.join(touched_starts, "window_start", "left_semi"))
         # Counts only grow, so a window that once had enough negative reviews is always among these.

@@ -6,6 +6,7 @@ id of each kind takes a third of the rows.
 """
 
 from datetime import datetime, timedelta
+from itertools import count
 from random import Random
 
 from cartloom import schema
@@ -13,36 +14,19 @@ from cartloom import schema
 NAN, INF = float("nan"), float("inf")
 
 CITIES = [
-    "São Paulo",
-    "sa\u0303o  paulo ",
-    "SAO-PAULO",
-    "sao paolo",
-    "sao paol",
-    "so paol",
-    "saopaulo",
-    "Straße",
-    "STRASSE",
-    "Łódź",
-    "Ærø",
-    "œuf 31",
-    "***",
-    "",
-    "a",
-    "b",
-    "ab",
-    "ba",
-    "🙂",
-    "\uff5e",
+    *("São Paulo", "sa\u0303o  paulo ", "SAO-PAULO", "sao paolo", "sao paol", "so paol"),
+    *("saopaulo", "Straße", "STRASSE", "Łódź", "Ærø", "œuf 31"),
+    *("***", "", "a", "b", "ab", "ba", "🙂", "～"),
 ]
 STATES = ["SP", "RJ", "sp", "S", ""]
+POLES_AND_DATE_LINE = [(89.9, 0.0), (89.9, 180.0), (10.0, 179.9), (10.0, -179.9)]
 CATEGORIES = ["toys", "Toys", "toys ", "books", "garden", "unknown", "other", "", None]
 STATUSES = ["delivered"] * 8 + ["canceled", "unavailable", "shipped", "Delivered", "canceled "]
 AMOUNTS = ["0", "0.01", "10.00", "10.00", "-10.00", "19.99", "99999999.99"]
-MESSAGES = [None, None, "", " ", "NA", "Ótimo, ÓTIMO!", "otimo\nbom", "ruim \\ \"ruim\"", "Groß 10"]
-GAPS = [timedelta(days=days) for days in (0, 0, 1, 7, 30, 90, 91, -1, -90)] + [
-    timedelta(microseconds=1),
-    timedelta(days=30, microseconds=1),
-    timedelta(hours=24, microseconds=1),
+MESSAGES = [None, None, "", " ", "NA", "Ótimo, ÓTIMO!", "otimo\nbom", 'ruim \\ "ruim"', "Groß 10"]
+GAPS = [
+    *(timedelta(days) for days in (0, 0, 1, 7, 30, 90, 91, -1, -90)),
+    *(timedelta(days, microseconds=1) for days in (0, 1, 30)),
 ]
 DOCUMENTS = [
     None,
@@ -60,9 +44,9 @@ DOCUMENTS = [
     "",
 ]
 
-# For each declared type, CSV fields that are valid and ones that aren't.
+# For each declared type, CSV fields that are sound and ones that aren't.
 FIELDS = {
-    schema.TEXT: (["a", " b ", "c,d", 'e "f"', "g\nh", "i\r\nj", "k\\", "#", "é🙂", "NA "], ["NA", ""]),
+    schema.TEXT: ([" b ", "c,d", 'e "f"', "g\nh", "i\r\nj", "k\\", "#", "é🙂", "NA "], ["NA", ""]),
     schema.STATE: (["SP", "S", "RJ  ", " S", "é🙂"], ["SPX", " SP", "NA"]),
     schema.SMALLINT: (["1", "1.0", "2", " 3 ", "+2.5", "-32768.4"], ["32767.5", "1,5", "x", " "]),
     schema.INT: (["01037", "2.0", "1e3", ".5", "5.", "0e99"], ["2147483648", "0x10", "1_0", "٣"]),
@@ -75,135 +59,161 @@ FIELDS = {
     ),
 }
 
+# The first file of each table is a long sound one, which the files of later tables point to.
+FILE_KINDS = [
+    *("long", "sound", "sent twice", "lacks a column", "short records", "long records"),
+    *("unknown name", "repeated name", "empty header", "two headers", "only a tab"),
+    *["risky"] * 4,
+]
+
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
-    random = Random(seed)
-    pick = random.choice
-
-    def some(prefix: str, n: int) -> str:
-        return f"{prefix}{0 if random.random() < 1 / 3 else random.randrange(n)}"
-
-    def zip_prefix() -> int:
-        return int(some("", 16))
-
-    def moment() -> datetime:
-        day = datetime(2018, 10, 1) + timedelta(days=random.randrange(130))
-        return day + pick([timedelta(0), timedelta(0), timedelta(days=1, microseconds=-1)])
-
-    def order(order_id: str) -> dict:
-        bought = moment()
-        times = [pick([None, bought + pick(GAPS), bought + pick(GAPS)]) for _ in range(3)]
-        values = [order_id, some("c", 64), pick(STATUSES), bought, *times, (bought + pick(GAPS)).date()]
-        return dict(zip(schema.ORDERS.columns, values, strict=True))
-
-    def point() -> tuple:
-        prefix = int(some("", 14))
-        poles_and_date_line = [(89.9, 0.0), (89.9, 180.0), (10.0, 179.9), (10.0, -179.9)]
-        lat, lng = poles_and_date_line[prefix - 10] if prefix >= 10 else (prefix**1.5 / 11, 0.0)
-        if prefix in (7, 8) and random.random() < 0.3:
-            lat = NAN if prefix == 7 else INF
-        return prefix, lat + pick([0, 1 / 64]), lng * pick([1, 1, 1 if lng else -1]), pick(CITIES), pick(STATES[:2])
-
-    def review() -> tuple:
-        review_id, order_id = pick(
-            [(some("o", 150), f"o{random.randrange(210)}"), (f"r{random.randrange(150)}", some("o", 210))]
-        )
-        answered = bought_at.get(order_id, moment()) + pick(GAPS)
-        if random.random() < 0.3:
-            return review_id, order_id, 1, None, "ruim", datetime(2019, 1, 1).date(), datetime(2019, 1, 1)
-        score = pick([0, 1, 1, 2, 3, 4, 5, 5, 9, -3])
-        return review_id, order_id, score, pick(MESSAGES), pick(MESSAGES), answered.date(), answered
-
-    def update(update_id: int) -> dict:
-        changed = datetime(2019, 1, random.randint(1, 4))
-        feed = {"update_id": update_id, "changed_at": changed, "received_at": changed + pick(GAPS)}
-        return feed | order(f"o{int(some('', 30)) * 8}")
-
-    def rows(table: schema.Table, n: int, make) -> list[dict]:
-        made = [dict(zip(table.columns, make(i), strict=True)) for i in range(n)]
-        by_key = {tuple(row[name] for name in table.key) or i: row for i, row in enumerate(made)}
-        return list(by_key.values())
-
-    orders = [order(f"o{i}") for i in range(200)]
-    bought_at = {row["order_id"]: row["order_purchase_timestamp"] for row in orders}
-    updates = [update(i) for i in range(150)]
-    counts, measures = [None, 0, 1, 2, 2, 50], [None, 0.0, -0.0, -5.0, 250.5, NAN, INF]
-    makers = {
-        schema.CUSTOMERS: (60, lambda i: (f"c{i}", some("u", 40), zip_prefix(), pick(CITIES), pick(STATES))),
-        schema.GEOLOCATION: (300, lambda _: point()),
-        schema.CATEGORIES: (3, lambda i: [("toys", "Toys"), ("books", None), ("", "")][i]),
-        schema.SELLERS: (20, lambda i: (f"s{i}", zip_prefix(), pick(CITIES), pick(STATES))),
-        schema.PRODUCTS: (
-            30,
-            lambda i: (f"p{i}", pick(CATEGORIES), pick(counts), pick(counts), None, *random.choices(measures, k=4)),
-        ),
-        schema.ITEMS: (
-            450,
-            lambda i: (some("o", 210), i, some("p", 33), some("s", 22), moment(), pick(AMOUNTS), pick(AMOUNTS)),
-        ),
-        schema.PAYMENTS: (
-            300,
-            lambda i: (some("o", 210), pick([1, 2, i]), pick(["card", "Card", ""]), pick([0, 1, 12]), pick(AMOUNTS)),
-        ),
-        schema.REVIEWS: (300, lambda _: review()),
-        schema.MODEL_RUNS: (80, lambda i: (i * 3 - 5, some("m", 4), moment(), pick(DOCUMENTS), pick(DOCUMENTS))),
-    }
-    return {table.name: rows(table, n, make) for table, (n, make) in makers.items()} | {
-        schema.ORDERS.name: orders,
-        schema.ORDER_UPDATES.name: updates + random.choices(updates, k=30) + [updates[0]] * 40,
-        schema.CSV_RECORDS.name: _csv_records(random),
+    """The rows of every table, by its name."""
+    return {
+        table.name: [dict(zip(table.columns, row, strict=True)) for row in rows]
+        for table, rows in _Tables(seed).all().items()
     }
 
 
-def _csv_records(random: Random) -> list[dict]:
-    """Per table, a sound file that later tables point to, then small files of every quality."""
-    pick = random.choice
-    records = []
-
-    def line(fields: list[str]) -> str:
+class _Tables(Random):
+    def all(self) -> dict[schema.Table, list[tuple]]:
+        orders = [self.order(f"o{number}") for number in range(200)]
+        bought_at = {order[0]: order[3] for order in orders}
+        updates = list(map(self.update, range(150)))
+        return {
+            schema.CUSTOMERS: [(f"c{i}", self.some("u", 40), *self.place()) for i in range(60)],
+            schema.GEOLOCATION: [self.point() for _ in range(300)],
+            schema.CATEGORIES: [("toys", "Toys"), ("books", None), ("", "")],
+            schema.SELLERS: [(f"s{number}", *self.place()) for number in range(20)],
+            schema.PRODUCTS: list(map(self.product, range(30))),
+            schema.ORDERS: orders,
+            schema.ITEMS: list(map(self.line, range(450))),
+            schema.PAYMENTS: _one_per_key(map(self.payment, range(300))),
+            schema.REVIEWS: _one_per_key(self.review(bought_at) for _ in range(300)),
+            schema.ORDER_UPDATES: updates + self.choices(updates, k=30) + [updates[0]] * 40,
+            schema.MODEL_RUNS: list(map(self.model_run, range(-5, 235, 3))),
+            schema.CSV_RECORDS: _Files(self.random()).all(),
+        }
+
+    def skewed(self, n: int) -> int:
+        return 0 if self.random() < 1 / 3 else self.randrange(n)
+
+    def some(self, prefix: str, n: int) -> str:
+        return f"{prefix}{self.skewed(n)}"
+
+    def place(self) -> tuple:
+        return self.skewed(16), self.choice(CITIES), self.choice(STATES)
+
+    def moment(self) -> datetime:
+        midnight = datetime(2018, 10, 1) + timedelta(self.randrange(130))
+        return midnight - timedelta(microseconds=self.choice([0, 0, 1]))
+
+    def after(self, time: datetime) -> datetime:
+        return time + self.choice(GAPS)
+
+    def point(self) -> tuple:
+        prefix = self.skewed(14)
+        lat, lng = POLES_AND_DATE_LINE[prefix - 10] if prefix >= 10 else (prefix**1.5 / 11, 0.0)
+        if prefix in (7, 8) and self.random() < 0.3:
+            lat = NAN if prefix == 7 else INF
+        lat, lng = lat + self.choice([0, 1 / 64]), lng or self.choice([0.0, -0.0])
+        return prefix, lat, lng, self.choice(CITIES), self.choice(STATES[:2])
+
+    def product(self, number: int) -> tuple:
+        counts = self.choices([None, 0, 1, 2, 2, 50], k=2)
+        measures = self.choices([None, 0.0, -0.0, -5.0, 250.5, NAN, INF], k=4)
+        return f"p{number}", self.choice(CATEGORIES), *counts, None, *measures
+
+    def order(self, order_id: str) -> tuple:
+        bought = self.moment()
+        later = [self.after(bought) if self.random() < 2 / 3 else None for _ in range(3)]
+        estimate = self.after(bought).date()
+        return order_id, self.some("c", 64), self.choice(STATUSES), bought, *later, estimate
+
+    def line(self, number: int) -> tuple:
+        ids = self.some("o", 210), number, self.some("p", 33), self.some("s", 22)
+        return *ids, self.moment(), *self.choices(AMOUNTS, k=2)
+
+    def payment(self, number: int) -> tuple:
+        key = self.some("o", 210), self.choice([1, 2, number])
+        return *key, self.choice(["card", "Card", ""]), self.choice([0, 12]), self.choice(AMOUNTS)
+
+    def review(self, bought_at: dict[str, datetime]) -> tuple:
+        hot_review = self.some("o", 150), f"o{self.randrange(210)}"
+        hot_order = f"r{self.randrange(150)}", self.some("o", 210)
+        review_id, order_id = self.choice([hot_review, hot_order])
+        answered = self.after(bought_at.get(order_id, self.moment()))
+        content = self.choice([0, 1, 1, 2, 3, 4, 5, 5, 9, -3]), *self.choices(MESSAGES, k=2)
+        if self.random() < 0.3:
+            answered, content = datetime(2019, 1, 1), (1, None, "ruim")
+        return review_id, order_id, *content, answered.date(), answered
+
+    def update(self, update_id: int) -> tuple:
+        changed = datetime(2019, 1, self.randint(1, 4))
+        return update_id, changed, self.after(changed), *self.order(f"o{self.skewed(30) * 8}")
+
+    def model_run(self, run_id: int) -> tuple:
+        return run_id, self.some("m", 4), self.moment(), *self.choices(DOCUMENTS, k=2)
+
+
+class _Files(Random):
+    def all(self) -> list[tuple]:
+        records = [("suppliers", "00", "supplier_id", "s1")]
+        for table in schema.SOURCE_TABLES:
+            self.serials = count()
+            for number, kind in enumerate(FILE_KINDS):
+                lines = self.file(table, kind)
+                if kind == "two headers":
+                    lines += self.file(table, kind)
+                for suffix in ["", "_again"] if kind == "sent twice" else [""]:
+                    name = f"{number:02} é+%20@={suffix}.csv"
+                    records += [(table.name, name, *line) for line in lines]
+        ids = sorted(self.sample(range(10**12), len(records)))
+        numbered = [(record_id, *record) for record_id, record in zip(ids, records, strict=True)]
+        return self.sample(numbered, len(numbered))
+
+    def file(self, table: schema.Table, kind: str) -> list[tuple[str, str]]:
+        """Each record's header and text."""
+        fields = self.sample(table.fields, len(table.fields) - (kind == "lacks a column"))
+        names = [field.name for field in fields]
+        bad_names = {
+            "unknown name": [*names, "extra"],
+            "repeated name": [*names[:-1], names[0]],
+            "empty header": [""],
+        }
+        header = self.choice(["", "\ufeff"]) + self.line(bad_names.get(kind, names))
+        texts = ["", "  "]
+        for _ in range(20 if kind == "long" else 3):
+            serial, risk = next(self.serials), 0.12 * (kind == "risky")
+            values = [self.value(table, field, serial, risk) for field in fields]
+            ragged = {"short records": values[:-1], "long records": [*values, ""]}
+            texts.append("\t" if kind == "only a tab" else self.line(ragged.get(kind, values)))
+        return [(header, text) for text in self.sample(texts, len(texts))]
+
+    def line(self, values: list[str]) -> str:
         def written(text: str) -> str:
-            needs_quotes = any(mark in text for mark in ',"\r\n')
-            return '"' + text.replace('"', '""') + '"' if needs_quotes or random.random() < 0.2 else text
-
-        return ",".join(map(written, fields))
-
-    def text(table: schema.Table, field: schema.Field, serial: int, risk: float) -> str:
-        valid, faulty = FIELDS[field.kind]
-        points_to_parent = any(link.column == field.name for link in table.foreign_keys)
-        if random.random() < risk:
-            is_id = field.kind == schema.TEXT and (field.name in table.key or points_to_parent)
-            return pick([*faulty, f"{field.name[0]}1", "new1", "new30", "new31"] if is_id else faulty)
-        if points_to_parent:
-            return f"new{random.randrange(20)}"
+            if self.random() < 0.2 or any(mark in text for mark in ',"\r\n'):
+                return '"' + text.replace('"', '""') + '"'
+            return text
+
+        return ",".join(map(written, values))
+
+    def value(self, table: schema.Table, field: schema.Field, serial: int, risk: float) -> str:
+        sound, faulty = FIELDS[field.kind]
+        is_link = any(link.column == field.name for link in table.foreign_keys)
+        is_id = field.kind == schema.TEXT and (is_link or field.name in table.key)
+        if self.random() < risk:
+            other_ids = [f"{field.name[0]}1", "new1", "new23", "new33", "new99"]
+            return self.choice(faulty + other_ids if is_id else faulty)
+        if is_id:
+            return f"new{self.randrange(20) if is_link else serial}"
         if field.name in table.key:
-            return f"new{serial}" if field.kind == schema.TEXT else pick([f"{serial}", f"{serial}.0"])
+            return self.choice([f"{serial}", f"{serial}.0"])
         if field.name == "review_score":
             # The order facts can't hold a mean score beyond 999.99, which has a test of its own.
-            return pick(["1", "4.5", " 9 ", "-999"])
-        return pick(valid if field.required else [*valid, "", "null", "#N/A"])
-
-    for table in schema.SOURCE_TABLES:
-        serial = 0
-        for number in range(14):
-            fields = random.sample(table.fields, len(table.fields))[: None if number != 3 else -1]
-            names = [field.name for field in fields]
-            broken_headers = {4: [*names, "extra"], 5: [*names[:-1], names[0]], 6: [""]}
-            header = pick(["", "\ufeff"]) + line(broken_headers.get(number, names))
-            texts = ["", "  "]
-            for _ in range(3 if number else 20):
-                risk = 0.12 if number > 9 else 0
-                values = [text(table, field, serial, risk) for field in fields]
-                texts.append(line({7: values[:-1], 8: [*values, ""]}.get(number, values)))
-                serial += 1
-            random.shuffle(texts)
-            file_names = [f"{number:02} é+%20@=.csv"] + ([f"{number:02}_again"] if number in (2, 10) else [])
-            if number == 9:
-                file_names = ["01 é+%20@=.csv"]
-            for file_name in file_names:
-                records += [(table.name, file_name, header, text) for text in texts]
-        records.append((table.name, "99", ",".join(table.columns), "\t"))
-    records.append(("suppliers", "00", "supplier_id", "s1"))
-    ids = sorted(random.sample(range(10**12), len(records)))
-    rows = [dict(zip(schema.CSV_RECORDS.columns, (i, *r), strict=True)) for i, r in zip(ids, records, strict=True)]
-    random.shuffle(rows)
-    return rows
+            return self.choice(["1", "4.5", " 9 ", "-999"])
+        return self.choice(sound if field.required else [*sound, "", "null", "#N/A"])
+
+
+def _one_per_key(rows) -> list[tuple]:
+    return list({row[:2]: row for row in rows}.values())

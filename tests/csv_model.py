@@ -145,7 +145,7 @@ class Database:
 
     def _insert(self, record: Record, parents: dict) -> bool:
         row = {name: record.values.get(name) for name in record.table.columns}
-        repaired = [link.column for link, keys in parents.items() if (row[link.column],) not in keys]
+        repaired = [link.column for link in parents if (row[link.column],) not in parents[link]]
         row |= dict.fromkeys(repaired)
         self.rows[record.table].append(row)
         self.appended[record.table].append((*row.values(), bool(repaired)))
@@ -153,6 +153,5 @@ class Database:
 
 
 def _dangles(record: Record, parents: dict) -> bool:
-    return any(
-        not link.repair and (record.values[link.column],) not in keys for link, keys in parents.items()
-    )
+    enforced = (link for link in parents if not link.repair)
+    return any((record.values[link.column],) not in parents[link] for link in enforced)

@@ -67,7 +67,8 @@ def write_exports(folder: Path, **rows: Sequence[Mapping]) -> str:
     """Write an export of every table, empty unless ``rows`` has some under its name."""
     folder.mkdir(parents=True, exist_ok=True)
     for table in ALL_TABLES:
-        pq.write_table(arrow_table(table, rows.pop(table.name, [])), folder / f"{table.name}.parquet")
+        content = arrow_table(table, rows.pop(table.name, []))
+        pq.write_table(content, folder / f"{table.name}.parquet")
     assert not rows, f"unknown tables: {list(rows)}"
     return str(folder)
 
@@ -77,7 +78,7 @@ def read_rows(data_dir: str, table: schema.Table) -> list[dict]:
 
 
 def run_specification(sql: str, data_dir: str, columns: Sequence[str] | None = None) -> list[tuple]:
-    """The result of a DuckDB query over the exports, which must have ``columns`` if those are given."""
+    """The rows of a DuckDB query over the exports, checking its ``columns`` if they are given."""
     with duckdb.connect() as connection:
         for table in ALL_TABLES:
             connection.read_parquet(f"{data_dir}/{table.name}.parquet").create_view(table.name)
@@ -116,7 +117,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [v.normalize() if isinstance(v, Decimal) else v for v in row if not isinstance(v, float)]
+    exact = [v.normalize() if type(v) is Decimal else v for v in row if type(v) is not float]
     return repr(exact), repr([round(value, 6) + 0.0 for value in row if isinstance(value, float)])
 
 

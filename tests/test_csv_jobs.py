@@ -87,7 +87,8 @@ def test_reload_leaves_nothing_of_the_earlier_load(spark, data_dir, records, loa
 
 def test_stopped_load_ends_like_an_unbroken_one(spark, data_dir, loaded, warehouse):
     sizes = [(table.name, len(loaded.rows[table])) for table in SOURCE_TABLES]
-    expected = [(name, n, 0, n) for name, n in sizes[:5]] + [(name, 0, n, n) for name, n in sizes[5:]]
+    expected = [(name, n, 0, n) for name, n in sizes[:5]]
+    expected += [(name, 0, n, n) for name, n in sizes[5:]]
     counts = loading.resume_stopped_load(spark, data_dir, warehouse.root)
     assert_same_rows(counts.collect(), expected)
 

@@ -33,7 +33,7 @@ def apply(spark, function, texts):
 def test_city_names_normalize_once_and_for_all(spark):
     cases = {
         "  SÃO   Paulo ": "sao paulo",
-        "São Paulo": "sao paulo",
+        "Sa\u0303o Paulo": "sao paulo",
         "Herval d'Oeste": "herval d oeste",
         "Embu-Guaçu / SP": "embu guacu sp",
         "Vila 31 de Março": "vila 31 de marco",
@@ -54,7 +54,7 @@ def test_every_decomposable_character_normalizes_as_unicode_says(spark):
         return re.sub("[^a-z0-9]+", " ", "".join(letters)).strip()
 
     characters = (chr(code) for code in range(sys.maxunicode))
-    texts = [f"a{c}b" for c in characters if unicodedata.decomposition(c) or c < "Ͱ"]
+    texts = [f"a{c}b" for c in characters if unicodedata.decomposition(c) or c < "\u0370"]
     assert apply(spark, normalize_text, texts) == list(map(plain, texts))
 
 
@@ -83,7 +83,8 @@ def test_very_long_fields_stay_whole(spark):
 def test_broken_quoting_is_contained_in_its_own_line(spark):
     broken = ['a,"open', '5" disk,b', "a\nb", "\t", '"a"b,c', '"', ""]
     safe = apply(spark, csv_fields.as_line, broken)
-    assert list(csv.reader(io.StringIO("\n".join(safe)))) == apply(spark, csv_fields.split_fields, broken)
+    read_back = list(csv.reader(io.StringIO("\n".join(safe))))
+    assert read_back == apply(spark, csv_fields.split_fields, broken)
 
 
 @pytest.mark.parametrize("kind", FIELDS)
@@ -96,7 +97,7 @@ def test_values_parse_by_the_rules_of_their_type(spark, kind):
 
 
 @batches
-@given(st.lists(st.from_regex(r"[+-]?[0-9]{0,9}\.?[0459]{0,4}(e-?[0-9])?", fullmatch=True), min_size=40))
+@given(st.lists(st.from_regex(r"\A[+-]?[0-9]{0,9}\.?[0459]{0,4}(e-?[0-9])?\Z"), min_size=40))
 def test_numbers_round_halves_away_from_zero(spark, texts):
     for kind in (schema.MONEY, schema.SMALLINT):
         parsed = apply(spark, lambda text, kind=kind: csv_fields.parse_value(text, kind), texts)
@@ -117,7 +118,12 @@ def test_json_is_valid_only_without_a_tail(spark):
 
 @pytest.mark.parametrize(
     ("coordinates", "degrees"),
-    [((10, 20, 10, 20), 0), ((0, 179.5, 0, -179.5), 1), ((89, 0, 89, 180), 2), ((33, 7, -33, -173), 180)],
+    [
+        ((10, 20, 10, 20), 0),
+        ((0, 179.5, 0, -179.5), 1),
+        ((89, 0, 89, 180), 2),
+        ((33, 7, -33, -173), 180),
+    ],
 )
 def test_great_circle_distance(spark, coordinates, degrees):
     km = spark.range(1).select(great_circle_km(*map(F.lit, coordinates))).first()[0]

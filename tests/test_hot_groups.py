@@ -18,7 +18,14 @@ from cartloom.operators.split_window import SplitWindow
 from cartloom.plans import specification
 from cartloom.plans.geography import jobs as geography
 from cartloom.sources.exports import read_exports
-from tests.support import assert_same_rows, frame, named, read_rows, run_specification, write_exports
+from tests.support import (
+    assert_same_rows,
+    frame,
+    named,
+    read_rows,
+    run_specification,
+    write_exports,
+)
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -34,7 +41,8 @@ def test_split_window_carries_across_slices(spark):
     for _, group in groupby(sorted(rows), key=lambda row: row[0]):
         _, positions, values = zip(*group, strict=True)
         expected += zip(positions, [None, *values], accumulate(values), strict=False)
-    result = window.running_sums(window.previous(sliced, "value", "before"), {"sum": F.col("value")})
+    with_previous = window.previous(sliced, "value", "before")
+    result = window.running_sums(with_previous, {"sum": F.col("value")})
     assert_same_rows(result.select("position", "before", "sum").collect(), expected)
 
 
@@ -53,7 +61,7 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark, edges_per_batch):
 
 
 def lines_of(baskets):
-    members = [(f"o{i}", f"p{product:05}") for i, basket in enumerate(baskets) for product in basket]
+    members = [(f"o{i}", f"p{item:05}") for i, basket in enumerate(baskets) for item in basket]
     return named("order_id product_id", *members)
 
 
@@ -81,7 +89,7 @@ def test_nearby_sellers_in_crowded_cells(spark, tmp_path):
         tmp_path,
         geolocation=named("geolocation_zip_code_prefix geolocation_lat geolocation_lng", *points),
         customers=named("customer_id customer_zip_code_prefix", *((str(z), z) for z in range(300))),
-        sellers=named("seller_id seller_zip_code_prefix", *((str(i), 200 + i // 2) for i in range(450))),
+        sellers=[{"seller_id": str(i), "seller_zip_code_prefix": 200 + i // 2} for i in range(450)],
     )
     tables = read_exports(spark, data_dir, schema.CUSTOMERS, schema.SELLERS, schema.GEOLOCATION)
     expected = run_specification(specification(geography.nearby_sellers), data_dir)
@@ -107,8 +115,11 @@ def least_mean_distance(points):
                 low, high = high, probe
         return least
 
+    def least_along(x):
+        return minimum(lambda y: mean_distance(points, (x, y)), bottom, top)
+
     (left, bottom), (right, top) = points.min(axis=0), points.max(axis=0)
-    return minimum(lambda x: minimum(lambda y: mean_distance(points, (x, y)), bottom, top), left, right)
+    return minimum(least_along, left, right)
 
 
 def assert_are_medians(rows, groups):

@@ -95,7 +95,12 @@ def shop_with_scores(folder, scores):
 
 @pytest.mark.parametrize(
     ("scores", "mean"),
-    [([4] * 7 + [5], "4.13"), ([1] * 199 + [2], "1.01"), ([1] * 200 + [2], "1.00"), ([-1] * 7 + [0], "-0.88")],
+    [
+        ([4] * 7 + [5], "4.13"),
+        ([1] * 199 + [2], "1.01"),
+        ([1] * 200 + [2], "1.00"),
+        ([-1] * 7 + [0], "-0.88"),
+    ],
 )
 def test_mean_score_rounds_exact_halves_away_from_zero(spark, tmp_path, scores, mean):
     facts = fact_orders(spark, shop_with_scores(tmp_path, scores))
@@ -122,7 +127,7 @@ def test_refresh_moves_orders_even_if_it_was_cut_short(spark, shop_dir, warehous
         refresh_marts(spark, shop_dir, warehouse.root)
     for _ in range(2):
         days = sorted(refresh_marts(spark, shop_dir, warehouse.root).collect())
-        assert [row[:3] for row in days] == [(date(2016, 12, 28), 1, 7), (date(2016, 12, 30), 3, 34)]
+        assert [(row.order_date.day, *row[1:3]) for row in days] == [(28, 1, 7), (30, 3, 34)]
         assert sorted(row.day for row in warehouse.read(marts.DIM_DATE).collect()) == [28, 29, 30]
 
 

@@ -75,7 +75,8 @@ def test_forecast_continues_a_weekly_rhythm_exactly(spark):
 
 
 def test_undamped_forecast_continues_a_trend(spark):
-    models = forecasting.fit(series_of(spark, range(1000, 1210)), [forecasting.Settings(damping=1.0)])
+    undamped = forecasting.Settings(damping=1.0)
+    models = forecasting.fit(series_of(spark, range(1000, 1210)), [undamped])
     forecast = [row.forecast for row in forecasting.predict(models).orderBy("date").collect()]
     assert forecast == pytest.approx(list(range(1210, 1238)), rel=0.005)
 
@@ -101,7 +102,8 @@ def test_daily_forecasts_beat_the_recent_mean(spark, large_dir, warehouse):
         assert list(rows.sort_values("forecast_date").actual) == list(values[-28:])
         baseline = values[-56:-28].mean()
         assert (rows.forecast - rows.actual).abs().mean() < (baseline - rows.actual).abs().mean()
-    assert {run.model_name for run in RunLog(warehouse).read().collect()} == set(demand.DAILY_TARGETS)
+    logged = RunLog(warehouse).read().collect()
+    assert {run.model_name for run in logged} == set(demand.DAILY_TARGETS)
 
 
 def test_category_forecasts_beat_repeating_the_last_week(spark, large_dir, warehouse):
@@ -127,12 +129,15 @@ def test_tuning_logs_every_trial_and_keeps_the_best(spark, sample_dir, warehouse
     assert forecasting.predict(models).count() == 2 * forecasting.HORIZON_DAYS
 
 
-@pytest.mark.parametrize(("size", "min_f1", "max_error"), [("sample", 0.5, 1.0), ("large", 0.7, 0.75)])
+@pytest.mark.parametrize(
+    ("size", "min_f1", "max_error"), [("sample", 0.5, 1.0), ("large", 0.7, 0.75)]
+)
 def test_review_models_on_the_newest_reviews(spark, request, warehouse, size, min_f1, max_error):
     data_dir = request.getfixturevalue(f"{size}_dir")
     verdicts = reviews.classify_review_sentiment(spark, data_dir, warehouse.root).toPandas()
     hits = verdicts[verdicts.sentiment == verdicts.predicted].sentiment.value_counts()
-    f1 = (2 * hits / (verdicts.sentiment.value_counts() + verdicts.predicted.value_counts())).sum() / 3
+    true_and_said = verdicts.sentiment.value_counts() + verdicts.predicted.value_counts()
+    f1 = (2 * hits / true_and_said).sum() / 3
     assert f1 >= min_f1 and last_run(warehouse)[1]["macro_f1"] == pytest.approx(f1)
     assert verdicts.confidence.between(0, 1).all()
 
@@ -155,7 +160,7 @@ def test_saved_review_model_ignores_spelling_and_the_held_out(spark, warehouse,
     assert [row.predicted for row in held_out] == ["positive"] * 5
 
     model = ReviewTextModel.load(last_run(warehouse)[0]["model_path"])
-    messages = [("otimo",), (" ÓTIMO ",), ("ótimo",), ("novo",), ("",)]
+    messages = [("otimo",), (" ÓTIMO ",), ("o\u0301timo",), ("novo",), ("",)]
     predicted = model.predict(spark.createDataFrame(messages, "review_comment_message string"))
     plain, shouted, decomposed, unseen, blank = (row.predicted_score for row in predicted.collect())
     assert plain == shouted == decomposed > 4
@@ -179,7 +184,8 @@ def test_delivery_model_beats_the_median_without_later_times(spark, large_dir, w
     assert metrics["mae"] <= 0.92 * (rows.actual_days - np.median(training_days)).abs().mean()
 
     orders, items, *others = read_exports(spark, large_dir, *DELIVERY_TABLES)
-    at_purchase = orders.join(result, "order_id", "left_semi").select(schema.ORDERS.required_columns)
+    held_out = orders.join(result, "order_id", "left_semi")
+    at_purchase = held_out.select(schema.ORDERS.required_columns)
     features = delivery_time.order_features(at_purchase, items.drop("shipping_limit_date"), *others)
     again = delivery_time.DeliveryTimeModel.load(spark, params["model_path"]).predict(features)
     assert_same_rows(*(df.select("order_id", "predicted_days").collect() for df in (again, result)))
@@ -198,7 +204,8 @@ def test_zones_are_compact_converged_and_repeatable(spark, request, size):
     to_overall = ((points - np.average(points, 0, weights)) ** 2).sum(axis=1)
     assert weights @ to_own <= 0.15 * weights @ to_overall
     for members in zones.groupby("zone").indices.values():
-        assert np.linalg.norm(np.average(points[members], 0, weights[members]) - own[members[0]]) < 0.05
+        mean = np.average(points[members], 0, weights[members])
+        assert np.linalg.norm(mean - own[members[0]]) < 0.05
 
     with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         again = customer_demand_zones(spark, data_dir).toPandas().sort_values("zip_prefix")
@@ -206,7 +213,8 @@ def test_zones_are_compact_converged_and_repeatable(spark, request, size):
 
 
 def test_categories_bought_together_lie_closer(spark, data_dir):
-    category = {p["product_id"]: p["product_category_name"] for p in read_rows(data_dir, schema.PRODUCTS)}
+    products = read_rows(data_dir, schema.PRODUCTS)
+    category = {product["product_id"]: product["product_category_name"] for product in products}
     baskets = defaultdict(set)
     for line in read_rows(data_dir, schema.ITEMS):
         baskets[line["order_id"]] |= {category.get(line["product_id"])} - {None}
@@ -217,9 +225,8 @@ def test_categories_bought_together_lie_closer(spark, data_dir):
 
     pairs = [basket for basket in baskets.values() if len(basket) == 2]
     if len(pairs) >= 200:
-        together, overall = (
-            np.mean([vectors[a] @ vectors[b] for a, b in some]) for some in (pairs, combinations(vectors, 2))
-        )
+        together = np.mean([vectors[a] @ vectors[b] for a, b in pairs])
+        overall = np.mean([vectors[a] @ vectors[b] for a, b in combinations(vectors, 2)])
         assert together > overall + 0.3
 
 
@@ -231,7 +238,8 @@ def test_planted_topics_are_found_and_opinions_left_out(spark, warehouse):
         subject, score = random.choice(["box", "late", "size", "price"]), random.choice([1, 5])
         terms = [f"{subject}{random.randrange(12)}" for _ in range(4)]
         rows.append((str(number), score, " ".join(["the", *terms, f"mood{score}{number % 5}"])))
-    records = frame(spark, schema.REVIEWS, named("review_id review_score review_comment_message", *rows))
+    columns = "review_id review_score review_comment_message"
+    records = frame(spark, schema.REVIEWS, named(columns, *rows))
     topics = discover_topics(warehouse, records).collect()
     subjects = [{word.rstrip("0123456789") for word in topic.top_words.split()} for topic in topics]
     assert sorted(map(sorted, subjects)) == [["box"], ["late"], ["price"], ["size"]]
@@ -241,11 +249,12 @@ def test_planted_topics_are_found_and_opinions_left_out(spark, warehouse):
 
 @pytest.fixture(scope="module")
 def minimal_dir(tmp_path_factory):
-    """Five orders that are delivered only after the last purchase, and one row in the other tables."""
+    """Five orders that are all delivered after the last purchase; one row in the other tables."""
     orders = [(f"o{day}", "delivered", f"2024-01-0{day}", "2024-02-01") for day in range(1, 6)]
     columns = "order_id order_status order_purchase_timestamp order_delivered_customer_date"
     tables = {table.name: [{}] for table in schema.SOURCE_TABLES}
-    tables |= {"shop_orders": named(columns, *orders), "order_reviews": [{"review_comment_message": ""}]}
+    tables["shop_orders"] = named(columns, *orders)
+    tables["order_reviews"] = [{"review_comment_message": ""}]
     return write_exports(tmp_path_factory.mktemp("minimal"), **tables)
 
 

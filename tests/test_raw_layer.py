@@ -31,7 +31,7 @@ SIZES = [1, 2, 1, 1, 4, 1, 1, 1, 1]
 
 
 def write_file(folder, name, table, body, line_end="\n"):
-    text = f"﻿{','.join(table.columns)}\n\n{body}\n  \n"
+    text = f"\ufeff{','.join(table.columns)}\n\n{body}\n  \n"
     (folder / name).write_bytes(text.replace("\n", line_end).encode())
 
 
@@ -145,11 +145,28 @@ def test_long_files_are_laid_out_in_parts_that_read_back_the_same(spark, awkward
     laid_out = records.write_folder(str(tmp_path / "parts"), records_per_part=4)
     assert len(list(tmp_path.glob("parts/entity=order_reviews/part=00*"))) > 2
     direct, from_files = (
-        typed_records(source.by_table([REVIEWS])[REVIEWS], REVIEWS) for source in (records, laid_out)
+        typed_records(source.by_table([REVIEWS])[REVIEWS], REVIEWS)
+        for source in (records, laid_out)
     )
     assert_same_rows(from_files.collect(), direct.select(from_files.columns).collect())
 
 
+def test_folder_becomes_records_in_file_order(spark, folder, source):
+    lines = [f's{number},1," a,""b"" ",SP' for number in range(1000)] + ["s,1", "s,1,a,SP,"]
+    write_file(folder, "sellers 1+1%.csv", SELLERS, "\n".join(lines[1:]))
+    write_file(folder, "sellers 0.csv", SELLERS, lines[0])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        records = sorted(source.as_records().collect())
+    assert [row.record_text for row in records if row.entity == SELLERS.name] == lines
+
+
+def test_command_line_checks_landed_files(spark, folder, warehouse, capsys):
+    write_file(folder, "sellers 2.csv", SELLERS, "s2,one,a,SP")
+    assert cli.main(["land", str(folder), warehouse.root]) == 0
+    assert cli.main(["run", "check_types", warehouse.root]) == 0
+    assert "|sellers 2.csv|seller_zip_code_prefix|one " in capsys.readouterr().out
+
+
 def test_command_line_builds_and_queries_a_warehouse(spark, folder, warehouse, capsys):
     assert cli.main(["build", str(folder), warehouse.root, "--strict"]) == 0
     assert cli.main(["sql", warehouse.root, "SELECT customer_city_norm FROM stg_customers"]) == 0

@@ -22,7 +22,7 @@ pytestmark = pytest.mark.usefixtures("like_a_cluster")
 def test_order_facts_shuffle_each_input_once_and_read_no_unused_text(spark, sample_dir):
     inputs = (staged(name, lambda t: read_export(spark, sample_dir, t)) for name in MART_INPUTS)
     plan = physical_plan(order_facts(*inputs))
-    assert len(re.findall(r"Exchange hashpartitioning\(order_id", plan)) == plan.count("Exchange") == 4
+    assert plan.count("Exchange hashpartitioning(order_id") == plan.count("Exchange") == 4
     assert "review_comment_title" not in plan and "product_id" not in plan
 
 
@@ -34,7 +34,8 @@ def test_checks_of_all_entities_scan_the_records_once(spark, sample_dir, name):
 
 @pytest.mark.parametrize("name", ["top_values", "top_products_by_category"])
 def test_rankings_are_cut_before_their_shuffle(spark, sample_dir, name):
-    assert re.search("WindowGroupLimit.*Partial", physical_plan(all_jobs()[name](spark, sample_dir)))
+    plan = physical_plan(all_jobs()[name](spark, sample_dir))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 def test_lookup_lets_spark_split_a_hot_key(spark):

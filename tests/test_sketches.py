@@ -63,7 +63,8 @@ def test_frequent_keys_on_both_sides_of_the_threshold_among_many_rare_ones(spark
 
 
 def test_order_quantiles(spark, data_dir):
-    states = {row["customer_id"]: row["customer_state"] for row in read_rows(data_dir, schema.CUSTOMERS)}
+    customers = read_rows(data_dir, schema.CUSTOMERS)
+    states = {customer["customer_id"]: customer["customer_state"] for customer in customers}
     gross = Counter()
     for line in read_rows(data_dir, schema.ITEMS):
         gross[line["order_id"]] += line["price"] + line["freight_value"]
@@ -77,7 +78,8 @@ def test_order_quantiles(spark, data_dir):
                 values[state, "delivery_days"].append(days.days)
 
     rows = sales.approx_order_quantiles(spark, data_dir).collect()
-    assert sorted(row[:3] for row in rows) == [(*key, p) for key in sorted(values) for p in (50, 90, 99)]
+    groups = [(*key, percent) for key in sorted(values) for percent in (50, 90, 99)]
+    assert sorted(row[:3] for row in rows) == groups
     for state, measure, percent, n, estimate in rows:
         ordered = sorted(values[state, measure])
         first, last = bisect_left(ordered, estimate) + 1, bisect_right(ordered, estimate)
@@ -86,10 +88,12 @@ def test_order_quantiles(spark, data_dir):
 
 
 def test_active_buyers(spark, data_dir):
-    people = {c["customer_id"]: c["customer_unique_id"] for c in read_rows(data_dir, schema.CUSTOMERS)}
+    customers = read_rows(data_dir, schema.CUSTOMERS)
+    people = {customer["customer_id"]: customer["customer_unique_id"] for customer in customers}
     buyers = defaultdict(list)
     for order in read_rows(data_dir, schema.ORDERS):
-        if order["customer_id"] in people and order["order_status"] not in ("canceled", "unavailable"):
+        is_sale = order["order_status"] not in ("canceled", "unavailable")
+        if is_sale and order["customer_id"] in people:
             buyers[order["order_purchase_timestamp"].date()].append(people[order["customer_id"]])
     n_days = (max(buyers) - min(buyers)).days + 1 if buyers else 0
 
@@ -98,4 +102,5 @@ def test_active_buyers(spark, data_dir):
     for day, n_orders, buyers_1d, buyers_30d in rows:
         assert n_orders == len(buyers[day])
         assert_estimates(buyers_1d, len(set(buyers[day])))
-        assert_estimates(buyers_30d, len({p for back in range(30) for p in buyers[day - timedelta(back)]}))
+        recent = {person for back in range(30) for person in buyers[day - timedelta(back)]}
+        assert_estimates(buyers_30d, len(recent))

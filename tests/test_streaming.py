@@ -49,7 +49,9 @@ def test_late_order_corrects_its_own_day(spark, deliver):
 def test_older_and_repeated_changes_leave_the_newest_state(deliver):
     send = partial(deliver, orders.order_states, orders.ORDER_STATES)
     newer, older = named(
-        "update_id order_status changed_at", (1, "shipped", "2024-03-01"), (2, "created", "2023-01-01")
+        "update_id order_status changed_at",
+        (1, "shipped", "2024-03-01"),
+        (2, "created", "2023-01-01"),
     )
     send({schema.ORDER_UPDATES: [newer]})
     (state,) = send({schema.ORDER_UPDATES: [older, newer, older]})
@@ -57,11 +59,13 @@ def test_older_and_repeated_changes_leave_the_newest_state(deliver):
 
 
 def test_late_reviews_raise_and_withdraw_alerts_across_a_month_end(spark, deliver):
-    stream = partial(reviews.seller_alerts, items=frame(spark, schema.ITEMS, [{}, {"order_item_id": 2}]))
+    two_lines_of_one_seller = frame(spark, schema.ITEMS, [{}, {"order_item_id": 2}])
+    stream = partial(reviews.seller_alerts, items=two_lines_of_one_seller)
 
     def alert_days(*rows):
         arrivals = {schema.REVIEWS: named("review_id review_score review_answer_timestamp", *rows)}
-        return [alert.window_start.day for alert in deliver(stream, reviews.SELLER_ALERTS, arrivals)]
+        alerts = deliver(stream, reviews.SELLER_ALERTS, arrivals)
+        return [alert.window_start.day for alert in alerts]
 
     assert alert_days(("a", 1, "2024-02-03")) == []
     assert alert_days(("b", 2, "2024-01-31 23:59:59")) == [28, 29, 30, 31]
@@ -97,7 +101,9 @@ def fail_after_storing(monkeypatch):
         (jobs.stream_orders_with_reviews, f"{reviews.REVIEWED_ORDERS}_seen_orders"),
     ],
 )
-def test_repeated_batch_neither_loses_nor_doubles(spark, awkward_dir, warehouse, fail_after_storing, job, table):
+def test_repeated_batch_neither_loses_nor_doubles(
+    spark, awkward_dir, warehouse, fail_after_storing, job, table
+):
     fail_after_storing(table)
     with pytest.raises(StreamingQueryException, match="lost"):
         job(spark, awkward_dir, warehouse.root)
@@ -105,7 +111,9 @@ def test_repeated_batch_neither_loses_nor_doubles(spark, awkward_dir, warehouse,
     assert_same_rows(result.collect(), run_specification(specification(job), awkward_dir))
 
 
-def test_repeated_ingest_batch_keeps_each_record_once(spark, awkward_dir, warehouse, fail_after_storing):
+def test_repeated_ingest_batch_keeps_each_record_once(
+    spark, awkward_dir, warehouse, fail_after_storing
+):
     fail_after_storing(STREAM_QUARANTINE)
     with pytest.raises(StreamingQueryException, match="lost"):
         jobs.stream_csv_ingest(spark, awkward_dir, warehouse.root)

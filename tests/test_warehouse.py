@@ -99,6 +99,18 @@ def test_read_around_skips_distant_months(warehouse, notes):
     assert sorted(row.id for row in nearby.collect()) == [1, 2]
 
 
+@pytest.mark.parametrize("by_month", [None, "day"])
+def test_compacted_table_still_knows_its_labels(warehouse, notes, by_month):
+    warehouse.create("notes", DDL, by_month)
+    rows = [(number, MARCH, "a") for number in range(3)]
+    for row in rows:
+        warehouse.append("notes", notes(row), label=f"batch {row[0]}")
+    warehouse.compact("notes")
+    warehouse.append("notes", notes(rows[-1]), label="batch 2")
+    assert content(warehouse) == rows
+    assert len(warehouse.read("notes").inputFiles()) == 1
+
+
 def test_warehouse_can_be_moved_and_queried(spark, warehouse, notes, tmp_path):
     warehouse.replace("notes", notes(*ROWS), by_month="day")
     Warehouse(spark, Path(warehouse.root).rename(tmp_path / "new place")).create_views()
