@@ -16,7 +16,7 @@ from cartloom.operators.profiling import shapes
 from cartloom.plans import all_jobs
 from cartloom.runtime.session import recommended_settings
 from cartloom.schema import CSV_RECORDS
-from cartloom.sources.csv_files import CsvFolder
+from cartloom.sources.csv_folder import CsvFolder
 from cartloom.sources.warehouse import NoSuchTable, Warehouse
 
 

@@ -39,7 +39,9 @@ SPARK_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
+# The quantifiers are possessive, so that matching takes no stack however long a field is.
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
+_QUOTED_FIELD = f'(?<![^,])"{_QUOTED_TEXT}"'
 _NUMBER = r"^ *[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)? *\z"
 _TIME = r"^(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?)?\z"
 
@@ -49,6 +51,12 @@ def count_fields(record: Column) -> Column:
     return F.size(F.split(F.regexp_replace(record, _QUOTED_FIELD, ""), ","))
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a record that starts with ``line`` goes on in the next line."""
+    whole_field = f'(?:{_QUOTED_FIELD}|(?!"))[^,]*+,'
+    return line.contains('"') & line.rlike(rf'^(?:{whole_field})*+"{_QUOTED_TEXT}\z')
+
+
 def split_fields(record: Column) -> Column:
     """A record's fields as an array of unquoted texts.
 
@@ -77,7 +85,7 @@ def as_line(record: Column) -> Column:
     Well-formed text is left alone. Anything that would vanish, break in two or swallow its
     neighbours, such as a quote that is never closed, gets all its fields quoted.
     """
-    field = r'(?:"(?:[^"]++|"")*+"|[^",\x00-\x1f]*+)'
+    field = rf'(?:"{_QUOTED_TEXT}"|[^",\x00-\x1f]*+)'
     is_well_formed = record.rlike(rf"^\uFEFF?+(?!\z){field}(?:,{field})*+\z")
     escaped = F.transform(split_fields(record), lambda f: F.replace(f, F.lit('"'), F.lit('""')))
     quoted = F.concat(F.lit('"'), F.array_join(escaped, '","'), F.lit('"'))
@@ -103,7 +111,7 @@ def parse_value(text: Column, kind: str) -> Column:
     if kind == schema.DOUBLE:
         return F.when(is_number & (F.abs(number) < float("inf")), number)
 
-    # Decimals round halves away from zero, but can't cope with an exponent like 1e-999999999.
+    # A decimal takes halves away from zero, but can't cope with an exponent like 1e-999999999.
     exact_type = kind if kind == schema.MONEY else "decimal(19,0)"
     exact = F.when(number == 0, F.lit(0).cast(exact_type)).otherwise(text.try_cast(exact_type))
     return F.when(is_number, exact.try_cast(kind))

@@ -3,7 +3,7 @@
 from cartloom.layers.marts import build_marts
 from cartloom.layers.raw import LoadResult, RawLayer
 from cartloom.layers.staging import build_staging
-from cartloom.sources.csv_files import CsvSource
+from cartloom.sources.csv_records import CsvSource
 from cartloom.sources.warehouse import Warehouse
 
 

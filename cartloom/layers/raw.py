@@ -18,10 +18,9 @@ from cartloom.operators.integrity import ConstraintViolation
 from cartloom.operators.relational import union_all
 from cartloom.operators.vetting import judge_files, judge_records, repair_records
 from cartloom.runtime.scratch import materialize
-from cartloom.runtime.session import recommended_settings
 from cartloom.runtime.threads import Result, map_concurrently
 from cartloom.schema import MODEL_RUNS, SOURCE_TABLES, Table, independent_groups
-from cartloom.sources.csv_files import CsvRecords, CsvSource
+from cartloom.sources.csv_records import CsvRecords, CsvSource
 from cartloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -140,8 +139,7 @@ class RawLayer:
         )
 
     def _parse(self, source: CsvSource, tables: Collection[Table]) -> dict[Table, DataFrame]:
-        with recommended_settings(self.warehouse.spark):
-            records = source.by_table(tables)
+        records = source.by_table(tables)
         return self._per_table(lambda t: materialize(typed_records(records[t], t)), tables)
 
     def _load_group(

@@ -1,6 +1,6 @@
 """Locations of ZIP prefixes, and distances between the customers and sellers in them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.functions.geo import great_circle_km, is_finite_point, position_km
@@ -10,6 +10,7 @@ from cartloom.runtime.session import task_count
 
 _AXES = ("x", "y", "z")
 _CELL = [f"cell_{axis}" for axis in _AXES]
+_SHARE = [*_CELL, "share"]
 
 
 def finite_points(geolocation: DataFrame) -> DataFrame:
@@ -89,16 +90,16 @@ def nearby_sellers(
     sellers: DataFrame,
     geolocation: DataFrame,
     radius_km: float = 50.0,
-    prefixes_per_task: int = 256,
+    prefixes_per_task: int = 128,
 ) -> DataFrame:
     """Per located customer prefix: the sellers within ``radius_km``, and the nearest of them.
 
-    Both sides are first reduced to one row per prefix, and meet only in the cells of a grid that
-    a seller's radius reaches. A crowded cell is split into shares for different tasks.
+    Both sides are first reduced to one row per prefix, so the work depends on the number of
+    prefixes and not on the people in them. They meet only in the cells of a grid that a seller's
+    radius reaches, and the matches are summed as they arise, without being shuffled or sorted.
     """
-    located = zip_locations(geolocation)
-    in_cell_units = [axis / radius_km for axis in position_km(F.col("lat"), F.col("lng"))]
-    located = located.withColumns(dict(zip(_AXES, in_cell_units, strict=True)))
+    in_cell_widths = [axis / radius_km for axis in position_km(F.col("lat"), F.col("lng"))]
+    located = zip_locations(geolocation).withColumns(dict(zip(_AXES, in_cell_widths, strict=True)))
     demand = materialize(
         customers_per_zip(customers)
         .join(located, "zip_prefix")
@@ -111,20 +112,11 @@ def nearby_sellers(
         .transform(_cells_within_reach)
         .select(*_CELL, "n_sellers", "seller_id", F.struct("lat", "lng").alias("seller"))
     )
-
-    n_shares = F.ceil(F.count("*") / prefixes_per_task).alias("n_shares")
-    cells = materialize(demand.groupBy(*_CELL).agg(n_shares))
-    own_share = F.pmod(F.xxhash64("zip_prefix"), "n_shares")
-    every_share = F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1))
-    distance = great_circle_km(*map(F.col, ("lat", "lng", "seller.lat", "seller.lng")))
     reached = (
-        demand.join(cells, _CELL)
-        .withColumn("share", own_share)
-        .repartition(task_count(customers.sparkSession), *_CELL, "share")
-        .join(supply.join(cells, _CELL).withColumn("share", every_share), [*_CELL, "share"])
-        .withColumn("km", distance)
+        _meet_in_cells(demand, supply, prefixes_per_task)
+        .withColumn("km", great_circle_km(*map(F.col, ("lat", "lng", "seller.lat", "seller.lng"))))
         .where(F.col("km") <= radius_km)
-        .groupBy("zip_prefix")
+        .groupBy(*_SHARE, "zip_prefix")
         .agg(
             F.sum("n_sellers").alias("n_sellers"),
             F.min(F.struct("km", "seller_id")).alias("nearest"),
@@ -139,6 +131,25 @@ def nearby_sellers(
     )
 
 
+def _meet_in_cells(demand: DataFrame, supply: DataFrame, prefixes_per_task: int) -> DataFrame:
+    """Join by cell, with a crowded cell's demand split into shares for different tasks.
+
+    The inputs are small beside the work of matching them. Left to itself, Spark would broadcast
+    one side and do all that work in the few tasks that read the other.
+    """
+    n_shares = F.ceil(F.count("*") / prefixes_per_task).alias("n_shares")
+    cells = materialize(demand.groupBy(_CELL).agg(n_shares))
+
+    def spread(rows: DataFrame, share: Column) -> DataFrame:
+        shared = rows.join(cells, _CELL).withColumn("share", share).drop("n_shares")
+        return shared.repartition(task_count(rows.sparkSession), *_SHARE)
+
+    own_share = F.pmod(F.xxhash64("zip_prefix"), "n_shares")
+    every_share = F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1))
+    by_prefix = spread(demand, own_share).sortWithinPartitions(*_SHARE, "zip_prefix")
+    return by_prefix.join(spread(supply, every_share).hint("shuffle_hash"), _SHARE)
+
+
 def _cells_within_reach(sites: DataFrame) -> DataFrame:
     """One row per site and grid cell that comes within one cell width of it.
 

@@ -23,7 +23,7 @@ from cartloom.schema import (
     SOURCE_TABLES,
     Table,
 )
-from cartloom.sources.csv_files import CsvRecords
+from cartloom.sources.csv_records import CsvRecords
 from cartloom.sources.exports import read_export
 from cartloom.sources.warehouse import Warehouse
 

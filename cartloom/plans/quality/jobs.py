@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartloom.operators import audits, csv_typing, integrity
 from cartloom.schema import CSV_RECORDS, ITEMS, ORDERS, PAYMENTS, SOURCE_TABLES
-from cartloom.sources.csv_files import CsvRecords
+from cartloom.sources.csv_records import CsvRecords
 from cartloom.sources.exports import exports_by_name, read_export, read_exports
 
 _KEYED_TABLES = [table for table in SOURCE_TABLES if table.key]

@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 RECOMMENDED_SETTINGS = {
     # Split a hot join key even where that costs a later step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -15,13 +17,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Numbers of tasks whose defaults take no account of the cluster's size.
+_SIZED_SETTINGS = (_SHUFFLE_PARTITIONS, "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+
 
 @contextmanager
 def recommended_settings(spark: SparkSession) -> Iterator[None]:
     """Apply, for the length of a ``with`` block, the recommended settings that nobody has set."""
-    # Spark would otherwise start a task for every folder that it lists.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark)}
-    wanted = RECOMMENDED_SETTINGS | listing
+    wanted = RECOMMENDED_SETTINGS | dict.fromkeys(_SIZED_SETTINGS, task_count(spark))
     unset = [name for name in wanted if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, wanted[name])
@@ -32,7 +35,14 @@ def recommended_settings(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to spread work over when its cost isn't visible in its number of bytes."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    n_cores = spark.sparkContext.defaultParallelism
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        return n_cores
+    return max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), n_cores)

@@ -10,7 +10,7 @@ from cartloom.operators.relational import union_all
 from cartloom.runtime.scratch import materialize
 from cartloom.runtime.threads import map_concurrently
 from cartloom.schema import SOURCE_TABLES, Table
-from cartloom.sources.csv_files import CsvRecords
+from cartloom.sources.csv_records import CsvRecords
 from cartloom.sources.warehouse import Warehouse
 from cartloom.streaming.plumbing import into_warehouse
 

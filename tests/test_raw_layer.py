@@ -1,6 +1,7 @@
 """Loading plain CSV files. Their content, including the faulty lines, is made up for the tests."""
 
 import logging
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -12,7 +13,8 @@ from cartloom.operators.csv_typing import typed_records
 from cartloom.operators.integrity import ConstraintViolation
 from cartloom.runtime.filesystem import FileSystem
 from cartloom.schema import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, REVIEWS, SELLERS
-from cartloom.sources.csv_files import CsvFolder, CsvRecords
+from cartloom.sources.csv_folder import CsvFolder
+from cartloom.sources.csv_records import CsvRecords
 from cartloom.sources.exports import read_export
 from tests.support import assert_same_rows, settings
 
@@ -54,6 +56,11 @@ def source(spark, folder):
     return CsvFolder(spark, folder)
 
 
+@pytest.fixture(params=[2**30, 0], ids=["as csv", "as lines"])
+def either_reader(spark, folder, request):
+    return CsvFolder(spark, folder, max_unsplit_bytes=request.param)
+
+
 @pytest.fixture
 def raw(warehouse):
     return RawLayer(warehouse)
@@ -120,35 +127,46 @@ def test_rows_written_before_a_crash_are_not_doubled(raw, source, monkeypatch):
     assert sizes(raw) == [1, 2, 0, 1, 0, 1, 0, 1, 1]
 
 
-def test_windows_line_ends(spark, folder, source):
+def test_windows_line_ends(folder, either_reader):
     write_file(folder, "sellers 1+1%.csv", SELLERS, "s1,1,a,RJ\ns2,1,b,SP", line_end="\r\n")
     write_file(folder, "geolocation.csv", GEOLOCATION, '1,0,0,"a\nb",SP', line_end="\r\n")
-    records = source.by_table([SELLERS, GEOLOCATION])
+    records = either_reader.by_table([SELLERS, GEOLOCATION])
     sellers, points = (typed_records(rows, table).collect() for table, rows in records.items())
     assert sorted(row.seller_state for row in sellers) == ["RJ", "SP"]
     assert [(row.geolocation_city.split(), row.fault) for row in points] == [(["a", "b"], None)]
 
 
-def test_one_large_file_is_read_by_many_tasks(spark, folder, source):
+@pytest.mark.parametrize("city", ["seller_city, a", '\nseller_city,\n\n""b""\r\n'])
+def test_one_large_file_is_read_by_many_tasks(spark, folder, like_a_cluster, city):
     lines = ["seller_state,seller_city,seller_zip_code_prefix,seller_id"]
-    lines += [f'SP,"seller_city, {number}",{number},s{number}' for number in range(3000)]
-    (folder / "sellers 1+1%.csv").write_text("\n".join(lines))
+    lines += [f'SP,"{city}",{number},s{number}' for number in range(3000)]
+    (folder / "sellers 1+1%.csv").write_bytes("\n".join(lines).encode())
+    source = CsvFolder(spark, folder, max_unsplit_bytes=8192)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
         typed = typed_records(source.by_table([SELLERS])[SELLERS], SELLERS)
-        rows = typed.selectExpr("seller_zip_code_prefix", "spark_partition_id()").collect()
-    assert sorted(number for number, _ in rows) == list(range(3000))
-    assert len({task for _, task in rows}) > 8
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+            rows = typed.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row.seller_zip_code_prefix for row in rows) == list(range(3000))
+    assert {row.seller_city for row in rows} == {city.replace('""', '"')}
+    assert max(Counter(row.task for row in rows).values()) < 500
+
+
+def test_stray_quote_in_an_unquoted_field_is_text(folder, either_reader):
+    write_file(folder, "sellers 1+1%.csv", SELLERS, 's1,1,d"Oeste,RJ\ns2,1,b,SP')
+    sellers = typed_records(either_reader.by_table([SELLERS])[SELLERS], SELLERS).collect()
+    assert sorted(row.seller_city for row in sellers) == ["b", 'd"Oeste']
 
 
 def test_long_files_are_laid_out_in_parts_that_read_back_the_same(spark, awkward_dir, tmp_path):
     records = CsvRecords(read_export(spark, awkward_dir, schema.CSV_RECORDS))
     laid_out = records.write_folder(str(tmp_path / "parts"), records_per_part=4)
     assert len(list(tmp_path.glob("parts/entity=order_reviews/part=00*"))) > 2
-    direct, from_files = (
+    direct, *from_files = (
         typed_records(source.by_table([REVIEWS])[REVIEWS], REVIEWS)
-        for source in (records, laid_out)
+        for source in (records, laid_out, CsvFolder(spark, laid_out.path, max_unsplit_bytes=0))
     )
-    assert_same_rows(from_files.collect(), direct.select(from_files.columns).collect())
+    for typed in from_files:
+        assert_same_rows(typed.collect(), direct.select(typed.columns).collect())
 
 
 def test_folder_becomes_records_in_file_order(spark, folder, source):
