@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cartloom.layers.build import build_warehouse
@@ -43,20 +44,27 @@ def main(argv: Sequence[str] | None = None) -> int:
                 result.write.parquet(args.output)
             else:
                 result.show(args.rows, truncate=False)
-    except (ConstraintViolation, NoSuchTable, FileNotFoundError) as error:
+    except (AnalysisException, ConstraintViolation, NoSuchTable, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     return 0
 
 
+def _source(spark: SparkSession, args: argparse.Namespace) -> CsvFolder:
+    source = CsvFolder(spark, args.source)
+    if not source.has_files():
+        raise FileNotFoundError(f"no file in {args.source} is named after a source table")
+    return source
+
+
 def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, args.warehouse)
-    build_warehouse(warehouse, CsvFolder(spark, args.source), args.load_id, args.strict)
+    build_warehouse(warehouse, _source(spark, args), args.load_id, args.strict)
     return describe_marts(warehouse)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    source = CsvFolder(spark, args.source)
+    source = _source(spark, args)
     raw = RawLayer(Warehouse(spark, args.warehouse))
     if args.replace:
         raw.truncate()
@@ -65,13 +73,13 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    records = CsvFolder(spark, args.source).as_records()
+    records = _source(spark, args).as_records()
     warehouse = RawLayer(Warehouse(spark, args.warehouse)).warehouse
     return warehouse.replace(CSV_RECORDS.name, records).groupBy("entity").count()
 
 
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    source = CsvFolder(spark, args.source)
+    source = _source(spark, args)
     return RawLayer(Warehouse(spark, args.warehouse)).reconcile(source)
 
 

@@ -26,11 +26,15 @@ _LATIN_CODE_POINTS = range(0xC0, 0x2150)
 
 def unaccent(text: Column) -> Column:
     """Drop precomposed and combining accents from Latin letters, keeping their case."""
-    folded = F.regexp_replace(F.translate(text, *_accented_and_plain_letters()), r"\p{M}+", "")
-    for letter, spelling in SPELLED_OUT.items():
-        folded = F.replace(folded, F.lit(letter), F.lit(spelling))
+    single = {letter: plain for letter, plain in _ascii_spellings().items() if len(plain) == 1}
+    double = {letter: plain for letter, plain in _ascii_spellings().items() if len(plain) > 1}
+    spelled_out = text
+    for letter, plain in double.items():
+        spelled_out = F.replace(spelled_out, F.lit(letter), F.lit(plain))
+    folded = F.when(text.rlike(f"[{''.join(double)}]"), spelled_out).otherwise(text)
+    folded = F.translate(folded, "".join(single), "".join(single.values()))
     is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, text).otherwise(folded)
+    return F.when(is_ascii, text).otherwise(F.regexp_replace(folded, r"\p{M}+", ""))
 
 
 def normalize_text(text: Column) -> Column:
@@ -44,10 +48,12 @@ def words(text: Column) -> Column:
 
 
 @cache
-def _accented_and_plain_letters() -> tuple[str, str]:
-    plain = {}
+def _ascii_spellings() -> dict[str, str]:
+    """Each Latin letter beyond ASCII, spelled as the base letter that Unicode decomposes it to."""
+    spellings = {}
     for letter in map(chr, _LATIN_CODE_POINTS):
         base = unicodedata.normalize("NFD", letter)[0]
-        if base != letter and (base in SPELLED_OUT or (base.isascii() and base.isalpha())):
-            plain[letter] = base
-    return "".join(plain), "".join(plain.values())
+        plain = SPELLED_OUT.get(base, base)
+        if plain.isascii() and plain.isalpha():
+            spellings[letter] = plain
+    return spellings

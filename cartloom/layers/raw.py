@@ -73,6 +73,10 @@ class RawLayer:
     def read(self, table: Table) -> DataFrame:
         return self.warehouse.read(table.name)
 
+    def last_id(self, table: Table) -> int:
+        """The greatest generated id of a table that has them, or 0 while it is empty."""
+        return self.read(table).agg(F.max(table.generated_id)).first()[0] or 0
+
     def adopt(self, exports: Mapping[Table, DataFrame]) -> None:
         """Append rows that are typed already, such as another system's export, without checks."""
         self._per_table(lambda table: self._append(table, exports[table]), exports)
@@ -192,9 +196,9 @@ class RawLayer:
 
     def _append(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Generated ids exceed all stored ones, and have gaps so that tasks needn't coordinate."""
-        if id_column := table.generated_id:
-            last_id = self.read(table).agg(F.max(id_column)).first()[0] or 0
-            rows = rows.withColumn(id_column, F.monotonically_increasing_id() + last_id + 1)
+        if table.generated_id:
+            new_id = F.monotonically_increasing_id() + self.last_id(table) + 1
+            rows = rows.withColumn(table.generated_id, new_id)
         return self.warehouse.append(table.name, rows, label)
 
     def _per_table(

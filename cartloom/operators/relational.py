@@ -66,12 +66,9 @@ def exact_percentiles(
             "_total": F.sum(weight).over(of_key),
         }
     )
-    return reached.groupBy(*key).agg(
-        *(
-            F.min(F.when(F.col("_reached") * 100 >= F.col("_total") * percent, F.col(value))).alias(
-                name
-            )
-            for name, percent in percents.items()
-        ),
-        *extra,
-    )
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(F.col("_reached") * 100 >= F.col("_total") * percent, F.col(value)))
+
+    percentiles = [percentile(percent).alias(name) for name, percent in percents.items()]
+    return reached.groupBy(*key).agg(*percentiles, *extra)

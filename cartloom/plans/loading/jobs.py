@@ -1,7 +1,5 @@
 """Jobs that load the CSV files held in the ``csv_records`` export."""
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -132,13 +130,9 @@ def load_products(spark: SparkSession, data_dir: str, target: str | None = None)
 def load_geolocation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append the map point files to the exported points, and return all points with their ids."""
     raw = _starting_from_exports(spark, data_dir, target, GEOLOCATION)
-    earlier = raw.read(GEOLOCATION)
-    load_id = uuid4().hex
-    raw.load(_records(spark, data_dir), [GEOLOCATION], load_id)
-    appended = raw.warehouse.read_labelled(GEOLOCATION.name, load_id)
-    return earlier.withColumn("appended", F.lit(False)).unionByName(
-        appended.withColumn("appended", F.lit(True))
-    )
+    is_appended = F.col(GEOLOCATION.generated_id) > raw.last_id(GEOLOCATION)
+    raw.load(_records(spark, data_dir), [GEOLOCATION])
+    return raw.read(GEOLOCATION).withColumn("appended", is_appended)
 
 
 def _records(spark: SparkSession, data_dir: str) -> CsvRecords:

@@ -5,6 +5,7 @@ It delivers *split records*: ``file_name``, ``header`` (the bare column names be
 column order, so fields are read by position and each record carries its own file's header.
 """
 
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -20,6 +21,9 @@ from cartloom.runtime.session import recommended_settings
 from cartloom.runtime.threads import map_concurrently
 from cartloom.schema import CSV_RECORDS, SOURCE_TABLES, Table
 
+log = logging.getLogger(__name__)
+
+_PLAIN_OR_COMPRESSED = "{,.gz,.bz2}"
 _SPLIT_RECORD = ["file_name", "header", "fields", "n_fields"]
 _PLACED_RECORD_DDL = (
     "file_name string, header string, fields array<string>, n_fields int, record_text string, "
@@ -63,6 +67,10 @@ class CsvFolder:
         if not self._files.has_match(self.path):
             raise FileNotFoundError(f"there is no folder {self.path}")
 
+    def has_files(self) -> bool:
+        """Whether any file here belongs to a source table."""
+        return any(map(self._locations, SOURCE_TABLES))
+
     def by_table(self, tables: Collection[Table]) -> dict[Table, DataFrame]:
         """The split records of each table."""
         return {table: rows.select(_SPLIT_RECORD) for table, rows in self._scan(tables).items()}
@@ -87,6 +95,8 @@ class CsvFolder:
     def _scan(self, tables: Collection[Table]) -> dict[Table, DataFrame]:
         found = dict.fromkeys(tables, empty_frame(self.spark, _PLACED_RECORD_DDL))
         locations = [location for table in tables for location in self._locations(table)]
+        for table in set(tables).difference(location.table for location in locations):
+            log.warning("%s: no file in %s matches %s", table.name, self.path, table.file_pattern)
         if not locations:
             return found
 
@@ -103,8 +113,9 @@ class CsvFolder:
         return found
 
     def _locations(self, table: Table) -> list[_Location]:
+        named = f"{self.path}/{table.file_pattern}{_PLAIN_OR_COMPRESSED}"
         possible = [
-            _Location(table, f"{self.path}/{table.file_pattern}", in_parts=False),
+            _Location(table, named, in_parts=False),
             _Location(table, f"{self.path}/entity={table.name}", in_parts=True),
         ]
         return [location for location in possible if self._files.has_match(location.glob)]

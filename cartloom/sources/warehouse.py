@@ -36,7 +36,8 @@ class NoSuchTable(LookupError):
 class _Version:
     """What a table consists of.
 
-    ``labels`` maps each labelled append to the folder it wrote, or to None once it is compacted.
+    ``folders`` are named ``<write>`` or ``<write>/stored_month=<month>``. ``labels`` maps each
+    labelled append to its write, or to None once that is compacted.
     """
 
     ddl: str = ""
@@ -45,10 +46,6 @@ class _Version:
     labels: dict[str, str | None] = field(default_factory=dict)
     number: int = 0
 
-    def folders_labelled(self, label: str | None) -> list[str]:
-        written = self.labels.get(label)
-        return [folder for folder in self.folders if folder.partition("/")[0] == written]
-
 
 class Warehouse:
     """The tables under ``root``, by default a new folder in the cluster's shared folder."""
@@ -65,7 +62,7 @@ class Warehouse:
     def read(self, table: str, months: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or just some ``months`` of it, each named as in '2024-01-01'."""
         version = self._current(table)
-        folders = [f for f in version.folders if months is None or _month_of_folder(f) in months]
+        folders = [f for f in version.folders if months is None or _month_of(f) in months]
         return self._scan(table, version, folders)
 
     def read_around(
@@ -74,20 +71,12 @@ class Warehouse:
         """The whole months that lie within so many days of the single column of ``times``."""
         return self.read(table, _months(dates_around(times, days_before, days_after), "date"))
 
-    def read_labelled(self, table: str, label: str) -> DataFrame:
-        """The rows that were appended under ``label``, until the table is compacted."""
-        version = self._current(table)
-        return self._scan(table, version, version.folders_labelled(label))
-
     def has_label(self, table: str, label: str) -> bool:
         return label in self._current(table).labels
 
-    def tables(self) -> list[str]:
-        return [name for name in self._files.names(f"{self.root}/*") if self.exists(name)]
-
     def create_views(self) -> None:
         """Make every table, as it is now, available to ``spark.sql`` under its name."""
-        for table in self.tables():
+        for table in filter(self.exists, self._files.names(f"{self.root}/*")):
             self.read(table).createOrReplaceTempView(table)
 
     def create(self, table: str, ddl: str, by_month: str | None = None) -> None:
@@ -128,23 +117,12 @@ class Warehouse:
             return rows
         written, folders, stored = self._write(table, current, rows)
         with self._next_version(table) as version:
-            earlier = version.folders_labelled(label)
-            version.folders = [f for f in version.folders if f not in earlier] + folders
+            earlier = version.labels.get(label)
+            version.folders = [f for f in version.folders if _write_of(f) != earlier] + folders
             if label is not None:
                 version.labels[label] = written
         return stored
 
-    def replace_months(
-        self, table: str, months: Collection[str], rows: DataFrame, key: Sequence[str] = ()
-    ) -> None:
-        """Make ``rows`` the whole content of ``months``; the other months' files stay in use."""
-        _, folders, _ = self._write(table, self._current(table), rows, key)
-        if strays := {_month_of_folder(folder) for folder in folders}.difference(months):
-            raise ValueError(f"rows for {table} lie outside the replaced months: {sorted(strays)}")
-        with self._next_version(table) as version:
-            kept = [f for f in version.folders if _month_of_folder(f) not in months]
-            version.folders = kept + folders
-
     def upsert(
         self, table: str, rows: DataFrame, key: Sequence[str], delete_if: Column | None = None
     ) -> None:
@@ -154,13 +132,16 @@ class Warehouse:
         removes its key instead. ``rows`` is read several times, so materialize it if it is costly.
         """
         key = list(key)
+        layout = self._current(table)
         outdated = self.read(table).join(rows, key, "left_semi")
-        time = self._current(table).by_month
-        months = _months(outdated.select(time).union(rows.select(time)), time)
-        if months:
-            kept = self.read(table, months).join(rows, key, "left_anti")
-            added = rows if delete_if is None else rows.where(~delete_if.eqNullSafe(True))
-            self.replace_months(table, months, kept.unionByName(added.select(kept.columns)), key)
+        months = _months(outdated.union(rows.select(outdated.columns)), layout.by_month)
+        if not months:
+            return
+        kept = self.read(table, months).join(rows, key, "left_anti")
+        added = rows if delete_if is None else rows.where(~delete_if.eqNullSafe(True))
+        _, folders, _ = self._write(table, layout, kept.union(added.select(kept.columns)), key)
+        with self._next_version(table) as version:
+            version.folders = [f for f in version.folders if _month_of(f) not in months] + folders
 
     def compact(self, table: str) -> None:
         """Rewrite a table that has grown by many appends into few large files.
@@ -173,13 +154,14 @@ class Warehouse:
 
     def unused_folders(self, table: str) -> list[str]:
         """The folders of superseded versions and unfinished writes, for a retention policy."""
-        used = {folder.partition("/")[0] for folder in self._current(table).folders}
+        used = set(map(_write_of, self._current(table).folders))
         data = f"{self.root}/{table}/data"
         return [f"{data}/{name}" for name in self._files.names(f"{data}/*") if name not in used]
 
     def _write(
         self, table: str, layout: _Version, rows: DataFrame, key: Sequence[str] = ()
     ) -> tuple[str, list[str], DataFrame]:
+        """Write and check unpublished rows; returns the write's name, its folders and the rows."""
         written = uuid4().hex
         path = f"{self.root}/{table}/data/{written}"
         declared = StructType.fromDDL(layout.ddl)
@@ -231,5 +213,9 @@ def _months(rows: DataFrame, column: str) -> set[str]:
     return {month for (month,) in rows.select(_month(column)).distinct().collect()}
 
 
-def _month_of_folder(folder: str) -> str:
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
+def _month_of(folder: str) -> str:
     return folder.partition(f"/{_MONTH}=")[2]

@@ -1,5 +1,6 @@
 """Loading plain CSV files. Their content, including the faulty lines, is made up for the tests."""
 
+import gzip
 import logging
 from collections import Counter
 from datetime import date, datetime
@@ -151,6 +152,16 @@ def test_one_large_file_is_read_by_many_tasks(spark, folder, like_a_cluster, cit
     assert max(Counter(row.task for row in rows).values()) < 500
 
 
+def test_compressed_files_are_read_and_absent_ones_reported(folder, either_reader, caplog):
+    plain = folder / "order_reviews.csv"
+    (folder / "order_reviews.csv.gz").write_bytes(gzip.compress(plain.read_bytes()))
+    (folder / "orders.csv").rename(folder / "bestellungen.csv")
+    records = either_reader.by_table([REVIEWS, ORDERS])
+    from_plain, from_compressed = typed_records(records[REVIEWS], REVIEWS).collect()
+    assert from_plain[1:] == from_compressed[1:]
+    assert records[ORDERS].isEmpty() and "matches *orders*.csv" in caplog.text
+
+
 def test_stray_quote_in_an_unquoted_field_is_text(folder, either_reader):
     write_file(folder, "sellers 1+1%.csv", SELLERS, 's1,1,d"Oeste,RJ\ns2,1,b,SP')
     sellers = typed_records(either_reader.by_table([SELLERS])[SELLERS], SELLERS).collect()
@@ -191,7 +202,9 @@ def test_command_line_builds_and_queries_a_warehouse(spark, folder, warehouse, c
     printed = capsys.readouterr().out
     assert "11.01" in printed and "sao paulo" in printed
     assert cli.main(["load", str(folder), warehouse.root, "--strict"]) == 1
-    assert cli.main(["load", str(folder / "missing"), warehouse.root, "--replace"]) == 1
+    assert cli.main(["sql", warehouse.root, "SELECT * FROM nothing"]) == 1
+    for wrong_folder in (folder / "missing", folder.parent):
+        assert cli.main(["load", str(wrong_folder), warehouse.root, "--replace"]) == 1
     assert sizes(RawLayer(warehouse)) == SIZES
 
 

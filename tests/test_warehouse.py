@@ -44,7 +44,7 @@ def test_append_binds_by_name_and_a_label_makes_it_repeatable(warehouse, notes):
     warehouse.append("notes", notes(ROWS[1]), label="second")
     warehouse.append("notes", notes(*ROWS[1:]), label="second")
     assert content(warehouse) == ROWS
-    assert warehouse.read_labelled("notes", "second").count() == 2
+    assert warehouse.has_label("notes", "second") and not warehouse.has_label("notes", "third")
 
 
 @pytest.mark.parametrize("bad_id", [1, None])
