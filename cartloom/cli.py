@@ -14,7 +14,7 @@ from cartloom.layers.raw import RawLayer
 from cartloom.layers.staging import build_staging
 from cartloom.operators.integrity import ConstraintViolation
 from cartloom.operators.profiling import shapes
-from cartloom.plans import all_jobs
+from cartloom.plans import all_jobs, stores_tables
 from cartloom.runtime.session import recommended_settings
 from cartloom.schema import CSV_RECORDS
 from cartloom.sources.csv_folder import CsvFolder
@@ -29,9 +29,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, job in jobs.items():
             print(f"{name:<30}{inspect.getdoc(job).splitlines()[0]}")
         return 0
-    if args.action is _run and args.warehouse:
-        if "target" not in inspect.signature(jobs[args.job]).parameters:
-            parser.error(f"{args.job} stores no tables, so it takes no --warehouse")
+    if args.action is _run and args.warehouse and not stores_tables(jobs[args.job]):
+        parser.error(f"{args.job} stores no tables, so it takes no --warehouse")
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     log = logging.getLogger("cartloom")

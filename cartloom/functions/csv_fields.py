@@ -35,10 +35,14 @@ NULL_TOKENS = (
 # What Spark's own CSV reader and writer have to be told to follow the dialect.
 SPARK_OPTIONS = {
     "escape": '"',
+    # A noncharacter. The default is NUL, which would then vanish from quoted fields.
+    "charToEscapeQuoteEscaping": chr(0xFFFE),
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
 # The quantifiers are possessive, so that matching takes no stack however long a field is.
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _QUOTED_FIELD = f'(?<![^,])"{_QUOTED_TEXT}"'
@@ -73,8 +77,8 @@ def split_fields(record: Column) -> Column:
 
 def header_names(header_line: Column) -> Column:
     """A header as bare names between commas, without byte-order mark or quotes."""
-    is_bare = ~header_line.contains('"') & ~header_line.startswith("\ufeff")
-    unmarked = F.regexp_replace(header_line, "^\ufeff", "")
+    is_bare = ~header_line.contains('"') & ~header_line.startswith(BYTE_ORDER_MARK)
+    unmarked = F.regexp_replace(header_line, f"^{BYTE_ORDER_MARK}", "")
     unquoted = F.regexp_replace(unmarked, r'(?<![^,])"(\w+)"(?![^,])', "$1")
     return F.when(is_bare, header_line).otherwise(unquoted)
 
@@ -86,7 +90,7 @@ def as_line(record: Column) -> Column:
     neighbours, such as a quote that is never closed, gets all its fields quoted.
     """
     field = rf'(?:"{_QUOTED_TEXT}"|[^",\x00-\x1f]*+)'
-    is_well_formed = record.rlike(rf"^\uFEFF?+(?!\z){field}(?:,{field})*+\z")
+    is_well_formed = record.rlike(rf"^(?!{BYTE_ORDER_MARK}|\z){field}(?:,{field})*+\z")
     escaped = F.transform(split_fields(record), lambda f: F.replace(f, F.lit('"'), F.lit('""')))
     quoted = F.concat(F.lit('"'), F.array_join(escaped, '","'), F.lit('"'))
     return F.when(is_well_formed, record).otherwise(quoted)

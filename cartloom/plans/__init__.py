@@ -30,6 +30,11 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
+def stores_tables(job: Job) -> bool:
+    """Whether ``job`` takes a ``target``."""
+    return "target" in inspect.signature(job).parameters
+
+
 def specification(job: Job) -> str | None:
     """The DuckDB query that states what ``job`` returns, if there is one."""
     path = resources.files(inspect.getmodule(job).__package__) / f"{job.__name__}.sql"

@@ -26,10 +26,12 @@ from cartloom.sources.exports import read_export
 from cartloom.sources.warehouse import Warehouse
 
 
-def load_all_raw(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def load_all_raw(
+    spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
+) -> DataFrame:
     """Lay the records out as CSV files, load that folder, and report what became of each file."""
     folder = _records(spark, data_dir).write_folder(scratch_path(spark))
-    return RawLayer(Warehouse(spark, target)).load(folder).report
+    return RawLayer(Warehouse(spark, target)).load(folder, strict=strict).report
 
 
 def csv_to_marts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -128,7 +128,8 @@ class CsvFolder:
         """
         line = F.col("value")
         names = "|".join(name for location in locations for name in location.table.columns)
-        candidate = F.when(line.rlike(rf'^\x{{FEFF}}?"?({names})'), line).otherwise("")
+        starts_with_name = line.rlike(f'^{csv_fields.BYTE_ORDER_MARK}?"?({names})')
+        candidate = F.when(starts_with_name, line).otherwise("")
         position = F.when(F.col("block_start") == 0, F.col("position"))
         file = ["glob", "path", "file_size"]
 
@@ -163,6 +164,7 @@ class CsvFolder:
             schema=", ".join(f"{name} string" for name in [*columns, "ragged"]),
             header=True,
             multiLine=multi_line,
+            lineSep="\n" if location.in_parts else None,
             columnNameOfCorruptRecord="ragged",
         )
         # This holds the text of each record that has more or fewer fields than the table.

@@ -50,7 +50,8 @@ class CsvRecords:
         part = F.concat_ws("@", F.url_encode("file_name"), F.hex(F.xxhash64("header_line", share)))
 
         in_part = Window.partitionBy("entity", "part").orderBy("record_id")
-        header = F.when(F.row_number().over(in_part) == 1, csv_fields.as_line(F.col("header_line")))
+        names = csv_fields.as_line(csv_fields.header_names(F.col("header_line")))
+        header = F.when(F.row_number().over(in_part) == 1, names)
         text = F.concat_ws("\n", header, csv_fields.as_line(F.col("record_text")))
         lines = (
             lookup(self.rows, long_files, file)

@@ -1,8 +1,11 @@
+from contextlib import closing
+
 import pytest
 from pyspark.sql import SparkSession
 
 from cartloom.sources.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
+from tests.job_runs import JobRuns
 from tests.support import settings, shared_data, write_exports
 
 # Makes small data take the paths of large data: shuffled joins, and work spread over many tasks.
@@ -21,8 +24,6 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -66,9 +67,16 @@ def empty_dir(tmp_path_factory):
     return write_exports(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def data_dir(request):
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def data_dir(spark, request):
     """Each kind of input in turn: realistic, full of edge cases, and without any rows."""
-    if request.param == "awkward":
-        request.getfixturevalue("like_a_cluster")
-    return request.getfixturevalue(f"{request.param}_dir")
+    with settings(spark, LIKE_A_CLUSTER if request.param == "awkward" else {}):
+        yield request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="module")
+def runs(spark, data_dir, request, tmp_path_factory):
+    """The runs of the test module's ``JOBS``, by job."""
+    root = tmp_path_factory.mktemp("runs")
+    with closing(JobRuns(spark, data_dir, root, request.module.JOBS)) as job_runs:
+        yield job_runs

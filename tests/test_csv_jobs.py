@@ -6,7 +6,7 @@ import pytest
 
 from cartloom import schema
 from cartloom.layers.raw import QUARANTINE
-from cartloom.plans import specification
+from cartloom.plans import all_jobs, specification
 from cartloom.plans.loading import jobs as loading
 from cartloom.plans.marts.jobs import fact_daily_orders
 from cartloom.plans.quality import jobs as quality
@@ -15,13 +15,29 @@ from cartloom.schema import CUSTOMERS, GEOLOCATION, ORDERS, PRODUCTS, SELLERS, S
 from tests.csv_model import Database, read_records
 from tests.support import assert_same_rows, read_rows, run_specification, write_exports
 
-
-@pytest.fixture
+APPENDED_TABLES = {
+    loading.load_customers: [CUSTOMERS],
+    loading.load_sellers: [SELLERS],
+    loading.load_orders: [CUSTOMERS, ORDERS],
+    loading.load_items: [CUSTOMERS, SELLERS, PRODUCTS, ORDERS, schema.ITEMS],
+    loading.load_payments: [CUSTOMERS, ORDERS, schema.PAYMENTS],
+    loading.load_reviews: [CUSTOMERS, ORDERS, schema.REVIEWS],
+}
+JOBS = [
+    quality.check_not_null,
+    quality.check_types,
+    quality.check_primary_key,
+    *(job for job in all_jobs().values() if job.__module__ == loading.__name__),
+    stream_csv_ingest,
+]
+
+
+@pytest.fixture(scope="module")
 def records(data_dir):
     return read_records(data_dir)
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def loaded(records):
     database = Database()
     database.load_files(records)
@@ -34,26 +50,26 @@ def assert_holds(warehouse, database):
         assert_same_rows(stored, (row.values() for row in database.rows[table]))
 
 
-def test_missing_required_values(spark, data_dir, records):
+def test_missing_required_values(runs, records):
     expected = []
     for table in SOURCE_TABLES:
         checked = [r for r in records if r.table == table and not r.is_malformed]
         for name in table.required_columns:
             files = [r.file for r in checked if name not in r.texts]
             expected.append((table.name, name, len(checked), len(files), len(set(files))))
-    assert_same_rows(quality.check_not_null(spark, data_dir).collect(), expected)
+    assert_same_rows(runs[quality.check_not_null].rows, expected)
 
 
-def test_invalid_fields(spark, data_dir, records):
+def test_invalid_fields(runs, records):
     expected = [
         (r.source["record_id"], *r.file, name, r.texts[name])
         for r in records
         for name in r.invalid_columns
     ]
-    assert_same_rows(quality.check_types(spark, data_dir).collect(), expected)
+    assert_same_rows(runs[quality.check_types].rows, expected)
 
 
-def test_key_conflicts(spark, data_dir, records):
+def test_key_conflicts(runs, data_dir, records):
     expected = []
     for table in SOURCE_TABLES:
         stored = {tuple(row[name] for name in table.key) for row in read_rows(data_dir, table)}
@@ -61,96 +77,87 @@ def test_key_conflicts(spark, data_dir, records):
             if n > 1 or key in stored:
                 second = "".join(map(str, key[1:]))
                 expected.append((table.name, key[0], second, n, int(key in stored)))
-    assert_same_rows(quality.check_primary_key(spark, data_dir).collect(), expected)
+    assert_same_rows(runs[quality.check_primary_key].rows, expected)
 
 
-def test_folder_load_reports_each_file_and_stores_the_accepted(spark, data_dir, records, warehouse):
+def test_folder_load_reports_each_file_and_stores_the_accepted(runs, records):
     database = Database()
-    report = loading.load_all_raw(spark, data_dir, warehouse.root).collect()
-    assert_same_rows((row[:-1] for row in report), database.load_files(records))
-    assert all((row.reason is None) == row.loaded for row in report)
-    assert_holds(warehouse, database)
+    run = runs[loading.load_all_raw]
+    assert_same_rows((row[:-1] for row in run.rows), database.load_files(records))
+    assert all((row.reason is None) == row.loaded for row in run.rows)
+    assert_holds(run.warehouse, database)
 
 
-def test_whole_build_gives_the_daily_facts_of_the_loaded_rows(spark, data_dir, loaded, tmp_path):
+def test_whole_build_gives_the_daily_facts_of_the_loaded_rows(runs, loaded, tmp_path):
     exports = write_exports(tmp_path, **{t.name: loaded.rows[t] for t in SOURCE_TABLES})
     expected = run_specification(specification(fact_daily_orders), exports)
-    assert_same_rows(loading.csv_to_marts(spark, data_dir).collect(), expected)
+    assert_same_rows(runs[loading.csv_to_marts].rows, expected)
 
 
-def test_reload_leaves_nothing_of_the_earlier_load(spark, data_dir, records, loaded):
+def test_reload_leaves_nothing_of_the_earlier_load(runs, records, loaded):
     n_records = Counter(record.table for record in records)
     sizes = [(table.name, n_records[table], len(loaded.rows[table])) for table in SOURCE_TABLES]
     expected = [(name, source, stored, source == stored) for name, source, stored in sizes]
-    assert_same_rows(loading.reload_and_reconcile(spark, data_dir).collect(), expected)
+    assert_same_rows(runs[loading.reload_and_reconcile].rows, expected)
 
 
-def test_stopped_load_ends_like_an_unbroken_one(spark, data_dir, loaded, warehouse):
+def test_stopped_load_ends_like_an_unbroken_one(runs, data_dir, loaded):
     sizes = [(table.name, len(loaded.rows[table])) for table in SOURCE_TABLES]
     expected = [(name, n, 0, n) for name, n in sizes[:5]]
     expected += [(name, 0, n, n) for name, n in sizes[5:]]
-    counts = loading.resume_stopped_load(spark, data_dir, warehouse.root)
-    assert_same_rows(counts.collect(), expected)
+    run = runs[loading.resume_stopped_load]
+    assert_same_rows(run.rows, expected)
 
-    once_more = loading.resume_stopped_load(spark, data_dir, warehouse.root)
+    once_more = loading.resume_stopped_load(runs.spark, data_dir, run.warehouse.root)
     assert_same_rows(once_more.collect(), [(name, 0, 0, n) for name, n in sizes])
-    assert_holds(warehouse, loaded)
+    assert_holds(run.warehouse, loaded)
 
 
-def test_quarantine_takes_exactly_what_the_tables_do_not(spark, data_dir, records, warehouse):
+def test_quarantine_takes_exactly_what_the_tables_do_not(runs, records):
     database = Database()
     expected = [
         (r.source["record_id"], *r.file, r.source["record_text"], reason)
         for r, reason in database.load_records(records)
     ]
-    returned = loading.load_with_quarantine(spark, data_dir, warehouse.root)
-    assert_same_rows(returned.collect(), expected)
-    assert warehouse.read(QUARANTINE).count() == len(expected)
-    assert_holds(warehouse, database)
-
-
-@pytest.mark.parametrize(
-    ("job", "tables"),
-    [
-        (loading.load_customers, [CUSTOMERS]),
-        (loading.load_sellers, [SELLERS]),
-        (loading.load_orders, [CUSTOMERS, ORDERS]),
-        (loading.load_items, [CUSTOMERS, SELLERS, PRODUCTS, ORDERS, schema.ITEMS]),
-        (loading.load_payments, [CUSTOMERS, ORDERS, schema.PAYMENTS]),
-        (loading.load_reviews, [CUSTOMERS, ORDERS, schema.REVIEWS]),
-    ],
-)
-def test_append_returns_the_new_rows(spark, data_dir, records, job, tables):
+    run = runs[loading.load_with_quarantine]
+    assert_same_rows(run.rows, expected)
+    assert run.warehouse.read(QUARANTINE).count() == len(expected)
+    assert_holds(run.warehouse, database)
+
+
+@pytest.mark.parametrize("job", APPENDED_TABLES)
+def test_append_returns_the_new_rows(runs, data_dir, records, job):
+    tables = APPENDED_TABLES[job]
     database = Database(data_dir, exported=tables)
     database.load_files(records, tables)
     expected = [row[:-1] for row in database.appended[tables[-1]]]
-    assert_same_rows(job(spark, data_dir).collect(), expected)
+    assert_same_rows(runs[job].rows, expected)
 
 
-def test_categories_load_into_an_empty_table(spark, data_dir, loaded):
+def test_categories_load_into_an_empty_table(runs, loaded):
     expected = [row.values() for row in loaded.rows[schema.CATEGORIES]]
-    assert_same_rows(loading.load_categories(spark, data_dir).collect(), expected)
+    assert_same_rows(runs[loading.load_categories].rows, expected)
 
 
-def test_products_are_flagged_where_their_category_became_null(spark, data_dir, records):
+def test_products_are_flagged_where_their_category_became_null(runs, data_dir, records):
     database = Database(data_dir, exported=[schema.CATEGORIES, PRODUCTS])
     database.load_files(records, [PRODUCTS])
-    assert_same_rows(loading.load_products(spark, data_dir).collect(), database.appended[PRODUCTS])
+    assert_same_rows(runs[loading.load_products].rows, database.appended[PRODUCTS])
 
 
-def test_points_keep_repeats_and_get_ascending_ids(spark, data_dir, loaded):
+def test_points_keep_repeats_and_get_ascending_ids(runs, data_dir, loaded):
     earlier = [(*row.values(), False) for row in read_rows(data_dir, GEOLOCATION)]
     appended = [(*row.values(), True) for row in loaded.rows[GEOLOCATION]]
-    points = sorted(loading.load_geolocation(spark, data_dir).collect(), key=lambda row: row[0])
+    points = sorted(runs[loading.load_geolocation].rows, key=lambda row: row[0])
     assert_same_rows((row[1:] for row in points), earlier + appended)
     assert len({row.geolocation_id for row in points if row.geolocation_id > 0}) == len(points)
     assert [row.appended for row in points] == [False] * len(earlier) + [True] * len(appended)
 
 
-def test_streamed_records_are_judged_one_by_one(spark, data_dir, records):
+def test_streamed_records_are_judged_one_by_one(runs, records):
     outcomes = Counter((record.file, record.fault) for record in records)
     expected = [
         (*file, *(outcomes[file, fault] for fault in (None, "malformed", "invalid", "missing")))
         for file in {record.file for record in records}
     ]
-    assert_same_rows(stream_csv_ingest(spark, data_dir).collect(), expected)
+    assert_same_rows(runs[stream_csv_ingest].rows, expected)

@@ -5,8 +5,10 @@ import logging
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
+from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartloom import cli, schema
 from cartloom.layers.raw import RawLayer
@@ -180,6 +182,24 @@ def test_long_files_are_laid_out_in_parts_that_read_back_the_same(spark, awkward
         assert_same_rows(typed.collect(), direct.select(typed.columns).collect())
 
 
+@pytest.mark.parametrize("line_breaks", ["", "\r\n"])
+def test_any_text_survives_being_laid_out(spark, tmp_path, line_breaks):
+    random = Random(1)
+    alphabet = ',,,""" a#\\\t\x00\x85\N{BYTE ORDER MARK}\N{LINE SEPARATOR}🙂' + line_breaks
+    headers = [",".join(SELLERS.columns[:n]) + end for n in (3, 4) for end in ("", *line_breaks)]
+    rows = [
+        (i, SELLERS.name, "f", random.choice(headers), "".join(random.choices(alphabet, k=i % 12)))
+        for i in range(5000)
+    ]
+    records = CsvRecords(spark.createDataFrame(rows, schema.CSV_RECORDS.ddl))
+    fields = F.expr("transform(slice(fields, 1, least(n_fields, 4)), field -> nullif(field, ''))")
+    direct, from_files = (
+        source.by_table([SELLERS])[SELLERS].select("n_fields", fields).collect()
+        for source in (records, records.write_folder(str(tmp_path / "parts")))
+    )
+    assert_same_rows(from_files, direct)
+
+
 def test_folder_becomes_records_in_file_order(spark, folder, source):
     lines = [f's{number},1," a,""b"" ",SP' for number in range(1000)] + ["s,1", "s,1,a,SP,"]
     write_file(folder, "sellers 1+1%.csv", SELLERS, "\n".join(lines[1:]))

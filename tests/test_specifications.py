@@ -7,13 +7,11 @@ import pytest
 from cartloom.plans import all_jobs, specification
 from tests.support import assert_same_rows, physical_plan, run_specification
 
-SPECIFIED_JOBS = {name: job for name, job in all_jobs().items() if specification(job)}
+JOBS = [job for job in all_jobs().values() if specification(job)]
 
 
-@pytest.mark.parametrize("name", SPECIFIED_JOBS)
-def test_job_matches_its_sql(spark, data_dir, name):
-    job = SPECIFIED_JOBS[name]
-    result = job(spark, data_dir)
-    expected = run_specification(specification(job), data_dir, result.columns)
-    assert_same_rows(result.collect(), expected)
-    assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
+@pytest.mark.parametrize("job", JOBS)
+def test_job_matches_its_sql(runs, data_dir, job):
+    run = runs[job]
+    assert_same_rows(run.rows, run_specification(specification(job), data_dir, run.result.columns))
+    assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(run.result))
