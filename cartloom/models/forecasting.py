@@ -20,7 +20,7 @@ HORIZON_DAYS = 28
 MIN_TRAINING_DAYS = 28
 
 # A day further than this many standard deviations from its recent past, such as a promotion or an
-# outage, is pulled back to that distance before fitting.
+# outage, is an outlier that the fit should not learn from.
 _OUTLIER_LIMIT = 3.0
 
 
@@ -48,15 +48,10 @@ def fit(
 
     A model sees no day after its origin. Origins without enough days before them give no model.
     """
-    of_series = Window.partitionBy("series")
-    recent = of_series.orderBy("date").rowsBetween(-MIN_TRAINING_DAYS, -1)
-    usual, leeway = F.avg("value").over(recent), _OUTLIER_LIMIT * F.stddev("value").over(recent)
-    calmed = F.greatest(usual - leeway, F.least(usual + leeway, "value"))
-    has_past = (F.count("*").over(recent) >= 7) & (leeway > 0)
     variants = [_literals(**asdict(s), days_back=days) for s in settings for days in days_back]
     training = (
-        series.withColumn("y", F.when(has_past, calmed).otherwise(F.col("value")))
-        .withColumn("end", F.max("date").over(of_series))
+        series.withColumn("y", _without_outliers())
+        .withColumn("end", F.max("date").over(Window.partitionBy("series")))
         .select("*", F.inline(F.array(*variants)))
         .withColumn("origin", F.date_sub("end", "days_back"))
         .where(F.col("date") <= F.col("origin"))
@@ -163,6 +158,18 @@ def tune(
     return trials
 
 
+def _without_outliers() -> Column:
+    """A series' values, with the recent mean in place of each outlier.
+
+    A series that varies by more than its mean is left alone: there, any sale would look like one.
+    """
+    recent = Window.partitionBy("series").orderBy("date").rowsBetween(-MIN_TRAINING_DAYS, -1)
+    usual, spread = F.avg("value").over(recent), F.stddev("value").over(recent)
+    is_steady = (F.count("*").over(recent) >= 7) & (spread < usual)
+    is_outlier = is_steady & (F.abs(F.col("value") - usual) > _OUTLIER_LIMIT * spread)
+    return F.when(is_outlier, usual).otherwise(F.col("value"))
+
+
 def _literals(**values: float) -> Column:
     return F.struct(*(F.lit(value).alias(name) for name, value in values.items()))
 

@@ -33,12 +33,12 @@ _CELLS_PER_PORTION = 20_000
 
 
 def geometric_medians(
-    points: DataFrame, key: str, x: str, y: str, tolerance: float = 0.001, max_passes: int = 12
+    points: DataFrame, key: str, x: str, y: str, tolerance: float = 0.0005, max_passes: int = 12
 ) -> DataFrame:
     """Per ``key``: ``n_points``, a location ``x``, ``y``, and the ``mean_distance`` to it.
 
-    That mean exceeds the least possible by at most the share ``tolerance``. The coordinates are
-    treated as plane ones, and must be finite.
+    That mean exceeds the least possible by at most the share ``tolerance``, plus less than a
+    millionth. The coordinates are treated as plane ones, and must be finite.
     """
     points = points.select(key, x, y).toDF("key", "x", "y")
     centres = materialize(

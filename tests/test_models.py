@@ -81,6 +81,15 @@ def test_undamped_forecast_continues_a_trend(spark):
     assert forecast == pytest.approx(list(range(1210, 1238)), rel=0.005)
 
 
+def test_forecast_ignores_a_promotion_but_not_rare_sales(spark):
+    def mean_forecast(values):
+        forecast = forecasting.predict(forecasting.fit(series_of(spark, values)))
+        return forecast.agg(F.avg("forecast")).first()[0]
+
+    assert mean_forecast([9, 11] * 50 + [500, 9, 11]) == pytest.approx(10, rel=0.02)
+    assert mean_forecast(([0] * 10 + [1] + [0] * 9) * 21) == pytest.approx(1 / 20, rel=0.1)
+
+
 def test_holdout_values_never_change_holdout_forecasts(spark, warehouse):
     def holdout(values):
         rows = forecasting.forecast_and_test(warehouse, "forecasts", series_of(spark, values))
