@@ -33,7 +33,8 @@ def merge_changes(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     the purchase months of changed orders are rewritten.
     """
     version = F.struct(*CHANGE_ORDER)
-    stored = warehouse.read(CURRENT_ORDERS).join(updates, "order_id", "left_semi")
+    order_ids = updates.select("order_id").distinct()
+    stored = warehouse.read(CURRENT_ORDERS).join(order_ids, "order_id", "left_semi")
     stored = stored.select("order_id", "origin", version.alias("stored_version"))
     origin = F.when(F.col("origin").isin("kept", "updated"), "updated").otherwise("inserted")
     changed = materialize(

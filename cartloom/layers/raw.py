@@ -96,30 +96,32 @@ class RawLayer:
         ``ConstraintViolation`` instead of loading; the tables before it stay loaded.
         """
         load_id = load_id or uuid4().hex
-        pending = [table for table in tables if not self.warehouse.has_label(table.name, load_id)]
-        parsed = self._parse(source, pending)
+        parsed = self._parse_unfinished(source, tables, load_id)
         appended = {}
-        for group in independent_groups(pending):
+        for group in independent_groups(parsed):
             appended |= self._load_group({table: parsed[table] for table in group}, load_id, strict)
-        report = self.warehouse.read(LOAD_REPORT).where(F.col("load_id") == load_id)
-        return LoadResult(report.drop("load_id"), appended)
+        return LoadResult(self._notes(LOAD_REPORT, load_id), appended)
+
+    def load_with_quarantine(self, source: CsvRecords, load_id: str | None = None) -> DataFrame:
+        """Append every sound record, parents first; store and return the others with a reason.
 
-    def load_with_quarantine(self, source: CsvRecords) -> DataFrame:
-        """Append every sound record, parents first; store and return the others with a reason."""
-        parsed = self._parse(source, SOURCE_TABLES)
+        A ``load_id`` makes the load resumable, as it does for ``load``.
+        """
+        load_id = load_id or uuid4().hex
+        self.warehouse.create(QUARANTINE, f"{QUARANTINE_DDL}, load_id string")
+        parsed = self._parse_unfinished(source, SOURCE_TABLES, load_id)
 
-        def store(table: Table) -> DataFrame:
+        def store(table: Table) -> None:
             refused = materialize(judge_records(parsed[table], table, self.read))
+            texts = source.rows.where(F.col("entity") == table.name)
+            self._note(QUARANTINE, texts.join(refused, "record_id"), table, load_id)
             sound = parsed[table].join(refused, "record_id", "left_anti")
-            stored = self._append(table, repair_records(sound, table, self.read))
+            stored = self._append(table, repair_records(sound, table, self.read), load_id)
             log.info("%s: inserted %d rows", table.name, stored.count())
-            return refused
 
-        reasons = []
-        for group in independent_groups(SOURCE_TABLES):
-            reasons += self._per_table(store, group).values()
-        self.warehouse.create(QUARANTINE, QUARANTINE_DDL)
-        return self.warehouse.append(QUARANTINE, source.rows.join(union_all(reasons), "record_id"))
+        for group in independent_groups(parsed):
+            self._per_table(store, group)
+        return self._notes(QUARANTINE, load_id)
 
     def truncate(self, tables: Collection[Table] = SOURCE_TABLES) -> None:
         """Empty ``tables`` and all that point to them, children first. Generated ids start anew."""
@@ -142,9 +144,12 @@ class RawLayer:
             .withColumn("counts_match", F.col("source_records") == F.col("stored_rows"))
         )
 
-    def _parse(self, source: CsvSource, tables: Collection[Table]) -> dict[Table, DataFrame]:
-        records = source.by_table(tables)
-        return self._per_table(lambda t: materialize(typed_records(records[t], t)), tables)
+    def _parse_unfinished(
+        self, source: CsvSource, tables: Collection[Table], load_id: str
+    ) -> dict[Table, DataFrame]:
+        pending = [table for table in tables if not self.warehouse.has_label(table.name, load_id)]
+        records = source.by_table(pending)
+        return self._per_table(lambda t: materialize(typed_records(records[t], t)), pending)
 
     def _load_group(
         self, parsed: Mapping[Table, DataFrame], load_id: str, strict: bool
@@ -183,9 +188,7 @@ class RawLayer:
         return _VettedFiles(accepted, report, **totals.first().asDict())
 
     def _store_files(self, table: Table, files: _VettedFiles, load_id: str) -> DataFrame:
-        """The report goes first: a finished table then always has one, and a rerun replaces it."""
-        report = files.report.withColumn("load_id", F.lit(load_id))
-        self.warehouse.append(LOAD_REPORT, report, f"{load_id}/{table.name}")
+        self._note(LOAD_REPORT, files.report, table, load_id)
         self._append(table, files.accepted, load_id)
         log.info("%s: inserted %d rows", table.name, files.n_rows)
         if files.n_rejected:
@@ -194,6 +197,14 @@ class RawLayer:
             log.warning("%s: %d unknown categories became null", table.name, files.n_nulled)
         return files.accepted
 
+    def _note(self, notes_table: str, rows: DataFrame, table: Table, load_id: str) -> None:
+        """Notes go before the rows: a finished table then has them, and a rerun replaces them."""
+        notes = rows.withColumn("load_id", F.lit(load_id))
+        self.warehouse.append(notes_table, notes, f"{load_id}/{table.name}")
+
+    def _notes(self, notes_table: str, load_id: str) -> DataFrame:
+        return self.warehouse.read(notes_table).where(F.col("load_id") == load_id).drop("load_id")
+
     def _append(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Generated ids exceed all stored ones, and have gaps so that tasks needn't coordinate."""
         if table.generated_id:

@@ -21,7 +21,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def lookup(
     rows: DataFrame, computed: DataFrame, key: str | list[str], how: str = "left"
 ) -> DataFrame:
-    """Join ``rows``, where a key may be hot, to a computed table with one row per key.
+    """Join ``rows``, where a key may be hot, to a table that is computed by key.
 
     Joined directly, an aggregate has no known size and passes on its own partitioning, so Spark
     shuffles all of ``rows`` and can't split their hot key. Once it is stored, Spark broadcasts it

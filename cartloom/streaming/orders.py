@@ -10,6 +10,7 @@ from cartloom.operators.staging import stage_items
 from cartloom.runtime.scratch import materialize
 from cartloom.sources.warehouse import Warehouse
 from cartloom.streaming.plumbing import into_table, into_warehouse
+from cartloom.streaming.repeats import drop_repeats
 
 DAILY_SALES = "daily_sales"
 ORDER_STATES = "order_states"
@@ -50,7 +51,7 @@ def order_states(warehouse: Warehouse, updates: DataFrame) -> DataStreamWriter:
     is_late = F.col("received_at") > F.col("changed_at") + F.expr("interval 24 hours")
     states = (
         updates.select("order_id", *CHANGE_ORDER, "order_status", is_late.alias("is_late"))
-        .dropDuplicates(["update_id"])
+        .transform(drop_repeats, ["update_id"])
         .groupBy("order_id")
         .agg(
             F.max(F.struct(*CHANGE_ORDER, "order_status")).alias("latest"),

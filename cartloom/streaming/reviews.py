@@ -18,6 +18,7 @@ from cartloom.runtime.scratch import materialize
 from cartloom.runtime.threads import map_concurrently
 from cartloom.sources.warehouse import Warehouse
 from cartloom.streaming.plumbing import into_table, into_warehouse
+from cartloom.streaming.repeats import drop_repeats
 
 DAILY_REVIEW_SCORES = "daily_review_scores"
 SELLER_ALERTS = "seller_alerts"
@@ -35,7 +36,7 @@ def daily_review_scores(warehouse: Warehouse, reviews: DataFrame) -> DataStreamW
     days = (
         reviews.where(has_valid_score())
         .select("review_id", _ANSWERED, "review_score")
-        .dropDuplicates()
+        .transform(drop_repeats)
         .groupBy(F.to_date(_ANSWERED).alias("answer_date"))
         .agg(
             F.count("*").alias("n_reviews"),

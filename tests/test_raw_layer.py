@@ -3,6 +3,7 @@
 import gzip
 import logging
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from random import Random
@@ -15,6 +16,7 @@ from cartloom.layers.raw import RawLayer
 from cartloom.operators.csv_typing import typed_records
 from cartloom.operators.integrity import ConstraintViolation
 from cartloom.runtime.filesystem import FileSystem
+from cartloom.runtime.scratch import materialize
 from cartloom.schema import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, REVIEWS, SELLERS
 from cartloom.sources.csv_folder import CsvFolder
 from cartloom.sources.csv_records import CsvRecords
@@ -111,7 +113,8 @@ def test_strict_load_stops_at_the_first_rejection_and_resumes_after_a_fix(raw, s
     assert sizes(raw) == SIZES
 
 
-def test_rows_written_before_a_crash_are_not_doubled(raw, source, monkeypatch):
+@contextmanager
+def crash_before_publishing_orders():
     create_text = FileSystem.create_text
 
     def crash_on_orders(files, path, text):
@@ -119,8 +122,23 @@ def test_rows_written_before_a_crash_are_not_doubled(raw, source, monkeypatch):
             raise OSError("lost")
         create_text(files, path, text)
 
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="lost"):
         patch.setattr(FileSystem, "create_text", crash_on_orders)
+        yield
+
+
+def test_quarantining_load_resumes_after_a_crash(raw, source, folder):
+    write_file(folder, "orders 2.csv", ORDERS, "o2,nobody,created,2018-11-04,,,,2018-11-20")
+    records = CsvRecords(materialize(source.as_records()))
+    with crash_before_publishing_orders():
+        raw.load_with_quarantine(records, load_id="monday")
+    set_aside = raw.load_with_quarantine(records, load_id="monday").collect()
+    assert [(row.file_name, row.reason) for row in set_aside] == [("orders 2.csv", "orphan")]
+    assert sizes(raw) == SIZES
+
+
+def test_rows_written_before_a_crash_are_not_doubled(raw, source):
+    with crash_before_publishing_orders():
         raw.load(source, load_id="monday")
     assert len(raw.warehouse.unused_folders(ORDERS.name)) == 1
     assert raw.load(source, load_id="monday").report.count() == len(FILES)
