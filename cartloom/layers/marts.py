@@ -112,5 +112,6 @@ def _store(
     warehouse: Warehouse, name: str, rows: DataFrame, key: str, by_month: str | None = None
 ) -> DataFrame:
     stored = warehouse.replace(name, rows, [key], by_month)
-    log.info("built %s with %d rows", name, stored.count())
+    if log.isEnabledFor(logging.INFO):
+        log.info("built %s with %d rows", name, stored.count())
     return stored

@@ -48,7 +48,8 @@ def build_staging(
 
     def build(name: str) -> DataFrame:
         stored = warehouse.replace(name, staged(name, read))
-        log.info("built %s with %d rows", name, stored.count())
+        if log.isEnabledFor(logging.INFO):
+            log.info("built %s with %d rows", name, stored.count())
         return stored
 
     return map_concurrently(warehouse.spark, build, names)
