@@ -118,7 +118,9 @@ def _suspects(distinct: DataFrame, documents: DataFrame) -> DataFrame:
         ),
     )
     found = attach(documents.select("doc_id", "text"), store(wanted), "inner").select(F.inline(cut))
-    return store(found.withColumn("line_id", F.monotonically_increasing_id()))
+    # Repeated rows give their lines more than once.
+    once = found.dropDuplicates(["first"])
+    return store(once.withColumn("line_id", F.monotonically_increasing_id()))
 
 
 def _edited_repeats(suspects: DataFrame) -> DataFrame:
