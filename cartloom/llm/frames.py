@@ -17,6 +17,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 KEY = ["id", "version"]
 
 _LAST_ID = 2**63 - 1
+_BITMAP_WORDS = 1 << 20
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -61,6 +62,20 @@ def attach(
     return keyed.join(renamed, key, how).drop(*key)
 
 
+def probably_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``KEY`` is in ``wanted`` and some others, found without a shuffle.
+
+    This spares the exact join that follows most of the texts. It broadcasts a bitmap of fixed size,
+    which lets more of the others through as it fills up.
+    """
+    hashed = F.xxhash64(*KEY)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS)).alias("word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    marked = rows.select("*", word).join(F.broadcast(bitmap), "word")
+    return marked.where(F.col("bits").bitwiseAND(bit) != 0).select(rows.columns)
+
+
 def with_fields(rows: DataFrame, record: Column, names: Iterable[str]) -> DataFrame:
     """Add the fields of ``record``, which is evaluated once however they are used later.
 

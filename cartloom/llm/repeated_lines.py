@@ -15,7 +15,16 @@ Everything here is a built-in Spark function.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.llm.frames import KEY, WORD, attach, key_columns, let, store, whole_text
+from cartloom.llm.frames import (
+    KEY,
+    WORD,
+    attach,
+    key_columns,
+    let,
+    probably_among,
+    store,
+    whole_text,
+)
 
 _NARROWING_STEPS = 2
 
@@ -108,16 +117,16 @@ def _suspects(distinct: DataFrame, documents: DataFrame) -> DataFrame:
     shared = ends.join(_repeated_keys(ends), "key", "left_semi")
     edited_half = 1 - F.col("index") % 2
     halves = shared.groupBy("first").agg(F.collect_set(edited_half).alias("halves"))
-    wanted = halves.groupBy("first.id", "first.version").agg(
-        F.collect_list(F.struct("first", "halves")).alias("wanted")
-    )
+    of_document = F.collect_list(F.struct("first", "halves")).alias("wanted")
+    wanted = store(halves.groupBy("first.id", "first.version").agg(of_document))
     cut = let(
         _lines(),
         lambda lines: F.transform(
             "wanted", lambda suspect: suspect.withField("line", lines[suspect["first"]["number"]])
         ),
     )
-    found = attach(documents.select("doc_id", "text"), store(wanted), "inner").select(F.inline(cut))
+    texts = probably_among(documents.select(*key_columns(), "text"), wanted)
+    found = texts.join(wanted, KEY).select(F.inline(cut))
     # Repeated rows give their lines more than once.
     once = found.dropDuplicates(["first"])
     return store(once.withColumn("line_id", F.monotonically_increasing_id()))
