@@ -8,16 +8,20 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from cartloom.layers.audit import audit_layers
 from cartloom.layers.build import build_warehouse
 from cartloom.layers.marts import build_marts, describe_marts
 from cartloom.layers.raw import RawLayer
 from cartloom.layers.staging import build_staging
+from cartloom.operators.deliveries import BAD_HEADER, MISSING_FILE, OK, check_delivery
 from cartloom.operators.integrity import ConstraintViolation
 from cartloom.operators.profiling import shapes
 from cartloom.plans import all_jobs, stores_tables
+from cartloom.runtime.scratch import materialize
 from cartloom.runtime.session import recommended_settings
-from cartloom.schema import CSV_RECORDS
+from cartloom.schema import CSV_RECORDS, SOURCE_TABLES
 from cartloom.sources.csv_folder import CsvFolder
+from cartloom.sources.csv_records import require_files
 from cartloom.sources.warehouse import NoSuchTable, Warehouse
 
 
@@ -43,16 +47,27 @@ def main(argv: Sequence[str] | None = None) -> int:
                 result.write.parquet(args.output)
             else:
                 result.show(args.rows, truncate=False)
+            if args.fails_if and args.strict:
+                _require_passed(result, args)
     except (AnalysisException, ConstraintViolation, NoSuchTable, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     return 0
 
 
+def _require_passed(checks: DataFrame, args: argparse.Namespace) -> None:
+    """Fail a check command, after it has shown all its findings."""
+    require_files(CsvFolder(checks.sparkSession, args.source))
+    if n_failed := checks.where(args.fails_if).count():
+        raise ConstraintViolation(f"{n_failed} of {checks.count()} checks failed")
+
+
 def _source(spark: SparkSession, args: argparse.Namespace) -> CsvFolder:
     source = CsvFolder(spark, args.source)
-    if not source.has_files():
+    if len(source.absent_tables()) == len(SOURCE_TABLES):
         raise FileNotFoundError(f"no file in {args.source} is named after a source table")
+    if args.strict or args.replace:
+        require_files(source)
     return source
 
 
@@ -78,8 +93,18 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    source = _source(spark, args)
-    return RawLayer(Warehouse(spark, args.warehouse)).reconcile(source)
+    source = CsvFolder(spark, args.source)
+    return materialize(RawLayer(Warehouse(spark, args.warehouse)).reconcile(source))
+
+
+def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    verdicts = materialize(check_delivery(CsvFolder(spark, args.source).files()))
+    return verdicts.orderBy(verdicts.verdict == OK, "verdict", "entity", "file_name")
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    checks = audit_layers(Warehouse(spark, args.warehouse), CsvFolder(spark, args.source))
+    return materialize(checks).orderBy("passed", "entity", "measure", "layer")
 
 
 def _stage(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -110,27 +135,36 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _parser() -> argparse.ArgumentParser:
-    result, source, warehouse, loading = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    result, source, warehouse, loading, checking = (
+        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    )
     result.add_argument("--output", help="write the result to this new Parquet folder")
-    result.add_argument("--rows", type=int, default=20, help="rows to print without --output")
+    result.add_argument("--rows", type=int, default=50, help="rows to print without --output")
     source.add_argument("source", help="a folder of CSV files")
     warehouse.add_argument("warehouse", help="the warehouse's root folder")
     loading.add_argument("--load-id", help="a name for the load, under which it can be resumed")
     loading.add_argument("--strict", action="store_true", help="stop at the first rejected file")
+    checking.add_argument("--strict", action="store_true", help="exit with 1 if any check fails")
 
     parser = argparse.ArgumentParser(prog="cartloom", description=__doc__)
+    parser.set_defaults(strict=False, replace=False, fails_if=None)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name, action, summary, *parents) -> argparse.ArgumentParser:
+    def command(name, action, summary, *parents, **defaults) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=summary, description=summary, parents=parents)
-        subparser.set_defaults(action=action)
+        subparser.set_defaults(action=action, **defaults)
         return subparser
 
     command("build", _build, "load, stage and build the marts", source, warehouse, loading, result)
     load = command("load", _load, "append to the raw tables", source, warehouse, loading, result)
     load.add_argument("--replace", action="store_true", help="empty the raw tables first")
     command("land", _land, "store CSV records untyped, to check them", source, warehouse, result)
-    command("reconcile", _reconcile, "compare file and table sizes", source, warehouse, result)
+    mismatch = {"fails_if": "NOT counts_match", "strict": True}
+    command("reconcile", _reconcile, "compare row counts", source, warehouse, result, **mismatch)
+    unfit = {"fails_if": f"verdict IN ('{MISSING_FILE}', '{BAD_HEADER}')"}
+    command("check", _check, "check file names and headers", source, checking, result, **unfit)
+    lost = {"fails_if": "NOT passed"}
+    command("audit", _audit, "trace rows and money", source, warehouse, checking, result, **lost)
     command("stage", _stage, "rebuild the staging tables", warehouse, result)
     command("marts", _marts, "rebuild the marts", warehouse, result)
     command("sql", _sql, "query the warehouse's tables", warehouse, result).add_argument("query")

@@ -32,15 +32,6 @@ NULL_TOKENS = (
     "null",
 )
 
-# What Spark's own CSV reader and writer have to be told to follow the dialect.
-SPARK_OPTIONS = {
-    "escape": '"',
-    # A noncharacter. The default is NUL, which would then vanish from quoted fields.
-    "charToEscapeQuoteEscaping": chr(0xFFFE),
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # The quantifiers are possessive, so that matching takes no stack however long a field is.
@@ -50,15 +41,15 @@ _NUMBER = r"^ *[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)? *\z"
 _TIME = r"^(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?)?\z"
 
 
-def count_fields(record: Column) -> Column:
-    """The number of fields in a record's text, empty ones at its end included."""
-    return F.size(F.split(F.regexp_replace(record, _QUOTED_FIELD, ""), ","))
-
+def ends_inside_quotes(line: Column, from_inside: bool = False) -> Column:
+    """Whether a quoted field is open after ``line``, which starts a record or within such a field.
 
-def ends_inside_quotes(line: Column) -> Column:
-    """Whether a record that starts with ``line`` goes on in the next line."""
+    Only a quote at the start of a field opens one; anywhere else it is text.
+    """
     whole_field = f'(?:{_QUOTED_FIELD}|(?!"))[^,]*+,'
-    return line.contains('"') & line.rlike(rf'^(?:{whole_field})*+"{_QUOTED_TEXT}\z')
+    from_record_start = F.concat(F.lit('"'), line) if from_inside else line
+    is_open = from_record_start.rlike(rf'\A(?:{whole_field})*+"{_QUOTED_TEXT}\z')
+    return F.when(line.contains('"'), is_open).otherwise(from_inside)
 
 
 def split_fields(record: Column) -> Column:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from itertools import takewhile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cartloom.operators.csv_typing import typed_records
@@ -20,8 +20,8 @@ from cartloom.operators.vetting import judge_files, judge_records, repair_record
 from cartloom.runtime.scratch import materialize
 from cartloom.runtime.threads import Result, map_concurrently
 from cartloom.schema import MODEL_RUNS, SOURCE_TABLES, Table, independent_groups
-from cartloom.sources.csv_records import CsvRecords, CsvSource
-from cartloom.sources.warehouse import Warehouse
+from cartloom.sources.csv_records import CsvRecords, CsvSource, require_files
+from cartloom.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +35,10 @@ QUARANTINE_DDL = (
     "record_id bigint, entity string, file_name string, record_text string, reason string"
 )
 
+_ADOPTED_IDS = "adopted_ids"
+_ADOPTED_IDS_DDL = "entity string, first_id bigint, last_id bigint, load_id string"
+_MAX_BROADCAST_FILE_NAMES = 100_000
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -49,7 +53,7 @@ class _VettedFiles:
     """A table's incoming files after their checks: the rows to append, and what to report."""
 
     accepted: DataFrame
-    report: DataFrame
+    report: Draft
     n_rows: int
     n_nulled: int
     n_rejected: int
@@ -77,9 +81,25 @@ class RawLayer:
         """The greatest generated id of a table that has them, or 0 while it is empty."""
         return self.read(table).agg(F.max(table.generated_id)).first()[0] or 0
 
-    def adopt(self, exports: Mapping[Table, DataFrame]) -> None:
+    def adopt(self, exports: Mapping[Table, DataFrame], load_id: str | None = None) -> None:
         """Append rows that are typed already, such as another system's export, without checks."""
-        self._per_table(lambda table: self._append(table, exports[table]), exports)
+        load_id = load_id or uuid4().hex
+        self.warehouse.create(_ADOPTED_IDS, _ADOPTED_IDS_DDL)
+
+        def store(table: Table) -> None:
+            draft = self._draft(table, exports[table])
+            if new_id := table.generated_id:
+                ids = draft.rows.agg(F.min(new_id).alias("first_id"), F.max(new_id).alias("last_id"))
+                note = ids.withColumns({"entity": F.lit(table.name), "load_id": F.lit(load_id)})
+                self._note(self.warehouse.draft(_ADOPTED_IDS, note.fillna(0)), table, load_id)
+            self.warehouse.publish(draft, load_id)
+
+        self._per_table(store, exports)
+
+    def adopted_ids(self, table: Table, load_id: str) -> tuple[int, int]:
+        """The first and last id that ``adopt`` generated; both 0 if it had no rows."""
+        notes = self._notes(_ADOPTED_IDS, load_id).where(F.col("entity") == table.name)
+        return notes.select("first_id", "last_id").first()
 
     def load(
         self,
@@ -93,8 +113,11 @@ class RawLayer:
         A table records ``load_id`` in the same step that publishes its rows. Running again with
         the same id thus skips the finished tables and redoes the others, whose half-written output
         is never read. With ``strict``, the first table that has a rejected file raises
-        ``ConstraintViolation`` instead of loading; the tables before it stay loaded.
+        ``ConstraintViolation`` instead of loading; the tables before it stay loaded. A strict load
+        doesn't start at all if a table has no file, but raises ``FileNotFoundError``.
         """
+        if strict:
+            require_files(source, tables)
         load_id = load_id or uuid4().hex
         parsed = self._parse_unfinished(source, tables, load_id)
         appended = {}
@@ -114,10 +137,12 @@ class RawLayer:
         def store(table: Table) -> None:
             refused = materialize(judge_records(parsed[table], table, self.read))
             texts = source.rows.where(F.col("entity") == table.name)
-            self._note(QUARANTINE, texts.join(refused, "record_id"), table, load_id)
+            set_aside = texts.join(refused, "record_id").withColumn("load_id", F.lit(load_id))
+            self._note(self.warehouse.draft(QUARANTINE, set_aside), table, load_id)
             sound = parsed[table].join(refused, "record_id", "left_anti")
-            stored = self._append(table, repair_records(sound, table, self.read), load_id)
-            log.info("%s: inserted %d rows", table.name, stored.count())
+            draft = self._draft(table, repair_records(sound, table, self.read))
+            self.warehouse.publish(draft, load_id)
+            log.info("%s: inserted %d rows", table.name, draft.rows.count())
 
         for group in independent_groups(parsed):
             self._per_table(store, group)
@@ -148,14 +173,14 @@ class RawLayer:
         self, source: CsvSource, tables: Collection[Table], load_id: str
     ) -> dict[Table, DataFrame]:
         pending = [table for table in tables if not self.warehouse.has_label(table.name, load_id)]
-        records = source.by_table(pending)
+        records = source.by_table(pending) if pending else {}
         return self._per_table(lambda t: materialize(typed_records(records[t], t)), pending)
 
     def _load_group(
         self, parsed: Mapping[Table, DataFrame], load_id: str, strict: bool
     ) -> dict[Table, DataFrame]:
         """Check and append, side by side, tables that don't depend on each other."""
-        vetted = self._per_table(lambda table: self._vet_files(table, parsed[table]), parsed)
+        vetted = self._per_table(lambda t: self._vet_files(t, parsed[t], load_id), parsed)
         refused = next((table for table in vetted if strict and vetted[table].n_rejected), None)
         passed = list(takewhile(lambda table: table is not refused, vetted))
         appended = self._per_table(lambda t: self._store_files(t, vetted[t], load_id), passed)
@@ -163,33 +188,36 @@ class RawLayer:
             raise ConstraintViolation(f"{refused.name}: {vetted[refused].rejections}")
         return appended
 
-    def _vet_files(self, table: Table, parsed: DataFrame) -> _VettedFiles:
+    def _vet_files(self, table: Table, parsed: DataFrame, load_id: str) -> _VettedFiles:
         records = repair_records(parsed, table, self.read)
-        loaded = F.isnull("reason")
-        report = materialize(
-            judge_files(records, table, self.read).select(
-                F.lit(table.name).alias("entity"),
-                "file_name",
-                "n_records",
-                loaded.alias("loaded"),
-                F.when(loaded, F.col("n_records")).otherwise(0).alias("n_rows"),
-                F.when(loaded, F.col("n_repaired")).otherwise(0).alias("n_categories_nulled"),
-                "reason",
-            )
+        loaded, totals = F.isnull("reason"), Observation()
+        outcomes = judge_files(records, table, self.read).withColumns(
+            {
+                "entity": F.lit(table.name),
+                "loaded": loaded,
+                "n_rows": F.when(loaded, F.col("n_records")).otherwise(0),
+                "n_categories_nulled": F.when(loaded, F.col("n_repaired")).otherwise(0),
+                "load_id": F.lit(load_id),
+            }
         )
-        totals = report.agg(
+        observed = outcomes.observe(
+            totals,
             F.zeroifnull(F.sum("n_rows")).alias("n_rows"),
             F.zeroifnull(F.sum("n_categories_nulled")).alias("n_nulled"),
             F.count("reason").alias("n_rejected"),
             F.min(F.concat("file_name", F.lit(": "), "reason")).alias("first_rejection"),
         )
-        accepted = records.join(report.where(~loaded), "file_name", "left_anti")
-        accepted = accepted.select(*table.columns, "repaired")
-        return _VettedFiles(accepted, report, **totals.first().asDict())
+        report = self.warehouse.draft(LOAD_REPORT, observed)
+        if totals.get["n_rejected"]:
+            # Spark would take these few names to be as large as the whole report.
+            rejected = report.rows.where(~loaded).select("file_name")
+            are_few = totals.get["n_rejected"] <= _MAX_BROADCAST_FILE_NAMES
+            records = records.join(F.broadcast(rejected) if are_few else rejected, "file_name", "anti")
+        return _VettedFiles(records.select(*table.columns, "repaired"), report, **totals.get)
 
     def _store_files(self, table: Table, files: _VettedFiles, load_id: str) -> DataFrame:
-        self._note(LOAD_REPORT, files.report, table, load_id)
-        self._append(table, files.accepted, load_id)
+        self._note(files.report, table, load_id)
+        self.warehouse.publish(self._draft(table, files.accepted), load_id)
         log.info("%s: inserted %d rows", table.name, files.n_rows)
         if files.n_rejected:
             log.warning("%s: %s", table.name, files.rejections)
@@ -197,20 +225,19 @@ class RawLayer:
             log.warning("%s: %d unknown categories became null", table.name, files.n_nulled)
         return files.accepted
 
-    def _note(self, notes_table: str, rows: DataFrame, table: Table, load_id: str) -> None:
+    def _note(self, notes: Draft, table: Table, load_id: str) -> None:
         """Notes go before the rows: a finished table then has them, and a rerun replaces them."""
-        notes = rows.withColumn("load_id", F.lit(load_id))
-        self.warehouse.append(notes_table, notes, f"{load_id}/{table.name}")
+        self.warehouse.publish(notes, f"{load_id}/{table.name}")
 
     def _notes(self, notes_table: str, load_id: str) -> DataFrame:
         return self.warehouse.read(notes_table).where(F.col("load_id") == load_id).drop("load_id")
 
-    def _append(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
+    def _draft(self, table: Table, rows: DataFrame) -> Draft:
         """Generated ids exceed all stored ones, and have gaps so that tasks needn't coordinate."""
         if table.generated_id:
             new_id = F.monotonically_increasing_id() + self.last_id(table) + 1
             rows = rows.withColumn(table.generated_id, new_id)
-        return self.warehouse.append(table.name, rows, label)
+        return self.warehouse.draft(table.name, rows)
 
     def _per_table(
         self, action: Callable[[Table], Result], tables: Collection[Table]

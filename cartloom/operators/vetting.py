@@ -5,7 +5,7 @@ Only keys, foreign keys and file names are shuffled, never the records themselve
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.operators.integrity import null_orphans
@@ -35,41 +35,54 @@ def judge_files(records: DataFrame, table: Table, stored: StoredRows) -> DataFra
     stored, or by repeating a key that is stored or that comes in the same or an earlier-named
     file, whatever becomes of that file. ``reason`` lists all that apply, and is null otherwise.
     """
-    findings = [
-        records.groupBy("file_name", "fault", "fault_column")
-        .agg(F.count("*").alias("n_records"), F.count_if("repaired").alias("n_repaired"))
-        .withColumn("reason", F.nullif(F.concat_ws(" ", "fault", "fault_column"), F.lit("")))
-        .drop("fault", "fault_column")
-    ]
+    fault = F.when(F.isnotnull("fault"), F.concat_ws(" ", "fault", "fault_column"))
+    findings = [records.select("file_name", fault.alias("reason"), "repaired")]
 
-    def reject(offenders: DataFrame, reason: str) -> None:
-        nothing = {"n_records": F.lit(0), "n_repaired": F.lit(0), "reason": F.lit(reason)}
-        findings.append(offenders.select("file_name").withColumns(nothing))
+    def reject(offenders: DataFrame, reason: Column) -> None:
+        findings.append(offenders.select("file_name", reason, F.lit(None)).toDF(*findings[0].columns))
 
-    if key := list(table.key):
-        per_file = records.dropna(subset=key).groupBy(*key, "file_name").count()
-        first_file = F.min("file_name").over(Window.partitionBy(*key))
-        is_repeat = (F.col("count") > 1) | (F.col("file_name") != F.col("first_file"))
-        reject(per_file.withColumn("first_file", first_file).where(is_repeat), "repeated key")
-        reject(records.join(stored(table).select(key), key), "key already stored")
+    if table.key:
+        reason = F.when(F.col("is_stored"), "key already stored").otherwise("repeated key")
+        reject(_files_with_taken_keys(records, stored(table), list(table.key)), reason)
     for link in table.foreign_keys:
         if not link.repair:
             pointing = records.where(F.isnotnull(link.column))
             dangling = pointing.join(stored(link.parent), link.column, "left_anti")
-            reject(dangling, f"unknown {link.column}")
+            reject(dangling, F.lit(f"unknown {link.column}"))
 
     reasons = F.array_join(F.sort_array(F.collect_set("reason")), "; ")
     return (
         union_all(findings)
         .groupBy("file_name")
         .agg(
-            F.sum("n_records").alias("n_records"),
-            F.sum("n_repaired").alias("n_repaired"),
+            F.count("repaired").alias("n_records"),
+            F.count_if("repaired").alias("n_repaired"),
             F.nullif(reasons, F.lit("")).alias("reason"),
         )
     )
 
 
+def _files_with_taken_keys(records: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+    """Incoming and stored keys meet in one aggregate, which tasks combine before its shuffle."""
+    row = F.monotonically_increasing_id().alias("row")
+    incoming = records.dropna(subset=key).select(*key, "file_name", row)
+    first, last = (F.min(F.struct("file_name", (sign * F.col("row")).alias("row"))) for sign in (1, -1))
+    # The first file may keep a key that isn't stored, if its first and last row with it are one.
+    is_taken = F.col("is_stored") | (F.col("first.row") != -F.col("last.row"))
+    later_files = F.array_remove("files", F.col("first.file_name"))
+    return (
+        incoming.unionByName(stored.select(key), allowMissingColumns=True)
+        .groupBy(key)
+        .agg(
+            F.bool_or(F.isnull("row")).alias("is_stored"),
+            F.collect_set("file_name").alias("files"),
+            first.alias("first"),
+            last.alias("last"),
+        )
+        .withColumn("file_name", F.explode(F.when(is_taken, F.col("files")).otherwise(later_files)))
+    )
+
+
 def judge_records(records: DataFrame, table: Table, stored: StoredRows) -> DataFrame:
     """The ``record_id`` of each record that can't load, with the first ``reason`` that applies.
 

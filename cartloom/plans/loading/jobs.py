@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartloom.layers import marts
+from cartloom.layers.audit import audit_layers
 from cartloom.layers.build import build_warehouse
 from cartloom.layers.raw import RawLayer
 from cartloom.runtime.scratch import scratch_path
@@ -25,6 +26,8 @@ from cartloom.sources.csv_records import CsvRecords
 from cartloom.sources.exports import read_export
 from cartloom.sources.warehouse import Warehouse
 
+_EXPORTED_POINTS = "exported points"
+
 
 def load_all_raw(
     spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
@@ -41,6 +44,17 @@ def csv_to_marts(spark: SparkSession, data_dir: str, target: str | None = None)
     return warehouse.read(marts.FACT_DAILY_ORDERS)
 
 
+def audit_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Compare the rows and money of each layer with those of the one before, from the files on.
+
+    Without a ``target`` that holds a finished build, the job makes that build first.
+    """
+    source, warehouse = _records(spark, data_dir), Warehouse(spark, target)
+    if not warehouse.exists(marts.FACT_ORDERS):
+        build_warehouse(warehouse, source)
+    return audit_layers(warehouse, source)
+
+
 def reload_and_reconcile(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
@@ -50,7 +64,7 @@ def reload_and_reconcile(
     """
     source = _records(spark, data_dir)
     raw = RawLayer(Warehouse(spark, target))
-    if target is None:
+    if all(raw.read(table).isEmpty() for table in SOURCE_TABLES):
         raw.load(source)
     raw.truncate()
     raw.load(source)
@@ -131,10 +145,12 @@ def load_products(spark: SparkSession, data_dir: str, target: str | None = None)
 
 def load_geolocation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append the map point files to the exported points, and return all points with their ids."""
-    raw = _starting_from_exports(spark, data_dir, target, GEOLOCATION)
-    is_appended = F.col(GEOLOCATION.generated_id) > raw.last_id(GEOLOCATION)
+    raw, point_id = RawLayer(Warehouse(spark, target)), F.col(GEOLOCATION.generated_id)
+    if not raw.warehouse.has_label(GEOLOCATION.name, _EXPORTED_POINTS):
+        raw.adopt({GEOLOCATION: read_export(spark, data_dir, GEOLOCATION)}, _EXPORTED_POINTS)
     raw.load(_records(spark, data_dir), [GEOLOCATION])
-    return raw.read(GEOLOCATION).withColumn("appended", is_appended)
+    first_id, last_id = raw.adopted_ids(GEOLOCATION, _EXPORTED_POINTS)
+    return raw.read(GEOLOCATION).withColumn("appended", ~point_id.between(first_id, last_id))
 
 
 def _records(spark: SparkSession, data_dir: str) -> CsvRecords:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartloom.operators import audits, csv_typing, integrity
+from cartloom.operators import audits, csv_typing, deliveries, integrity
 from cartloom.schema import CSV_RECORDS, ITEMS, ORDERS, PAYMENTS, SOURCE_TABLES
 from cartloom.sources.csv_records import CsvRecords
 from cartloom.sources.exports import exports_by_name, read_export, read_exports
@@ -10,6 +10,11 @@ from cartloom.sources.exports import exports_by_name, read_export, read_exports
 _KEYED_TABLES = [table for table in SOURCE_TABLES if table.key]
 
 
+def check_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that every table has a file, every file has a table, and each header fits."""
+    return deliveries.check_delivery(CsvRecords(read_export(spark, data_dir, CSV_RECORDS)).files())
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the incoming records, and their files, that lack each required column."""
     return csv_typing.missing_required(_incoming(spark, data_dir))

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -13,17 +15,13 @@ class FileSystem:
         self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
 
-    def has_match(self, pattern: str) -> bool:
-        return len(self._matches(pattern)) > 0
+    def exists(self, path: str) -> bool:
+        return self._hadoop.exists(self._path(path))
 
     def names(self, pattern: str) -> list[str]:
         """The names of the files and folders that match a glob, in ascending order."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob."""
-        matches = self._matches(pattern)
-        return matches[-1].getPath().getName() if len(matches) else None
+        matches = self._hadoop.globStatus(self._path(pattern)) or []
+        return [status.getPath().getName() for status in matches]
 
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
@@ -52,12 +50,19 @@ class FileSystem:
         self._hadoop.deleteOnExit(self._path(folder))
         return folder
 
+    @contextmanager
+    def short_lived_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder that is removed again at the end of a ``with`` block."""
+        folder = f"{parent}/{uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._hadoop.delete(self._path(folder), True)
+
     def move(self, source: str, target: str) -> None:
         """Rename ``source`` to ``target``, which must not exist yet."""
-        if self._hadoop.exists(self._path(target)):
+        if self.exists(target):
             raise FileExistsError(target)
         if not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
-
-    def _matches(self, pattern: str):
-        return self._hadoop.globStatus(self._path(pattern)) or []

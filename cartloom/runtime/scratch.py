@@ -1,6 +1,8 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
@@ -27,16 +29,27 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_scratch_folder(spark, shared_folder(spark))}/{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, and return that table as read by ``spark``.
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, and return that table.
 
     This cuts lineage as a checkpoint does. In addition, later steps read only the columns they
     use, and Spark knows the real size when it decides whether a join may broadcast the rows.
     """
-    spark = spark or rows.sparkSession
-    path = scratch_path(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    path = scratch_path(rows.sparkSession)
+    rows.write.parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """A scratch table, as read by ``spark``, that lasts only for a ``with`` block.
+
+    A stream never ends, so it can't leave its scratch tables to the end of the application.
+    """
+    parent = _scratch_folder(spark, shared_folder(spark))
+    with FileSystem(spark, parent).short_lived_folder(parent) as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 @cache

@@ -48,15 +48,15 @@ class ForeignKey:
 class Table:
     """A table and its constraints.
 
-    ``file_pattern`` picks its CSV files out of a folder. ``generated_id`` names a column that the
-    files lack and that loading fills in.
+    Its CSV files have one of the ``file_keywords`` in their names. ``generated_id`` names a column
+    that the files lack and that loading fills in.
     """
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
-    file_pattern: str | None = None
+    file_keywords: tuple[str, ...] = ()
     generated_id: str | None = None
 
     @property
@@ -86,7 +86,7 @@ CUSTOMERS = Table(
         Field("customer_state", STATE),
     ),
     key=("customer_id",),
-    file_pattern="*customers*.csv",
+    file_keywords=("customers",),
 )
 
 GEOLOCATION = Table(
@@ -98,7 +98,7 @@ GEOLOCATION = Table(
         Field("geolocation_city", TEXT),
         Field("geolocation_state", STATE),
     ),
-    file_pattern="*geolocation*.csv",
+    file_keywords=("geolocation",),
     generated_id="geolocation_id",
 )
 
@@ -109,7 +109,7 @@ CATEGORIES = Table(
         Field("product_category_name_english", TEXT, required=False),
     ),
     key=("product_category_name",),
-    file_pattern="*{category,categories}*.csv",
+    file_keywords=("category", "categories"),
 )
 
 SELLERS = Table(
@@ -121,7 +121,7 @@ SELLERS = Table(
         Field("seller_state", STATE),
     ),
     key=("seller_id",),
-    file_pattern="*sellers*.csv",
+    file_keywords=("sellers",),
 )
 
 # The source files spell two of these columns "lenght".
@@ -140,7 +140,7 @@ PRODUCTS = Table(
     ),
     key=("product_id",),
     foreign_keys=(ForeignKey("product_category_name", CATEGORIES, repair=True),),
-    file_pattern="*products*.csv",
+    file_keywords=("products",),
 )
 
 ORDERS = Table(
@@ -157,7 +157,7 @@ ORDERS = Table(
     ),
     key=("order_id",),
     foreign_keys=(ForeignKey("customer_id", CUSTOMERS),),
-    file_pattern="*orders*.csv",
+    file_keywords=("orders",),
 )
 
 ITEMS = Table(
@@ -177,7 +177,7 @@ ITEMS = Table(
         ForeignKey("product_id", PRODUCTS),
         ForeignKey("seller_id", SELLERS),
     ),
-    file_pattern="*order_items*.csv",
+    file_keywords=("items",),
 )
 
 PAYMENTS = Table(
@@ -191,7 +191,7 @@ PAYMENTS = Table(
     ),
     key=("order_id", "payment_sequential"),
     foreign_keys=(ForeignKey("order_id", ORDERS),),
-    file_pattern="*order_payments*.csv",
+    file_keywords=("payments",),
 )
 
 REVIEWS = Table(
@@ -207,7 +207,7 @@ REVIEWS = Table(
     ),
     key=("order_id", "review_id"),
     foreign_keys=(ForeignKey("order_id", ORDERS),),
-    file_pattern="*order_reviews*.csv",
+    file_keywords=("reviews",),
 )
 
 # In load order: every parent comes before the tables that point to it.

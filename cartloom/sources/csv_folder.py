@@ -6,200 +6,149 @@ column order, so fields are read by position and each record carries its own fil
 """
 
 import logging
+import re
 from collections.abc import Collection
-from dataclasses import dataclass
+from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartloom.functions import csv_fields
 from cartloom.operators.relational import empty_frame, union_all
-from cartloom.operators.split_window import SplitWindow
 from cartloom.runtime.filesystem import FileSystem
-from cartloom.runtime.scratch import materialize
 from cartloom.runtime.session import recommended_settings
-from cartloom.runtime.threads import map_concurrently
 from cartloom.schema import CSV_RECORDS, SOURCE_TABLES, Table
+from cartloom.sources.csv_lines import CsvLines
 
 log = logging.getLogger(__name__)
 
-_PLAIN_OR_COMPRESSED = "{,.gz,.bz2}"
-_SPLIT_RECORD = ["file_name", "header", "fields", "n_fields"]
-_PLACED_RECORD_DDL = (
-    "file_name string, header string, fields array<string>, n_fields int, record_text string, "
-    "path string, block_start bigint, position bigint"
-)
+# A laid-out folder has the files' parts under fixed-length ids, and a table of their real names.
+PARTS, PART_NAMES = "csv_parts", "csv_part_names"
 
+_CSV_NAME = re.compile(r"[^_].*\.(?i:csv)(\.gz|\.bz2)?")
+_TABLES_BY_KEYWORD = {word: table for table in SOURCE_TABLES for word in table.file_keywords}
+_TEXT_DDL = "value string, path string, block_start bigint, entity string, file string"
 
-@dataclass(frozen=True)
-class _Location:
-    """A glob that finds files of a table; ``in_parts`` if they come in parts, one folder each."""
 
-    table: Table
-    glob: str
-    in_parts: bool
+def table_of(file_name: str) -> Table | None:
+    """The table whose keyword comes first in the name of a CSV file, in any case."""
+    keyword = re.search("|".join(_TABLES_BY_KEYWORD), file_name.lower())
+    return _TABLES_BY_KEYWORD[keyword[0]] if keyword and _CSV_NAME.fullmatch(file_name) else None
 
-    def place_in_file(self) -> list[Column]:
-        """For a row read from here: its ``file_name``, and the columns that order a file's rows."""
-        # Spark reports a file's name as it stands in a URI, where a plus sign isn't a space.
-        own_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-        encoded_name = F.substring_index("part", "@", 1) if self.in_parts else own_name
-        return [
-            F.url_decode(encoded_name).alias("file_name"),
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("position"),
-        ]
+
+def split_records(records: DataFrame, *carried: str) -> DataFrame:
+    """From rows with a ``header_line`` and a ``record_text``."""
+    return records.select(
+        *carried,
+        "file_name",
+        csv_fields.header_names(F.col("header_line")).alias("header"),
+        csv_fields.split_fields(F.col("record_text")).alias("fields"),
+    ).withColumn("n_fields", F.size("fields"))
 
 
 class CsvFolder:
     """Files that are named after their tables, or that ``CsvRecords.write_folder`` laid out.
 
-    Spark's reader gives a whole file to one task if a quoted field in it spans lines. Beyond
-    ``max_unsplit_bytes``, such files are therefore read as lines, which are then put together.
+    Each method looks at the folder as it is then, and scans the files that it needs once.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_unsplit_bytes: int = 2**30):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
-        self.max_unsplit_bytes = max_unsplit_bytes
         self._files = FileSystem(spark, self.path)
-        if not self._files.has_match(self.path):
+        if not self._files.exists(self.path):
             raise FileNotFoundError(f"there is no folder {self.path}")
 
-    def has_files(self) -> bool:
-        """Whether any file here belongs to a source table."""
-        return any(map(self._locations, SOURCE_TABLES))
+    def absent_tables(self, tables: Collection[Table] = SOURCE_TABLES) -> list[Table]:
+        """Those of ``tables`` that have no file here."""
+        if self._is_laid_out:
+            present = {row.entity for row in self._part_names().select("entity").distinct().collect()}
+        else:
+            present = {table.name for table in self._assignments().values() if table}
+        return [table for table in tables if table.name not in present]
 
     def by_table(self, tables: Collection[Table]) -> dict[Table, DataFrame]:
         """The split records of each table."""
-        return {table: rows.select(_SPLIT_RECORD) for table, rows in self._scan(tables).items()}
+        records = split_records(self._scan(tables).records(), "entity")
+        return {table: records.where(records.entity == table.name).drop("entity") for table in tables}
+
+    def files(self) -> DataFrame:
+        """Every file's ``entity``, empty if it has none, ``header_line`` and ``n_records``."""
+        file = ["entity", "file_name"]
+        lines = self._scan(SOURCE_TABLES)
+        assignments = self._assignments()
+        entities = [table.name if table else "" for table in assignments.values()]
+        listed = pa.table([pa.array(names, pa.string()) for names in (entities, [*assignments])], file)
+        sizes = lines.records().groupBy(file).agg(F.count("*").alias("n_records"))
+        found = self.spark.createDataFrame(listed).join(lines.headers(), file, "full")
+        return found.join(sizes, file, "left").fillna({"header_line": "", "n_records": 0})
 
     def as_records(self) -> DataFrame:
         """All files as a table for ``CsvRecords``, numbered by file name and then by position.
 
-        Store the result before using it, as the numbers differ between evaluations. A record's
-        text can differ from the file's in optional quotes.
+        Store the result before using it, as the numbers differ between evaluations.
         """
-        records = union_all(
-            rows.withColumn("entity", F.lit(table.name))
-            for table, rows in self._scan(SOURCE_TABLES).items()
-        )
         return (
-            records.orderBy("entity", "file_name", "path", "block_start", "position")
+            self._scan(SOURCE_TABLES)
+            .records()
+            .orderBy("entity", "file_name", "block_start", "position")
             .withColumn("record_id", F.monotonically_increasing_id())
-            .withColumnRenamed("header", "header_line")
             .select(CSV_RECORDS.columns)
         )
 
-    def _scan(self, tables: Collection[Table]) -> dict[Table, DataFrame]:
-        found = dict.fromkeys(tables, empty_frame(self.spark, _PLACED_RECORD_DDL))
-        locations = [location for table in tables for location in self._locations(table)]
-        for table in set(tables).difference(location.table for location in locations):
-            log.warning("%s: no file in %s matches %s", table.name, self.path, table.file_pattern)
-        if not locations:
-            return found
+    @cached_property
+    def _is_laid_out(self) -> bool:
+        return self._files.exists(f"{self.path}/{PART_NAMES}")
+
+    def _assignments(self) -> dict[str, Table | None]:
+        names = [] if self._is_laid_out else self._files.names(f"{_literal(self.path)}/[^.]*")
+        return {name: table_of(name) for name in names}
 
+    def _part_names(self) -> DataFrame:
+        reader = self.spark.read.schema("entity string, file_name string, file string")
+        return reader.parquet(_literal(f"{self.path}/{PART_NAMES}"))
+
+    def _scan(self, tables: Collection[Table]) -> CsvLines:
         with recommended_settings(self.spark):
-            files = materialize(self._inspect(locations))
-            largest = dict(files.where("spans_lines").groupBy("glob").max("file_size").collect())
-            records = map_concurrently(
-                self.spark, lambda place: self._read(place, largest.get(place.glob)), locations
-            )
-        for location, rows in records.items():
-            with_headers = rows.join(files.where(F.col("glob") == location.glob), "path")
-            earlier = found[location.table]
-            found[location.table] = earlier.union(with_headers.select(earlier.columns))
-        return found
-
-    def _locations(self, table: Table) -> list[_Location]:
-        named = f"{self.path}/{table.file_pattern}{_PLAIN_OR_COMPRESSED}"
-        possible = [
-            _Location(table, named, in_parts=False),
-            _Location(table, f"{self.path}/entity={table.name}", in_parts=True),
-        ]
-        return [location for location in possible if self._files.has_match(location.glob)]
-
-    def _inspect(self, locations: list[_Location]) -> DataFrame:
-        """Per file: its ``header``, and whether a quoted field in it ``spans_lines``.
-
-        Only a line that begins with a column name can be a usable header, so all the others
-        collapse into one row per file before the shuffle.
-        """
-        line = F.col("value")
-        names = "|".join(name for location in locations for name in location.table.columns)
-        starts_with_name = line.rlike(f'^{csv_fields.BYTE_ORDER_MARK}?"?({names})')
-        candidate = F.when(starts_with_name, line).otherwise("")
-        position = F.when(F.col("block_start") == 0, F.col("position"))
-        file = ["glob", "path", "file_size"]
-
-        def lines(location: _Location) -> DataFrame:
-            origin = [F.lit(location.glob).alias("glob"), "_metadata.file_size"]
-            text = self.spark.read.text(location.glob).where(F.trim(line) != "")
-            return text.select(line, *origin, *location.place_in_file())
+            return self._scan_parts(tables) if self._is_laid_out else self._scan_named_files(tables)
+
+    def _scan_parts(self, tables: Collection[Table]) -> CsvLines:
+        entity, file = (F.substring_index("part", "-", n_fields) for n_fields in (1, 2))
+        text = self._text([PARTS], entity, file, "value string, part string")
+        wanted = text.where(F.col("entity").isin([table.name for table in tables]))
+        return CsvLines(wanted, lambda rows: rows.join(self._part_names(), ["entity", "file"]))
+
+    def _scan_named_files(self, tables: Collection[Table]) -> CsvLines:
+        assignments = self._assignments()
+        if unassigned := [name for name, table in assignments.items() if table is None]:
+            log.warning("no table takes these files in %s: %s", self.path, ", ".join(unassigned))
+        own_name = F.col("_metadata.file_name")
+        texts = [empty_frame(self.spark, _TEXT_DDL)]
+        for table in tables:
+            if names := [name for name in assignments if assignments[name] is table]:
+                texts.append(self._text(names, F.lit(table.name), own_name, "value string"))
+            else:
+                log.warning("%s: no file in %s is named after it", table.name, self.path)
+        # Spark reports a file's name as it stands in a URI, where a plus sign isn't a space.
+        decoded = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+        return CsvLines(union_all(texts), lambda rows: rows.withColumn("file_name", decoded))
 
+    def _text(self, names: list[str], entity: Column, file: Column, ddl: str) -> DataFrame:
+        paths = [_literal(f"{self.path}/{name}") for name in names]
         return (
-            union_all(map_concurrently(self.spark, lines, locations).values())
-            .groupBy(*file, candidate.alias("candidate"))
-            .agg(
-                F.min(position).alias("position"),
-                F.bool_or(csv_fields.ends_inside_quotes(line)).alias("spans_lines"),
-            )
-            .groupBy(*file)
-            .agg(
-                csv_fields.header_names(F.min_by("candidate", "position")).alias("header"),
-                F.bool_or("spans_lines").alias("spans_lines"),
+            self.spark.read.schema(ddl)
+            .text(paths, lineSep="\n")
+            .select(
+                "value",
+                F.col("_metadata.file_path").alias("path"),
+                F.col("_metadata.file_block_start").alias("block_start"),
+                entity.alias("entity"),
+                file.alias("file"),
             )
         )
 
-    def _read(self, location: _Location, largest_multi_line_file: int | None) -> DataFrame:
-        if largest_multi_line_file and largest_multi_line_file > self.max_unsplit_bytes:
-            return self._read_as_lines(location)
-        return self._read_as_csv(location, multi_line=bool(largest_multi_line_file))
-
-    def _read_as_csv(self, location: _Location, multi_line: bool) -> DataFrame:
-        columns = location.table.columns
-        records = self.spark.read.options(**csv_fields.SPARK_OPTIONS, columnPruning=False).csv(
-            location.glob,
-            schema=", ".join(f"{name} string" for name in [*columns, "ragged"]),
-            header=True,
-            multiLine=multi_line,
-            lineSep="\n" if location.in_parts else None,
-            columnNameOfCorruptRecord="ragged",
-        )
-        # This holds the text of each record that has more or fewer fields than the table.
-        ragged = F.col("ragged")
-        is_blank = (F.trim(columns[0]) == "") & (F.trim(ragged) == "")
-        n_fields = F.when(ragged.isNull(), len(columns)).otherwise(csv_fields.count_fields(ragged))
-        rewritten = F.to_csv(F.struct(*columns), csv_fields.SPARK_OPTIONS)
-        return records.where(~is_blank.eqNullSafe(True)).select(
-            *location.place_in_file(),
-            F.array(*columns).alias("fields"),
-            n_fields.alias("n_fields"),
-            F.coalesce(ragged, rewritten).alias("record_text"),
-        )
 
-    def _read_as_lines(self, location: _Location) -> DataFrame:
-        """A line continues the record before it if an odd number of quotes precedes it."""
-        line = F.col("value")
-        in_file = SplitWindow(["path"], ["block_start", "position"])
-        text = self.spark.read.text(location.glob, lineSep="\n")
-        lines = in_file.slice(text.select(line, *location.place_in_file()))
-
-        n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-        continues = (F.col("quotes_so_far") - n_quotes).bitwiseAND(1) == 1
-        lines = in_file.running_sums(lines, {"quotes_so_far": n_quotes})
-        lines = lines.where(continues | ~line.rlike(r"^ *\r?\z"))
-        lines = in_file.running_sums(lines, {"record_number": (~continues).cast("int")})
-
-        in_order = F.sort_array(F.collect_list(F.struct(*in_file.order, line)))
-        joined = F.regexp_replace(F.array_join("lines.value", "\n"), r"\r\z", "")
-        return (
-            lines.where(F.col("record_number") > 1)
-            .groupBy("file_name", "path", "record_number")
-            .agg(in_order.alias("lines"))
-            .withColumns({name: F.col("lines")[0][name] for name in in_file.order})
-            .withColumn("record_text", joined)
-            .withColumn("fields", csv_fields.split_fields(F.col("record_text")))
-            .withColumn("n_fields", F.size("fields"))
-        )
+def _literal(path: str) -> str:
+    """A glob that matches just ``path``."""
+    return re.sub(r"[][*?{}\\]", r"\\\g<0>", path)

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.functions import csv_fields
-from cartloom.operators.relational import lookup
 from cartloom.runtime.session import task_count
 from cartloom.schema import SOURCE_TABLES, Table
-from cartloom.sources.csv_folder import CsvFolder
+from cartloom.sources.csv_folder import PART_NAMES, PARTS, CsvFolder, split_records
 
 
 class CsvRecords:
@@ -19,17 +18,25 @@ class CsvRecords:
         is_known = F.col("entity").isin([table.name for table in SOURCE_TABLES])
         text = F.col("record_text")
         is_blank = (text == "") | (text.startswith(" ") & (F.trim(text) == ""))
+        self._delivered = rows.withColumn("is_record", is_known & ~is_blank)
         self.rows = rows.where(is_known & ~is_blank)
 
+    def absent_tables(self, tables: Collection[Table] = SOURCE_TABLES) -> list[Table]:
+        """Those of ``tables`` that have no file, not even one of blank rows."""
+        entities = self._delivered.select("entity").distinct()
+        present = entities.where(entities.entity.isin([table.name for table in tables])).collect()
+        return [table for table in tables if (table.name,) not in present]
+
+    def files(self) -> DataFrame:
+        """Every file, of any ``entity``, with its first ``header_line`` and its ``n_records``."""
+        return self._delivered.groupBy("entity", "file_name").agg(
+            F.min_by("header_line", "record_id").alias("header_line"),
+            F.count_if("is_record").alias("n_records"),
+        )
+
     def split(self) -> DataFrame:
         """Split records, as a ``CsvFolder`` gives them, with their ``record_id`` and ``entity``."""
-        return self.rows.select(
-            "record_id",
-            "entity",
-            "file_name",
-            csv_fields.header_names(F.col("header_line")).alias("header"),
-            csv_fields.split_fields(F.col("record_text")).alias("fields"),
-        ).withColumn("n_fields", F.size("fields"))
+        return split_records(self.rows, "record_id", "entity")
 
     def by_table(self, tables: Collection[Table]) -> dict[Table, DataFrame]:
         """The split records of each table."""
@@ -37,30 +44,39 @@ class CsvRecords:
         return {table: records.where(F.col("entity") == table.name) for table in tables}
 
     def write_folder(self, path: str, records_per_part: int = 500_000) -> CsvFolder:
-        """Lay the records out as headered CSV, under ``entity=<table>/part=<file name>@<id>``.
+        """Lay the records out as headered CSV, in a folder that ``CsvFolder`` reads.
 
         A long file becomes several parts that each start with the header, so that no single task
-        has to write or read the whole of it.
+        has to write the whole of it. Parts are named by ids, as a file's own name may be one that
+        the file system can't hold.
         """
         spark = self.rows.sparkSession
-        file = ["entity", "file_name"]
+        file = F.concat_ws("-", "entity", F.md5("file_name")).alias("file")
         n_parts = F.ceil(F.count("*") / records_per_part).alias("n_parts")
-        long_files = self.rows.groupBy(file).agg(n_parts).where(F.col("n_parts") > 1)
+        names = self.rows.groupBy("entity", "file_name").agg(file, n_parts)
+        names.write.parquet(f"{path}/{PART_NAMES}")
+        stored_names = spark.read.schema(names.schema).parquet(f"{path}/{PART_NAMES}")
+        long_files = stored_names.where(F.col("n_parts") > 1).drop("file")
         share = F.pmod(F.xxhash64("record_id"), F.coalesce("n_parts", F.lit(1)))
-        part = F.concat_ws("@", F.url_encode("file_name"), F.hex(F.xxhash64("header_line", share)))
 
-        in_part = Window.partitionBy("entity", "part").orderBy("record_id")
-        names = csv_fields.as_line(csv_fields.header_names(F.col("header_line")))
-        header = F.when(F.row_number().over(in_part) == 1, names)
+        in_part = Window.partitionBy("part").orderBy("record_id")
+        header_line = csv_fields.as_line(csv_fields.header_names(F.col("header_line")))
+        header = F.when(F.row_number().over(in_part) == 1, header_line)
         text = F.concat_ws("\n", header, csv_fields.as_line(F.col("record_text")))
         lines = (
-            lookup(self.rows, long_files, file)
-            .withColumn("part", part)
-            .repartition(task_count(spark), "entity", "part")
-            .select("entity", "part", text.alias("text"))
+            self.rows.join(long_files, ["entity", "file_name"], "left")
+            .withColumn("part", F.concat_ws("-", file, F.hex(F.xxhash64("header_line", share))))
+            .repartition(task_count(spark), "part")
+            .select("part", text.alias("text"))
         )
-        lines.write.partitionBy("entity", "part").text(path)
+        lines.write.partitionBy("part").text(f"{path}/{PARTS}")
         return CsvFolder(spark, path)
 
 
 CsvSource = CsvRecords | CsvFolder
+
+
+def require_files(source: CsvSource, tables: Collection[Table] = SOURCE_TABLES) -> None:
+    """Raise unless each of ``tables`` has a file in ``source``."""
+    if absent := source.absent_tables(tables):
+        raise FileNotFoundError(f"no source file for {', '.join(table.name for table in absent)}")

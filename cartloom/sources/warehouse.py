@@ -13,6 +13,7 @@ from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from threading import Lock
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,31 +22,56 @@ from pyspark.sql.types import StructType
 
 from cartloom.operators.calendar import dates_around
 from cartloom.operators.integrity import require_key
-from cartloom.operators.relational import empty_frame
+from cartloom.operators.relational import empty_frame, first_per_key
 from cartloom.runtime.filesystem import FileSystem
 from cartloom.runtime.scratch import shared_folder
 
 _MONTH = "stored_month"
+# A stream's writes are merged whenever this many of them hold equally many batches.
+_MERGE_FAN_IN = 4
 
 
 class NoSuchTable(LookupError):
     """A table is used before it was created."""
 
 
+class Batch(NamedTuple):
+    """One of a stream's batches, which come in order and of which the last may come again."""
+
+    stream: str
+    number: int
+
+
+class Draft(NamedTuple):
+    """Rows that are written and checked, but not yet part of their table."""
+
+    table: str
+    write: str
+    folders: list[str]
+    rows: DataFrame
+
+
 @dataclass
 class _Version:
     """What a table consists of.
 
     ``folders`` are named ``<write>`` or ``<write>/stored_month=<month>``. ``labels`` maps each
-    labelled append to its write, or to None once that is compacted.
+    labelled append to its write, or to None once that is compacted. ``batches`` has each stream's
+    last batch, and ``batch_counts`` the number of batches in each of the streams' writes.
     """
 
     ddl: str = ""
     by_month: str | None = None
     folders: list[str] = field(default_factory=list)
     labels: dict[str, str | None] = field(default_factory=dict)
+    batches: dict[str, int] = field(default_factory=dict)
+    batch_counts: dict[str, int] = field(default_factory=dict)
+    newest_per: Sequence[str] = ()
     number: int = 0
 
+    def start_over(self, folders: list[str]) -> None:
+        self.folders, self.labels, self.batches, self.batch_counts = folders, {}, {}, {}
+
 
 class Warehouse:
     """The tables under ``root``, by default a new folder in the cluster's shared folder."""
@@ -55,6 +81,7 @@ class Warehouse:
         self.root = str(root or f"{shared_folder(spark)}/cartloom-warehouse-{uuid4().hex}")
         self._files = FileSystem(spark, self.root)
         self._publishing = Lock()
+        self._seen_versions: dict[str, int] = {}
 
     def exists(self, table: str) -> bool:
         return self._latest(table) is not None
@@ -74,37 +101,52 @@ class Warehouse:
     def has_label(self, table: str, label: str) -> bool:
         return label in self._current(table).labels
 
+    def has_batch(self, table: str, batch: Batch) -> bool:
+        return batch.number <= self._current(table).batches.get(batch.stream, -1)
+
     def create_views(self) -> None:
         """Make every table, as it is now, available to ``spark.sql`` under its name."""
         for table in filter(self.exists, self._files.names(f"{self.root}/*")):
             self.read(table).createOrReplaceTempView(table)
 
-    def create(self, table: str, ddl: str, by_month: str | None = None) -> None:
-        """Create an empty table unless it exists. ``by_month`` is a time column to split by."""
+    def create(
+        self, table: str, ddl: str, by_month: str | None = None, newest_per: Sequence[str] = ()
+    ) -> None:
+        """Create an empty table unless it exists. ``by_month`` is a time column to split by.
+
+        ``newest_per`` names a key and then a column that grows with each change of a key's row.
+        Changed rows can then just be appended, as reading returns the newest row of each key.
+        """
         if not self.exists(table):
             with self._next_version(table) as version:
-                version.ddl, version.by_month = ddl, by_month
+                version.ddl, version.by_month, version.newest_per = ddl, by_month, newest_per
 
-    def create_like(self, table: str, rows: DataFrame, by_month: str | None = None) -> None:
-        """Create an empty table with the columns of ``rows``, unless it exists."""
-        self.create(table, rows.schema.toNullable().toDDL(), by_month)
+    def create_like(self, table: str, rows: DataFrame, **layout) -> None:
+        """``create`` a table with the columns of ``rows``."""
+        self.create(table, rows.schema.toNullable().toDDL(), **layout)
 
     def truncate(self, table: str) -> None:
-        """Empty the table and forget its labels, keeping its columns."""
+        """Empty the table and forget its labels and batches, keeping its columns."""
         self._current(table)
         with self._next_version(table) as version:
-            version.folders, version.labels = [], {}
+            version.start_over([])
 
     def replace(
-        self, table: str, rows: DataFrame, key: Sequence[str] = (), by_month: str | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        key: Sequence[str] = (),
+        by_month: str | None = None,
+        batch: Batch | None = None,
     ) -> DataFrame:
         """Make ``rows`` the whole table if they satisfy ``key``, and return them as stored."""
         layout = _Version(rows.schema.toNullable().toDDL(), by_month)
-        _, folders, stored = self._write(table, layout, rows, key)
+        draft = self._write(table, layout, rows, key)
         with self._next_version(table) as version:
-            version.ddl, version.by_month = layout.ddl, by_month
-            version.folders, version.labels = folders, {}
-        return stored
+            version.ddl, version.by_month, version.newest_per = layout.ddl, by_month, ()
+            version.start_over(draft.folders)
+            version.batches.update([batch] if batch else [])
+        return draft.rows
 
     def append(self, table: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add ``rows`` by column name, and return them as stored.
@@ -112,16 +154,43 @@ class Warehouse:
         They take the place of any rows appended under the same ``label`` before, so a writer that
         isn't sure whether it got through can simply write again.
         """
+        draft = self.draft(table, rows)
+        self.publish(draft, label)
+        return draft.rows
+
+    def draft(self, table: str, rows: DataFrame) -> Draft:
+        """The first half of ``append``, for a caller that decides later whether to publish."""
+        return self._write(table, self._current(table), rows)
+
+    def publish(self, draft: Draft, label: str | None = None) -> None:
+        """The second half of ``append``."""
+        with self._next_version(draft.table) as version:
+            earlier = version.labels.get(label)
+            if earlier or label not in version.labels:
+                version.folders = _without(version.folders, [earlier]) + draft.folders
+                version.labels.update({} if label is None else {label: draft.write})
+
+    def append_batch(self, table: str, rows: DataFrame, batch: Batch) -> None:
+        """Add a stream's batch, unless the table has it already.
+
+        Small writes are merged in tiers. So the table's folders, and the times that a row is
+        rewritten, grow only with the logarithm of the number of batches.
+        """
+        if self.has_batch(table, batch):
+            return
         current = self._current(table)
-        if label in current.labels and current.labels[label] is None:
-            return rows
-        written, folders, stored = self._write(table, current, rows)
+        n_batches, merged = 1, []
+        while len(peers := _holding(current, n_batches)) == _MERGE_FAN_IN - 1:
+            n_batches, merged = n_batches * _MERGE_FAN_IN, merged + peers
+        if merged:
+            old = self._scan(table, current, [f for f in current.folders if _write_of(f) in merged])
+            rows = _newest(old.union(rows.select(old.columns)), current).hint("rebalance")
+        draft = self._write(table, current, rows)
         with self._next_version(table) as version:
-            earlier = version.labels.get(label)
-            version.folders = [f for f in version.folders if _write_of(f) != earlier] + folders
-            if label is not None:
-                version.labels[label] = written
-        return stored
+            version.folders = _without(version.folders, merged) + draft.folders
+            kept = {write: n for write, n in version.batch_counts.items() if write not in merged}
+            version.batch_counts = kept | {draft.write: n_batches}
+            version.batches.update([batch])
 
     def upsert(
         self, table: str, rows: DataFrame, key: Sequence[str], delete_if: Column | None = None
@@ -133,13 +202,15 @@ class Warehouse:
         """
         key = list(key)
         layout = self._current(table)
-        outdated = self.read(table).join(rows, key, "left_semi")
-        months = _months(outdated.union(rows.select(outdated.columns)), layout.by_month)
+        times = rows.select(layout.by_month)
+        if layout.by_month not in key:
+            times = times.union(self.read(table).join(rows, key, "left_semi").select(times.columns))
+        months = _months(times, layout.by_month)
         if not months:
             return
         kept = self.read(table, months).join(rows, key, "left_anti")
         added = rows if delete_if is None else rows.where(~delete_if.eqNullSafe(True))
-        _, folders, _ = self._write(table, layout, kept.union(added.select(kept.columns)), key)
+        folders = self._write(table, layout, kept.union(added.select(kept.columns)), key).folders
         with self._next_version(table) as version:
             version.folders = [f for f in version.folders if _month_of(f) not in months] + folders
 
@@ -148,9 +219,10 @@ class Warehouse:
 
         Its labels are remembered, and appending under one of them again does nothing.
         """
-        _, folders, _ = self._write(table, self._current(table), self.read(table).hint("rebalance"))
+        draft = self.draft(table, self.read(table).hint("rebalance"))
         with self._next_version(table) as version:
-            version.folders, version.labels = folders, dict.fromkeys(version.labels)
+            version.folders, version.batch_counts = draft.folders, {}
+            version.labels = dict.fromkeys(version.labels)
 
     def unused_folders(self, table: str) -> list[str]:
         """The folders of superseded versions and unfinished writes, for a retention policy."""
@@ -160,8 +232,7 @@ class Warehouse:
 
     def _write(
         self, table: str, layout: _Version, rows: DataFrame, key: Sequence[str] = ()
-    ) -> tuple[str, list[str], DataFrame]:
-        """Write and check unpublished rows; returns the write's name, its folders and the rows."""
+    ) -> Draft:
         written = uuid4().hex
         path = f"{self.root}/{table}/data/{written}"
         declared = StructType.fromDDL(layout.ddl)
@@ -176,18 +247,29 @@ class Warehouse:
         stored = self._scan(table, layout, folders)
         if key:
             require_key(stored, key, table)
-        return written, folders, stored
+        return Draft(table, written, folders, stored)
 
     def _scan(self, table: str, version: _Version, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, version.ddl)
         paths = [f"{self.root}/{table}/data/{folder}" for folder in folders]
-        return self.spark.read.schema(version.ddl).parquet(*paths)
+        return _newest(self.spark.read.schema(version.ddl).parquet(*paths), version)
+
+    def _version_path(self, table: str, number: int) -> str:
+        return f"{self.root}/{table}/versions/{number:010d}.json"
 
     def _latest(self, table: str) -> _Version | None:
-        versions = f"{self.root}/{table}/versions"
-        name = self._files.last_name(f"{versions}/*.json")
-        return name and _Version(**json.loads(self._files.read_text(f"{versions}/{name}")))
+        """Versions have no gaps, so a few probes from the last one seen replace listing them all."""
+        number, stride = self._seen_versions.get(table, 0), 1
+        while stride:
+            if self._files.exists(self._version_path(table, number + stride)):
+                number, stride = number + stride, 2 * stride
+            else:
+                stride //= 2
+        self._seen_versions[table] = number
+        if number == 0:
+            return None
+        return _Version(**json.loads(self._files.read_text(self._version_path(table, number))))
 
     def _current(self, table: str) -> _Version:
         version = self._latest(table)
@@ -201,10 +283,25 @@ class Warehouse:
             version = self._latest(table) or _Version()
             yield version
             version.number += 1
-            path = f"{self.root}/{table}/versions/{version.number:010d}.json"
+            path = self._version_path(table, version.number)
             self._files.create_text(path, json.dumps(asdict(version)))
 
 
+def _newest(rows: DataFrame, version: _Version) -> DataFrame:
+    if not version.newest_per:
+        return rows
+    *key, change_number = version.newest_per
+    return first_per_key(rows, key, -F.col(change_number))
+
+
+def _holding(version: _Version, n_batches: int) -> list[str]:
+    return [write for write, count in version.batch_counts.items() if count == n_batches]
+
+
+def _without(folders: list[str], writes: Collection[str | None]) -> list[str]:
+    return [folder for folder in folders if _write_of(folder) not in writes]
+
+
 def _month(column: str) -> Column:
     return F.coalesce(F.trunc(F.to_date(column), "month").cast("string"), F.lit("none"))
 

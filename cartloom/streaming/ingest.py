@@ -1,5 +1,7 @@
 """Typing CSV records as they arrive. Each is judged alone, so keys and parents aren't checked."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,11 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from cartloom.layers.raw import QUARANTINE_DDL
 from cartloom.operators.csv_typing import FAULTS, typed_records
 from cartloom.operators.relational import union_all
-from cartloom.runtime.scratch import materialize
+from cartloom.runtime.scratch import materialized
 from cartloom.runtime.threads import map_concurrently
 from cartloom.schema import SOURCE_TABLES, Table
 from cartloom.sources.csv_records import CsvRecords
-from cartloom.sources.warehouse import Warehouse
+from cartloom.sources.warehouse import Batch, Warehouse
 from cartloom.streaming.plumbing import into_warehouse
 
 STREAM_QUARANTINE = "ingested_quarantine"
@@ -27,18 +29,21 @@ def ingest_records(warehouse: Warehouse, records: DataFrame) -> DataStreamWriter
     for table in SOURCE_TABLES:
         warehouse.create(ingested_table(table), f"record_id bigint, file_name string, {table.ddl}")
 
-    def store(batch: DataFrame, label: str) -> None:
-        source = CsvRecords(materialize(batch, warehouse.spark))
-        split = source.by_table(SOURCE_TABLES)
-
-        def store_sound_records(table: Table) -> DataFrame:
-            typed = materialize(typed_records(split[table], table))
-            warehouse.append(ingested_table(table), typed.where(F.isnull("fault")), label)
-            return typed.select("record_id", F.col("fault").alias("reason")).dropna()
-
-        faults = map_concurrently(warehouse.spark, store_sound_records, SOURCE_TABLES)
-        faulty = source.rows.join(union_all(faults.values()), "record_id")
-        warehouse.append(STREAM_QUARANTINE, faulty, label)
+    def store(rows: DataFrame, batch: Batch) -> None:
+        with materialized(rows, warehouse.spark) as arrived, ExitStack() as scratch:
+            source = CsvRecords(arrived)
+            split = source.by_table(SOURCE_TABLES)
+
+            def store_sound_records(table: Table) -> DataFrame:
+                typing = materialized(typed_records(split[table], table), warehouse.spark)
+                typed = scratch.enter_context(typing)
+                warehouse.append_batch(ingested_table(table), typed.where(F.isnull("fault")), batch)
+                return typed.select("record_id", F.col("fault").alias("reason")).dropna()
+
+            if tables := set(SOURCE_TABLES).difference(source.absent_tables()):
+                faults = map_concurrently(warehouse.spark, store_sound_records, tables)
+                faulty = source.rows.join(union_all(faults.values()), "record_id")
+                warehouse.append_batch(STREAM_QUARANTINE, faulty, batch)
 
     return into_warehouse(records, warehouse, "ingest", "append", store)
 

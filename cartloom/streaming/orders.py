@@ -6,10 +6,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cartloom.functions.orders import is_canceled, purchase_day
 from cartloom.operators.changes import CHANGE_ORDER
+from cartloom.operators.facts import item_totals
 from cartloom.operators.staging import stage_items
-from cartloom.runtime.scratch import materialize
-from cartloom.sources.warehouse import Warehouse
-from cartloom.streaming.plumbing import into_table, into_warehouse
+from cartloom.runtime.scratch import materialized
+from cartloom.sources.warehouse import Batch, Warehouse
+from cartloom.streaming.lookups import StaticLookup
+from cartloom.streaming.plumbing import into_warehouse
 from cartloom.streaming.repeats import drop_repeats
 
 DAILY_SALES = "daily_sales"
@@ -19,34 +21,47 @@ ORDER_STATES = "order_states"
 def daily_sales(warehouse: Warehouse, orders: DataFrame, items: DataFrame) -> DataStreamWriter:
     """Keep each purchase day's orders and revenue current; a late order corrects its own day.
 
-    ``items`` is static. Orders and their lines are counted from separate rows, since an inner join
-    lets Spark send a small batch to the lines, where an outer join would shuffle all lines for
-    every batch. The state holds one row per day.
+    ``items`` is static, and is read once to total each order's lines. A batch looks up the totals
+    of its own orders, and adds them to the stored table, which has one row per day.
     """
+    figures = ["n_orders", "n_canceled_orders", "n_items", "gross_revenue"]
+    warehouse.create(
+        DAILY_SALES,
+        "order_date date, n_orders bigint, n_canceled_orders bigint, n_items bigint, "
+        "gross_revenue decimal(31,2)",
+    )
+    per_order = item_totals(stage_items(items)).select("order_id", "n_items", "order_gross_value")
+    totals = StaticLookup(warehouse, "order_totals", per_order, "order_id")
+    is_sale = ~F.col("canceled")
+
+    def store(rows: DataFrame, batch: Batch) -> None:
+        if warehouse.has_batch(DAILY_SALES, batch):
+            return
+        with materialized(rows, warehouse.spark) as arrived:
+            additions = arrived.join(totals.rows_for(arrived), "order_id", "left").select(
+                "order_date",
+                is_sale.cast("bigint"),
+                (~is_sale).cast("bigint"),
+                F.when(is_sale, F.zeroifnull("n_items")),
+                F.when(is_sale, F.zeroifnull("order_gross_value")),
+            )
+            so_far = warehouse.read(DAILY_SALES)
+            sums = [F.sum(name).cast(so_far.schema[name].dataType).alias(name) for name in figures]
+            days = so_far.union(additions).groupBy("order_date").agg(*sums)
+            warehouse.replace(DAILY_SALES, days, batch=batch)
+
     orders = orders.select(
         "order_id", purchase_day().alias("order_date"), is_canceled().alias("canceled")
     )
-    lines = orders.join(stage_items(items).select("order_id", "item_total"), "order_id")
-    is_line, is_sale = F.isnotnull("item_total"), ~F.col("canceled")
-    days = (
-        lines.unionByName(orders, allowMissingColumns=True)
-        .groupBy("order_date")
-        .agg(
-            F.count_if(~is_line & is_sale).alias("n_orders"),
-            F.count_if(~is_line & ~is_sale).alias("n_canceled_orders"),
-            F.sum(F.when(is_sale, is_line.cast("int"))).alias("n_items"),
-            F.sum(F.when(is_sale, F.zeroifnull("item_total"))).alias("gross_revenue"),
-        )
-        .withColumn("gross_revenue", F.col("gross_revenue").cast("decimal(31,2)"))
-    )
-    return into_table(days, warehouse, DAILY_SALES)
+    return into_warehouse(orders, warehouse, DAILY_SALES, "append", store)
 
 
 def order_states(warehouse: Warehouse, updates: DataFrame) -> DataStreamWriter:
     """Keep every order's latest status and its numbers of changes and of late changes.
 
     Repeats are dropped by ``update_id``. The latest change is a plain maximum, which tasks combine
-    before the shuffle, so neither arrival order nor an order with very many changes matters.
+    before the shuffle, so neither arrival order nor an order with very many changes matters. A
+    batch only appends the states that it changed; reading the table gives each order's newest.
     """
     is_late = F.col("received_at") > F.col("changed_at") + F.expr("interval 24 hours")
     states = (
@@ -67,9 +82,11 @@ def order_states(warehouse: Warehouse, updates: DataFrame) -> DataStreamWriter:
             "n_late_updates",
         )
     )
-    warehouse.create_like(ORDER_STATES, states, by_month="last_changed_at")
+    warehouse.create_like(ORDER_STATES, states, newest_per=["order_id", "n_updates"])
 
-    def store(changed: DataFrame, _: str) -> None:
-        warehouse.upsert(ORDER_STATES, materialize(changed, warehouse.spark), ["order_id"])
+    def store(rows: DataFrame, batch: Batch) -> None:
+        # Spark's state advances only if the rows are computed, even for a batch that is stored.
+        with materialized(rows, warehouse.spark) as changed:
+            warehouse.append_batch(ORDER_STATES, changed, batch)
 
     return into_warehouse(states, warehouse, ORDER_STATES, "update", store)

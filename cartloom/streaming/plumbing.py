@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from cartloom.runtime.filesystem import FileSystem
 from cartloom.runtime.session import recommended_settings
 from cartloom.schema import Table
-from cartloom.sources.warehouse import Warehouse
+from cartloom.sources.warehouse import Batch, Warehouse
 
 # Takes the warehouse and one streaming DataFrame per input table.
 Stream = Callable[..., DataStreamWriter]
@@ -39,13 +39,13 @@ def into_warehouse(
     warehouse: Warehouse,
     name: str,
     output_mode: str,
-    store: Callable[[DataFrame, str], object],
+    store: Callable[[DataFrame, Batch], object],
 ) -> DataStreamWriter:
-    """A writer that calls ``store`` with each batch and a label that only its repeats share."""
+    """A writer that calls ``store`` with the rows of each batch, and which batch that is."""
     return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/streams/checkpoints/{name}")
-        .foreachBatch(lambda batch, batch_id: store(batch, f"{name}/{batch_id}"))
+        .foreachBatch(lambda rows, number: store(rows, Batch(name, number)))
     )
 
 
@@ -81,7 +81,7 @@ def backfill(
     files = FileSystem(warehouse.spark, warehouse.root)
     waiting = {table: f"{warehouse.root}/streams/backfill/{table.name}" for table in history}
     for table, rows in history.items():
-        if not files.has_match(waiting[table]):
+        if not files.exists(waiting[table]):
             draft = f"{waiting[table]}.{uuid4().hex}.draft"
             dealt = rows.withColumn("delivery", F.floor(F.rand(seed=0) * n_deliveries))
             dealt.write.partitionBy("delivery").parquet(draft)
@@ -91,6 +91,6 @@ def backfill(
     for number in range(n_deliveries):
         for table in history:
             delivery = f"{waiting[table]}/delivery={number}"
-            if files.has_match(delivery):
+            if files.exists(delivery):
                 files.move(delivery, f"{inbox(warehouse, table)}/backfill-{number}")
         drain(warehouse, writer)

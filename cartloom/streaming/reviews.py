@@ -14,9 +14,10 @@ from cartloom.functions.orders import (
 )
 from cartloom.operators.calendar import dates_around
 from cartloom.operators.reviews import negative_windows, reviews_per_seller_day
-from cartloom.runtime.scratch import materialize
+from cartloom.runtime.scratch import materialized
 from cartloom.runtime.threads import map_concurrently
-from cartloom.sources.warehouse import Warehouse
+from cartloom.sources.warehouse import Batch, Warehouse
+from cartloom.streaming.lookups import StaticLookup
 from cartloom.streaming.plumbing import into_table, into_warehouse
 from cartloom.streaming.repeats import drop_repeats
 
@@ -58,26 +59,35 @@ def seller_alerts(
 
     A late review can raise an alert for a past week, or withdraw one. So that no week's state has
     to be held for good, each batch appends its counts per seller and day to a table, and the weeks
-    that it touches are recounted from there. ``items`` is static.
+    that it touches are recounted from there. ``items`` is static, and is read once.
     """
     counts_ddl = "n_reviews bigint, n_negative bigint"
     warehouse.create(_SELLER_DAYS, f"seller_id string, day date, {counts_ddl}", by_month="day")
     warehouse.create(
         SELLER_ALERTS, f"seller_id string, window_start date, {counts_ddl}", by_month="window_start"
     )
+    pairs = items.select("order_id", "seller_id").distinct()
+    sellers = StaticLookup(warehouse, "order_sellers", pairs, "order_id")
+    reach = window_days - 1
+    is_calm = 2 * F.col("n_negative") <= F.col("n_reviews")
 
-    def store(batch: DataFrame, label: str) -> None:
-        counts = reviews_per_seller_day(materialize(batch, warehouse.spark), items)
-        new = warehouse.append(_SELLER_DAYS, counts, label)
-        reach = window_days - 1
+    def touched_windows(new: DataFrame) -> DataFrame:
+        """Counts only grow, so a window that once had enough negative reviews is among these."""
         nearby = warehouse.read_around(_SELLER_DAYS, new.select("day"), reach, reach)
         seller_days = nearby.join(new, "seller_id", "left_semi")
         windows = negative_windows(seller_days, window_days, min_negative)
         touched_starts = dates_around(new.select("day"), reach, 0).toDF("window_start")
-        changed = materialize(windows.join(touched_starts, "window_start", "left_semi"))
-        # Counts only grow, so a window that once had enough negative reviews is always among these.
-        is_calm = 2 * F.col("n_negative") <= F.col("n_reviews")
-        warehouse.upsert(SELLER_ALERTS, changed, ["seller_id", "window_start"], delete_if=is_calm)
+        return windows.join(touched_starts, "window_start", "left_semi")
+
+    def store(rows: DataFrame, batch: Batch) -> None:
+        spark = warehouse.spark
+        with (
+            materialized(rows, spark) as arrived,
+            materialized(reviews_per_seller_day(arrived, sellers.rows_for(arrived)), spark) as new,
+        ):
+            warehouse.append_batch(_SELLER_DAYS, new, batch)
+            with materialized(touched_windows(new), spark) as changed:
+                warehouse.upsert(SELLER_ALERTS, changed, ["seller_id", "window_start"], is_calm)
 
     scores = reviews.where(has_valid_score()).select("order_id", _ANSWERED, "review_score")
     return into_warehouse(scores, warehouse, SELLER_ALERTS, "append", store)
@@ -104,19 +114,20 @@ def reviewed_orders(
             "order_id", "review_id", _PURCHASED, _ANSWERED, "review_score", "delivered_late"
         )
 
-    def store(batch: DataFrame, label: str) -> None:
-        batch = materialize(batch, warehouse.spark)
-        new_orders = batch.where(F.isnotnull(_PURCHASED)).select(orders.columns)
-        new_reviews = batch.where(F.isnotnull(_ANSWERED)).select(reviews.columns)
-        # The pairs are stored first, so a batch is never among the seen rows while it is matched.
-        if not warehouse.has_label(REVIEWED_ORDERS, label):
-            answers, purchases = new_reviews.select(_ANSWERED), new_orders.select(_PURCHASED)
-            all_orders = warehouse.read_around(_SEEN_ORDERS, answers, max_days, 0).union(new_orders)
-            old_reviews = warehouse.read_around(_SEEN_REVIEWS, purchases, 0, max_days)
-            matched = pairs(all_orders, new_reviews).union(pairs(new_orders, old_reviews))
-            warehouse.append(REVIEWED_ORDERS, matched, label)
-        seen = [(_SEEN_ORDERS, new_orders), (_SEEN_REVIEWS, new_reviews)]
-        map_concurrently(warehouse.spark, lambda side: warehouse.append(*side, label), seen)
+    def match(new_orders: DataFrame, new_reviews: DataFrame) -> DataFrame:
+        answers, purchases = new_reviews.select(_ANSWERED), new_orders.select(_PURCHASED)
+        all_orders = warehouse.read_around(_SEEN_ORDERS, answers, max_days, 0).union(new_orders)
+        old_reviews = warehouse.read_around(_SEEN_REVIEWS, purchases, 0, max_days)
+        return pairs(all_orders, new_reviews).union(pairs(new_orders, old_reviews))
+
+    def store(rows: DataFrame, batch: Batch) -> None:
+        with materialized(rows, warehouse.spark) as arrived:
+            new_orders = arrived.where(F.isnotnull(_PURCHASED)).select(orders.columns)
+            new_reviews = arrived.where(F.isnotnull(_ANSWERED)).select(reviews.columns)
+            # The pairs are stored first, so a batch is never among the seen rows when it is matched.
+            warehouse.append_batch(REVIEWED_ORDERS, match(new_orders, new_reviews), batch)
+            seen = [(_SEEN_ORDERS, new_orders), (_SEEN_REVIEWS, new_reviews)]
+            map_concurrently(warehouse.spark, lambda side: warehouse.append_batch(*side, batch), seen)
 
     warehouse.create_like(_SEEN_ORDERS, orders, by_month=_PURCHASED)
     warehouse.create_like(_SEEN_REVIEWS, reviews, by_month=_ANSWERED)

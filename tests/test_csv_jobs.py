@@ -1,6 +1,7 @@
 """The jobs that read CSV records agree with a plain-Python version of the rules."""
 
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 
@@ -12,7 +13,7 @@ from cartloom.plans.marts.jobs import fact_daily_orders
 from cartloom.plans.quality import jobs as quality
 from cartloom.plans.streams.jobs import stream_csv_ingest
 from cartloom.schema import CUSTOMERS, GEOLOCATION, ORDERS, PRODUCTS, SELLERS, SOURCE_TABLES
-from tests.csv_model import Database, read_records
+from tests.csv_model import Database, read_records, split
 from tests.support import assert_same_rows, read_rows, run_specification, write_exports
 
 APPENDED_TABLES = {
@@ -24,6 +25,7 @@ APPENDED_TABLES = {
     loading.load_reviews: [CUSTOMERS, ORDERS, schema.REVIEWS],
 }
 JOBS = [
+    quality.check_source_files,
     quality.check_not_null,
     quality.check_types,
     quality.check_primary_key,
@@ -98,7 +100,45 @@ def test_reload_leaves_nothing_of_the_earlier_load(runs, records, loaded):
     n_records = Counter(record.table for record in records)
     sizes = [(table.name, n_records[table], len(loaded.rows[table])) for table in SOURCE_TABLES]
     expected = [(name, source, stored, source == stored) for name, source, stored in sizes]
-    assert_same_rows(runs[loading.reload_and_reconcile].rows, expected)
+    run = runs[loading.reload_and_reconcile]
+    assert_same_rows(run.rows, expected)
+    # The earlier load's points have no key that would refuse them, so only emptying removes them.
+    assert len(run.warehouse.unused_folders(GEOLOCATION.name)) == 1
+
+
+def test_audit_traces_rows_and_money_through_the_layers(runs, records, loaded):
+    expected = []
+    for table in SOURCE_TABLES:
+        money = [field.name for field in table.fields if field.kind == schema.MONEY]
+        given, stored = [r.values for r in records if r.table == table], loaded.rows[table]
+        totals = {"rows": (len(given), len(stored))}
+        if money:
+            totals["amount"] = [
+                sum(row.get(name) or 0 for row in rows for name in money) for rows in (given, stored)
+            ]
+        for measure, (source, raw) in totals.items():
+            in_marts = table in (ORDERS, schema.ITEMS) or measure == "amount"
+            for layer, before in [("raw", source), ("staging", raw), *[("marts", raw)] * in_marts]:
+                figures = Decimal(before), Decimal(raw), before == raw
+                expected.append((layer, table.name, measure, *figures))
+    assert_same_rows(runs[loading.audit_warehouse].rows, expected)
+
+
+def test_delivery_check_judges_every_file_and_table(runs, data_dir, records):
+    tables, n_records = {t.name: t for t in SOURCE_TABLES}, Counter(r.file for r in records)
+    rows = sorted(read_rows(data_dir, schema.CSV_RECORDS), key=lambda row: -row["record_id"])
+    headers = {(row["entity"], row["file_name"]): row["header_line"] for row in rows}
+    expected = [(name, "", 0, [], [], "missing_file") for name in tables.keys() - dict(headers.keys())]
+    for file, header in headers.items():
+        if table := tables.get(file[0]):
+            names = split(header.removeprefix("\ufeff"))
+            surplus = {name for name in names if names.count(name) > table.columns.count(name)}
+            is_bad = surplus or set(table.required_columns) - set(names)
+            findings = sorted(set(table.columns) - set(names)), sorted(surplus)
+            expected.append((*file, n_records[file], *findings, "bad_header" if is_bad else "ok"))
+        else:
+            expected.append((*file, 0, [], [], "unassigned"))
+    assert_same_rows(runs[quality.check_source_files].rows, expected)
 
 
 def test_stopped_load_ends_like_an_unbroken_one(runs, data_dir, loaded):
@@ -153,6 +193,10 @@ def test_points_keep_repeats_and_get_ascending_ids(runs, data_dir, loaded):
     assert len({row.geolocation_id for row in points if row.geolocation_id > 0}) == len(points)
     assert [row.appended for row in points] == [False] * len(earlier) + [True] * len(appended)
 
+    target = runs[loading.load_geolocation].warehouse.root
+    again = loading.load_geolocation(runs.spark, data_dir, target).collect()
+    assert_same_rows((row[1:] for row in again), earlier + 2 * appended)
+
 
 def test_streamed_records_are_judged_one_by_one(runs, records):
     outcomes = Counter((record.file, record.fault) for record in records)

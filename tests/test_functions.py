@@ -71,7 +71,6 @@ def test_written_records_split_back_into_their_fields(spark, records, quoting):
 
     lines = list(map(line, records))
     assert apply(spark, csv_fields.split_fields, lines) == records
-    assert apply(spark, csv_fields.count_fields, lines) == list(map(len, records))
     first_lines = [text.partition("\n")[0] for text in lines]
     continues = apply(spark, csv_fields.ends_inside_quotes, first_lines)
     assert continues == ["\n" in text for text in lines]

@@ -1,11 +1,15 @@
 """Loading plain CSV files. Their content, including the faulty lines, is made up for the tests."""
 
+import csv
 import gzip
+import io
 import logging
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import pairwise
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -18,7 +22,7 @@ from cartloom.operators.integrity import ConstraintViolation
 from cartloom.runtime.filesystem import FileSystem
 from cartloom.runtime.scratch import materialize
 from cartloom.schema import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, REVIEWS, SELLERS
-from cartloom.sources.csv_folder import CsvFolder
+from cartloom.sources.csv_folder import CsvFolder, table_of
 from cartloom.sources.csv_records import CsvRecords
 from cartloom.sources.exports import read_export
 from tests.support import assert_same_rows, settings
@@ -61,9 +65,10 @@ def source(spark, folder):
     return CsvFolder(spark, folder)
 
 
-@pytest.fixture(params=[2**30, 0], ids=["as csv", "as lines"])
+@pytest.fixture(params=["128m", "40"], ids=["whole files", "tiny blocks"])
 def either_reader(spark, folder, request):
-    return CsvFolder(spark, folder, max_unsplit_bytes=request.param)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield CsvFolder(spark, folder)
 
 
 @pytest.fixture
@@ -162,7 +167,7 @@ def test_one_large_file_is_read_by_many_tasks(spark, folder, like_a_cluster, cit
     lines = ["seller_state,seller_city,seller_zip_code_prefix,seller_id"]
     lines += [f'SP,"{city}",{number},s{number}' for number in range(3000)]
     (folder / "sellers 1+1%.csv").write_bytes("\n".join(lines).encode())
-    source = CsvFolder(spark, folder, max_unsplit_bytes=8192)
+    source = CsvFolder(spark, folder)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
         typed = typed_records(source.by_table([SELLERS])[SELLERS], SELLERS)
         with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
@@ -179,25 +184,80 @@ def test_compressed_files_are_read_and_absent_ones_reported(folder, either_reade
     records = either_reader.by_table([REVIEWS, ORDERS])
     from_plain, from_compressed = typed_records(records[REVIEWS], REVIEWS).collect()
     assert from_plain[1:] == from_compressed[1:]
-    assert records[ORDERS].isEmpty() and "matches *orders*.csv" in caplog.text
+    assert records[ORDERS].isEmpty() and "shop_orders: no file" in caplog.text
+    assert "bestellungen.csv" in caplog.text
 
 
 def test_stray_quote_in_an_unquoted_field_is_text(folder, either_reader):
     write_file(folder, "sellers 1+1%.csv", SELLERS, 's1,1,d"Oeste,RJ\ns2,1,b,SP')
+    write_file(folder, "sellers 2.csv", SELLERS, 's3,1,5" tall,RJ\ns4,1,"two\nlines",SP')
     sellers = typed_records(either_reader.by_table([SELLERS])[SELLERS], SELLERS).collect()
-    assert sorted(row.seller_city for row in sellers) == ["b", 'd"Oeste']
+    assert sorted(row.seller_city for row in sellers) == ['5" tall', "b", 'd"Oeste', "two\nlines"]
+
+
+@pytest.mark.parametrize("block_bytes", ["128m", "150"])
+def test_records_are_those_of_a_sequential_parser(spark, tmp_path, block_bytes):
+    random = Random(1)
+    pieces = ['"', '""', ',"', '",', "a", ",", "\n", "\n", "\r\n", "\r", "\nplain" * 40]
+    texts = {f"sellers {n}.csv": "id\n" + "".join(random.choices(pieces, k=90)) for n in range(4)}
+    expected = []
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+        lines = io.StringIO(text, newline="").readlines()
+        reader = csv.reader(lines)
+        records = ("".join(lines[a:b]) for a, b in pairwise([reader.line_num for _ in reader]))
+        expected += [(name, "id", record.rstrip("\r\n")) for record in records if record.strip()]
+    small = {
+        "spark.sql.files.maxPartitionBytes": block_bytes,
+        "spark.sql.files.maxPartitionNum": "8",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    with settings(spark, small):
+        found = CsvFolder(spark, tmp_path).as_records()
+    assert [row[2:] for row in sorted(found.collect())] == expected
+
+
+def test_very_wide_record_and_long_foreign_name_leave_the_load_intact(spark, raw, tmp_path):
+    header, foreign = ",".join(SELLERS.columns), "продавцы_выгрузка_за_январь_2024" * 9 + ".csv"
+    files = {foreign: "s1,1,a,SP", "wide.csv": "s2,1,a,SP" + ',"x"' * 21_000, "z/.csv": "s3,1,a,SP"}
+    rows = [(i, SELLERS.name, name, header, text) for i, (name, text) in enumerate(files.items())]
+    records = CsvRecords(spark.createDataFrame(rows, schema.CSV_RECORDS.ddl))
+    report = raw.load(records.write_folder(str(tmp_path / "parts")), [SELLERS]).report.collect()
+    outcomes = {row.file_name: (row.n_records, row.n_rows, row.reason) for row in report}
+    assert outcomes == {foreign: (1, 1, None), "wide.csv": (1, 0, "malformed"), "z/.csv": (1, 1, None)}
+
+
+def test_source_text_is_scanned_once(folder, source):
+    records = source.by_table([SELLERS, REVIEWS])
+    for name in FILES:
+        (folder / name).write_bytes(b"")
+    assert [rows.count() for rows in records.values()] == [1, 1]
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("products_by_category.csv", schema.PRODUCTS),
+        ("product_category_name_translation.csv", schema.CATEGORIES),
+        ("items_2.csv.gz", ITEMS),
+        ("ORDERS.CSV", ORDERS),
+        ("orders.json", None),
+        ("notes.csv", None),
+    ],
+)
+def test_each_file_belongs_to_at_most_one_table(name, table):
+    assert table_of(name) is table
 
 
 def test_long_files_are_laid_out_in_parts_that_read_back_the_same(spark, awkward_dir, tmp_path):
     records = CsvRecords(read_export(spark, awkward_dir, schema.CSV_RECORDS))
     laid_out = records.write_folder(str(tmp_path / "parts"), records_per_part=4)
-    assert len(list(tmp_path.glob("parts/entity=order_reviews/part=00*"))) > 2
-    direct, *from_files = (
-        typed_records(source.by_table([REVIEWS])[REVIEWS], REVIEWS)
-        for source in (records, laid_out, CsvFolder(spark, laid_out.path, max_unsplit_bytes=0))
+    parts = tmp_path.glob("parts/*/part=order_reviews-*")
+    assert max(Counter(part.name.split("-")[1] for part in parts).values()) > 2
+    direct, from_files = (
+        typed_records(source.by_table([REVIEWS])[REVIEWS], REVIEWS) for source in (records, laid_out)
     )
-    for typed in from_files:
-        assert_same_rows(typed.collect(), direct.select(typed.columns).collect())
+    assert_same_rows(from_files.collect(), direct.select(from_files.columns).collect())
 
 
 @pytest.mark.parametrize("line_breaks", ["", "\r\n"])
@@ -245,6 +305,40 @@ def test_command_line_builds_and_queries_a_warehouse(spark, folder, warehouse, c
         assert cli.main(["load", str(wrong_folder), warehouse.root, "--replace"]) == 1
     assert sizes(RawLayer(warehouse)) == SIZES
 
+    def exit_codes():
+        commands = (["reconcile"], ["audit", "--strict"])
+        return [cli.main([*command, str(folder), warehouse.root]) for command in commands]
+
+    stored_files = set(Path(warehouse.root).rglob("*"))
+    assert exit_codes() == [0, 0]
+    write_file(folder, "sellers 2.csv", SELLERS, "s2,1,a,SP")
+    assert exit_codes() == [1, 1]
+    assert set(Path(warehouse.root).rglob("*")) == stored_files
+
+
+def test_a_missing_file_is_refused_before_anything_is_emptied(raw, source, folder, caplog):
+    raw.load(source, [CUSTOMERS])
+    (folder / "order_reviews.csv").rename(folder / "opinions.csv")
+    for command in (["load", "--replace"], ["load", "--strict"], ["build", "--strict"]):
+        assert cli.main([*command, str(folder), raw.warehouse.root]) == 1
+    assert caplog.text.count("no source file for order_reviews") == 3
+    with pytest.raises(FileNotFoundError, match="order_reviews"):
+        raw.load(source, strict=True)
+    assert sizes(raw) == [1, 0, 0, 0, 0, 0, 0, 0, 0]
+
+
+def test_command_line_checks_a_delivery(spark, folder, tmp_path):
+    (folder / "notes.txt").write_text("no table takes this")
+    assert cli.main(["check", str(folder), "--strict"]) == 0
+    (folder / "sellers [2].csv").write_text("seller_id,seller_id,phone\na,b,c\n")
+    (folder / "orders.csv").write_text("")
+    assert cli.main(["check", str(folder), "--strict", "--output", str(tmp_path / "out")]) == 1
+    assert sorted(spark.read.parquet(str(tmp_path / "out")).where("verdict != 'ok'").collect()) == [
+        ("", "notes.txt", 0, [], [], "unassigned"),
+        ("sellers", "sellers [2].csv", 1, sorted(SELLERS.columns[1:]), ["phone", "seller_id"], "bad_header"),
+        ("shop_orders", "orders.csv", 0, sorted(ORDERS.columns), [""], "bad_header"),
+    ]
+
 
 def test_command_line_lists_and_runs_jobs(spark, sample_dir, tmp_path, capsys):
     assert cli.main(["jobs"]) == 0

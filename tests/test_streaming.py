@@ -13,11 +13,22 @@ from cartloom import schema
 from cartloom.plans import specification
 from cartloom.plans.streams import jobs
 from cartloom.runtime.filesystem import FileSystem
+from cartloom.runtime.scratch import scratch_path
+from cartloom.sources.exports import read_export
+from cartloom.sources.warehouse import Batch, Warehouse
 from cartloom.streaming import orders, reviews
 from cartloom.streaming.ingest import STREAM_QUARANTINE
+from cartloom.streaming.lookups import StaticLookup
 from cartloom.streaming.plumbing import drain, inbox, read_inbox
 from tests.csv_model import read_records
-from tests.support import arrow_table, assert_same_rows, frame, named, run_specification
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    frame,
+    named,
+    run_specification,
+    write_exports,
+)
 
 
 @pytest.fixture
@@ -119,3 +130,45 @@ def test_repeated_ingest_batch_keeps_each_record_once(
         jobs.stream_csv_ingest(spark, awkward_dir, warehouse.root)
     files = jobs.stream_csv_ingest(spark, awkward_dir, warehouse.root).collect()
     assert sum(sum(file[2:]) for file in files) == len(read_records(awkward_dir))
+
+
+def test_many_batches_leave_few_folders_and_a_small_manifest(spark, warehouse):
+    warehouse.create("counts", "key bigint, n bigint", newest_per=["key", "n"])
+    for number in [*range(18), 17]:
+        change = spark.range(number, number + 1).selectExpr("id % 3 AS key", "id AS n")
+        warehouse.append_batch("counts", change, Batch("stream", number))
+    reopened = Warehouse(spark, warehouse.root).read("counts")
+    assert sorted(reopened.collect()) == [(0, 15), (1, 16), (2, 17)]
+    assert len({Path(file).parent for file in reopened.inputFiles()}) == 3
+    assert max(file.stat().st_size for file in Path(warehouse.root).rglob("*.json")) < 800
+
+
+@pytest.mark.parametrize(
+    ("stream", "result", "table"),
+    [
+        (orders.daily_sales, orders.DAILY_SALES, schema.ORDERS),
+        (reviews.seller_alerts, reviews.SELLER_ALERTS, schema.REVIEWS),
+    ],
+)
+def test_batches_read_no_raw_lines_and_leave_no_scratch(
+    spark, warehouse, tmp_path, stream, result, table
+):
+    exports = write_exports(tmp_path / "exports", order_items=[{"price": "7"}])
+    writer = stream(warehouse, read_inbox(warehouse, table, 1), read_export(spark, exports, schema.ITEMS))
+    Path(exports, "order_items.parquet").write_bytes(b"")
+    for number in range(5):
+        pq.write_table(arrow_table(table, [{}]), Path(inbox(warehouse, table), f"{number}.parquet"))
+    scratch = Path(scratch_path(spark).removeprefix("file:")).parent
+    before = set(scratch.iterdir())
+    drain(warehouse, writer)
+    assert set(scratch.iterdir()) == before
+    assert {row[-1] for row in warehouse.read(result).collect()} in ({5}, {5 * 7})
+
+
+def test_lookup_reads_only_the_buckets_of_a_batch(spark, warehouse):
+    squares = spark.range(1000).selectExpr("id", "id * id AS square")
+    found = StaticLookup(warehouse, "squares", squares, "id", bucket_rows=50).rows_for(spark.range(7, 8))
+    for file in Path(warehouse.root).rglob("*.parquet"):
+        if 7 not in pq.ParquetFile(file).read()["id"].to_pylist():
+            file.write_bytes(b"")
+    assert found.collect() == [(7, 49)]
