@@ -10,6 +10,7 @@ from cartloom.layers.staging import staged
 from cartloom.operators.changes import latest_changes, status_periods
 from cartloom.operators.facts import order_facts
 from cartloom.operators.staging import stage_orders
+from cartloom.runtime.scratch import materialize
 from cartloom.schema import ORDER_UPDATES, ORDERS
 from cartloom.sources.exports import read_export
 from cartloom.sources.warehouse import Warehouse
@@ -27,9 +28,10 @@ def upsert_orders(spark: SparkSession, data_dir: str, target: str | None = None)
 
 
 def refresh_marts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Apply the feed to the marts, and return the daily facts, flagging the recomputed days.
+    """Apply the feed to the marts, and return the daily facts, flagging the days that it touches.
 
-    Marts that ``target`` doesn't hold yet are first built from the exports.
+    Marts that ``target`` doesn't hold yet are first built from the exports. The flag follows from
+    the exports and the feed alone, so a repeated refresh returns the same rows.
     """
     warehouse = Warehouse(spark, target)
     read_raw = partial(read_export, spark, data_dir)
@@ -37,8 +39,10 @@ def refresh_marts(spark: SparkSession, data_dir: str, target: str | None = None)
     if not warehouse.exists(marts.DIM_DATE):
         marts.store_marts(warehouse, order_facts(orders, *children))
 
-    changed_orders = stage_orders(latest_changes(read_raw(ORDER_UPDATES)))
-    days = marts.refresh_marts(warehouse, changed_orders, *children)
+    changed_orders = materialize(stage_orders(latest_changes(read_raw(ORDER_UPDATES))))
+    marts.refresh_marts(warehouse, changed_orders, *children)
+    days_left = orders.join(changed_orders, "order_id", "left_semi").select("order_date")
+    days = days_left.union(changed_orders.select("order_date")).distinct()
     return (
         warehouse.read(marts.FACT_DAILY_ORDERS)
         .join(days.withColumn("refreshed", F.lit(True)), "order_date", "left")

@@ -1,5 +1,6 @@
 """The marts on a case worked out by hand, and their upkeep from the change feed."""
 
+import logging
 from datetime import date
 from decimal import Decimal
 from functools import partial
@@ -9,10 +10,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cartloom.layers import current_orders, marts
-from cartloom.layers.staging import staged
+from cartloom.layers.staging import STAGING_TABLES, staged
 from cartloom.operators.facts import order_facts
 from cartloom.operators.integrity import ConstraintViolation
 from cartloom.operators.staging import stage_orders
+from cartloom.plans import all_jobs
 from cartloom.plans.changes.jobs import refresh_marts, upsert_orders
 from cartloom.plans.marts.jobs import build_marts, fact_daily_orders, fact_orders
 from cartloom.schema import ORDER_UPDATES, ORDERS
@@ -131,6 +133,27 @@ def test_refresh_moves_orders_even_if_it_was_cut_short(spark, shop_dir, warehous
         assert sorted(row.day for row in warehouse.read(marts.DIM_DATE).collect()) == [28, 29, 30]
 
 
+def test_repeated_refresh_still_flags_the_day_that_an_order_left(spark, warehouse, tmp_path):
+    columns = "order_id order_purchase_timestamp"
+    orders = named(columns, ("a", "2024-01-01"), ("b", "2024-01-01"), ("c", "2024-01-02"))
+    updates = named(columns, ("b", "2024-01-05"))
+    data_dir = write_exports(tmp_path / "exports", shop_orders=orders, order_updates=updates)
+    first, second = (sorted(refresh_marts(spark, data_dir, warehouse.root).collect()) for _ in "12")
+    assert first == second and [row.refreshed for row in second] == [True, False, True]
+
+
+def test_builds_log_each_table_and_warn_of_unknown_categories(spark, tmp_path, caplog):
+    data_dir = write_exports(tmp_path, shop_orders=[{}], products=[{"product_category_name": "x"}])
+    with caplog.at_level(logging.INFO, "cartloom"):
+        for job in ("build_staging", "build_marts"):
+            all_jobs()[job](spark, data_dir)
+    with_a_row = ("stg_orders", "stg_products", *MARTS)
+    for name in (*STAGING_TABLES, *MARTS):
+        assert f"built {name} with {int(name in with_a_row)} rows" in caplog.messages
+    (warning,) = (record.message for record in caplog.records if record.levelname == "WARNING")
+    assert "1" in warning and "categor" in warning
+
+
 def test_feed_in_reversed_batches_ends_like_a_full_rebuild(spark, awkward_dir, warehouse, tmp_path):
     read = partial(read_export, spark, awkward_dir)
     orders, *children = (staged(name, read) for name in marts.MART_INPUTS)
