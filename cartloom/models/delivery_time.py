@@ -27,8 +27,8 @@ REGULARIZATION = 0.001
 # A seller's own record counts half once they have delivered this many orders.
 SELLER_PRIOR_ORDERS = 10
 
-# No prediction exceeds this, however extreme an order's measures are.
-_MAX_DAYS = 3650.0
+# The exponential of anything greater would overflow a double.
+_MAX_LOG_DAYS = 709.0
 
 
 def order_features(
@@ -90,12 +90,12 @@ class DeliveryTimeModel:
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Add ``predicted_days`` to rows of ``order_features``."""
-        days = F.expm1(F.col("prediction") + F.zeroifnull("seller_effect"))
-        bounded = F.greatest(F.lit(0.0), F.least(F.lit(_MAX_DAYS), days))
+        log_days = F.col("prediction") + F.zeroifnull("seller_effect")
+        days = F.expm1(F.greatest(F.lit(0.0), F.least(F.lit(_MAX_LOG_DAYS), log_days)))
         return (
             self.regression.transform(_with_inputs(features))
             .join(self.seller_effects, "seller_id", "left")
-            .select(*features.columns, bounded.alias("predicted_days"))
+            .select(*features.columns, days.alias("predicted_days"))
         )
 
 

@@ -13,7 +13,7 @@ from cartloom.runtime.scratch import materialize
 _PREFIXES_PER_TASK = 5_000
 # More than the default, because the first steps mostly pick far-off stray prefixes.
 _SEEDING_STEPS = 5
-_MAX_ITERATIONS = 500
+_MAX_ITERATIONS = 5_000
 
 
 def demand_zones(
@@ -48,6 +48,8 @@ def demand_zones(
         tol=1e-6,
         solver="row",
     ).fit(points)
+    if model.summary.numIter >= _MAX_ITERATIONS:
+        raise ArithmeticError(f"the zones have not settled after {_MAX_ITERATIONS} iterations")
     zone_lat, zone_lng = zip(*(centre.tolist() for centre in model.clusterCenters()), strict=True)
     return model.transform(points).select(
         *prefixes.columns,

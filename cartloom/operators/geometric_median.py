@@ -7,7 +7,6 @@ points into their mean never increases that sum. A group is finished once the ex
 centre is within the tolerance of the bound; only the others take another pass.
 """
 
-import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +19,6 @@ from cartloom.runtime.scratch import materialize
 from cartloom.runtime.session import recommended_settings
 from cartloom.runtime.shipping import runs_in_tasks
 
-log = logging.getLogger(__name__)
-
 # A cell's width as a share of its distance from the centre.
 _CELL_WIDTH = 2 * np.pi / 256
 # Distances below this don't matter.
@@ -33,12 +30,13 @@ _CELLS_PER_PORTION = 20_000
 
 
 def geometric_medians(
-    points: DataFrame, key: str, x: str, y: str, tolerance: float = 0.0005, max_passes: int = 12
+    points: DataFrame, key: str, x: str, y: str, tolerance: float = 0.0005, max_passes: int = 100
 ) -> DataFrame:
     """Per ``key``: ``n_points``, a location ``x``, ``y``, and the ``mean_distance`` to it.
 
     That mean exceeds the least possible by at most the share ``tolerance``, plus less than a
-    millionth. The coordinates are treated as plane ones, and must be finite.
+    millionth. The coordinates are treated as plane ones, and must be finite. No location is
+    returned unproven: should ``max_passes`` not be enough, the call raises ``ArithmeticError``.
     """
     points = points.select(key, x, y).toDF("key", "x", "y")
     centres = materialize(
@@ -59,8 +57,7 @@ def geometric_medians(
             break
         centres = unfinished.select("key", "next_x", "next_y", "bound").toDF(*centres.columns)
     else:
-        log.warning("%d medians are not proven to be within the tolerance", unfinished.count())
-        results.append(unfinished)
+        raise ArithmeticError(f"{unfinished.count()} medians are unproven after {max_passes} passes")
     medians = union_all(results).select("key", "n_points", "centre_x", "centre_y", "mean_distance")
     return medians.toDF(key, "n_points", x, y, "mean_distance")
 

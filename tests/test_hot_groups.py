@@ -132,7 +132,7 @@ def assert_are_medians(rows, groups):
         assert np.allclose(np.clip((x, y), points.min(axis=0), points.max(axis=0)), (x, y), 0, 1e-6)
 
 
-def test_geometric_medians_of_difficult_shapes(spark, caplog):
+def test_geometric_medians_of_difficult_shapes(spark):
     random = np.random.default_rng(1)
 
     def blob(n, centre, spread):
@@ -156,7 +156,13 @@ def test_geometric_medians_of_difficult_shapes(spark, caplog):
     rows = [{"key": key, "x": float(x), "y": float(y)} for key in groups for x, y in groups[key]]
     medians = geometric_medians(spark.createDataFrame(pa.Table.from_pylist(rows)), "key", "x", "y")
     assert_are_medians(medians.collect(), groups)
-    assert "not proven" not in caplog.text
+
+
+def test_an_unproven_median_is_never_returned(spark):
+    corners = [(1, 0.0, 0.0), (1, 1.0, 0.0), (1, 0.0, 1.0)]
+    triangle = spark.createDataFrame(corners, "key int, x double, y double")
+    with pytest.raises(ArithmeticError, match="1 medians are unproven"):
+        geometric_medians(triangle, "key", "x", "y", max_passes=1)
 
 
 def test_robust_locations_use_the_finite_points(spark, data_dir):
