@@ -1,72 +1,72 @@
 """Predicting a review's score and sentiment from its message alone.
 
-One naive Bayes model over the five scores serves both. It trains in a fixed number of scans, where
-an iterative learner would need dozens.
+One naive Bayes model over the five scores serves both. It is a table of counts with a row for every
+term, made in one scan and applied by a join, so its vocabulary has no limit.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartloom.functions.orders import SCORES_BY_SENTIMENT
 from cartloom.functions.text import words
 from cartloom.models.training import new_model_path, training_cutoff
+from cartloom.operators.relational import lookup
 from cartloom.operators.reviews import labelled_reviews
 from cartloom.runtime.scratch import materialize
 from cartloom.sources.run_log import Run, RunLog
 from cartloom.sources.warehouse import Warehouse
 
-MIN_REVIEWS_PER_TERM = 3
-
 # How far the choice of a sentiment makes up for the imbalance of the classes: with 0 the rare
 # neutral class is mostly missed, and with 1 it is predicted too often.
 CLASS_BALANCING = 0.5
+# The uses that every term is assumed to have had in a score of average size.
+SMOOTHING = 1.0
+
+_SCORES = range(1, 6)
+# Every message counts as having this term, whose counts are thus those of all reviews.
+_ANY = ""
 
 
 @dataclass(frozen=True)
 class ReviewTextModel:
-    stages: PipelineModel
+    """``counts`` has each ``term``, and as ``n_<score>`` the reviews of each score that use it."""
+
+    counts: DataFrame
 
     @classmethod
-    def train(cls, examples: DataFrame, min_reviews: int = MIN_REVIEWS_PER_TERM) -> ReviewTextModel:
+    def train(cls, examples: DataFrame) -> ReviewTextModel:
         """Learn from the ``review_comment_message`` and ``review_score`` of one or more rows."""
-        pipeline = Pipeline(
-            stages=[
-                StringIndexer(inputCol="review_score", outputCol="_label"),
-                CountVectorizer(
-                    inputCol="_terms", outputCol="_used", minDF=min_reviews, binary=True
-                ),
-                NaiveBayes(featuresCol="_used", labelCol="_label"),
-            ]
-        )
-        return cls(pipeline.fit(_with_terms(examples)))
+        uses = examples.withColumn("term", F.explode(F.array_append(_terms(), _ANY)))
+        by_score = (F.count_if(F.col("review_score") == s).alias(f"n_{s}") for s in _SCORES)
+        return cls(materialize(uses.groupBy("term").agg(*by_score)))
 
     @classmethod
-    def load(cls, path: str) -> ReviewTextModel:
-        return cls(PipelineModel.load(path))
+    def load(cls, spark: SparkSession, path: str) -> ReviewTextModel:
+        return cls(spark.read.parquet(path))
 
     def save(self, path: str) -> None:
-        self.stages.save(path)
+        self.counts.write.parquet(path)
 
     def predict(self, reviews: DataFrame) -> DataFrame:
         """Add the expected ``predicted_score``, a ``predicted`` class and its ``confidence``."""
-        labels, vectorizer, bayes = self.stages.stages
-        scores = [int(label) for label in labels.labels]
-        scored = bayes.transform(vectorizer.transform(_with_terms(reviews)))
-        scored = scored.withColumn("_chances", vector_to_array("probability"))
-        chances = {score: F.col("_chances")[index] for index, score in enumerate(scores)}
-        priors = {score: F.exp(F.lit(float(bayes.pi[index]))) for index, score in enumerate(scores)}
+        n_reviews = self.counts.where(F.col("term") == _ANY).first()
+        priors = {score: n for score in _SCORES if (n := n_reviews[f"n_{score}"])}
+        keyed = reviews.withColumn("_message", F.md5(F.array_join(_terms(), " ")))
+        scored = lookup(keyed, self._evidence(keyed, list(priors)), "_message").withColumns(
+            {f"_odds_{s}": F.zeroifnull(f"_odds_{s}") + math.log(n) for s, n in priors.items()}
+        )
+        likeliest = F.array_max(F.array(*(f"_odds_{score}" for score in priors)))
+        relative = {score: F.exp(F.col(f"_odds_{score}") - likeliest) for score in priors}
+        chances = {score: odds / sum(relative.values()) for score, odds in relative.items()}
 
         verdicts = []
         for name, members in SCORES_BY_SENTIMENT.items():
-            if seen := [score for score in members if score in scores]:
+            if seen := [score for score in members if score in priors]:
                 chance = sum(chances[score] for score in seen)
                 merit = chance / sum(priors[score] for score in seen) ** CLASS_BALANCING
                 verdicts.append(F.struct(merit, F.lit(name).alias("name"), chance.alias("chance")))
@@ -79,6 +79,22 @@ class ReviewTextModel:
             _clamped(verdict["chance"], 0.0, 1.0).alias("confidence"),
         )
 
+    def _evidence(self, keyed: DataFrame, scores: list[int]) -> DataFrame:
+        """Per distinct ``_message``, the log of how much likelier its terms are under each score.
+
+        A term's rate in a score is smoothed towards its overall rate, so a rare term says little.
+        """
+        terms = self.counts.where(F.col("term") != _ANY)
+        sizes = terms.agg(*(F.zeroifnull(F.sum(f"n_{score}")) + 1 for score in scores)).first()
+        overall, prior = sum(F.col(f"n_{score}") for score in scores), SMOOTHING * len(scores)
+        evidence = [
+            F.sum(F.log((F.col(f"n_{s}") * (sum(sizes) / size) + prior) / (overall + prior)))
+            for s, size in zip(scores, sizes, strict=True)
+        ]
+        messages = keyed.select("_message", _terms().alias("terms")).distinct()
+        uses = messages.withColumn("term", F.explode("terms")).join(terms, "term")
+        return uses.groupBy("_message").agg(*evidence).toDF("_message", *(f"_odds_{s}" for s in scores))
+
 
 def train_and_test_sentiment(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:
     """Train on the oldest 80% of reviews, save the model, log its F1, and classify the rest."""
@@ -127,25 +143,22 @@ def _train_and_predict(
 
     is_training = F.col("review_creation_date") <= cutoff
     n_training = examples.where(is_training).count()
-    min_reviews = min(MIN_REVIEWS_PER_TERM, n_training)
-    model = ReviewTextModel.train(examples.where(is_training), min_reviews)
+    model = ReviewTextModel.train(examples.where(is_training))
     path = new_model_path(warehouse, name)
     model.save(path)
     params = {
         "model_path": path,
         "cutoff": cutoff.isoformat(),
         "n_training": n_training,
-        "min_reviews_per_term": min_reviews,
+        "smoothing": SMOOTHING,
         "class_balancing": CLASS_BALANCING,
     }
     held_out = model.predict(examples.where(~is_training)).drop("review_comment_message")
     return materialize(held_out), params
 
 
-def _with_terms(reviews: DataFrame) -> DataFrame:
-    """Every message also gets the empty term, so that the vocabulary is never empty."""
-    message = F.coalesce("review_comment_message", F.lit(""))
-    return reviews.withColumn("_terms", F.array_append(words(message), ""))
+def _terms() -> Column:
+    return F.array_distinct(words(F.coalesce("review_comment_message", F.lit(""))))
 
 
 def _clamped(value: Column, low: float, high: float) -> Column:

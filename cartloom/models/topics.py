@@ -4,22 +4,22 @@ Left alone, a topic model of reviews mostly rediscovers praise and complaint. So
 leaves out the words whose use depends on the score, along with the very common and the very rare.
 That takes no stop list, and works in any language.
 
-One scan then sums the vocabulary's co-occurrence matrix, whose size doesn't depend on the number of
-reviews. Its leading eigenvectors, rotated until each has few large entries, are the topics (Rohe
-and Zeng, 2023), and the gap after their eigenvalues tells how many there are.
+The leading eigenvectors of the words' co-occurrence matrix, rotated until each has few large
+entries, are the topics (Rohe and Zeng, 2023), and the gap after their eigenvalues tells how many
+there are. Neither the words nor the topics are limited in number.
 """
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartloom.functions.orders import has_valid_score
 from cartloom.functions.text import words
-from cartloom.operators.reviews import labelled_reviews
+from cartloom.models.word_space import leading_vectors, matrix_sum, times
+from cartloom.operators.relational import empty_frame
+from cartloom.operators.reviews import latest_reviews
 from cartloom.runtime.scratch import materialize
+from cartloom.runtime.shipping import runs_in_tasks
 from cartloom.sources.run_log import Run, RunLog
 from cartloom.sources.warehouse import Warehouse
 
@@ -31,8 +31,7 @@ _MIN_REVIEWS_PER_WORD = 5
 _MAX_SHARE_OF_REVIEWS = 0.25
 # The chi-square statistic per use, beyond what chance explains, that makes a word an opinion.
 _MAX_SCORE_DEPENDENCE = 0.25
-_MAX_TOPICS = 30
-_ROTATION_STEPS = 100
+_ROTATION_TOLERANCE = 1e-3
 
 
 def discover_topics(
@@ -40,54 +39,59 @@ def discover_topics(
     reviews: DataFrame,
     n_topics: int | None = None,
     n_top_words: int = 10,
-    vocabulary_size: int = 1_000,
+    min_strength: float = 0.25,
 ) -> DataFrame:
     """Per topic: its ``top_words``, and the number, share and mean score of its reviews.
 
-    Reviews without any topic word aren't counted. The words' weights are stored as a table for
-    ``leading_topics``, and the run is logged.
+    Every review with a message counts once; those without any topic word are under the null topic.
+    Without ``n_topics``, a topic must be ``min_strength`` times as marked as the strongest. The
+    words' weights are stored as a table for ``leading_topics``, and the run is logged.
     """
-    used_words = F.array_distinct(words(F.col("review_comment_message"))).alias("words")
-    labelled = labelled_reviews(reviews)
-    documents = materialize(labelled.select("review_id", "review_score", used_words))
-    n_documents = documents.count()
-    vocabulary = _subject_words(documents, n_documents, vocabulary_size)
-    weights = _topic_weights(_co_occurrences(documents, vocabulary), n_topics)
-    word_at, topic_at = np.nonzero(weights)
-    entries = {
-        "topic": topic_at.astype(np.int32),
-        "word": pa.array(vocabulary, pa.string()).take(word_at),
-        "weight": weights[word_at, topic_at],
-    }
-    topic_words = warehouse.replace(TOPIC_WORDS, warehouse.spark.createDataFrame(pa.table(entries)))
-    params = {"n_topics": n_topics, "vocabulary_size": vocabulary_size}
-    metrics = {"n_reviews": n_documents, "n_words": len(vocabulary), "n_topics": weights.shape[1]}
-    RunLog(warehouse).record(Run(MODEL_NAME, params, metrics))
-
+    documents = materialize(
+        latest_reviews(reviews, "review_id")
+        .where(F.isnotnull("review_comment_message"))
+        .select(
+            "review_id",
+            F.when(has_valid_score(), F.col("review_score")).alias("review_score"),
+            F.array_distinct(words(F.col("review_comment_message"))).alias("words"),
+        )
+    )
+    uses = materialize(_uses_in_company(documents, _subject_words(documents)))
+    topic_words = warehouse.replace(TOPIC_WORDS, _topic_words(uses, n_topics, min_strength))
     sizes = materialize(
         leading_topics(documents, topic_words)
         .groupBy("topic")
         .agg(F.count("*").alias("n_reviews"), F.avg("review_score").alias("avg_score"))
     )
-    by_weight = F.sort_array(F.collect_list(F.struct("weight", "word")), asc=False)
-    described = topic_words.groupBy("topic").agg(
-        F.array_join(F.slice(by_weight["word"], 1, n_top_words), " ").alias("top_words")
+    n_documents = documents.count()
+    found = topic_words.agg(F.count("*").alias("n_words"), F.count_distinct("topic").alias("n_topics"))
+    params = {"n_topics": n_topics, "min_strength": min_strength}
+    metrics = {"n_reviews": n_documents} | found.first().asDict()
+    RunLog(warehouse).record(Run(MODEL_NAME, params, metrics))
+
+    rank = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("weight"), "word"))
+    by_rank = F.sort_array(F.collect_list(F.struct("rank", "word")))
+    described = (
+        topic_words.withColumn("rank", rank)
+        .where(F.col("rank") <= n_top_words)
+        .groupBy("topic")
+        .agg(F.array_join(by_rank["word"], " ").alias("top_words"))
     )
-    return described.join(sizes, "topic").select(
+    return sizes.join(described, "topic", "left").select(
         "topic",
-        "top_words",
+        F.coalesce("top_words", F.lit("")).alias("top_words"),
         "n_reviews",
-        (F.col("n_reviews") / sizes.agg(F.sum("n_reviews")).scalar()).alias("review_share"),
+        (F.col("n_reviews") / n_documents).alias("review_share"),
         "avg_score",
     )
 
 
 def leading_topics(documents: DataFrame, topic_words: DataFrame) -> DataFrame:
-    """``documents`` with the ``topic`` that their ``words`` weigh most in, in place of those."""
+    """``documents`` with the ``topic`` that their ``words`` weigh most in, if any, in their place."""
     document = documents.drop("words").columns
     return (
-        documents.withColumn("word", F.explode("words"))
-        .join(topic_words, "word")
+        documents.withColumn("word", F.explode_outer("words"))
+        .join(topic_words, "word", "left")
         .groupBy(*document, "topic")
         .agg(F.sum("weight").alias("weight"))
         .groupBy(*document)
@@ -95,8 +99,8 @@ def leading_topics(documents: DataFrame, topic_words: DataFrame) -> DataFrame:
     )
 
 
-def _subject_words(documents: DataFrame, n_documents: int, size: int) -> list[str]:
-    """The ``size`` most used words that are neither filler nor tied to particular scores."""
+def _subject_words(documents: DataFrame) -> DataFrame:
+    """Every ``word`` that is neither filler nor tied to particular scores."""
     uses = materialize(
         documents.select("review_score", F.explode("words").alias("word"))
         .groupBy("word")
@@ -106,46 +110,59 @@ def _subject_words(documents: DataFrame, n_documents: int, size: int) -> list[st
         )
     )
     n = F.col("n")
-    overall = uses.agg(*(F.sum(f"n_{score}") / F.sum(n) for score in _SCORES)).first()
-    chi_square = sum(
-        (F.col(f"n_{score}") - n * share) ** 2 / (n * share)
+    n_scored = sum(F.col(f"n_{score}") for score in _SCORES)
+    overall = uses.agg(*(F.try_divide(F.sum(f"n_{s}"), F.sum(n_scored)) for s in _SCORES)).first()
+    deviations = [
+        F.try_divide((F.col(f"n_{score}") - n_scored * share) ** 2, n_scored * share)
         for score, share in zip(_SCORES, overall, strict=True)
         if share
-    )
+    ]
+    chi_square = F.zeroifnull(sum(deviations, F.lit(0)))
     is_neutral = (chi_square - (len(_SCORES) - 1)) / n < _MAX_SCORE_DEPENDENCE
-    is_telling = n.between(_MIN_REVIEWS_PER_WORD, _MAX_SHARE_OF_REVIEWS * n_documents)
-    most_used = uses.where(is_neutral & is_telling).orderBy(n.desc(), "word").limit(size)
-    return [row.word for row in most_used.select("word").collect()]
-
-
-def _co_occurrences(documents: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """How often two different words share a review. Long reviews count less for each pair."""
-    if not vocabulary:
-        return np.zeros((0, 0))
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts")
-    counts = vectorizer.transform(documents)
-    vectors = Normalizer(inputCol="counts", outputCol="vector").transform(counts).select("vector")
-    gram = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors), numCols=len(vocabulary))
-    together = gram.computeGramianMatrix().toArray()
-    return together - np.diag(together.diagonal())
-
-
-def _topic_weights(together: np.ndarray, n_topics: int | None) -> np.ndarray:
-    """A words-by-topics matrix in which each word has weight in one topic at most."""
-    if not together.any():
-        return np.zeros((len(together), 0))
-    # Adding the mean degree keeps a few rare words from forming a topic by chance.
-    degrees = together.sum(axis=1) + together.sum(axis=1).mean()
-    strengths, directions = np.linalg.eigh(together / np.sqrt(np.outer(degrees, degrees)))
-    if n_topics is None:
-        leading = strengths[::-1][: _MAX_TOPICS + 1].clip(min=strengths[-1] / 100)
-        n_topics = int(np.argmax(leading[:-1] / leading[1:])) + 1
-
-    # The varimax rotation.
-    loadings = basis = directions[:, -n_topics:]
-    for _ in range(_ROTATION_STEPS):
-        u, _, v = np.linalg.svd(basis.T @ (loadings**3 - loadings * (loadings**2).mean(axis=0)))
-        loadings = basis @ u @ v
-    loadings = loadings * np.sign((loadings**3).sum(axis=0))
-    weights = np.where(loadings == loadings.max(axis=1, keepdims=True), loadings, 0).clip(min=0)
-    return weights[:, np.argsort(-degrees @ weights)]
+    is_telling = n.between(_MIN_REVIEWS_PER_WORD, _MAX_SHARE_OF_REVIEWS * documents.count())
+    return uses.where(is_neutral & is_telling).select("word")
+
+
+def _uses_in_company(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """A row for each ``word`` of the vocabulary in a ``review`` that has two or more of them."""
+    return (
+        documents.select(F.col("review_id").alias("review"), F.explode("words").alias("word"))
+        .join(vocabulary, "word")
+        .groupBy("review")
+        .agg(F.collect_list("word").alias("words"))
+        .where(F.size("words") > 1)
+        .select("review", F.size("words").alias("size"), F.explode("words").alias("word"))
+    )
+
+
+def _topic_words(uses: DataFrame, n_topics: int | None, min_strength: float) -> DataFrame:
+    """Each word with the one ``topic`` that it has the most ``weight`` in."""
+    if uses.isEmpty():
+        return empty_frame(uses.sparkSession, "topic int, word string, weight double")
+    vectors, n_found = leading_vectors(uses, n_topics, min_strength)
+    vectors = materialize(vectors)
+    weight = F.array_max("loadings")
+    topic = (F.array_position("loadings", weight) - 1).cast("int")
+    return (
+        vectors.withColumn("loadings", times("vector", _rotation(vectors.select("vector"), n_found)))
+        .select(topic.alias("topic"), "word", weight.alias("weight"))
+        .where(F.col("weight") > 0)
+    )
+
+
+@runs_in_tasks
+def _rotation(vectors: DataFrame, size: int) -> np.ndarray:
+    """The quartimax rotation, with each topic's large entries positive.
+
+    Every step raises the sum of the entries' fourth powers, which is bounded, so the steps end.
+    """
+    rotation, sharpness = np.eye(size), 0.0
+    while True:
+        pull = matrix_sum(vectors, lambda v, turn=rotation: v.T @ (v @ turn) ** 3, size)
+        left, gains, right = np.linalg.svd(pull)
+        rotation = left @ right
+        if gains.sum() <= sharpness * (1 + _ROTATION_TOLERANCE / size):
+            break
+        sharpness = gains.sum()
+    skew = matrix_sum(vectors, lambda v: ((v @ rotation) ** 3).sum(axis=0), size)
+    return rotation * np.where(skew < 0, -1, 1)

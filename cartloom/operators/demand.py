@@ -6,7 +6,7 @@ same dates without gaps. A window over one series is thus bounded by the calenda
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.functions.orders import is_delivered, purchase_day
@@ -105,3 +105,29 @@ def backtest_baselines(series: DataFrame) -> DataFrame:
         F.sqrt(F.avg(error * error)).alias("rmse"),
         F.try_divide(F.sum(error), F.sum("value")).alias("wape"),
     )
+
+
+def score_anomalies(series: DataFrame, n_weeks: int = 8, limit: float = 5.0) -> DataFrame:
+    """Compare each day that has ``n_weeks`` before it with the same weekday in those weeks.
+
+    ``expected`` is their median and ``spread`` their median distance from that, so that earlier
+    anomalies hardly count. ``score`` is the day's own distance in spreads of at least 1. Beyond
+    ``limit``, the ``anomaly`` is a 'spike' or a 'drop'.
+    """
+
+    def median(values: Column) -> Column:
+        ordered = F.sort_array(values)
+        return (ordered[(n_weeks - 1) // 2] + ordered[n_weeks // 2]) / 2
+
+    weeks = Window.partitionBy("series", F.weekday("date")).orderBy("date").rowsBetween(-n_weeks, -1)
+    history, expected, score = F.col("history"), F.col("expected"), F.col("score")
+    anomaly = F.when(score > limit, "spike").when(score < -limit, "drop").otherwise("none")
+    return (
+        series.withColumn("history", F.collect_list("value").over(weeks))
+        .where(F.size(history) == n_weeks)
+        .withColumn("expected", median(history))
+        .withColumn("spread", median(F.transform(history, lambda value: F.abs(value - expected))))
+        .withColumn("score", (F.col("value") - expected) / F.greatest("spread", F.lit(1)))
+        .withColumn("anomaly", anomaly)
+        .drop("history")
+    )

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartloom.models import forecasting
+from cartloom.models import forecasting, repeat_purchase
 from cartloom.operators import demand
-from cartloom.schema import ITEMS, MODEL_RUNS, ORDERS, PAYMENTS, PRODUCTS
+from cartloom.schema import CUSTOMERS, ITEMS, MODEL_RUNS, ORDERS, PAYMENTS, PRODUCTS
 from cartloom.sources.exports import read_export, read_exports
 from cartloom.sources.run_log import RunLog
 from cartloom.sources.warehouse import Warehouse
@@ -28,6 +28,20 @@ def backtest_forecast_baselines(spark: SparkSession, data_dir: str) -> DataFrame
     return errors.withColumnRenamed("series", "category")
 
 
+def detect_demand_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each category's daily units lie from their weekday's usual, with spikes and drops."""
+    scored = demand.score_anomalies(_category_series(spark, data_dir))
+    return scored.withColumnsRenamed({"series": "category", "date": "order_date", "value": "units"})
+
+
+def predict_repeat_purchase(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Train and save a model of who buys again within 90 days, and test it on the last 90."""
+    days = repeat_purchase.purchase_days(*read_exports(spark, data_dir, CUSTOMERS, ORDERS, ITEMS))
+    return repeat_purchase.train_and_test(Warehouse(spark, target), days)
+
+
 def forecast_daily_demand(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartloom import schema
-from cartloom.models import delivery_time, forecasting
+from cartloom.models import delivery_time, forecasting, repeat_purchase
 from cartloom.models.review_text import ReviewTextModel
 from cartloom.models.topics import discover_topics
 from cartloom.models.training import training_cutoff
@@ -23,7 +23,15 @@ from cartloom.plans.logistics.jobs import predict_delivery_time
 from cartloom.plans.reviews import jobs as reviews
 from cartloom.sources.exports import read_exports
 from cartloom.sources.run_log import Run, RunLog
-from tests.support import assert_same_rows, frame, named, read_rows, settings, write_exports
+from tests.support import (
+    assert_same_rows,
+    frame,
+    named,
+    read_rows,
+    run_specification,
+    settings,
+    write_exports,
+)
 
 DELIVERY_TABLES = (
     schema.ORDERS,
@@ -168,14 +176,56 @@ def test_saved_review_model_ignores_spelling_and_the_held_out(spark, warehouse,
     held_out = reviews.classify_review_sentiment(spark, data_dir, warehouse.root).collect()
     assert [row.predicted for row in held_out] == ["positive"] * 5
 
-    model = ReviewTextModel.load(last_run(warehouse)[0]["model_path"])
+    model = ReviewTextModel.load(spark, last_run(warehouse)[0]["model_path"])
     messages = [("otimo",), (" ÓTIMO ",), ("o\u0301timo",), ("novo",), ("",)]
     predicted = model.predict(spark.createDataFrame(messages, "review_comment_message string"))
-    plain, shouted, decomposed, unseen, blank = (row.predicted_score for row in predicted.collect())
+    scores = {row[:1]: row.predicted_score for row in predicted.collect()}
+    plain, shouted, decomposed, unseen, blank = map(scores.get, messages)
     assert plain == shouted == decomposed > 4
     assert unseen == blank == pytest.approx(3)
 
 
+def test_review_model_keeps_every_term(spark):
+    # The messages are made up for the test: one different word each.
+    columns = ["concat('w', id) AS review_comment_message", "1 + id % 2 * 4 AS review_score"]
+    examples = spark.range(300_000).selectExpr(*columns)
+    predicted = ReviewTextModel.train(examples).predict(examples)
+    assert predicted.where("(review_score - 3) * (predicted_score - 3) > 0").count() == 300_000
+
+
+def test_repeat_purchases_are_ranked_and_beat_any_constant(spark, large_dir, warehouse):
+    people = forecasts.predict_repeat_purchase(spark, large_dir, warehouse.root).toPandas()
+    returned, n_returned = people.bought_again, people.bought_again.sum()
+    mean_rank = people.probability.rank()[returned].mean()
+    auc = (mean_rank - (n_returned + 1) / 2) / (len(people) - n_returned)
+    assert auc >= 0.75 and last_run(warehouse)[1]["roc_auc"] == pytest.approx(auc, abs=0.01)
+    assert ((people.probability - returned) ** 2).mean() < returned.var(ddof=0)
+    histories = """
+        WITH purchases AS (
+            SELECT customer_unique_id, order_purchase_timestamp::DATE AS day,
+                   max(day) OVER () - 90 AS cutoff
+            FROM shop_orders JOIN customers USING (customer_id)
+            WHERE order_status NOT IN ('canceled', 'unavailable'))
+        SELECT customer_unique_id, count(*) FILTER (day <= cutoff) AS n_orders,
+               min(cutoff - day) FILTER (day <= cutoff), bool_or(day > cutoff)
+        FROM purchases GROUP BY ALL HAVING n_orders > 0"""
+    found = people.drop(columns="probability").itertuples(index=False)
+    assert_same_rows(found, run_specification(histories, large_dir))
+
+
+def test_purchases_after_the_cutoff_never_change_a_probability(spark, warehouse):
+    def probabilities(later):
+        rows = [(f"p{n}", date(2024, 1, 1) + timedelta(day), 1, 9.0) for n, day in earlier + later]
+        ddl = "customer_unique_id string, day date, n_orders bigint, spend double"
+        people = repeat_purchase.train_and_test(warehouse, spark.createDataFrame(rows, ddl))
+        return [row.probability for row in sorted(people.collect())]
+
+    random = Random(1)
+    earlier = [(random.randrange(150), random.randrange(271)) for _ in range(400)]
+    everyone_returns = [(person, 360 - person % 90) for person in range(200)]
+    assert probabilities([(0, 360)]) == pytest.approx(probabilities(everyone_returns), abs=1e-3)
+
+
 def test_delivery_model_beats_the_median_without_later_times(spark, large_dir, warehouse):
     result = predict_delivery_time(spark, large_dir, warehouse.root)
     params, metrics = last_run(warehouse)
@@ -256,6 +306,23 @@ def test_planted_topics_are_found_and_opinions_left_out(spark, warehouse):
     assert sum(topic.review_share for topic in topics) == pytest.approx(1)
 
 
+@pytest.mark.parametrize(("n_topics", "n_words"), [(12, 120), (40, 10)])
+def test_many_words_and_topics_are_all_recovered(spark, warehouse, n_topics, n_words):
+    # The messages are made up for the test: words of one subject, or none that is telling.
+    random = Random(1)
+    messages = ["", "unheard of", "?"] + [
+        " ".join(f"t{number % n_topics}w{word}" for word in random.sample(range(n_words), 6))
+        for number in range(6000)
+    ]
+    rows = named("review_id review_comment_message", *((str(n), m) for n, m in enumerate(messages)))
+    found = discover_topics(warehouse, frame(spark, schema.REVIEWS, rows)).orderBy("topic")
+    unassigned, *topics = found.collect()
+    assert unassigned[:4] == (None, "", 3, pytest.approx(3 / len(messages)))
+    assert [topic.n_reviews for topic in topics] == [6000 // n_topics] * n_topics
+    assert all(len({word.split("w")[0] for word in topic.top_words.split()}) == 1 for topic in topics)
+    assert last_run(warehouse)[1]["n_words"] == n_topics * n_words
+
+
 @pytest.fixture(scope="module")
 def minimal_dir(tmp_path_factory):
     """Five orders that are all delivered after the last purchase; one row in the other tables."""
@@ -274,6 +341,7 @@ def minimal_dir(tmp_path_factory):
         (forecasts.forecast_daily_demand, "forecast"),
         (forecasts.forecast_category_demand, "forecast"),
         (forecasts.tune_forecast_models, "mae"),
+        (forecasts.predict_repeat_purchase, "probability"),
         (reviews.classify_review_sentiment, "confidence"),
         (reviews.predict_review_score, "predicted_score"),
         (reviews.review_topics, "review_share"),
