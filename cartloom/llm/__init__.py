@@ -1,6 +1,6 @@
 """Operators that prepare a text corpus for training language models.
 
-They take a DataFrame of documents, with an integer ``doc_id`` and a ``text``, and share these rules:
+They take a DataFrame of documents with an integer ``doc_id`` and a ``text``, and share these rules:
 
 - Every input row comes back once, with the operator's result columns added. An input column that
   has the name of a result column is replaced; any other is carried along and never looked at.

@@ -29,14 +29,17 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
     White space collapses outside ``pre``. Blocks start a line, and paragraphs, headings, lists and
     tables have a blank line around them. List items get a bullet or number and hang below it, and
-    table cells line up in columns. Scripts, styles, comments, the head, and whatever an attribute or
+    table cells line up in columns. Scripts, styles, comments, the head, and what an attribute or
     inline style hides are left out; style sheets aren't applied.
 
     Each row is rendered alone and whole, without a shuffle, so repeated rows agree. Broken markup
     is repaired, never refused. A page that is null or shows nothing gives the empty text.
     """
     return with_computed(
-        pages, lambda chunk: [list(map(render, chunk.to_pylist()))], "text string", readable_text(html)
+        pages,
+        lambda chunk: [list(map(render, chunk.to_pylist()))],
+        "text string",
+        readable_text(html),
     )
 
 

@@ -19,7 +19,8 @@ BLOCKS = SPACED_BLOCKS | frozenset(
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
-_NEVER_SHOWN = (_RAW_TEXT - {"textarea", "xmp"}) | {*"audio canvas datalist svg template video".split()}
+_EMBEDDED = frozenset("audio canvas datalist svg template video".split())
+_NEVER_SHOWN = _EMBEDDED | (_RAW_TEXT - {"textarea", "xmp"})
 _SCOPE = CELLS | {"caption", "table", "template"}
 _TABLE_SCOPE = frozenset({"table", "template"})
 _TABLE_PARTS = CELLS | ROW_GROUPS | {"caption", "table", "tr"}
@@ -121,7 +122,8 @@ class _TreeBuilder:
         parent = self.open[-1]
         visibility = {"visible": True, "hidden": False, "collapse": False}
         visible = visibility.get(style.get("visibility"), parent.visible)
-        element = Element(tag, attributes, [], self._shows_child(parent, tag) and not hidden, visible)
+        displayed = self._shows_child(parent, tag) and not hidden
+        element = Element(tag, attributes, [], displayed, visible)
         if element.displayed:
             self._container().append(element)
         is_foreign = tag in ("math", "svg") or self._n_open["svg"]
@@ -145,7 +147,9 @@ class _TreeBuilder:
         is_folded = parent.tag == "details" and "open" not in parent.attributes
         return parent.displayed and (tag == "summary" or not is_folded)
 
-    def _close(self, tags: Collection[str], scope: Collection[str], outermost: bool = False) -> None:
+    def _close(
+        self, tags: Collection[str], scope: Collection[str], outermost: bool = False
+    ) -> None:
         """End the innermost or outermost open element with one of ``tags``, and all within it."""
         if not any(self._n_open[tag] for tag in tags):
             return

@@ -20,7 +20,7 @@ from cartloom.operators.split_window import SplitWindow
 
 
 def schedules_in_turn(documents: DataFrame, cycle: Sequence[Sequence[float]]) -> DataFrame:
-    """Each ``source``, by code point and with null last, with the next ``schedule`` of ``cycle``."""
+    """Each ``source``, by code point and null last, with the next ``schedule`` of ``cycle``."""
     sources = documents.select(_source()).distinct()
     ordered = sources.withColumn("is_null", F.isnull("source"))
     ranked = _running_sums(ordered, ["is_null", "source"], rank=F.lit(1))
@@ -76,7 +76,8 @@ def plan_mix(
     positions = F.transform(demanded, lambda middle: _moment(middle / F.col("target")))
     return (
         queued.join(demands, "queue")
-        .select("doc_id", *KEY, "source", size, "source_size", "target", positions.alias("positions"))
+        .withColumn("positions", positions)
+        .select("doc_id", *KEY, "source", "size", "source_size", "target", "positions")
         .withColumn("taken", size * F.size("positions"))
     )
 

@@ -127,7 +127,8 @@ def _n_repeat_words(words: Column) -> Column:
         return F.size(F.array_distinct(windows))
 
     def spelled_out(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", _window(words, start)).alias("words"), start.alias("start"))
+        window = F.concat_ws(" ", _window(words, start))
+        return F.struct(window.alias("words"), start.alias("start"))
 
     n_distinct = let(F.transform(words, lambda word: F.xxhash64(word)), n_distinct_windows)
     repeated_starts = let(F.sort_array(F.transform(starts, spelled_out)), _starts_of_repeats)

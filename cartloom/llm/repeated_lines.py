@@ -171,7 +171,7 @@ def _variants(suspects: DataFrame) -> DataFrame:
 
 
 def _split(ranges: DataFrame, steps_left: int) -> DataFrame:
-    """Cut ranges so that ``steps_left`` such cuts reach single positions, and hash what's outside."""
+    """Cut ranges so that ``steps_left`` cuts reach single positions, and hash what's outside."""
     line, length, high = F.col("line"), F.col("length"), F.col("high")
     width = F.ceil(F.pow(high - F.col("low") + 1, 1 - 1 / steps_left)).cast("int")
 
@@ -198,7 +198,7 @@ def _edit_distance(line: Column, other: Column) -> Column:
     Leaving out the common head and tail keeps the comparison linear in the length of the lines.
     """
     n_head, n_tail = F.col("position"), F.col("length") - F.col("position")
-    gaps = [F.substring(text, n_head + 1, F.length(text) - n_head - n_tail) for text in (line, other)]
+    gaps = [F.substring(s, n_head + 1, F.length(s) - n_head - n_tail) for s in (line, other)]
     same_head = F.left(line, n_head) == F.left(other, n_head)
     same_tail = F.right(line, n_tail) == F.right(other, n_tail)
     return F.when(same_head & same_tail, F.levenshtein(*gaps))

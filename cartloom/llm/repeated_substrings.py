@@ -92,7 +92,9 @@ def _repeated_spans(pieces: DataFrame, window: int, q: int, task_fragments: int)
     spans = [shared.where("settled").select(_SPAN), twins.select(_SPAN)]
 
     crowded = F.lit(q < window) & (F.count("*") > task_fragments)
-    undecided = variants.groupBy("bucket").agg(F.min("copies").alias("least"), crowded.alias("crowded"))
+    undecided = variants.groupBy("bucket").agg(
+        F.min("copies").alias("least"), crowded.alias("crowded")
+    )
     wanted = variants.join(store(undecided.where("least = 1")), "bucket")
     unsorted = store(_with_content(wanted, pieces))
     n_bytes = dict(unsorted.groupBy("crowded").agg(F.sum("n_bytes")).collect())

@@ -17,7 +17,7 @@ _BASE = 0x9E3779B97F4A7C15
 
 
 class Tokens(NamedTuple):
-    """Byte ranges of ``data``. Text ``i`` has the tokens from ``bounds[i]`` to ``bounds[i + 1]``."""
+    """Byte ranges of ``data``. Text ``i`` has those from ``bounds[i]`` to ``bounds[i + 1]``."""
 
     data: np.ndarray
     starts: np.ndarray

@@ -54,7 +54,7 @@ def split_into_categories(
     cues: Mapping[str, Sequence[str]] = CATEGORY_CUES,
     target: str = "toxic",
 ) -> DataFrame:
-    """Category labels where only ``target`` was marked: 1 for a toxic text with a category's cue."""
+    """Category labels where only ``target`` was marked: 1 for a toxic text with a cue for it."""
     patterns = [rf"(?i)\b({'|'.join(map(re.escape, words))})\b" for words in cues.values()]
     cued = with_computed(
         documents.select("doc_id", "text"),
@@ -64,7 +64,8 @@ def split_into_categories(
     )
     marked = F.col(target).cast("int")
     categories = [(marked * F.col(category).cast("int")).alias(category) for category in cues]
-    return labels.select("doc_id", target).join(cued, "doc_id").select("doc_id", *categories, target)
+    labelled = labels.select("doc_id", target).join(cued, "doc_id")
+    return labelled.select("doc_id", *categories, target)
 
 
 def train_toxicity_chain(

@@ -53,7 +53,7 @@ def test_every_pair_with_enough_coverage_is_found(spark, like_a_cluster, filter_
     benchmark = benchmark_of(spark, list(map(" ".join, items)))
     found = by_id(find_contamination(corpus, benchmark, filter_words=filter_words), "matches")
     assert any(expected) and not all(expected)
-    assert [{m.item_id: list(map(tuple, m.tiles)) for m in matches} for matches in found] == expected
+    assert [{m.item_id: list(map(tuple, m.tiles)) for m in row} for row in found] == expected
 
 
 def test_reordered_and_reformatted_items_are_caught(spark):

@@ -9,7 +9,7 @@ from cartloom.llm.html_text import extract_text, render
 from cartloom.llm.jobs import html_extraction, read_table
 
 LAYOUTS = {
-    "<h1>Title</h1><p>one\n  two<p>three<div>four</div>five": "Title\n\none two\n\nthree\n\nfour\nfive",
+    "<h1>Title</h1><p>one\n  two<p>three<div>4</div>5": "Title\n\none two\n\nthree\n\n4\n5",
     "un<b>broken</b> <i> words</i><br>next<br><br>far": "unbroken words\nnext\n\nfar",
     "<ul><li>a<ol start=9><li>b<br>c<li>d</ol><li>e</ul>": "* a\n  9. b\n     c\n  10. d\n* e",
     "<dl><dt>term<dd>sense<dt>other</dl>": "term\n  sense\nother",

@@ -41,7 +41,8 @@ def grouped(spark, texts: list[str | None], **options) -> list[tuple]:
 
 def test_matches_brute_force_around_the_threshold(spark):
     draw = random.Random(1)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "É", "é", "a b", "a  B\n", "b a", "x" * 99, "x" * 98 + "y"]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "É", "é", "a b", "a  B\n", "b a"]
+    texts += ["x" * 99, "x" * 98 + "y"]
     for n_shingles in (*range(1, 30), 100, 400, 3000):
         words = prose(draw, n_shingles + 4).split()
         least = -(-n_shingles * 3 // 4)

@@ -81,7 +81,8 @@ def test_the_classifier_adds_supported_spans_and_leaves_look_alikes(spark):
         "lives at 12 Imaginary Street": "lives at [address]",
         "card 4111 1111 1111 1111": "card [card]",
     }
-    harmless = ["commit 0a1b2c3d4e5f6a7b", "General Public License", "4111111111111112", "1.2.3.456"]
+    harmless = ["commit 0a1b2c3d4e5f6a7b", "General Public License"]
+    harmless += ["4111111111111112", "1.2.3.456"]
     cases |= {text: text for text in [*harmless, "Quiet Morning"]}
     draw = random.Random(1)
     corpus = [f"{prose(draw, 5)} {text} {prose(draw, 5)}" for text in cases for _ in range(15)]

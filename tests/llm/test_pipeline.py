@@ -39,14 +39,16 @@ REMOVED = {
 def folder(tmp_path_factory):
     path = tmp_path_factory.mktemp("corpus")
     pq.write_table(document_table(ROWS), path / "documents.parquet")
-    pq.write_table(pa.table({"item_id": [1, None], "text": [ITEM, None]}), path / "benchmark.parquet")
+    benchmark = pa.table({"item_id": [1, None], "text": [ITEM, None]})
+    pq.write_table(benchmark, path / "benchmark.parquet")
     return str(path)
 
 
 def each_stage_on(spark, folder: str, rows: list[tuple]) -> dict[str, list]:
-    clashing = dict.fromkeys(["kept", "removed_lines", "is_first", "contaminated", "size"], F.lit(""))
+    names = ["kept", "removed_lines", "is_first", "contaminated", "size"]
+    clashing = dict.fromkeys(names, F.lit(""))
     corpus, stages = documents(spark, rows).withColumns(clashing), dict(corpus_pipeline.STAGES)
-    return map_concurrently(spark, lambda name: stages[name](spark, corpus, folder).collect(), stages)
+    return map_concurrently(spark, lambda n: stages[n](spark, corpus, folder).collect(), stages)
 
 
 def test_each_stage_makes_its_own_decisions_on_odd_rows(spark, folder):

@@ -68,5 +68,6 @@ def test_report_matches_brute_force_and_the_labels(spark, sample_dir):
     measures = map(brute_force, texts_in(sample_dir))
     expected = [(*row, row[0] < 20 or 100 * row[4] > 30 * row[0]) for row in measures]
     assert by_id(report, *MEASURES, "base_failed") == expected
-    labelled = report.where("NOT base_failed").join(read_table(spark, sample_dir, "labels"), "doc_id")
+    labels = read_table(spark, sample_dir, "labels")
+    labelled = report.where("NOT base_failed").join(labels, "doc_id")
     assert labelled.selectExpr("avg(int(int(kept) = quality))").first()[0] > 0.99
