@@ -30,7 +30,8 @@ def audit_layers(warehouse: Warehouse, source: CsvSource) -> DataFrame:
     )
     return (
         union_all(_totals(warehouse, source))
-        .select("layer", "entity", "measure", F.lag("found").over(layers).alias("expected"), "found")
+        .withColumn("expected", F.lag("found").over(layers))
+        .select("layer", "entity", "measure", "expected", "found")
         .where(F.col("layer") != "source")
         .withColumn("passed", F.col("found") == F.col("expected"))
     )

@@ -89,7 +89,7 @@ class RawLayer:
         def store(table: Table) -> None:
             draft = self._draft(table, exports[table])
             if new_id := table.generated_id:
-                ids = draft.rows.agg(F.min(new_id).alias("first_id"), F.max(new_id).alias("last_id"))
+                ids = draft.rows.agg(F.min(new_id), F.max(new_id)).toDF("first_id", "last_id")
                 note = ids.withColumns({"entity": F.lit(table.name), "load_id": F.lit(load_id)})
                 self._note(self.warehouse.draft(_ADOPTED_IDS, note.fillna(0)), table, load_id)
             self.warehouse.publish(draft, load_id)
@@ -212,7 +212,8 @@ class RawLayer:
             # Spark would take these few names to be as large as the whole report.
             rejected = report.rows.where(~loaded).select("file_name")
             are_few = totals.get["n_rejected"] <= _MAX_BROADCAST_FILE_NAMES
-            records = records.join(F.broadcast(rejected) if are_few else rejected, "file_name", "anti")
+            rejected = F.broadcast(rejected) if are_few else rejected
+            records = records.join(rejected, "file_name", "left_anti")
         return _VettedFiles(records.select(*table.columns, "repaired"), report, **totals.get)
 
     def _store_files(self, table: Table, files: _VettedFiles, load_id: str) -> DataFrame:

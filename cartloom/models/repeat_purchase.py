@@ -28,7 +28,8 @@ _HALF_LIFE_DAYS = (15, 45, 135)
 
 def purchase_days(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per person and ``day``: their orders that weren't canceled, and what those were worth."""
-    worth = items.groupBy("order_id").agg(F.sum(F.col("price") + F.col("freight_value")).alias("spend"))
+    line_total = F.col("price") + F.col("freight_value")
+    worth = items.groupBy("order_id").agg(F.sum(line_total).alias("spend"))
     return (
         orders.where(~is_canceled())
         .join(worth, "order_id", "left")
@@ -70,13 +71,14 @@ def predict(model: LogisticRegressionModel, people: DataFrame) -> DataFrame:
 def train_and_test(warehouse: Warehouse, days: DataFrame, horizon_days: int = 90) -> DataFrame:
     """Predict the last ``horizon_days`` of ``purchase_days``, save the model and log its errors.
 
-    If the time before has no people of both outcomes to learn from, everyone gets the smoothed share
+    If the time before lacks people of either outcome to learn from, all get the smoothed share
     of returning people, and there is no model to save.
     """
     days, horizon = materialize(days), timedelta(horizon_days)
     cutoff = (days.agg(F.max("day")).first()[0] or date.max) - horizon
     label = F.col("bought_again").cast("double")
-    examples = materialize(histories(days, cutoff - horizon, horizon_days).withColumn("label", label))
+    earlier = histories(days, cutoff - horizon, horizon_days)
+    examples = materialize(earlier.withColumn("label", label))
     n_examples, n_returned = examples.agg(F.count("*"), F.count_if("bought_again")).first()
     params = {"cutoff": cutoff.isoformat(), "horizon_days": horizon_days, "n_training": n_examples}
 

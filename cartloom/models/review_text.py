@@ -93,7 +93,8 @@ class ReviewTextModel:
         ]
         messages = keyed.select("_message", _terms().alias("terms")).distinct()
         uses = messages.withColumn("term", F.explode("terms")).join(terms, "term")
-        return uses.groupBy("_message").agg(*evidence).toDF("_message", *(f"_odds_{s}" for s in scores))
+        totals = uses.groupBy("_message").agg(*evidence)
+        return totals.toDF("_message", *(f"_odds_{score}" for score in scores))
 
 
 def train_and_test_sentiment(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:

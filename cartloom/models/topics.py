@@ -64,7 +64,7 @@ def discover_topics(
         .agg(F.count("*").alias("n_reviews"), F.avg("review_score").alias("avg_score"))
     )
     n_documents = documents.count()
-    found = topic_words.agg(F.count("*").alias("n_words"), F.count_distinct("topic").alias("n_topics"))
+    found = topic_words.agg(F.count("*"), F.count_distinct("topic")).toDF("n_words", "n_topics")
     params = {"n_topics": n_topics, "min_strength": min_strength}
     metrics = {"n_reviews": n_documents} | found.first().asDict()
     RunLog(warehouse).record(Run(MODEL_NAME, params, metrics))
@@ -87,7 +87,7 @@ def discover_topics(
 
 
 def leading_topics(documents: DataFrame, topic_words: DataFrame) -> DataFrame:
-    """``documents`` with the ``topic`` that their ``words`` weigh most in, if any, in their place."""
+    """``documents`` with, in place of their ``words``, the ``topic`` that those weigh most in."""
     document = documents.drop("words").columns
     return (
         documents.withColumn("word", F.explode_outer("words"))
@@ -141,10 +141,11 @@ def _topic_words(uses: DataFrame, n_topics: int | None, min_strength: float) ->
         return empty_frame(uses.sparkSession, "topic int, word string, weight double")
     vectors, n_found = leading_vectors(uses, n_topics, min_strength)
     vectors = materialize(vectors)
+    rotation = _rotation(vectors.select("vector"), n_found)
     weight = F.array_max("loadings")
     topic = (F.array_position("loadings", weight) - 1).cast("int")
     return (
-        vectors.withColumn("loadings", times("vector", _rotation(vectors.select("vector"), n_found)))
+        vectors.withColumn("loadings", times("vector", rotation))
         .select(topic.alias("topic"), "word", weight.alias("weight"))
         .where(F.col("weight") > 0)
     )

@@ -119,7 +119,8 @@ def score_anomalies(series: DataFrame, n_weeks: int = 8, limit: float = 5.0) ->
         ordered = F.sort_array(values)
         return (ordered[(n_weeks - 1) // 2] + ordered[n_weeks // 2]) / 2
 
-    weeks = Window.partitionBy("series", F.weekday("date")).orderBy("date").rowsBetween(-n_weeks, -1)
+    same_weekday = Window.partitionBy("series", F.weekday("date"))
+    weeks = same_weekday.orderBy("date").rowsBetween(-n_weeks, -1)
     history, expected, score = F.col("history"), F.col("expected"), F.col("score")
     anomaly = F.when(score > limit, "spike").when(score < -limit, "drop").otherwise("none")
     return (

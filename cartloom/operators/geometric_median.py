@@ -57,7 +57,7 @@ def geometric_medians(
             break
         centres = unfinished.select("key", "next_x", "next_y", "bound").toDF(*centres.columns)
     else:
-        raise ArithmeticError(f"{unfinished.count()} medians are unproven after {max_passes} passes")
+        raise ArithmeticError(f"{unfinished.count()} medians are unproven after the last pass")
     medians = union_all(results).select("key", "n_points", "centre_x", "centre_y", "mean_distance")
     return medians.toDF(key, "n_points", x, y, "mean_distance")
 

@@ -75,11 +75,12 @@ def scores_by_delay(orders: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def reviews_per_seller_day(reviews: DataFrame, order_sellers: DataFrame) -> DataFrame:
-    """Per seller and answer ``day``: all and the negative reviews, given each order's sellers once."""
+    """Per seller and answer ``day``: all and the negative reviews of the seller's orders."""
     per_order = reviews.groupBy("order_id", F.to_date("review_answer_timestamp").alias("day")).agg(
         F.count("*").alias("n_reviews"), F.count_if(has_sentiment("negative")).alias("n_negative")
     )
-    return per_order.join(order_sellers, "order_id").groupBy("seller_id", "day").agg(*_review_count_sums())
+    per_seller = per_order.join(order_sellers, "order_id")
+    return per_seller.groupBy("seller_id", "day").agg(*_review_count_sums())
 
 
 def negative_windows(seller_days: DataFrame, window_days: int, min_negative: int) -> DataFrame:

@@ -39,7 +39,8 @@ def judge_files(records: DataFrame, table: Table, stored: StoredRows) -> DataFra
     findings = [records.select("file_name", fault.alias("reason"), "repaired")]
 
     def reject(offenders: DataFrame, reason: Column) -> None:
-        findings.append(offenders.select("file_name", reason, F.lit(None)).toDF(*findings[0].columns))
+        no_record = F.lit(None).alias("repaired")
+        findings.append(offenders.select("file_name", reason.alias("reason"), no_record))
 
     if table.key:
         reason = F.when(F.col("is_stored"), "key already stored").otherwise("repeated key")
@@ -66,7 +67,8 @@ def _files_with_taken_keys(records: DataFrame, stored: DataFrame, key: list[str]
     """Incoming and stored keys meet in one aggregate, which tasks combine before its shuffle."""
     row = F.monotonically_increasing_id().alias("row")
     incoming = records.dropna(subset=key).select(*key, "file_name", row)
-    first, last = (F.min(F.struct("file_name", (sign * F.col("row")).alias("row"))) for sign in (1, -1))
+    first = F.min(F.struct("file_name", "row"))
+    last = F.min(F.struct("file_name", (-F.col("row")).alias("row")))
     # The first file may keep a key that isn't stored, if its first and last row with it are one.
     is_taken = F.col("is_stored") | (F.col("first.row") != -F.col("last.row"))
     later_files = F.array_remove("files", F.col("first.file_name"))

@@ -63,7 +63,8 @@ class CsvFolder:
     def absent_tables(self, tables: Collection[Table] = SOURCE_TABLES) -> list[Table]:
         """Those of ``tables`` that have no file here."""
         if self._is_laid_out:
-            present = {row.entity for row in self._part_names().select("entity").distinct().collect()}
+            entities = self._part_names().select("entity").distinct()
+            present = {row.entity for row in entities.collect()}
         else:
             present = {table.name for table in self._assignments().values() if table}
         return [table for table in tables if table.name not in present]
@@ -71,7 +72,7 @@ class CsvFolder:
     def by_table(self, tables: Collection[Table]) -> dict[Table, DataFrame]:
         """The split records of each table."""
         records = split_records(self._scan(tables).records(), "entity")
-        return {table: records.where(records.entity == table.name).drop("entity") for table in tables}
+        return {t: records.where(records.entity == t.name).drop("entity") for t in tables}
 
     def files(self) -> DataFrame:
         """Every file's ``entity``, empty if it has none, ``header_line`` and ``n_records``."""
@@ -79,7 +80,8 @@ class CsvFolder:
         lines = self._scan(SOURCE_TABLES)
         assignments = self._assignments()
         entities = [table.name if table else "" for table in assignments.values()]
-        listed = pa.table([pa.array(names, pa.string()) for names in (entities, [*assignments])], file)
+        columns = [pa.array(names, pa.string()) for names in (entities, list(assignments))]
+        listed = pa.table(columns, file)
         sizes = lines.records().groupBy(file).agg(F.count("*").alias("n_records"))
         found = self.spark.createDataFrame(listed).join(lines.headers(), file, "full")
         return found.join(sizes, file, "left").fillna({"header_line": "", "n_records": 0})
@@ -114,9 +116,10 @@ class CsvFolder:
             return self._scan_parts(tables) if self._is_laid_out else self._scan_named_files(tables)
 
     def _scan_parts(self, tables: Collection[Table]) -> CsvLines:
-        entity, file = (F.substring_index("part", "-", n_fields) for n_fields in (1, 2))
-        text = self._text([PARTS], entity, file, "value string, part string")
-        wanted = text.where(F.col("entity").isin([table.name for table in tables]))
+        text = self._text([PARTS])
+        part = text.part if "part" in text.columns else F.lit("")
+        entity, file = (F.substring_index(part, "-", n_fields) for n_fields in (1, 2))
+        wanted = _labelled(text.where(entity.isin([table.name for table in tables])), entity, file)
         return CsvLines(wanted, lambda rows: rows.join(self._part_names(), ["entity", "file"]))
 
     def _scan_named_files(self, tables: Collection[Table]) -> CsvLines:
@@ -127,26 +130,26 @@ class CsvFolder:
         texts = [empty_frame(self.spark, _TEXT_DDL)]
         for table in tables:
             if names := [name for name in assignments if assignments[name] is table]:
-                texts.append(self._text(names, F.lit(table.name), own_name, "value string"))
+                texts.append(_labelled(self._text(names), F.lit(table.name), own_name))
             else:
                 log.warning("%s: no file in %s is named after it", table.name, self.path)
         # Spark reports a file's name as it stands in a URI, where a plus sign isn't a space.
         decoded = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
         return CsvLines(union_all(texts), lambda rows: rows.withColumn("file_name", decoded))
 
-    def _text(self, names: list[str], entity: Column, file: Column, ddl: str) -> DataFrame:
+    def _text(self, names: list[str]) -> DataFrame:
         paths = [_literal(f"{self.path}/{name}") for name in names]
-        return (
-            self.spark.read.schema(ddl)
-            .text(paths, lineSep="\n")
-            .select(
-                "value",
-                F.col("_metadata.file_path").alias("path"),
-                F.col("_metadata.file_block_start").alias("block_start"),
-                entity.alias("entity"),
-                file.alias("file"),
-            )
-        )
+        return self.spark.read.text(paths, lineSep="\n")
+
+
+def _labelled(text: DataFrame, entity: Column, file: Column) -> DataFrame:
+    return text.select(
+        "value",
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        entity.alias("entity"),
+        file.alias("file"),
+    )
 
 
 def _literal(path: str) -> str:

@@ -38,7 +38,8 @@ class CsvLines:
         blocks = with_file_name(_resolved_blocks(self._lines))
         size = Observation()
         n_bytes = F.octet_length(F.concat_ws("", "file_name", "header_line")) + _BYTES_PER_BLOCK
-        self._blocks = materialize(blocks.observe(size, F.zeroifnull(F.sum(n_bytes)).alias("bytes")))
+        total = F.zeroifnull(F.sum(n_bytes)).alias("bytes")
+        self._blocks = materialize(blocks.observe(size, total))
         self._blocks_are_few = size.get["bytes"] <= _BROADCAST_BYTES
 
         in_order = F.sort_array(F.collect_list(F.struct("block_start", "position", "line")))
@@ -60,7 +61,7 @@ class CsvLines:
         return self._blocks.groupBy("entity", "file_name").agg(header_line)
 
     def records(self) -> DataFrame:
-        """Each ``record_text`` with its file and header, ordered by ``block_start``, ``position``."""
+        """Each ``record_text`` with its file, header, ``block_start`` and ``position``."""
         whole = self._placed_lines().where(F.isnull("record") & ~F.col("blank"))
         return (
             self._rejoined.union(whole.select(self._rejoined.columns))
@@ -88,7 +89,7 @@ def _in_true_case(column: str) -> Column:
 
 
 def _marked_lines(text: DataFrame) -> DataFrame:
-    """Each line with its end, and for each case its ``record`` and whether it leaves that ``open``."""
+    """Each line with its end, and per case its ``record`` and whether it leaves that ``open``."""
     ended, line = F.concat("value", F.lit("\n")), F.col("line")
     has_bare_return = ended.contains("\r") & ended.rlike("\r[^\n]")
     lines = F.when(has_bare_return, F.split(ended, "(?<=\r)(?!\n)")).otherwise(F.array(ended))
@@ -166,7 +167,8 @@ def _resolved_blocks(lines: DataFrame) -> DataFrame:
     in_file = Window.partitionBy("path_id", "file").orderBy("block_start")
     before = in_file.rowsBetween(Window.unboundedPreceding, -1)
     from_outside, from_inside, flipped = map(F.col, ["open_outside", "open_inside", "flipped"])
-    last_set = F.last(F.when(from_outside == from_inside, from_outside != flipped), True).over(before)
+    newly_set = F.when(from_outside == from_inside, from_outside != flipped)
+    last_set = F.last(newly_set, True).over(before)
     header = F.first("leading_line", True).over(in_file)
     last_start = F.nullif(_in_true_case("record"), F.lit(_EARLIER))
     return (

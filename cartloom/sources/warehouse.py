@@ -259,7 +259,7 @@ class Warehouse:
         return f"{self.root}/{table}/versions/{number:010d}.json"
 
     def _latest(self, table: str) -> _Version | None:
-        """Versions have no gaps, so a few probes from the last one seen replace listing them all."""
+        """Versions have no gaps, so a few probes from the last one seen replace a listing."""
         number, stride = self._seen_versions.get(table, 0), 1
         while stride:
             if self._files.exists(self._version_path(table, number + stride)):

@@ -37,7 +37,8 @@ class StaticLookup:
 
     def rows_for(self, batch: DataFrame) -> DataFrame:
         """The stored rows with a key of ``batch``, read from at most one bucket per key."""
-        used = [row.bucket for row in self._with_bucket(batch).select("bucket").distinct().collect()]
+        buckets = self._with_bucket(batch).select("bucket").distinct()
+        used = [row.bucket for row in buckets.collect()]
         nearby = self._stored.where(F.col("bucket").isin(used)).drop("bucket")
         # Unlike a semi-join, an inner join lets Spark send a small batch to the stored rows.
         return nearby.join(batch.select(self._key).distinct(), self._key)

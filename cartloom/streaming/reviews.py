@@ -1,6 +1,7 @@
 """Streams of reviews."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -124,10 +125,11 @@ def reviewed_orders(
         with materialized(rows, warehouse.spark) as arrived:
             new_orders = arrived.where(F.isnotnull(_PURCHASED)).select(orders.columns)
             new_reviews = arrived.where(F.isnotnull(_ANSWERED)).select(reviews.columns)
-            # The pairs are stored first, so a batch is never among the seen rows when it is matched.
+            # Pairs are stored first, so a batch is never among the seen rows when it is matched.
             warehouse.append_batch(REVIEWED_ORDERS, match(new_orders, new_reviews), batch)
             seen = [(_SEEN_ORDERS, new_orders), (_SEEN_REVIEWS, new_reviews)]
-            map_concurrently(warehouse.spark, lambda side: warehouse.append_batch(*side, batch), seen)
+            append = partial(warehouse.append_batch, batch=batch)
+            map_concurrently(warehouse.spark, lambda side: append(*side), seen)
 
     warehouse.create_like(_SEEN_ORDERS, orders, by_month=_PURCHASED)
     warehouse.create_like(_SEEN_REVIEWS, reviews, by_month=_ANSWERED)

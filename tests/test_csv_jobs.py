@@ -114,7 +114,8 @@ def test_audit_traces_rows_and_money_through_the_layers(runs, records, loaded):
         totals = {"rows": (len(given), len(stored))}
         if money:
             totals["amount"] = [
-                sum(row.get(name) or 0 for row in rows for name in money) for rows in (given, stored)
+                sum(row.get(name) or 0 for row in rows for name in money)
+                for rows in (given, stored)
             ]
         for measure, (source, raw) in totals.items():
             in_marts = table in (ORDERS, schema.ITEMS) or measure == "amount"
@@ -128,7 +129,8 @@ def test_delivery_check_judges_every_file_and_table(runs, data_dir, records):
     tables, n_records = {t.name: t for t in SOURCE_TABLES}, Counter(r.file for r in records)
     rows = sorted(read_rows(data_dir, schema.CSV_RECORDS), key=lambda row: -row["record_id"])
     headers = {(row["entity"], row["file_name"]): row["header_line"] for row in rows}
-    expected = [(name, "", 0, [], [], "missing_file") for name in tables.keys() - dict(headers.keys())]
+    absent = set(tables).difference(entity for entity, _ in headers)
+    expected = [(name, "", 0, [], [], "missing_file") for name in absent]
     for file, header in headers.items():
         if table := tables.get(file[0]):
             names = split(header.removeprefix("\ufeff"))

@@ -224,7 +224,8 @@ def test_very_wide_record_and_long_foreign_name_leave_the_load_intact(spark, raw
     records = CsvRecords(spark.createDataFrame(rows, schema.CSV_RECORDS.ddl))
     report = raw.load(records.write_folder(str(tmp_path / "parts")), [SELLERS]).report.collect()
     outcomes = {row.file_name: (row.n_records, row.n_rows, row.reason) for row in report}
-    assert outcomes == {foreign: (1, 1, None), "wide.csv": (1, 0, "malformed"), "z/.csv": (1, 1, None)}
+    loaded, rejected = (1, 1, None), (1, 0, "malformed")
+    assert outcomes == {foreign: loaded, "wide.csv": rejected, "z/.csv": loaded}
 
 
 def test_source_text_is_scanned_once(folder, source):
@@ -255,7 +256,8 @@ def test_long_files_are_laid_out_in_parts_that_read_back_the_same(spark, awkward
     parts = tmp_path.glob("parts/*/part=order_reviews-*")
     assert max(Counter(part.name.split("-")[1] for part in parts).values()) > 2
     direct, from_files = (
-        typed_records(source.by_table([REVIEWS])[REVIEWS], REVIEWS) for source in (records, laid_out)
+        typed_records(source.by_table([REVIEWS])[REVIEWS], REVIEWS)
+        for source in (records, laid_out)
     )
     assert_same_rows(from_files.collect(), direct.select(from_files.columns).collect())
 
@@ -335,7 +337,14 @@ def test_command_line_checks_a_delivery(spark, folder, tmp_path):
     assert cli.main(["check", str(folder), "--strict", "--output", str(tmp_path / "out")]) == 1
     assert sorted(spark.read.parquet(str(tmp_path / "out")).where("verdict != 'ok'").collect()) == [
         ("", "notes.txt", 0, [], [], "unassigned"),
-        ("sellers", "sellers [2].csv", 1, sorted(SELLERS.columns[1:]), ["phone", "seller_id"], "bad_header"),
+        (
+            "sellers",
+            "sellers [2].csv",
+            1,
+            sorted(SELLERS.columns[1:]),
+            ["phone", "seller_id"],
+            "bad_header",
+        ),
         ("shop_orders", "orders.csv", 0, sorted(ORDERS.columns), [""], "bad_header"),
     ]
 

@@ -154,7 +154,8 @@ def test_batches_read_no_raw_lines_and_leave_no_scratch(
     spark, warehouse, tmp_path, stream, result, table
 ):
     exports = write_exports(tmp_path / "exports", order_items=[{"price": "7"}])
-    writer = stream(warehouse, read_inbox(warehouse, table, 1), read_export(spark, exports, schema.ITEMS))
+    items = read_export(spark, exports, schema.ITEMS)
+    writer = stream(warehouse, read_inbox(warehouse, table, max_bytes_per_batch=1), items)
     Path(exports, "order_items.parquet").write_bytes(b"")
     for number in range(5):
         pq.write_table(arrow_table(table, [{}]), Path(inbox(warehouse, table), f"{number}.parquet"))
@@ -167,7 +168,8 @@ def test_batches_read_no_raw_lines_and_leave_no_scratch(
 
 def test_lookup_reads_only_the_buckets_of_a_batch(spark, warehouse):
     squares = spark.range(1000).selectExpr("id", "id * id AS square")
-    found = StaticLookup(warehouse, "squares", squares, "id", bucket_rows=50).rows_for(spark.range(7, 8))
+    lookup = StaticLookup(warehouse, "squares", squares, "id", bucket_rows=50)
+    found = lookup.rows_for(spark.range(7, 8))
     for file in Path(warehouse.root).rglob("*.parquet"):
         if 7 not in pq.ParquetFile(file).read()["id"].to_pylist():
             file.write_bytes(b"")
