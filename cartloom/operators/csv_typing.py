@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cartloom.functions.csv_fields import null_if_token, parse_value
 from cartloom.operators.relational import union_all
+from cartloom.runtime.scratch import materialize
 from cartloom.schema import SOURCE_TABLES, TEXT, Table
 
 # The faults of a single record. The first that applies is the one reported.
@@ -88,7 +89,7 @@ def missing_required(records: DataFrame) -> DataFrame:
 
 
 def key_conflicts(records: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
-    """The keys that occur more than once among incoming records and ``stored`` tables together.
+    """The incoming keys that occur more than once in the records and the ``stored`` tables.
 
     Keys compare as typed values and are reported as text. A record counts if it has a key,
     whatever its other fields hold.
@@ -115,23 +116,23 @@ def key_conflicts(records: DataFrame, stored: Mapping[str, DataFrame]) -> DataFr
             .withColumn(part, _by_entity(key_text, index))
         )
     has_key = ~_is_malformed_for_entity() & F.isnotnull(parts[0]) & F.isnotnull(parts[1])
-    sightings = [
-        incoming.select("entity", *parts, has_key.alias("incoming"), F.lit(False).alias("stored"))
-    ]
-    for table in keyed:
-        values = [*(F.col(name).cast("string") for name in table.key), F.lit("")]
-        sightings.append(
-            stored[table.name].select(
-                F.lit(table.name).alias("entity"),
-                *(value.alias(part) for value, part in zip(values, parts, strict=False)),
-                F.lit(False).alias("incoming"),
-                F.lit(True).alias("stored"),
-            )
-        )
+    key = ["entity", *parts]
+    counted = incoming.groupBy(key).agg(F.count_if(has_key).alias("n_incoming"))
+    # Once their size is known, few incoming keys are sent to the stored ones, which stay in place.
+    new_keys = materialize(counted.where(F.col("n_incoming") > 0))
+
+    def stored_keys(table: Table) -> DataFrame:
+        values = [F.lit(table.name), *(F.col(name).cast("string") for name in table.key), F.lit("")]
+        return stored[table.name].select(values[: len(key)]).toDF(*key)
+
+    taken = union_all(map(stored_keys, keyed)).join(new_keys, key, "left_semi")
     return (
-        union_all(sightings)
-        .groupBy("entity", *parts)
-        .agg(F.count_if("incoming").alias("n_incoming"), F.count_if("stored").alias("n_stored"))
+        new_keys.unionByName(taken, allowMissingColumns=True)
+        .groupBy(key)
+        .agg(
+            F.sum("n_incoming").alias("n_incoming"),
+            F.count_if(F.isnull("n_incoming")).alias("n_stored"),
+        )
         .where(F.col("n_incoming") + F.col("n_stored") > 1)
     )
 

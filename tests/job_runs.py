@@ -6,11 +6,19 @@ from dataclasses import dataclass
 from pathlib import Path
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import StructType
 
 from cartloom.plans import Job, stores_tables
 from cartloom.sources.warehouse import Warehouse
 
 
+def assert_published_columns(job: Job, result: DataFrame) -> None:
+    """Those who read a job's result rely on the names and types in ``result_columns.txt``."""
+    lines = Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+    if ddl := dict(line.split(": ") for line in lines).get(job.__name__):
+        assert result.schema.simpleString() == StructType.fromDDL(ddl).simpleString()
+
+
 @dataclass(frozen=True)
 class JobRun:
     result: DataFrame
@@ -37,4 +45,5 @@ class JobRuns:
         warehouse = Warehouse(self.spark, self._root / job.__name__)
         options = {"target": warehouse.root} if stores_tables(job) else {}
         result = job(self.spark, self.data_dir, **options)
+        assert_published_columns(job, result)
         return JobRun(result, result.collect(), warehouse)

@@ -14,7 +14,7 @@ from cartloom.plans import all_jobs
 from cartloom.runtime.scratch import materialize, shared_folder
 from cartloom.runtime.session import RECOMMENDED_SETTINGS, recommended_settings
 from cartloom.sources.exports import read_export
-from tests.support import physical_plan, settings
+from tests.support import physical_plan, settings, stored_plans
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -28,8 +28,9 @@ def test_order_facts_shuffle_each_input_once_and_read_no_unused_text(spark, samp
 
 @pytest.mark.parametrize("name", ["check_not_null", "check_types", "check_primary_key"])
 def test_checks_of_all_entities_scan_the_records_once(spark, sample_dir, name):
-    plan = physical_plan(all_jobs()[name](spark, sample_dir))
-    assert len(re.findall("FileScan.*record_text", plan)) == 1
+    with stored_plans() as plans:
+        plans.append(physical_plan(all_jobs()[name](spark, sample_dir)))
+    assert len(re.findall("FileScan.*record_text", "".join(plans))) == 1
 
 
 @pytest.mark.parametrize("name", ["top_values", "top_products_by_category"])

@@ -1,17 +1,25 @@
-"""Every job whose result SQL can state returns exactly that result."""
+"""Every job whose result SQL can state returns exactly that result, by plans that scale."""
 
 import re
 
 import pytest
 
 from cartloom.plans import all_jobs, specification
-from tests.support import assert_same_rows, physical_plan, run_specification
+from tests.support import assert_same_rows, physical_plan, run_specification, stored_plans
 
 JOBS = [job for job in all_jobs().values() if specification(job)]
 
 
+@pytest.fixture(scope="module", autouse=True)
+def plans():
+    with stored_plans() as recorded:
+        yield recorded
+
+
 @pytest.mark.parametrize("job", JOBS)
-def test_job_matches_its_sql(runs, data_dir, job):
+def test_job_matches_its_sql(runs, data_dir, plans, job):
     run = runs[job]
     assert_same_rows(run.rows, run_specification(specification(job), data_dir, run.result.columns))
-    assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(run.result))
+    plans.append(physical_plan(run.result))
+    while plans:
+        assert not re.search("Cartesian|NestedLoop|EvalPython", plans.pop())
