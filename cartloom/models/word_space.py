@@ -28,7 +28,8 @@ def leading_vectors(
 
     ``uses`` has a row for each ``review`` and each of its ``size`` distinct words, at least two.
     Without ``n_vectors``, the widest gap decides among the eigenvalues that stand out from chance
-    and reach the share ``min_strength`` of the greatest.
+    and reach the share ``min_strength`` of the second. The first only reflects how common words
+    are, so the gap after it tells nothing.
     """
     # Long reviews count less for each pair. The mean degree keeps rare words from standing out.
     degrees = materialize(uses.groupBy("word").agg(F.sum(1 - 1 / F.col("size")).alias("degree")))
@@ -39,14 +40,14 @@ def leading_vectors(
     dimensions = max(_FIRST_DIMENSIONS, 2 * (n_vectors or 0))
     while True:
         vectors, strengths = _iterate(uses, words, dimensions)
-        floor = max(noise, min_strength * strengths[0])
-        n_strong = np.count_nonzero(strengths > floor)
-        if n_vectors or n_strong <= dimensions * 3 // 4:
+        floor = max(noise, min_strength * strengths[1])
+        if n_vectors or np.count_nonzero(abs(strengths) > floor) <= dimensions * 3 // 4:
             break
         dimensions *= 2
 
-    levels = np.append(strengths[:n_strong], floor)
-    wanted = n_vectors or (int(np.argmax(levels[:-1] / levels[1:])) + 1 if n_strong else 1)
+    levels = np.append(strengths[strengths > floor][1:], floor)
+    gaps = levels[:-1] / levels[1:]
+    wanted = n_vectors or (int(np.argmax(gaps)) + 2 if len(gaps) else 1)
     n_found = min(wanted, len(strengths))
     return vectors.select("word", F.slice("vector", 1, n_found).alias("vector")), n_found
 
@@ -90,7 +91,8 @@ def _chance_eigenvalue(uses: DataFrame) -> float:
 def _iterate(uses: DataFrame, words: DataFrame, dimensions: int) -> tuple[DataFrame, np.ndarray]:
     """Subspace iteration from pseudo-random vectors: eigenvectors and values, strongest first."""
     axes = F.sequence(F.lit(1), F.lit(dimensions))
-    vectors = words.withColumn("vector", F.transform(axes, lambda i: F.xxhash64("word", i) / 2.0**63))
+    start = F.transform(axes, lambda axis: F.xxhash64("word", axis) / 2.0**63)
+    vectors = words.withColumn("vector", start)
     for _ in range(_STEPS_PER_SIZE):
         moved = materialize(vectors.join(_multiplied(uses, vectors, dimensions), ["word", "scale"]))
         moments = matrix_sum(

@@ -23,6 +23,7 @@ from cartloom.plans.logistics.jobs import predict_delivery_time
 from cartloom.plans.reviews import jobs as reviews
 from cartloom.sources.exports import read_exports
 from cartloom.sources.run_log import Run, RunLog
+from tests.job_runs import assert_published_columns
 from tests.support import (
     assert_same_rows,
     frame,
@@ -319,10 +320,16 @@ def test_many_words_and_topics_are_all_recovered(spark, warehouse, n_topics, n_w
     unassigned, *topics = found.collect()
     assert unassigned[:4] == (None, "", 3, pytest.approx(3 / len(messages)))
     assert [topic.n_reviews for topic in topics] == [6000 // n_topics] * n_topics
-    assert all(len({word.split("w")[0] for word in topic.top_words.split()}) == 1 for topic in topics)
+    for topic in topics:
+        assert len({word.split("w")[0] for word in topic.top_words.split()}) == 1
     assert last_run(warehouse)[1]["n_words"] == n_topics * n_words
 
 
+def test_words_that_all_topics_share_do_not_merge_them(spark, sample_dir):
+    topics = reviews.review_topics(spark, sample_dir).where("topic IS NOT NULL").collect()
+    assert len(topics) == 6 and min(topic.review_share for topic in topics) > 0.05
+
+
 @pytest.fixture(scope="module")
 def minimal_dir(tmp_path_factory):
     """Five orders that are all delivered after the last purchase; one row in the other tables."""
@@ -350,6 +357,8 @@ def minimal_dir(tmp_path_factory):
     ],
 )
 def test_output_is_finite_and_not_negative_on_odd_input(spark, request, kind, job, output):
-    rows = job(spark, request.getfixturevalue(f"{kind}_dir")).collect()
+    result = job(spark, request.getfixturevalue(f"{kind}_dir"))
+    assert_published_columns(job, result)
+    rows = result.collect()
     assert all(0 <= row[output] < float("inf") for row in rows)
     assert kind != "empty" or not rows
