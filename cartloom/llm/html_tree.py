@@ -1,7 +1,7 @@
 """The visible part of an HTML page as a tree, with the tags that authors may leave out put in."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 from html import unescape
 from typing import NamedTuple
@@ -21,6 +21,8 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
 _EMBEDDED = frozenset("audio canvas datalist svg template video".split())
 _NEVER_SHOWN = _EMBEDDED | (_RAW_TEXT - {"textarea", "xmp"})
+# When one of these ends too early, the block that was opened within it goes on.
+_FORMATTING = frozenset("a b big code em font i s small span strike strong tt u".split())
 _SCOPE = CELLS | {"caption", "table", "template"}
 _TABLE_SCOPE = frozenset({"table", "template"})
 _TABLE_PARTS = CELLS | ROW_GROUPS | {"caption", "table", "tr"}
@@ -92,7 +94,7 @@ def _tokens(html: str) -> Iterator[tuple[bool, str, str]]:
 class _TreeBuilder:
     def __init__(self):
         self.open = [Element("body", {}, [])]
-        self._n_open = Counter()
+        self._depths = defaultdict(list)
 
     def add_text(self, text: str) -> None:
         parent = self.open[-1]
@@ -126,16 +128,18 @@ class _TreeBuilder:
         element = Element(tag, attributes, [], displayed, visible)
         if element.displayed:
             self._container().append(element)
-        is_foreign = tag in ("math", "svg") or self._n_open["svg"]
+        is_foreign = tag in ("math", "svg") or self._depths["svg"]
         if tag not in _VOID and not (is_foreign and attribute_text.endswith("/")):
+            self._depths[tag].append(len(self.open))
             self.open.append(element)
-            self._n_open[tag] += 1
 
     def end(self, tag: str) -> None:
-        if tag == "br" or (tag == "p" and not self._n_open["p"]):
+        if tag == "br" or (tag == "p" and not self._depths["p"]):
             self.start(tag, "")
         if tag in _TABLE_PARTS:
             self._close({tag}, _TABLE_SCOPE)
+        elif tag in _FORMATTING and self.open[-1].displayed and self.open[-1].visible:
+            self._close({tag}, () if self.open[-1].tag == tag else BLOCKS | _SCOPE)
         else:
             self._close(HEADINGS if tag in HEADINGS else {tag}, () if tag == "template" else _SCOPE)
 
@@ -151,14 +155,13 @@ class _TreeBuilder:
         self, tags: Collection[str], scope: Collection[str], outermost: bool = False
     ) -> None:
         """End the innermost or outermost open element with one of ``tags``, and all within it."""
-        if not any(self._n_open[tag] for tag in tags):
-            return
-        keep = len(self.open)
-        for depth in range(len(self.open) - 1, 0, -1):
-            tag = self.open[depth].tag
-            if tag in tags:
-                keep = depth
-            if tag in scope or (tag in tags and not outermost):
-                break
+        depths = self._innermost(tags)
+        limit = max(self._innermost(scope) if depths else [], default=0)
+        in_scope = [depth for depth in depths if depth >= limit]
+        keep = (min if outermost else max)(in_scope, default=len(self.open))
         while len(self.open) > keep:
-            self._n_open[self.open.pop().tag] -= 1
+            self._depths[self.open.pop().tag].pop()
+
+    def _innermost(self, tags: Collection[str]) -> list[int]:
+        """The depth of the innermost open element with each of ``tags``."""
+        return [self._depths[tag][-1] for tag in tags if self._depths[tag]]

@@ -12,6 +12,7 @@ LAYOUTS = {
     "<h1>Title</h1><p>one\n  two<p>three<div>4</div>5": "Title\n\none two\n\nthree\n\n4\n5",
     "un<b>broken</b> <i> words</i><br>next<br><br>far": "unbroken words\nnext\n\nfar",
     "<ul><li>a<ol start=9><li>b<br>c<li>d</ol><li>e</ul>": "* a\n  9. b\n     c\n  10. d\n* e",
+    "<b><p>one</b> line</p>": "one line",
     "<dl><dt>term<dd>sense<dt>other</dl>": "term\n  sense\nother",
     "a<pre>\n x  y\n\n<b>z</b></pre>": "a\n\n x  y\n\nz",
     "<table><caption>Sums<tr><th>item<th>n<tr><td>long name<td>12</table>": (
