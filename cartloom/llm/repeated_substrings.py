@@ -20,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.llm import tokens
@@ -28,6 +28,7 @@ from cartloom.llm.frames import KEY, attach, key_columns, store, whole_text, wit
 from cartloom.operators.relational import union_all
 
 _FIRST_DEPTH = 8
+_PIECE_WINDOWS = 1 << 18
 _FRAGMENT_WINDOWS = 512
 _SORT_BYTES = 1 << 18
 _NARROWING = 12
@@ -55,7 +56,8 @@ def remove_repeated_substrings(
     if min_bytes < _FIRST_DEPTH:
         raise ValueError(f"min_bytes must be at least {_FIRST_DEPTH}")
     content = whole_text().cast("binary")
-    pieces = documents.select(*key_columns(), F.lit(0).alias("origin"), content.alias("content"))
+    pieces = documents.select(*key_columns(), content.alias("content"))
+    pieces = pieces.select(*KEY, F.inline(_overlapping_pieces(F.col("content"), min_bytes)))
     spans = _repeated_spans(pieces, min_bytes, max(_FIRST_DEPTH, min_bytes // 3), task_fragments)
     found = spans.groupBy(*KEY).agg(F.collect_set(F.array("start", "end")).alias("removed_spans"))
     cut = with_computed(
@@ -68,6 +70,18 @@ def remove_repeated_substrings(
     return cut.withColumn("kept_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
 
 
+def _overlapping_pieces(content: Column, window: int) -> Column:
+    """A text in pieces of bounded size, such that each of its windows lies whole in just one."""
+    origins = F.sequence(F.lit(0), F.length(content), F.lit(_PIECE_WINDOWS))
+    return F.transform(
+        origins,
+        lambda origin: F.struct(
+            origin.alias("origin"),
+            F.substring(content, origin + 1, _PIECE_WINDOWS + window - 1).alias("content"),
+        ),
+    )
+
+
 def _repeated_spans(pieces: DataFrame, window: int, q: int, task_fragments: int) -> DataFrame:
     """Spans, possibly overlapping, that cover exactly the windows found twice among ``pieces``."""
     fragments = store(

@@ -30,7 +30,7 @@ _STEM_BYTES = (4, 6)
 _PENALTY = 0.1
 # The log-likelihood ratio that a feature needs, for each unit of the log of all features tested.
 _LEAST_EVIDENCE = 0.6
-_SELECTION_ROUNDS = 3
+_SELECTION_PASSES = 3
 
 
 class Link(NamedTuple):
@@ -153,13 +153,13 @@ def _fit(
 ) -> Link:
     """A link that has seen only the ``used`` texts, in choosing its words too.
 
-    Words are chosen in rounds, each for the positive texts that the link still misses. That finds
+    Words are chosen in passes, each for the positive texts that the link still misses. That finds
     those of a rare language, which are too few to stand out among all positive texts.
     """
     link = Link(np.empty(0, np.uint32), np.zeros(earlier.shape[1]), -np.inf)
     missed, negative = used & (targets >= 0.5), used & (targets < 0.5)
     lifts, new_row = {}, tokens.prefix_sums(used)
-    for _ in range(_SELECTION_ROUNDS):
+    for _ in range(_SELECTION_PASSES):
         if not missed.any():
             break
         lifts = _telling_features(bags, numbered, missed, negative) | lifts

@@ -66,6 +66,14 @@ def test_crowded_buckets_are_split_without_changing_the_result(spark, like_a_clu
     assert results(found) == brute_force(texts, 40)
 
 
+def test_a_repeat_is_found_wherever_a_long_text_is_cut(spark):
+    long_text = random.Random(5).randbytes(600_000).hex()
+    spans = [(n * 2**18 - back, n * 2**18 - back + 200) for n, back in enumerate([0, 1, 199], 1)]
+    texts = [long_text, *(long_text[start:end] for start, end in spans)]
+    found = results(remove_repeated_substrings(numbered(spark, texts)))
+    assert [removed for removed, _ in found] == [spans, *[[(0, 200)]] * 3]
+
+
 def test_repeated_rows_remove_each_other_but_not_a_namesake(spark):
     twice, once = prose(random.Random(3), 60), prose(random.Random(4), 60)
     found = remove_repeated_substrings(documents(spark, [(1, twice), (1, twice), (1, once)]))
