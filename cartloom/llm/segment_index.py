@@ -99,12 +99,23 @@ def candidate_groups(sets: DataFrame, threshold: Threshold) -> DataFrame:
     probes = store(_cheapest_probes(entries, sets.select("set_id", "spare_steps")))
     leaders = store(probes.groupBy("key", "deletion").agg(F.min("set_id").alias("leader")))
     listed = entries.select(*probes.columns, F.lit(False).alias("probes"))
-    return (
-        listed.union(probes.withColumn("probes", F.lit(True)))
-        .join(leaders, ["key", "deletion"])
-        .groupBy("leader", "set_id")
-        .agg(F.bool_or("probes").alias("probes"))
-    )
+    members = listed.union(probes.withColumn("probes", F.lit(True)))
+    return _merged(store(_memberships(members.join(leaders, ["key", "deletion"]))))
+
+
+def _memberships(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("leader", "set_id").agg(F.bool_or("probes").alias("probes"))
+
+
+def _merged(groups: DataFrame) -> DataFrame:
+    """Move each group under the least leader that any of its probers has anywhere.
+
+    Near copies probe different lists, and would else be verified in many almost equal groups.
+    """
+    least = groups.groupBy("set_id").agg(F.min("leader").alias("least"))
+    moves = groups.where("probes").join(least, "set_id").groupBy("leader").agg(F.min("least"))
+    moved = groups.join(store(moves.toDF("leader", "new_leader")), "leader")
+    return _memberships(moved.withColumn("leader", F.col("new_leader")))
 
 
 def _cheapest_probes(entries: DataFrame, spare_steps: DataFrame) -> DataFrame:
@@ -124,7 +135,8 @@ def _cheapest_probes(entries: DataFrame, spare_steps: DataFrame) -> DataFrame:
     )
     cost = F.col("n") + F.when(F.col("empty") & (F.col("n") > 0), _EMPTY_SUBSET_COST).otherwise(0)
     up_to_step = Window.partitionBy("set_id", "segment").orderBy("step")
-    costliest_first = Window.partitionBy("set_id").orderBy(F.desc("cost"), "segment", F.desc("step"))
+    of_set = Window.partitionBy("set_id")
+    costliest_first = of_set.orderBy(F.desc("cost"), "segment", F.desc("step"))
     return (
         entries.where("NOT guest")
         .join(store(lengths), "key")
