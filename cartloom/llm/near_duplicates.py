@@ -19,7 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.llm import tokens
-from cartloom.llm.frames import KEY, attach, key_columns, store, total, whole_text, with_computed
+from cartloom.llm.frames import (
+    KEY,
+    attach,
+    key_columns,
+    probably_among,
+    store,
+    total,
+    whole_text,
+    with_computed,
+)
 from cartloom.llm.key_matching import Entries, matching_entries
 from cartloom.llm.segment_index import Threshold, candidate_groups
 from cartloom.operators.components import connected_components
@@ -62,7 +71,8 @@ def group_near_duplicates(
     rows = store(described.drop("text"))
     # Texts without words stay apart, each under a digest of its own key.
     own_digest = F.concat_ws(" ", *KEY).cast("binary")
-    rows = rows.withColumn("digest", F.when(F.col("size") > 0, F.col("digest")).otherwise(own_digest))
+    has_words = F.col("size") > 0
+    rows = rows.withColumn("digest", F.when(has_words, F.col("digest")).otherwise(own_digest))
     distinct = store(
         rows.groupBy("digest", "size")
         .agg(F.min(F.struct(*KEY, "doc_id")).alias("first"), F.count("*").alias("copies"))
@@ -123,9 +133,8 @@ def _linkable_sets(
     likely = _screen(
         sizes, texts.select("id", "text"), shingle, n_shingles, threshold, _FIRST_SCREENING
     )
-    packed = with_computed(
-        texts.join(likely, KEY), pack, "elements binary, spare_steps bigint", F.col("text")
-    )
+    likely_texts = probably_among(texts, likely).join(likely, KEY)
+    packed = with_computed(likely_texts, pack, "elements binary, spare_steps bigint", F.col("text"))
     sets = store(packed.select("set_id", "size", "spare_steps", "elements"))
     linkable = _screen(
         sets.select("set_id", "size"),
@@ -231,7 +240,8 @@ def _either(first: str, second: str) -> Column:
 
 
 def _verify(tiled: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
-    tiles = tiled.select("leader", "tile", "set_id").join(sets.select("set_id", "elements"), "set_id")
+    elements = sets.select("set_id", "elements")
+    tiles = tiled.select("leader", "tile", "set_id").join(elements, "set_id")
     return store(
         tiles.groupBy("leader", "tile").applyInArrow(
             lambda tile: _spanning_links(tile, threshold), "a bigint, b bigint"
