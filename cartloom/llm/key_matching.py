@@ -48,7 +48,7 @@ def matching_entries(
         for batch in batches:
             owners, contents = batch.columns
             for chunk in tokens.chunks(contents, _CHUNK_BYTES):
-                yield from _deal(entries_of(owners[chunk].to_numpy(), contents[chunk]), n_shards)
+                yield _deal(entries_of(owners[chunk].to_numpy(), contents[chunk]), n_shards)
 
     dealt = rows.mapInArrow(
         deal, "shard bigint, key binary, owner binary, role binary, tag binary, crowded binary"
@@ -58,29 +58,26 @@ def matching_entries(
     )
 
 
-def _deal(entries: Entries, n_shards: int) -> Iterator[pa.RecordBatch]:
-    order = np.argsort(entries.key)
-    keys = entries.key[order]
-    opens = tokens.opens_run(keys)
+def _deal(entries: Entries, n_shards: int) -> pa.RecordBatch:
+    """A row per shard. Entries keep their order within it, in which their owners compress well."""
+    by_key = np.argsort(entries.key)
+    opens = tokens.opens_run(entries.key[by_key])
     run = np.cumsum(opens) - 1
-    crowded = (np.bincount(run) >= _CROWD)[run]
-    columns = {name: values[order] for name, values in entries._asdict().items()}
-    columns["crowded"] = crowded
-
-    by_key = opens | ~crowded
-    yield _as_rows(columns, by_key, (keys[by_key] >> 32) * np.uint64(n_shards) >> 32)
-    turns = np.arange(np.count_nonzero(~by_key)) // _CROWD_ROW_ENTRIES
-    yield _as_rows(columns, ~by_key, (turns + entries.owner.sum() % n_shards) % n_shards)
-
-
-def _as_rows(columns: dict, chosen: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
-    starts = np.flatnonzero(tokens.opens_run(shards))
-    bounds = np.append(starts, len(shards))
+    in_crowd = (np.bincount(run) >= _CROWD)[run]
+    crowded, followers = np.zeros(len(run), bool), np.zeros(len(run), bool)
+    crowded[by_key[in_crowd]] = followers[by_key[in_crowd & ~opens]] = True
+
+    shards = ((entries.key >> 32) * np.uint64(n_shards) >> 32).astype(np.min_scalar_type(n_shards))
+    turns = np.arange(np.count_nonzero(followers)) // _CROWD_ROW_ENTRIES
+    shards[followers] = (turns + entries.owner.sum() % n_shards) % n_shards
+    order = np.argsort(shards, kind="stable")
+    starts = np.flatnonzero(tokens.opens_run(shards[order]))
+    bounds, columns = np.append(starts, len(order)), entries._asdict() | {"crowded": crowded}
     packed = {
-        name: pa.array(tokens.pack(columns[name][chosen].astype(dtype), bounds), pa.binary())
+        name: pa.array(tokens.pack(columns[name][order].astype(dtype), bounds), pa.binary())
         for name, dtype in _TYPES.items()
     }
-    return pa.record_batch({"shard": shards[starts].astype(np.int64)} | packed)
+    return pa.record_batch({"shard": shards[order[starts]].astype(np.int64)} | packed)
 
 
 def _match(shard: pa.Table, partners: Sequence[Sequence[int]]) -> pa.Table:
