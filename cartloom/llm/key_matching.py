@@ -50,7 +50,8 @@ def matching_entries(
             for chunk in tokens.chunks(contents, _CHUNK_BYTES):
                 yield _deal(entries_of(owners[chunk].to_numpy(), contents[chunk]), n_shards)
 
-    dealt = rows.mapInArrow(
+    # Where an entry goes depends on its chunk, so a task that is run again must see the same ones.
+    dealt = rows.sortWithinPartitions(rows.columns).mapInArrow(
         deal, "shard bigint, key binary, owner binary, role binary, tag binary, crowded binary"
     )
     return dealt.groupBy("shard").applyInArrow(
@@ -61,11 +62,12 @@ def matching_entries(
 def _deal(entries: Entries, n_shards: int) -> pa.RecordBatch:
     """A row per shard. Entries keep their order within it, in which their owners compress well."""
     by_key = np.argsort(entries.key)
-    opens = tokens.opens_run(entries.key[by_key])
-    run = np.cumsum(opens) - 1
-    in_crowd = (np.bincount(run) >= _CROWD)[run]
-    crowded, followers = np.zeros(len(run), bool), np.zeros(len(run), bool)
-    crowded[by_key[in_crowd]] = followers[by_key[in_crowd & ~opens]] = True
+    run_starts = np.flatnonzero(tokens.opens_run(entries.key[by_key]))
+    run_sizes = np.diff(run_starts, append=len(by_key))
+    crowded = np.zeros(len(by_key), bool)
+    crowded[by_key[np.repeat(run_sizes >= _CROWD, run_sizes)]] = True
+    followers = crowded.copy()
+    followers[np.minimum.reduceat(by_key, run_starts)[run_sizes >= _CROWD]] = False
 
     shards = ((entries.key >> 32) * np.uint64(n_shards) >> 32).astype(np.min_scalar_type(n_shards))
     turns = np.arange(np.count_nonzero(followers)) // _CROWD_ROW_ENTRIES
