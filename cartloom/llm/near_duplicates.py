@@ -3,13 +3,13 @@
 1. Documents with equal shingle sets become one set.
 2. Sets with too many shingles that no other set has are left out of the index: they can't link.
 3. ``segment_index`` puts the others into candidate groups, by the pigeonhole principle.
-4. Candidates are verified exactly, in tiles of bounded size. A set is compared only with those that
-   it isn't connected to yet, so many near copies give a spanning tree of links, not all pairs.
+4. ``set_verification`` compares the candidates exactly.
 """
 
 import math
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +31,10 @@ from cartloom.llm.frames import (
 )
 from cartloom.llm.key_matching import Entries, matching_entries
 from cartloom.llm.segment_index import Threshold, candidate_groups
-from cartloom.operators.components import connected_components
+from cartloom.llm.set_verification import verified_components, verified_links
 
 # The first screening looks for one in this many of the shingles that a link needs.
 _FIRST_SCREENING = 10
-# The room that a set takes in a block at least, which bounds the number of sets there.
-_LEAST_ROOM = 512
 
 Sets = tuple[np.ndarray, np.ndarray]
 
@@ -63,25 +61,8 @@ def group_near_duplicates(
       the text; true for all repeats of that row
     """
     threshold = Threshold(min_percent)
-    shingle = partial(shingle_sets, width=shingle_words)
-    texts = documents.select("doc_id", *key_columns(), whole_text().alias("text"))
-    described = with_computed(
-        texts, partial(_describe, shingle=shingle), "size bigint, digest binary", F.col("text")
-    )
-    rows = store(described.drop("text"))
-    # Texts without words stay apart, each under a digest of its own key.
-    own_digest = F.concat_ws(" ", *KEY).cast("binary")
-    has_words = F.col("size") > 0
-    rows = rows.withColumn("digest", F.when(has_words, F.col("digest")).otherwise(own_digest))
-    distinct = store(
-        rows.groupBy("digest", "size")
-        .agg(F.min(F.struct(*KEY, "doc_id")).alias("first"), F.count("*").alias("copies"))
-        .withColumn("set_id", F.monotonically_increasing_id())
-    )
-
-    sets = _linkable_sets(texts, distinct, shingle, threshold)
-    groups = store(candidate_groups(sets, threshold))
-    components = store(_verified_components(groups, sets, threshold, block_shingles))
+    rows, distinct, sets, groups = _candidates(documents, shingle_words, threshold)
+    components = store(verified_components(groups, sets, threshold, block_shingles))
 
     linked = store(distinct.join(components, "set_id"))
     merged = linked.groupBy("component").agg(
@@ -95,11 +76,73 @@ def group_near_duplicates(
         F.col("size").alias("n_shingles"),
         F.col("first.doc_id").alias("component_id"),
         F.col("copies").alias("component_size"),
-        F.expr("id = first.id AND version = first.version").alias("is_first"),
+        _is_first().alias("is_first"),
     )
     return attach(documents, findings.distinct(), once=merge_repeated_rows)
 
 
+def similar_pairs(
+    documents: DataFrame,
+    shingle_words: int = 5,
+    min_percent: int = 75,
+    block_shingles: int = 1 << 18,
+) -> DataFrame:
+    """Every link of ``group_near_duplicates``, with the shingles ``n_common`` and ``n_either``.
+
+    The first document with each shingle set stands for it: as ``doc_id`` or the later ``other_id``
+    it is paired with those that stand for similar sets, and with its own copies. Unlike the groups,
+    these pairs can grow with the square of the number of near copies.
+    """
+    threshold = Threshold(min_percent)
+    rows, distinct, sets, groups = _candidates(documents, shingle_words, threshold)
+    links = verified_links(groups, sets, threshold, block_shingles)
+    a, b = (
+        distinct.select("set_id", "first", "size").toDF(end, f"first_{end}", f"size_{end}")
+        for end in "ab"
+    )
+    between_sets = links.join(a, "a").join(b, "b")
+    copies = rows.join(distinct.drop("size"), "digest").where(~_is_first())
+    return between_sets.select(
+        F.least("first_a", "first_b")["doc_id"].alias("doc_id"),
+        F.greatest("first_a", "first_b")["doc_id"].alias("other_id"),
+        "n_common",
+        F.expr("size_a + size_b - n_common").alias("n_either"),
+    ).union(copies.select("first.doc_id", "doc_id", "size", "size"))
+
+
+class _Candidates(NamedTuple):
+    """Each row's set, the distinct sets, the elements of those that may link, and their groups."""
+
+    rows: DataFrame
+    distinct: DataFrame
+    sets: DataFrame
+    groups: DataFrame
+
+
+def _candidates(documents: DataFrame, shingle_words: int, threshold: Threshold) -> _Candidates:
+    shingle = partial(shingle_sets, width=shingle_words)
+    texts = documents.select("doc_id", *key_columns(), whole_text().alias("text"))
+    described = with_computed(
+        texts, partial(_describe, shingle=shingle), "size bigint, digest binary", F.col("text")
+    )
+    # Texts without words stay apart, each under a digest of its own key.
+    own_digest = F.concat_ws(" ", *KEY).cast("binary")
+    digest = F.when(F.col("size") > 0, F.col("digest")).otherwise(own_digest)
+    rows = store(described.drop("text").withColumn("digest", digest))
+    distinct = store(
+        rows.groupBy("digest", "size")
+        .agg(F.min(F.struct(*KEY, "doc_id")).alias("first"), F.count("*").alias("copies"))
+        .withColumn("set_id", F.monotonically_increasing_id())
+    )
+    sets = _linkable_sets(texts, distinct, shingle, threshold)
+    groups = candidate_groups(sets, threshold).join(distinct.select("set_id", "size"), "set_id")
+    return _Candidates(rows, distinct, sets, store(groups))
+
+
+def _is_first() -> Column:
+    return F.expr("id = first.id AND version = first.version")
+
+
 def shingle_sets(texts: pa.Array, width: int) -> Sets:
     """The distinct hashed shingles of each text in ascending order, and each text's bounds."""
     words = tokens.words(pc.ascii_lower(texts))
@@ -174,108 +217,3 @@ def _screen(
     counted = sizes.join(shared.groupBy(F.col("owner").alias(owner)).count(), owner)
     enough = threshold.is_met(F.col("count") * one_in, F.col("size"))
     return store(counted.where(enough).drop("count"))
-
-
-def _verified_components(
-    groups: DataFrame, sets: DataFrame, threshold: Threshold, block_shingles: int
-) -> DataFrame:
-    """The ``component`` of each ``set_id`` that has a link.
-
-    A group is dealt into blocks, and a tile is two of those. A ring of tiles covers every pair in a
-    group of up to three blocks, and connects the near copies in a larger one. Only the pairs that
-    the ring leaves unconnected need tiles of their own.
-    """
-    room = F.greatest("size", F.lit(_LEAST_ROOM)) / block_shingles
-    members = groups.join(sets.select("set_id", room.alias("room")), "set_id")
-    dealt = _in_blocks(members, ["leader"])
-    n_blocks, block = F.col("n_blocks"), F.col("block")
-    ring = F.when(n_blocks > 2, F.array(block, (block + 1) % n_blocks)).otherwise(F.array(n_blocks))
-    links = _verify(dealt.withColumn("tile", F.explode(ring)), sets, threshold)
-
-    components = connected_components(links, "a", "b").toDF("set_id", "component")
-    large = dealt.where(n_blocks > 3).select(members.columns)
-    if large.isEmpty():
-        return components
-    late_links = _verify(_unconnected_tiles(large, components), sets, threshold)
-    return connected_components(links.union(late_links), "a", "b").toDF("set_id", "component")
-
-
-def _in_blocks(members: DataFrame, by: list[str]) -> DataFrame:
-    counts = store(members.groupBy(*by).agg(F.ceil(F.sum("room")).alias("n_blocks")))
-    block = F.pmod(F.xxhash64("leader", "set_id"), F.col("n_blocks"))
-    return members.join(counts, by).withColumn("block", block)
-
-
-def _unconnected_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Tiles for the pairs that have a prober, and a set outside their group's main component."""
-    placed = store(
-        members.join(components, "set_id", "left").withColumn(
-            "component", F.coalesce("component", "set_id")
-        )
-    )
-    main = (
-        placed.groupBy("leader", "component")
-        .count()
-        .groupBy("leader")
-        .agg(F.max_by("component", "count").alias("main"))
-    )
-    classed = placed.join(store(main), "leader").withColumn("strays", F.expr("component != main"))
-    dealt = store(
-        _in_blocks(classed, ["leader", "strays", "probes"]).select(
-            "leader", "set_id", F.struct("strays", "probes", "block").alias("own")
-        )
-    )
-    blocks = dealt.select("leader", "own").distinct()
-    tiles = (
-        blocks.where("own.strays")
-        .join(blocks.toDF("leader", "other"), "leader")
-        .where("own >= other AND (own.probes OR other.probes)")
-        .select("leader", F.xxhash64("own", "other").alias("tile"), _either("own", "other"))
-    )
-    return dealt.join(tiles, ["leader", "own"])
-
-
-def _either(first: str, second: str) -> Column:
-    return F.explode(F.array_distinct(F.array(first, second))).alias(first)
-
-
-def _verify(tiled: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
-    elements = sets.select("set_id", "elements")
-    tiles = tiled.select("leader", "tile", "set_id").join(elements, "set_id")
-    return store(
-        tiles.groupBy("leader", "tile").applyInArrow(
-            lambda tile: _spanning_links(tile, threshold), "a bigint, b bigint"
-        )
-    )
-
-
-def _spanning_links(tile: pa.Table, threshold: Threshold) -> pa.Table:
-    """Verified links that connect whatever all the links within ``tile`` would connect."""
-    shingles, bounds = tokens.unpack(tile["elements"], np.uint64)
-    sizes, set_ids = np.diff(bounds), tile["set_id"].to_numpy()
-    bitmaps = _bitmaps(shingles, sizes)
-    linked_to = np.arange(len(sizes))
-    waiting, reached = np.arange(len(sizes)), []
-    while len(waiting):
-        if not reached:
-            reached, waiting = [waiting[0]], waiting[1:]
-        current = reached.pop()
-        n_common = np.bitwise_count(bitmaps[waiting] & bitmaps[current]).sum(1, dtype=np.int64)
-        is_link = threshold.is_met(n_common, sizes[waiting] + sizes[current] - n_common)
-        linked_to[waiting[is_link]] = current
-        reached += waiting[is_link].tolist()
-        waiting = waiting[~is_link]
-    has_link = set_ids != set_ids[linked_to]
-    return pa.table({"a": set_ids[has_link], "b": set_ids[linked_to[has_link]]})
-
-
-def _bitmaps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """A row of bits for each set, with one bit for each shingle that two or more of them have."""
-    _, number, n_sets = np.unique(shingles, return_inverse=True, return_counts=True)
-    bit_numbers = tokens.prefix_sums(n_sets > 1)
-    is_shared = (n_sets > 1)[number]
-    row, bit = np.repeat(np.arange(len(sizes)), sizes)[is_shared], bit_numbers[number[is_shared]]
-    width = bit_numbers[-1] // 64 + 1
-    bitmaps = np.zeros(len(sizes) * width, np.uint64)
-    np.add.at(bitmaps, row * width + (bit >> 6), np.uint64(1) << (bit & 63).astype(np.uint64))
-    return bitmaps.reshape(len(sizes), width)

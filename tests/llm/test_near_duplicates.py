@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from cartloom.llm.jobs import jaccard_join
-from cartloom.llm.near_duplicates import group_near_duplicates
+from cartloom.llm.near_duplicates import group_near_duplicates, similar_pairs
 from cartloom.llm.segment_index import Threshold, candidate_groups
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -20,17 +20,23 @@ from tests.llm.corpora import (
 )
 
 
+def shingles(text: str | None, width: int = 5) -> set[tuple]:
+    words = tuple(word.encode().lower() for word in words_of(text))
+    return {words[i : i + width] for i in range(max(len(words) - width + 1, bool(words)))}
+
+
+def all_links(sets: list[set], percent: int = 75) -> list[tuple]:
+    overlaps = ((i, j, len(a & b)) for (i, a), (j, b) in combinations(enumerate(sets), 2))
+    pairs = ((i, j, n, len(sets[i]) + len(sets[j]) - n) for i, j, n in overlaps if n)
+    return [pair for pair in pairs if 100 * pair[2] >= percent * pair[3]]
+
+
 def brute_force(texts: list[str | None], width: int = 5, percent: int = 75) -> list[tuple]:
-    sets = []
-    for text in texts:
-        words = tuple(word.encode().lower() for word in words_of(text))
-        sets.append({words[i : i + width] for i in range(max(len(words) - width + 1, bool(words)))})
+    sets = [shingles(text, width) for text in texts]
     components = list(range(len(texts)))
-    for (i, a), (j, b) in combinations(enumerate(sets), 2):
-        n_common = len(a & b)
-        if n_common and 100 * n_common >= percent * (len(a) + len(b) - n_common):
-            low, high = sorted((components[i], components[j]))
-            components = [low if component == high else component for component in components]
+    for i, j, _, _ in all_links(sets, percent):
+        low, high = sorted((components[i], components[j]))
+        components = [low if component == high else component for component in components]
     return list(zip(map(len, sets), components, strict=True))
 
 
@@ -64,6 +70,17 @@ def test_groups_of_many_blocks_lose_no_link(spark, like_a_cluster, percent):
     assert grouped(spark, texts, **options) == expected
 
 
+def test_pairs_are_all_links_between_sets_and_one_for_each_copy(spark):
+    draw = random.Random(3)
+    originals = [prose(draw, n_words) for n_words in (60, 90, 140)]
+    texts = list({reworded(draw, text, 4): None for text in originals * 50})
+    expected = all_links(list(map(shingles, texts)))
+    assert 100 < len(expected) < 3 * 50 * 49 / 2
+    copy = (0, len(texts), len(shingles(texts[0])), len(shingles(texts[0])))
+    found = similar_pairs(numbered(spark, [*texts, texts[0]]), block_shingles=8192)
+    assert sorted(found.collect()) == sorted([*expected, copy])
+
+
 def test_allocation_avoids_the_segments_that_hold_only_boilerplate(spark):
     draw, threshold = np.random.default_rng(1), Threshold(75)
     boilerplate, sizes = draw.bytes(8 * 100), np.full(400, 200)
