@@ -18,7 +18,11 @@ KEY = ["id", "version"]
 
 _LAST_ID = 2**63 - 1
 _BITMAP_WORDS = 1 << 20
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over, all of it outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def whole_text(column: str = "text") -> Column:
@@ -111,12 +115,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into a table in the shared folder, and free the shuffle files it took."""
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    before = {name: settings.get(name) for name in _STEP_SETTINGS}
+    for name, value in _STEP_SETTINGS.items():
+        settings.set(name, value)
     try:
         return materialize(rows)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def total(rows: DataFrame, value: Column | str) -> int:

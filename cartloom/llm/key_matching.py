@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from cartloom.llm import tokens
 
 _SHARD_ENTRIES = 250_000
-_CHUNK_BYTES = 3 << 20
+_CHUNK_BYTES = 3 << 19
 _CROWD = 8
 _CROWD_ROW_ENTRIES = 4096
 _TYPES = {"key": np.int64, "owner": np.int64, "role": np.int8, "tag": np.int32, "crowded": np.bool_}
