@@ -1,8 +1,8 @@
 """The leading eigenvectors of the words' co-occurrence matrix, without ever building that matrix.
 
 Words have their vectors in a DataFrame. Multiplying by the matrix is a sum over each review's words
-and back, so neither the pairs within a review nor the vocabulary have to fit anywhere. The driver
-only sees square matrices with a row per dimension, and dimensions are added as the data need them.
+and back, so neither the pairs within a review nor the vocabulary have to fit anywhere. Only
+matrices with a row per dimension are collected, and dimensions are added as the data need them.
 """
 
 from collections.abc import Callable, Iterator
