@@ -1,7 +1,7 @@
 """Session settings that suit these jobs. Their results are the same on any other session."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,10 +21,14 @@ RECOMMENDED_SETTINGS = {
 _SIZED_SETTINGS = (_SHUFFLE_PARTITIONS, "spark.sql.sources.parallelPartitionDiscovery.parallelism")
 
 
+def recommended_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    sized = dict.fromkeys(_SIZED_SETTINGS, task_count(spark))
+    return default_settings(spark, RECOMMENDED_SETTINGS | sized)
+
+
 @contextmanager
-def recommended_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply, for the length of a ``with`` block, the recommended settings that nobody has set."""
-    wanted = RECOMMENDED_SETTINGS | dict.fromkeys(_SIZED_SETTINGS, task_count(spark))
+def default_settings(spark: SparkSession, wanted: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply, for the length of a ``with`` block, those ``wanted`` settings that nobody has set."""
     unset = [name for name in wanted if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, wanted[name])
