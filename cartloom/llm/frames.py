@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from cartloom.llm.tokens import chunks
 from cartloom.runtime.scratch import materialize
+from cartloom.runtime.session import default_settings
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -114,15 +115,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into a table in the shared folder, and free the shuffle files it took."""
-    settings = rows.sparkSession.conf
-    before = {name: settings.get(name) for name in _STEP_SETTINGS}
-    for name, value in _STEP_SETTINGS.items():
-        settings.set(name, value)
-    try:
+    with default_settings(rows.sparkSession, _STEP_SETTINGS):
         return materialize(rows)
-    finally:
-        for name, value in before.items():
-            settings.set(name, value)
 
 
 def total(rows: DataFrame, value: Column | str) -> int:
