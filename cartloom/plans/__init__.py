@@ -11,7 +11,8 @@ specification that the tests hold the job to.
 import inspect
 import pkgutil
 from collections.abc import Callable
-from importlib import import_module, resources
+from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -37,5 +38,5 @@ def stores_tables(job: Job) -> bool:
 
 def specification(job: Job) -> str | None:
     """The DuckDB query that states what ``job`` returns, if there is one."""
-    path = resources.files(inspect.getmodule(job).__package__) / f"{job.__name__}.sql"
+    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return path.read_text(encoding="utf-8") if path.is_file() else None
