@@ -87,7 +87,8 @@ def train_and_test(warehouse: Warehouse, days: DataFrame, horizon_days: int = 90
         model = LogisticRegression(regParam=REGULARIZATION, maxIter=40).fit(examples)
         params["model_path"] = new_model_path(warehouse, MODEL_NAME)
         model.save(params["model_path"])
-        people = predict(model, people)
+        # A fresh model holds its session, which tasks can't receive once it has observed metrics.
+        people = predict(LogisticRegressionModel.load(params["model_path"]), people)
     else:
         people = people.withColumn("probability", F.lit((n_returned + 1) / (n_examples + 2)))
 
