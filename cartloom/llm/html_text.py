@@ -29,8 +29,8 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
     White space collapses outside ``pre``. Blocks start a line, and paragraphs, headings, lists and
     tables have a blank line around them. List items get a bullet or number and hang below it, and
-    table cells line up in columns. Scripts, styles, comments, the head, and what an attribute or
-    inline style hides are left out; style sheets aren't applied.
+    table cells line up in columns. Scripts, styles, comments, the head, and what an attribute, an
+    inline style or the page's own style sheets hide are left out. Linked sheets aren't fetched.
 
     Each row is rendered alone and whole, without a shuffle, so repeated rows agree. Broken markup
     is repaired, never refused. A page that is null or shows nothing gives the empty text.
@@ -95,7 +95,7 @@ def _fill(flow: _Flow, parent: Element, preformatted: bool, in_item: bool) -> No
                 flow.write_collapsed(node)
             continue
         is_spaced = node.tag in SPACED_BLOCKS and not (in_item and node.tag in LISTS)
-        margin = is_spaced + (node.tag in _OWN_LINE)
+        margin = is_spaced + (node.tag in _OWN_LINE or node.styled_as_block)
         flow.margin(margin)
         if node.tag == "br":
             flow.line_break()

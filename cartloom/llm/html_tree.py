@@ -4,8 +4,11 @@ import re
 from collections import defaultdict
 from collections.abc import Collection, Iterator
 from html import unescape
+from itertools import pairwise
 from typing import NamedTuple
 
+from cartloom.llm.html_styles import Matches, Styles
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("dir menu ol ul".split())
 CELLS = frozenset("td th".split())
@@ -47,7 +50,10 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_STYLE = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)")
+# Eight digits are beyond Unicode already, and Python refuses to read thousands of them.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_VISIBILITY = {"visible": True, "hidden": False, "collapse": False}
+_BLOCK_DISPLAYS = frozenset("block flex flow-root grid list-item table".split())
 
 
 class Element(NamedTuple):
@@ -58,12 +64,15 @@ class Element(NamedTuple):
     children: list
     displayed: bool = True
     visible: bool = True
+    styled_as_block: bool = False
+    matches: Matches = Matches()
 
 
 def visible_tree(html: str) -> Element:
     """The body, whose descendants are elements and texts. Any markup gives a tree."""
-    builder = _TreeBuilder()
-    for is_end, tag, content in _tokens(re.sub("\r\n?", "\n", html).removeprefix("\ufeff")):
+    tokens = list(_tokens(re.sub("\r\n?", "\n", html).removeprefix("\ufeff")))
+    builder = _TreeBuilder(Styles(_screen_style_sheets(tokens)))
+    for is_end, tag, content in tokens:
         if not tag:
             builder.add_text(content)
         elif is_end:
@@ -91,19 +100,41 @@ def _tokens(html: str) -> Iterator[tuple[bool, str, str]]:
     yield False, "", html[position:]
 
 
+def _decoded(text: str) -> str:
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
+def _attributes(text: str) -> dict[str, str]:
+    """Where a name is repeated, its first value counts."""
+    return {name.lower(): "".join(values) for name, *values in reversed(_ATTRIBUTE.findall(text))}
+
+
+def _screen_style_sheets(tokens: list[tuple[bool, str, str]]) -> Iterator[str]:
+    for (is_end, tag, attribute_text), (_, _, content) in pairwise(tokens):
+        if tag == "style" and not is_end:
+            media = _attributes(attribute_text).get("media", "").lower().split(",")
+            if {"", "all", "screen"}.intersection(map(str.strip, media)):
+                yield content
+
+
 class _TreeBuilder:
-    def __init__(self):
+    def __init__(self, styles: Styles):
         self.open = [Element("body", {}, [])]
         self._depths = defaultdict(list)
+        self._styles = styles
+        self._match_root("html", "")
+        self._match_root("body", "")
 
     def add_text(self, text: str) -> None:
         parent = self.open[-1]
         if parent.visible and self._shows_child(parent, ""):
-            self._container().append(unescape(text))
+            self._container().append(text if parent.tag == "xmp" else _decoded(text))
 
     def start(self, tag: str, attribute_text: str) -> None:
         # These are always implied, and all that belongs in the head is hidden by its own tag.
         if tag in ("html", "head", "body", "colgroup"):
+            if tag in ("html", "body"):
+                self._match_root(tag, attribute_text)
             return
         if tag in BLOCKS:
             self._close({"p"}, _SCOPE)
@@ -112,20 +143,7 @@ class _TreeBuilder:
         if tag in CELLS and self.open[-1].tag in ROW_GROUPS | {"table"}:
             self.start("tr", "")
 
-        pairs = reversed(_ATTRIBUTE.findall(attribute_text))
-        attributes = {name.lower(): "".join(values) for name, *values in pairs}
-        style = dict(_STYLE.findall(attributes.get("style", "").lower()))
-        hidden = (
-            tag in _NEVER_SHOWN
-            or "hidden" in attributes
-            or style.get("display") == "none"
-            or (tag == "dialog" and "open" not in attributes)
-        )
-        parent = self.open[-1]
-        visibility = {"visible": True, "hidden": False, "collapse": False}
-        visible = visibility.get(style.get("visibility"), parent.visible)
-        displayed = self._shows_child(parent, tag) and not hidden
-        element = Element(tag, attributes, [], displayed, visible)
+        element = self._styled(tag, _attributes(attribute_text))
         if element.displayed:
             self._container().append(element)
         is_foreign = tag in ("math", "svg") or self._depths["svg"]
@@ -143,6 +161,27 @@ class _TreeBuilder:
         else:
             self._close(HEADINGS if tag in HEADINGS else {tag}, () if tag == "template" else _SCOPE)
 
+    def _styled(self, tag: str, attributes: dict[str, str]) -> Element:
+        parent = self.open[-1]
+        style, matches = self._styles.of(tag, attributes, parent.matches)
+        display = style.get("display")
+        hidden = (
+            tag in _NEVER_SHOWN
+            or "hidden" in attributes
+            or display == "none"
+            or (tag == "dialog" and "open" not in attributes)
+        )
+        displayed = self._shows_child(parent, tag) and not hidden
+        visible = _VISIBILITY.get(style.get("visibility"), parent.visible)
+        return Element(tag, attributes, [], displayed, visible, display in _BLOCK_DISPLAYS, matches)
+
+    def _match_root(self, tag: str, attribute_text: str) -> None:
+        """Selectors can start at the root. It is never hidden: pages do that only as they load."""
+        root = self.open[0]
+        _, matches = self._styles.of(tag, _attributes(attribute_text), root.matches)
+        own = matches.own if tag == "body" else matches.own | root.matches.own
+        self.open[0] = root._replace(matches=Matches(own, matches.inherited))
+
     def _container(self) -> list:
         return self.open[min(len(self.open) - 1, _MAX_DEPTH)].children
 

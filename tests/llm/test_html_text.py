@@ -23,6 +23,8 @@ LAYOUTS = {
     ),
     "<table><tr><td><table><td>x<td>y</table><td>z</table>": "x  y  z",
     "1 < 2 &amp; &#233; <a title='a>b'>link</a> <b": "1 < 2 & é link",
+    "<xmp>&amp; <b></xmp>": "&amp; <b>",
+    "<style>a{display:block}</style>one<a>two</a><b style=display:flex>3</b>": "one\ntwo\n3",
 }
 HIDDEN = [
     "<head><title>no</title><style>no</style></head>yes",
@@ -34,6 +36,24 @@ HIDDEN = [
     "<template><td>no</template><svg/>yes<!-- no",
     "<table><tr hidden><td>no<tr><td>yes</table>",
 ]
+STYLED_PAGE = "<body class=js><div id=top class='a b'>1 <p>2 <b class=a>3</b></div><b>4</b>"
+# For a style sheet, the words of that page that it leaves visible.
+STYLE_SHEETS = {
+    ".a { display: none }": "4",
+    "B.a, #nowhere { DISPLAY: none }": "124",
+    ".A, .a.c, p.a { display: none }": "1234",
+    "#top b { display: none }": "124",
+    "#top > b { display: none }": "1234",
+    "html .js>b { display: none }": "123",
+    "div * { visibility: hidden } p > .a { visibility: visible }": "134",
+    "#top { display: block } .a.b { display: none }": "1234",
+    "#top { display: block } .b { display: none !important }": "4",
+    "p { display: none } p { display: block }": "1234",
+    "@import 'x'; p { content: '}'; display: none } /* b { display: none } */": "14",
+    "@media print { div { display: none } } p { display: none }": "14",
+    "b:hover, [id=x], :not(i, p, b), i + b { display: none }": "1234",
+    "body { display: none } } p { display: none": "14",
+}
 TAGS = "b p div li ul ol table tr td caption pre h1 a blockquote br".split()
 
 
@@ -47,6 +67,28 @@ def test_hidden_text_is_left_out(html):
     assert render(html) == "yes"
 
 
+@pytest.mark.parametrize("sheet", STYLE_SHEETS)
+def test_style_sheets_apply_wherever_they_stand(sheet):
+    for html in (f"<style>{sheet}</style>{STYLED_PAGE}", f"{STYLED_PAGE}<style>{sheet}"):
+        assert "".join(render(html).split()) == STYLE_SHEETS[sheet]
+
+
+def test_inline_styles_beat_all_but_important_rules_for_the_screen():
+    sheets = "<style>#a{display:none}i{display:none!important}</style>"
+    sheets += "<style media=print>u{display:none}</style>"
+    body = "<b id=a style=display:inline>1</b><i style=display:inline>2</i><u>3</u>"
+    assert render(sheets + body) == "13"
+
+
+@given(st.lists(st.sampled_from([*"{};,>*.#()'\" @", "/*", "p", "display:none"]), max_size=30))
+def test_no_style_sheet_hides_the_root(pieces):
+    assert render(f"<style>{''.join(pieces)}</style>yes<p>") == "yes"
+
+
+def test_an_endless_character_reference_is_replaced():
+    assert render(f"a&#{'9' * 5000};b &#{'0' * 5000}65;") == "a\N{REPLACEMENT CHARACTER}b A"
+
+
 @given(st.lists(st.tuples(st.sampled_from(["", "/"]), st.sampled_from(TAGS)), max_size=60))
 def test_no_tag_soup_loses_or_repeats_a_word(tags):
     words = [f"<{number}>" for number in range(len(tags))]
