@@ -12,7 +12,8 @@ from cartloom.llm.tokens import chunks
 from cartloom.runtime.scratch import materialize
 from cartloom.runtime.session import default_settings
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Spark's patterns, unlike Python's, white space is just the space and U+0009 to U+000D.
+WORD = r"\S+"
 
 # The never-null columns that stand for a document in narrow intermediate tables.
 KEY = ["id", "version"]

@@ -3,8 +3,9 @@
 The projection is made of built-in functions, so it needs neither Python nor a shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from string import ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,9 @@ STOP_WORDS = tuple(
     """.split()
 )
 
+_SYMBOLS = "#*$%&|<>"
 _REPEAT_WINDOW = 8
+_PLACE_BITS = (1 << 32) - 1
 
 
 @dataclass(frozen=True)
@@ -79,10 +82,10 @@ def apply_quality_rules(
     - ``n_lines``: lines with a word; of those, ``n_dup_lines`` equal an earlier one,
       ``n_bullet_lines`` start with a bullet and ``n_ellipsis_lines`` end in an ellipsis
     """
-    text = whole_text()
+    parts = _parts_of(whole_text())
     spellings = [*stop_words, *(word.capitalize() for word in stop_words)]
 
-    def measures(words: Column, lines: Column) -> dict[str, Column]:
+    def measures(words: Column, lines: Column, marks: Column) -> dict[str, Column]:
         def n_lines_like(pattern: str) -> Column:
             return F.size(F.filter(lines, lambda line: line.rlike(pattern)))
 
@@ -92,11 +95,11 @@ def apply_quality_rules(
         return {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
+            "n_symbols": F.regexp_count(marks, F.lit(f"[{_SYMBOLS}]")),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _n_repeat_words(words),
-            "n_exclamations": F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"))),
-            "n_capitals": F.regexp_count(text, F.lit("[A-Z]")),
+            "n_exclamations": F.regexp_count(marks, F.lit("!")),
+            "n_capitals": F.regexp_count(marks, F.lit("[A-Z]")),
             "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
             "n_stutters": F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1))),
             "n_lines": F.size(lines),
@@ -105,50 +108,72 @@ def apply_quality_rules(
         }
 
     def record(split: Column) -> Column:
-        values = measures(split["words"], split["lines"])
+        values = measures(*(split[name] for name in parts))
         return F.struct(*(value.cast("bigint").alias(name) for name, value in values.items()))
 
-    words = F.regexp_extract_all(text, F.lit(WORD), 0)
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    split = F.struct(words.alias("words"), lines.alias("lines"))
-    measured = with_fields(documents, let(split, record), measures(words, lines))
+    split = F.struct(*(part.alias(name) for name, part in parts.items()))
+    measured = with_fields(documents, let(split, record), measures(**parts))
 
     verdicts = F.array(*(F.when(rule.is_broken(), rule.name) for rule in rules))
     failed = F.array_compact(verdicts.cast("array<string>"))
     return measured.withColumns({"failed_rules": failed, "kept": F.size(failed) == 0})
 
 
-def _n_repeat_words(words: Column) -> Column:
-    """Hashes show that most texts repeat no window; only the others have their windows sorted."""
-    starts = F.sequence(F.lit(1), F.size(words) - _REPEAT_WINDOW + 1)
+def _parts_of(text: Column) -> dict[str, Column]:
+    """All that the measures look at: words, lines with a word, and the characters that count."""
+    marks = F.regexp_extract_all(text, F.lit(f"[{_SYMBOLS}!{ascii_uppercase}]+"), 0)
+    return {
+        "words": F.regexp_extract_all(text, F.lit(WORD), 0),
+        "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
+        "marks": F.concat_ws("", marks),
+    }
+
 
-    def n_distinct_windows(hashes: Column) -> Column:
-        windows = F.transform(starts, lambda start: F.xxhash64(_window(hashes, start)))
-        return F.size(F.array_distinct(windows))
+def _n_repeat_words(words: Column) -> Column:
+    """Hashes rule out nearly all windows; those whose hash recurs are compared word for word."""
 
     def spelled_out(start: Column) -> Column:
-        window = F.concat_ws(" ", _window(words, start))
+        window = F.concat_ws(" ", F.slice(words, start + 1, _REPEAT_WINDOW))
         return F.struct(window.alias("words"), start.alias("start"))
 
-    n_distinct = let(F.transform(words, lambda word: F.xxhash64(word)), n_distinct_windows)
-    repeated_starts = let(F.sort_array(F.transform(starts, spelled_out)), _starts_of_repeats)
-    return (
-        F.when(F.size(words) <= _REPEAT_WINDOW, 0)
-        .when(n_distinct == F.size(words) - _REPEAT_WINDOW + 1, 0)
-        .otherwise(let(repeated_starts, _n_covered))
-    )
+    suspects = F.transform(let(_window_hashes(words), _places_that_may_recur), spelled_out)
+    repeats = _recurring(suspects, lambda window: window["words"])
+    n_covered = let(F.sort_array(repeats["start"]), _n_covered)
+    return F.when(F.size(words) > _REPEAT_WINDOW, n_covered).otherwise(0)
+
+
+def _window_hashes(words: Column, width: int = _REPEAT_WINDOW) -> Column:
+    """A hash of each run of ``width`` words, a power of two, from the hashes of its halves."""
+    if width == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+    half = width // 2
+
+    def joined(hashes: Column) -> Column:
+        halves = (F.slice(hashes, first, F.size(hashes) - half) for first in (1, half + 1))
+        return F.zip_with(*halves, lambda left, right: F.shiftleft(left, half).bitwiseXOR(right))
+
+    return let(_window_hashes(words, half), joined)
+
+
+def _places_that_may_recur(hashes: Column) -> Column:
+    """A hash's upper half and its place make one number, which sorts much faster than a struct."""
+    packed = F.transform(hashes, lambda hashed, place: hashed.bitwiseAND(~_PLACE_BITS) + place)
+    recurring = _recurring(packed, lambda number: number.bitwiseAND(~_PLACE_BITS))
+    places = F.transform(recurring, lambda number: number.bitwiseAND(_PLACE_BITS).cast("int"))
+    return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), places).otherwise(F.array())
 
 
-def _window(values: Column, start: Column) -> Column:
-    return F.slice(values, start, _REPEAT_WINDOW)
+def _recurring(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The ``items`` that share their ``key``, by which they must sort, with another."""
 
+    def with_equal_neighbour(ordered: Column) -> Column:
+        def has_one(item: Column, index: Column) -> Column:
+            before, after = (key(F.get(ordered, index + step)) for step in (-1, 1))
+            return (key(item) == before) | (key(item) == after)
 
-def _starts_of_repeats(windows: Column) -> Column:
-    def equals_neighbour(window: Column, index: Column) -> Column:
-        before, after = (F.get(windows, index + step)["words"] for step in (-1, 1))
-        return (window["words"] == before) | (window["words"] == after)
+        return F.filter(ordered, has_one)
 
-    return F.sort_array(F.filter(windows, equals_neighbour)["start"])
+    return let(F.sort_array(items), with_equal_neighbour)
 
 
 def _n_covered(starts: Column) -> Column:

@@ -28,6 +28,19 @@ def test_measures_match_brute_force(spark):
     assert by_id(found, *MEASURES) == list(map(brute_force, texts))
 
 
+def test_only_ascii_white_space_separates_words(spark):
+    texts = [f"a{chr(code)}b" for code in (*range(0x21), 0x85, 0xA0, 0x2003, 0x2028, 0x3000)]
+    found = apply_quality_rules(numbered(spark, texts))
+    assert by_id(found, *MEASURES) == list(map(brute_force, texts))
+
+
+def test_windows_whose_hashes_collide_are_not_taken_for_repeats(spark):
+    # So many windows have about ten collisions among their 32-bit hashes.
+    words = [f"w{number}" for number in range(300_000)]
+    found = apply_quality_rules(numbered(spark, [" ".join(words + words[:9])]))
+    assert by_id(found, "n_repeat_words") == [18]
+
+
 def test_each_rule_catches_its_kind_of_junk(spark):
     draw = random.Random(2)
     words, lines = prose(draw, 80).split(), [prose(draw, 9) for _ in range(8)]
