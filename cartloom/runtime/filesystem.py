@@ -23,6 +23,10 @@ class FileSystem:
         matches = self._hadoop.globStatus(self._path(pattern)) or []
         return [status.getPath().getName() for status in matches]
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._hadoop.getContentSummary(self._path(path)).getLength()
+
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
         try:

@@ -1,8 +1,9 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cartloom.runtime.filesystem import FileSystem
 from cartloom.runtime.session import is_local
 
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session can do without one."""
@@ -25,8 +28,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path in the shared folder whose content lasts until the application ends."""
-    return f"{_scratch_folder(spark, shared_folder(spark))}/{uuid4().hex}"
+    """An unused path in the shared folder, which lasts as long as the application or its step."""
+    parent = _step_folder.get() or _scratch_folder(spark, shared_folder(spark))
+    return f"{parent}/{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -35,9 +39,21 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     This cuts lineage as a checkpoint does. In addition, later steps read only the columns they
     use, and Spark knows the real size when it decides whether a join may broadcast the rows.
     """
-    path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession), partition_by)
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the result of ``step``, then remove the scratch tables that it made for that.
+
+    Steps can be nested. Tables that a step has other threads make stay until the application ends.
+    """
+    path = scratch_path(spark)
+    with _short_lived_folder(spark) as folder:
+        outer = _step_folder.set(folder)
+        try:
+            return _written(step(), path)
+        finally:
+            _step_folder.reset(outer)
 
 
 @contextmanager
@@ -46,12 +62,21 @@ def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
 
     A stream never ends, so it can't leave its scratch tables to the end of the application.
     """
-    parent = _scratch_folder(spark, shared_folder(spark))
-    with FileSystem(spark, parent).short_lived_folder(parent) as folder:
+    with _short_lived_folder(spark) as folder:
         rows.write.parquet(f"{folder}/rows")
         yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
+def _written(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _short_lived_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    parent = _scratch_folder(spark, shared_folder(spark))
+    return FileSystem(spark, parent).short_lived_folder(parent)
+
+
 @cache
 def _scratch_folder(spark: SparkSession, parent: str) -> str:
     return FileSystem(spark, parent).make_temporary_folder(parent, "cartloom-scratch")

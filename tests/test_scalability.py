@@ -1,9 +1,11 @@
 """Properties of the physical plans that decide whether they hold up on a large cluster."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cartloom.layers.marts import MART_INPUTS
@@ -11,7 +13,7 @@ from cartloom.layers.staging import staged
 from cartloom.operators.facts import order_facts
 from cartloom.operators.relational import lookup
 from cartloom.plans import all_jobs
-from cartloom.runtime.scratch import materialize, shared_folder
+from cartloom.runtime.scratch import materialize, materialize_step, scratch_path, shared_folder
 from cartloom.runtime.session import RECOMMENDED_SETTINGS, recommended_settings
 from cartloom.sources.exports import read_export
 from tests.support import physical_plan, settings, stored_plans
@@ -71,3 +73,21 @@ def test_recommended_settings_respect_and_restore_the_session(spark):
         assert spark.conf.get(chosen) == "false"
         assert all(spark.conf.get(name) == RECOMMENDED_SETTINGS[name] for name in others)
     assert all(spark.conf.get(name, None) is None for name in others)
+
+
+def test_nested_steps_leave_only_the_last_result_and_a_failed_one_nothing(spark):
+    def doubled(n_times: int):
+        def step():
+            rows = doubled(n_times - 1) if n_times > 1 else spark.range(3)
+            return rows.union(materialize(rows))
+
+        return materialize_step(spark, step)
+
+    scratch = Path(scratch_path(spark).removeprefix("file:")).parent
+    before = set(scratch.iterdir())
+    result = doubled(2)
+    with pytest.raises(AnalysisException):
+        materialize_step(spark, lambda: materialize(result).select("absent"))
+    assert result.count() == 12
+    assert len(set(scratch.iterdir()) - before) == 1
+    assert Path(scratch_path(spark).removeprefix("file:")).parent == scratch
