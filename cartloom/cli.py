@@ -18,7 +18,7 @@ from cartloom.operators.integrity import ConstraintViolation
 from cartloom.operators.profiling import shapes
 from cartloom.plans import all_jobs, stores_tables
 from cartloom.runtime.scratch import materialize
-from cartloom.runtime.session import recommended_settings
+from cartloom.runtime.session import STARTUP_SETTINGS, recommended_settings
 from cartloom.schema import CSV_RECORDS, SOURCE_TABLES
 from cartloom.sources.csv_folder import CsvFolder
 from cartloom.sources.csv_records import require_files
@@ -39,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     log = logging.getLogger("cartloom")
     log.setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("cartloom").getOrCreate()
+    spark = SparkSession.builder.appName("cartloom").config(map=STARTUP_SETTINGS).getOrCreate()
     try:
         with recommended_settings(spark):
             result = args.action(spark, args)

@@ -7,6 +7,14 @@ from pyspark.sql import SparkSession
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# For a session's builder, as they can't be changed once it runs.
+STARTUP_SETTINGS = {
+    # Noting where each column expression was built takes several calls to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A build runs more distinct pieces of generated code than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 RECOMMENDED_SETTINGS = {
     # Split a hot join key even where that costs a later step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -3,6 +3,7 @@ from contextlib import closing
 import pytest
 from pyspark.sql import SparkSession
 
+from cartloom.runtime.session import STARTUP_SETTINGS
 from cartloom.sources.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
 from tests.job_runs import JobRuns
@@ -27,8 +28,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=STARTUP_SETTINGS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.explainMode", "simple")
