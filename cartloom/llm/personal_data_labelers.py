@@ -21,7 +21,8 @@ _WITH_DIGITS = {
     "secret": re.compile(r"(?<![\w-])(?=[A-Za-z_-]*+\d)(?=[\d_-]*+[A-Za-z])[\w-]{12,}", re.ASCII),
     "address": re.compile(r"\b\d{1,5}(?: [A-Z][a-z]+){2,4}\b"),
 }
-_NAME = re.compile(r"[A-ZÀ-Þ](?<!\w.)[a-zß-ÿ]++(?: [A-ZÀ-Þ][a-zß-ÿ]++){1,2}\b")
+_CAPITAL, _SMALL = "[A-ZÀ-ÖØ-Þ]", "[a-zß-öø-ÿ]"
+_NAME = re.compile(rf"{_CAPITAL}(?<!\w.){_SMALL}++(?: {_CAPITAL}{_SMALL}++){{1,2}}\b")
 _SPELLED_EMAIL = re.compile(
     r"(?<![\w.-])[\w.-]++ ?[\[(]at[\])] ?[\w-]+(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]+)+"
 )

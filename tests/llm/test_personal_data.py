@@ -61,6 +61,16 @@ def test_long_runs_take_linear_time(unit):
     assert not any(span.is_base() for span in candidates(unit * 100_000 + "\n1 (at)"))
 
 
+def test_arithmetic_signs_are_not_letters_of_a_name():
+    assert [span.text for span in candidates("×÷ ×÷1 and Søren Öztürk")] == ["Søren Öztürk"]
+
+
+@settings(max_examples=500)
+@given(st.lists(st.sampled_from([*"×÷ İß٣²\n-", "Dr ", "Ab", "12", "DE89", "AB12", "(at)", ".a"])))
+def test_every_labeler_can_vote_on_any_candidate(pieces):
+    assert all(set(span.votes()) <= {-1, 0, 1} for span in candidates("".join(pieces)))
+
+
 def test_reliabilities_are_recovered_from_agreement_alone():
     draw, truth = np.random.default_rng(1), np.array([0.95, 0.85, 0.7, 0.6])
     is_right = np.where(draw.random((40_000, 4)) < truth, 1, -1)
