@@ -3,13 +3,13 @@
 from collections.abc import Callable, Iterable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cartloom.llm.tokens import chunks
-from cartloom.runtime.scratch import materialize
+from cartloom.runtime.scratch import materialize, materialize_step
 from cartloom.runtime.session import default_settings
 
 # In Spark's patterns, unlike Python's, white space is just the space and U+0009 to U+000D.
@@ -21,6 +21,8 @@ KEY = ["id", "version"]
 _LAST_ID = 2**63 - 1
 _BITMAP_WORDS = 1 << 20
 _STEP_SETTINGS = {
+    # Split a hot join key even where that costs the step another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A batch of texts is held several times over, all of it outside the executor's heap.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
@@ -120,6 +122,12 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def store_only_result(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """``store`` the result of ``step``, and free every table that it stored on the way."""
+    with default_settings(spark, _STEP_SETTINGS):
+        return materialize_step(spark, step)
+
+
 def total(rows: DataFrame, value: Column | str) -> int:
     return rows.agg(F.sum(value)).first()[0] or 0
 

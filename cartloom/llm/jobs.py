@@ -20,6 +20,7 @@ from cartloom.llm.toxicity import (
     split_into_categories,
     train_toxicity_chain,
 )
+from cartloom.runtime.filesystem import FileSystem
 
 # Weights at the start, middle and end of training, which average 5, 2 and 1: the heavy sources
 # lead, and the light ones gain towards the end.
@@ -27,12 +28,24 @@ CURRICULUM = ((6.0, 5.5, 3.0), (2.0, 2.0, 2.0), (0.5, 0.75, 2.0))
 
 _GOOD_FROM = 0.7
 _TOXIC_FROM = 0.5
+# With fewer bytes a core isn't worth a task, and with more Spark splits the files itself.
+_SPREAD_BYTES_PER_CORE = range(1 << 20, 128 << 20)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """A whole table of texts, dealt out over all cores if its few files would leave most idle."""
+    texts, path = read_table(spark, data_dir, name), f"{data_dir}/{name}.parquet"
+    n_cores = spark.sparkContext.defaultParallelism
+    if 2 * len(texts.inputFiles()) > n_cores:
+        return texts
+    share = FileSystem(spark, path).size(path) // n_cores
+    return texts.repartition(n_cores) if share in _SPREAD_BYTES_PER_CORE else texts
+
+
 def is_held_out() -> Column:
     """The quarter of the documents whose labels no model learns from. A null id isn't in it."""
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
@@ -41,7 +54,7 @@ def is_held_out() -> Column:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when all 200-byte strings that occur twice are cut out."""
     n_bytes = F.octet_length(whole_text()).cast("bigint")
-    return remove_repeated_substrings(read_table(spark, data_dir)).select(
+    return remove_repeated_substrings(read_texts(spark, data_dir)).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.octet_length("kept_bytes")).alias("n_removed"),
@@ -52,21 +65,21 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that repeat an earlier one, exactly or up to one edit."""
-    return remove_repeated_lines(read_table(spark, data_dir)).select(
+    return remove_repeated_lines(read_texts(spark, data_dir)).select(
         "doc_id", _count("removed_lines").alias("n_removed_lines"), "text"
     )
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates: 5-word shingles at a similarity of 0.75."""
-    return group_near_duplicates(read_table(spark, data_dir)).select(
+    return group_near_duplicates(read_texts(spark, data_dir)).select(
         "doc_id", "n_shingles", "component_id", "component_size"
     )
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, as learned from the labels that aren't held out."""
-    documents = read_table(spark, data_dir)
+    documents = read_texts(spark, data_dir)
     labels = read_table(spark, data_dir, "labels").where(~is_held_out())
     return score_quality(documents, train_quality_model(documents, labels)).select(
         "doc_id",
@@ -78,7 +91,7 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: counts and a digest of its base spans, and all its spans."""
-    documents = read_table(spark, data_dir)
+    documents = read_texts(spark, data_dir)
     base = F.filter("spans", lambda span: span.is_base)
 
     def n_base(kind: str) -> Column:
@@ -100,7 +113,7 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds half or more of a benchmark item, and its best-covered item."""
     benchmark = read_table(spark, data_dir, "benchmark")
     best = F.get("matches", 0)
-    return find_contamination(read_table(spark, data_dir), benchmark).select(
+    return find_contamination(read_texts(spark, data_dir), benchmark).select(
         "doc_id",
         "contaminated",
         _count("matches").alias("n_items"),
@@ -111,7 +124,7 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of each kind of abuse, and whether it is toxic at all."""
-    documents = read_table(spark, data_dir)
+    documents = read_texts(spark, data_dir)
     labels = read_table(spark, data_dir, "labels").where(~is_held_out())
     categories = [*CATEGORY_CUES, "toxic"]
     chain = train_toxicity_chain(documents, split_into_categories(documents, labels), categories)
@@ -125,7 +138,7 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the curriculum takes from each document, in the order of their first use."""
-    documents = read_table(spark, data_dir)
+    documents = read_texts(spark, data_dir)
     plan = plan_mix(documents, schedules_in_turn(documents, CURRICULUM))
     first = F.get("positions", 0).alias("first_position")
     report = plan.select("doc_id", "size", "source_size", "target", "taken", "source", first)
@@ -134,13 +147,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of each web page, with its blocks, lists and tables laid out."""
-    return extract_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text")
+    return extract_text(read_texts(spark, data_dir, "pages")).select("page_id", "url", "text")
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main measures, whether the rules keep it, and those that it breaks."""
     base_names = F.lit([rule.name for rule in BASE_RULES])
-    return apply_quality_rules(read_table(spark, data_dir)).select(
+    return apply_quality_rules(read_texts(spark, data_dir)).select(
         "doc_id",
         "n_words",
         "word_chars",

@@ -5,12 +5,14 @@ ignores columns other than those of ``documents``, and gives no rows for no rows
 repeat: rows are told apart by id and text, and a null id sorts last.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartloom.llm.contamination import find_contamination
-from cartloom.llm.frames import WORD, store
-from cartloom.llm.jobs import CURRICULUM, read_table
+from cartloom.llm.frames import WORD, store_only_result
+from cartloom.llm.jobs import CURRICULUM, read_table, read_texts
 from cartloom.llm.mixing import plan_mix, schedules_in_turn, training_order
 from cartloom.llm.near_duplicates import group_near_duplicates
 from cartloom.llm.quality_rules import apply_quality_rules
@@ -68,8 +70,15 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, storing what each hands on as Parquet."""
-    docs = read_table(spark, sf_dir)
-    *cleaning, (_, last_stage) = STAGES
-    for _, stage in cleaning:
-        docs = store(stage(spark, docs, sf_dir))
-    return last_stage(spark, docs, sf_dir)
+    return _result_of(spark, STAGES, sf_dir)
+
+
+def _result_of(
+    spark: SparkSession, stages: Sequence[tuple[str, Callable]], sf_dir: str
+) -> DataFrame:
+    """Once a stage is stored, its input and its own tables go: at most two corpora are on disk."""
+    *earlier, (_, stage) = stages
+    if not earlier:
+        return stage(spark, read_texts(spark, sf_dir), sf_dir)
+    docs = store_only_result(spark, lambda: _result_of(spark, earlier, sf_dir))
+    return stage(spark, docs, sf_dir)

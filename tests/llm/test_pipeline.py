@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -7,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from cartloom.llm.jobs import read_texts
+from cartloom.runtime.scratch import scratch_path
 from cartloom.runtime.threads import map_concurrently
 from tests.llm.corpora import ODD_TEXTS, document_table, documents, prose, reworded, words_of
 
@@ -64,8 +67,21 @@ def test_each_stage_accepts_an_empty_table(spark, folder):
     assert not any(each_stage_on(spark, folder, []).values())
 
 
+def test_a_table_of_one_file_reaches_all_cores_whole(spark, tmp_path):
+    n_cores = spark.sparkContext.defaultParallelism
+    rows = [(i, random.Random(i).randbytes(50_000).hex()) for i in range(20 * n_cores)]
+    pq.write_table(document_table(rows), tmp_path / "documents.parquet")
+    found = read_texts(spark, str(tmp_path)).select("doc_id", "text", F.spark_partition_id())
+    *columns, partitions = zip(*sorted(found.collect()), strict=True)
+    assert list(zip(*columns, strict=True)) == rows and len(set(partitions)) == n_cores
+
+
 def test_only_clean_documents_reach_the_training_stream(spark, folder):
+    scratch = Path(scratch_path(spark).removeprefix("file:")).parent
+    earlier_tables = set(scratch.iterdir())
     stream = corpus_pipeline.run(spark, folder).collect()
+    new_tables = set(scratch.iterdir()) - earlier_tables
+    assert sum("text" in pq.ParquetDataset(path).schema.names for path in new_tables) == 1
     assert {row.text for row in stream} == {ROWS[0][1], *CLEAN}
     assert all(row.n_chars == len(row.text) for row in stream)
     assert max(Counter(row.text for row in stream).values()) == 2
