@@ -70,13 +70,13 @@ def attach(
     return keyed.join(renamed, key, how).drop(*key)
 
 
-def probably_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``rows`` whose ``KEY`` is in ``wanted`` and some others, found without a shuffle.
+def probably_among(rows: DataFrame, wanted: DataFrame, key: Iterable[str] = KEY) -> DataFrame:
+    """The ``rows`` whose ``key`` is in ``wanted`` and some others, found without a shuffle.
 
-    This spares the exact join that follows most of the texts. It broadcasts a bitmap of fixed size,
+    This spares the exact join that follows most of the rows. It broadcasts a bitmap of fixed size,
     which lets more of the others through as it fills up.
     """
-    hashed = F.xxhash64(*KEY)
+    hashed = F.xxhash64(*key)
     word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS)).alias("word")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
     bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))

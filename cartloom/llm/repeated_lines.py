@@ -23,6 +23,7 @@ from cartloom.llm.frames import (
     let,
     probably_among,
     store,
+    store_only_result,
     whole_text,
 )
 
@@ -45,6 +46,22 @@ def remove_repeated_lines(
     """
     if max_edits not in (0, 1):
         raise ValueError("max_edits must be 0 or 1")
+    # The tables with a row per line are freed before the texts take up disk in their shuffle.
+    removed = store_only_result(
+        documents.sparkSession, lambda: _removed_lines(documents, max_edits, min_edited_chars)
+    )
+    marked = attach(documents, removed)
+    gone = F.col("removed_lines")
+    return marked.withColumns(
+        {
+            "text": F.when(gone.isNull(), F.col("text")).otherwise(_without_lines(gone)),
+            "removed_lines": F.coalesce(gone, F.array().cast("array<int>")),
+        }
+    )
+
+
+def _removed_lines(documents: DataFrame, max_edits: int, min_edited_chars: int) -> DataFrame:
+    """The numbers of the lines to drop, by ``KEY``, for the documents that lose any."""
     lines = documents.select(*key_columns(), F.posexplode(_lines()).alias("number", "line"))
     may_differ = F.lit(max_edits > 0) & (F.length("line") >= min_edited_chars)
     occurrences = store(
@@ -67,14 +84,7 @@ def remove_repeated_lines(
         removed = removed.union(_edited_repeats(_suspects(distinct, documents)).select("first.*"))
 
     numbers = F.sort_array(F.collect_set("number")).alias("removed_lines")
-    marked = attach(documents, store(removed.groupBy(*KEY).agg(numbers)))
-    gone = F.col("removed_lines")
-    return marked.withColumns(
-        {
-            "text": F.when(gone.isNull(), F.col("text")).otherwise(_without_lines(gone)),
-            "removed_lines": F.coalesce(gone, F.array().cast("array<int>")),
-        }
-    )
+    return removed.groupBy(*KEY).agg(numbers)
 
 
 def _lines() -> Column:
@@ -114,7 +124,7 @@ def _end_keys(line: Column) -> Column:
 def _suspects(distinct: DataFrame, documents: DataFrame) -> DataFrame:
     """The text of each distinct line that has its head or tail in common with another."""
     ends = distinct.select("first", F.posexplode("ends").alias("index", "key"))
-    shared = ends.join(_repeated_keys(ends), "key", "left_semi")
+    shared = _sharing_a_key(ends)
     edited_half = 1 - F.col("index") % 2
     halves = shared.groupBy("first").agg(F.collect_set(edited_half).alias("halves"))
     of_document = F.collect_list(F.struct("first", "halves")).alias("wanted")
@@ -165,8 +175,7 @@ def _variants(suspects: DataFrame) -> DataFrame:
     for steps_left in range(_NARROWING_STEPS + 1, 1, -1):
         key = F.xxhash64("head", "tail").alias("key")
         parts = store(_split(ranges, steps_left).select("line_id", "length", "low", "high", key))
-        agreed = parts.join(_repeated_keys(parts), "key", "left_semi")
-        ranges = agreed.join(suspects, "line_id")
+        ranges = _sharing_a_key(parts).join(suspects, "line_id")
     return _split(ranges, 1).drop("high")
 
 
@@ -188,8 +197,11 @@ def _split(ranges: DataFrame, steps_left: int) -> DataFrame:
     return ranges.select("line_id", "first", "length", F.inline(parts))
 
 
-def _repeated_keys(rows: DataFrame) -> DataFrame:
-    return store(rows.groupBy("key").count().where("count > 1").select("key"))
+def _sharing_a_key(rows: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``key`` occurs again. Most others go before the join can shuffle them."""
+    repeated = store(rows.groupBy("key").count().where("count > 1").select("key"))
+    # Spark would move a semi join ahead of the screening.
+    return probably_among(rows, repeated, ["key"]).join(repeated, "key")
 
 
 def _edit_distance(line: Column, other: Column) -> Column:

@@ -1,12 +1,16 @@
 import random
+import re
 from os.path import commonprefix
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from cartloom.llm.jobs import line_dedup
 from cartloom.llm.repeated_lines import remove_repeated_lines
+from cartloom.runtime.scratch import scratch_path
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, numbered, prose, texts_in, words_of
-from tests.support import shared_data
+from tests.support import shared_data, stored_plans
 
 
 def within_one_edit(a: str, b: str) -> bool:
@@ -63,6 +67,28 @@ def test_long_lines_repeated_rows_and_null_ids(spark):
     ]
 
 
+def test_only_the_line_numbers_are_on_disk_when_the_texts_are_cut(spark):
+    line = prose(random.Random(5), 9)
+    scratch = Path(scratch_path(spark).removeprefix("file:")).parent
+    earlier_tables = set(scratch.iterdir())
+    found = remove_repeated_lines(numbered(spark, [line, f"{line}\nend", f"start\n{line}!"]))
+    new_tables = set(scratch.iterdir()) - earlier_tables
+    assert [pq.ParquetDataset(path).schema.names for path in new_tables] == [
+        ["id", "version", "removed_lines"]
+    ]
+    assert by_id(found, "text", "removed_lines") == [(line, []), ("end", [0]), ("start", [1])]
+
+
+def test_lone_keys_are_screened_out_before_their_join(spark, like_a_cluster):
+    draw = random.Random(6)
+    lines = [prose(draw, 9) for _ in range(50)]
+    with stored_plans() as plans:
+        found = remove_repeated_lines(numbered(spark, [*lines, f"{lines[0]}!"]))
+    left_sides = re.findall(r"SortMergeJoin \[key#.*?FileScan", "".join(plans), re.DOTALL)
+    assert left_sides and all("BroadcastHashJoin [word" in side for side in left_sides)
+    assert by_id(found, "text") == [*lines, ""]
+
+
 def test_report_matches_brute_force(spark):
     folder = shared_data("sf0.001")
     assert by_id(line_dedup(spark, folder), "text") == brute_force(texts_in(folder))
