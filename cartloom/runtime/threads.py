@@ -18,7 +18,9 @@ def map_concurrently(
 
     Every action runs to its end; the first failure, in item order, is then raised.
     """
-    in_thread = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        futures = {item: pool.submit(in_thread(action), item) for item in items}
+        # A wrapper holds one copy of the local properties, which every running query changes.
+        futures = {
+            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
+        }
     return {item: future.result() for item, future in futures.items()}
